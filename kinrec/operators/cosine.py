@@ -7,6 +7,7 @@ adds each *distinct* product of their scores once. With conflicting scores a cos
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from kinrec.sources.scratch import materialize
 MARGIN = 1e-8
 REACH_BANDS = 32
 
+Search = Callable[[DataFrame, float], DataFrame]
+
 
 def vector_cells(ratings: DataFrame, axis: Axis, assume_unique: bool = False) -> DataFrame:
     """One row ``(id, feature, value, scores, cell_sq)`` per user and item.
@@ -92,18 +95,19 @@ def similar_pairs(cells: DataFrame, threshold: float, strict: bool = False, focu
     Returns ``(id_a, id_b, sq_a, sq_b, n_shared, dot, similarity)`` with ``id_a < id_b``. With ``focus``, a table of
     distinct ``id``, only pairs that involve one of those are computed.
     """
-    groups = pairing.split_groups(cells, focus, sq=F.sum("cell_sq"))
-    floor = threshold - MARGIN
-    if groups.crowded is None:
-        return finish(small_group_dots(groups, floor), threshold, strict)
-    crowded = materialize(with_reach(groups.crowded))
-    return finish(completed_dots(groups, crowded, crowd_candidates(crowded, floor), floor), threshold, strict)
+    return pairs_in_groups(pairing.split_groups(cells, focus, sq=F.sum("cell_sq")), threshold, strict)
 
 
-def finish(partial_dots: DataFrame, threshold: float, strict: bool) -> DataFrame:
-    """Add up the parts of each pair's dot product and keep the pairs that reach the threshold."""
+def pairs_in_groups(groups: Groups, threshold: float, strict: bool = False, search: Search | None = None) -> DataFrame:
+    """``similar_pairs`` for divided cells with their norms as ``sq``. ``search`` replaces ``crowd_candidates``."""
+    floor = threshold - MARGIN
+    if groups.crowded is None:
+        parts = small_group_dots(groups, floor)
+    else:
+        crowded = materialize(with_reach(groups.crowded))
+        parts = completed_dots(groups, crowded, (search or crowd_candidates)(crowded, floor), floor)
     pairs = (
-        partial_dots.groupBy(*PAIR, "sq_a", "sq_b")
+        parts.groupBy(*PAIR, "sq_a", "sq_b")
         .agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
         .withColumn("similarity", cosine_of("dot"))
         .where(reaches("similarity", threshold, strict))

@@ -46,15 +46,12 @@ class Groups:
     tasks: int
 
 
-def split_groups(
-    cells: DataFrame, focus: DataFrame | None = None, crowd_size: int | None = None, **totals: Column
-) -> Groups:
+def split_groups(cells: DataFrame, focus: DataFrame | None = None, **totals: Column) -> Groups:
     """Measure the groups and divide the cells. ``totals`` are aggregates over each whole vector.
 
     With ``focus``, a table of distinct ``id``, all other vectors are passive: two passive vectors are never paired,
     and groups with only passive members are left out.
     """
-    crowd_size = crowd_size or CROWD_SIZE
     if focus is None:
         cells = materialize(cells)
         needed = cells.withColumn("passive", F.lit(False))
@@ -65,7 +62,7 @@ def split_groups(
         needed = materialize(needed.fillna(True, ["passive"]))
 
     sizes = needed.groupBy("feature").agg(F.count("*").alias("crowd"), F.count_if(~F.col("passive")).alias("active"))
-    is_small = F.col("crowd") <= crowd_size
+    is_small = F.col("crowd") <= CROWD_SIZE
     products, largest = sizes.agg(
         F.sum(F.when(is_small, F.col("active") * (F.col("crowd") - F.col("active") / 2))), F.max("crowd")
     ).first()
@@ -74,7 +71,7 @@ def split_groups(
 
     vectors = cells.groupBy("id").agg(F.count("*").alias("size"), *aliased(totals))
     members = salted_join(needed, vectors, "id", "size")
-    if (largest or 0) <= crowd_size:
+    if (largest or 0) <= CROWD_SIZE:
         return Groups(members, None, tasks)
     crowds = materialize(sizes.where(~is_small).select("feature", "crowd"))
     small = lookup(members, crowds, "feature", "left_anti")

@@ -15,9 +15,9 @@ from kinrec.functions.numeric import rounded
 from kinrec.operators.cosine import vector_cells
 from kinrec.operators.neighbors import nearest_neighbors
 from kinrec.operators.ranking import top_k_per_group
-from kinrec.operators.ratings import CELL, COLUMNS, of_eligible_items, of_eligible_users, positive_ratings
+from kinrec.operators.ratings import CELL, COLUMNS, filter_ratings, of_eligible_items, of_eligible_users, positive_ratings
 from kinrec.operators.skew import lookup, task_count
-from kinrec.params import ITEMS, ModelParams, RecommendParams
+from kinrec.params import ITEMS, USERS, ModelParams, RecommendParams
 from kinrec.sources.scratch import materialize
 
 
@@ -37,30 +37,32 @@ def source_ratings(eligible: DataFrame, preferences: DataFrame) -> DataFrame:
 
 
 def distinct_sources(sources: DataFrame, scoring: str) -> DataFrame:
-    """``(user_id, source_item_id, factor, liked)``: what each source multiplies its neighbours' weights by.
+    """``(user_id, source_item_id, factor, liked)``: what each source item multiplies its neighbours' weights by.
 
-    Rows that would make identical contributions count once, so boolean scoring leaves one row per item.
+    Rows that would make identical contributions count once. So the factor is the sum of the item's distinct scores,
+    or 1 under boolean scoring.
     """
-    factor = F.col("score") if scoring == "weighted" else F.lit(1.0)
-    keys = "user_id", F.col("item_id").alias("source_item_id"), factor.alias("factor")
-    return sources.groupBy(*keys).agg(F.max(F.col("score") > 0).alias("liked"))
+    factor = F.sum_distinct("score") if scoring == "weighted" else F.lit(1.0)
+    cells = sources.groupBy("user_id", F.col("item_id").alias("source_item_id"))
+    return cells.agg(factor.alias("factor"), F.max(F.col("score") > 0).alias("liked"))
 
 
-def expand_candidates(sources: DataFrame, model: DataFrame) -> DataFrame:
-    """``(user_id, source_item_id, item_id, contribution)`` for each of ``distinct_sources`` and its neighbours.
+def expand_candidates(sources: DataFrame, model: DataFrame, *carry: str) -> DataFrame:
+    """``(user_id, source_item_id, item_id, weight, *carry, contribution)`` per source and neighbour of its item.
 
     Lists travel packed and are opened where the user's other lists are, so that most contributions are added up
     before they are shuffled. Only liked sources are bounded per user; the rest stay scattered.
     """
     lists = model.groupBy(F.col("id").alias("source_item_id")).agg(
-        F.collect_list(F.struct(F.col("neighbor_id").alias("item_id"), "weight")).alias("neighbors")
+        F.collect_list(F.struct(F.col("neighbor_id").alias("item_id"), "weight", *carry)).alias("neighbors")
     )
     scatter = F.when(~F.col("liked"), F.col("source_item_id"))
     return (
         lookup(sources, lists, "source_item_id")
         .repartition(task_count(sources), "user_id", scatter)
         .select("user_id", "source_item_id", "factor", F.inline("neighbors"))
-        .select("user_id", "source_item_id", "item_id", (F.col("weight") * F.col("factor")).alias("contribution"))
+        .withColumn("contribution", F.col("weight") * F.col("factor"))
+        .drop("factor")
     )
 
 
@@ -110,10 +112,13 @@ class ItemRecommender:
         """The users and items that must not be recommended."""
         return self.preferences().where("is_seed") if self.params.exclude == "seeds" else self.eligible
 
+    def sources(self) -> DataFrame:
+        """The items that drive each user's list. A cold item has no neighbours, so it can stay among them."""
+        return distinct_sources(source_ratings(self.eligible, self.preferences()), self.params.scoring)
+
     def candidates(self) -> DataFrame:
         """All contributions, before anything is excluded."""
-        sources = distinct_sources(source_ratings(self.eligible, self.preferences()), self.params.scoring)
-        return expand_candidates(sources, self.model)
+        return expand_candidates(self.sources(), self.model)
 
     def scores(self) -> DataFrame:
         """The score of every item that can be recommended to each user."""
@@ -125,13 +130,9 @@ class ItemRecommender:
 
     def explanations(self) -> DataFrame:
         """The lists with ``n_sources`` and the source that gave most, as ``because_item_id`` and ``because_score``."""
-        sources = distinct_sources(source_ratings(self.eligible, self.preferences()), self.params.scoring)
-        per_item = sources.groupBy("user_id", "source_item_id").agg(
-            F.sum("factor").alias("factor"), F.max("liked").alias("liked")
-        )
         share = F.struct((-rounded("contribution")).alias("loss"), "source_item_id")
         scores = (
-            expand_candidates(per_item, self.model)
+            self.candidates()
             .groupBy(*CELL)
             .agg(
                 rounded(F.sum("contribution")).alias("score"),
@@ -155,11 +156,23 @@ def recommend(
     return ItemRecommender.fit(ratings, model_params, params).recommendations()
 
 
-def recommend_user_based(ratings: DataFrame, user_model: DataFrame, top_n: int = 100) -> DataFrame:
-    """Each user's best unrated items, by the sum over their neighbours of weight times the neighbour's rating."""
-    opinions = materialize(ratings.groupBy(*CELL).agg(F.sum_distinct("score").alias("score")))
-    lists = user_model.select(F.col("id").alias("user_id"), "neighbor_id", "weight")
-    candidates = lookup(
-        lists.repartition(task_count(lists), "user_id"), opinions.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id"
-    ).withColumn("contribution", F.col("weight") * F.col("score"))
-    return top_n_recommendations(exclude_seen(candidate_scores(candidates), opinions), top_n)
+@dataclass(frozen=True)
+class UserRecommender:
+    """A user model together with the ``vector_cells`` of its users."""
+
+    cells: DataFrame
+    model: DataFrame
+
+    @classmethod
+    def fit(cls, ratings: DataFrame, params: ModelParams = ModelParams()) -> UserRecommender:
+        """Build the user model from valid ratings."""
+        cells = materialize(vector_cells(filter_ratings(ratings, params), USERS))
+        return cls(cells, nearest_neighbors(cells, USERS, params))
+
+    def recommendations(self, top_n: int = 100) -> DataFrame:
+        """Each user's best unrated items, by the sum over their neighbours of weight times the neighbour's rating."""
+        lists = self.model.select(F.col("id").alias("user_id"), "neighbor_id", "weight")
+        opinions = self.cells.select(F.col("id").alias("neighbor_id"), F.col("feature").alias("item_id"), "value")
+        candidates = lookup(lists.repartition(task_count(lists), "user_id"), opinions, "neighbor_id")
+        scores = candidate_scores(candidates.withColumn("contribution", F.col("weight") * F.col("value")))
+        return top_n_recommendations(exclude_seen(scores, self.cells.select("id", "feature").toDF(*CELL)), top_n)

@@ -71,11 +71,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     return rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    """Inner join for keys with many rows on both sides.
+def tiles(left: DataFrame, right: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare two tables that have many rows per key for being matched. Returns both, and the columns of a tile.
 
-    The matches of a key form a rectangle. It is cut into tiles of about ``TILE_SIDE`` rows a side, and the tiles are
-    spread over the cluster. Both sides are read more than once, and must share no column but the keys.
+    The matches of a key form a rectangle. It is cut into tiles of about ``TILE_SIDE`` rows a side, each row is
+    copied to the tiles of its strip, and the tiles are spread over the cluster. Both tables are read more than once.
     """
     keys = key_list(on)
 
@@ -93,4 +93,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
             .repartition(task_count(side), *tile)
         )
 
-    return place(left, "_down", "_across").join(place(right, "_across", "_down"), tile).drop("_down", "_across")
+    return place(left, "_down", "_across"), place(right, "_across", "_down"), tile
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """Inner join in ``tiles``, for keys with many rows on both sides. The sides share no column but the keys."""
+    left, right, tile = tiles(left, right, on)
+    return left.join(right, tile).drop("_down", "_across")

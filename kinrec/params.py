@@ -26,18 +26,20 @@ class Axis:
     """The side of the user-by-item matrix whose members are compared with each other.
 
     Attributes:
+        name: what a member is called.
         id_col: the column that names a vector.
         feature_col: the column that names a position within a vector.
         strict: whether a similarity equal to the threshold is too low.
     """
 
+    name: str
     id_col: str
     feature_col: str
     strict: bool
 
 
-ITEMS = Axis("item_id", "user_id", strict=False)
-USERS = Axis("user_id", "item_id", strict=True)
+ITEMS = Axis("item", "item_id", "user_id", strict=False)
+USERS = Axis("user", "user_id", "item_id", strict=True)
 
 
 @dataclass(frozen=True)

@@ -54,9 +54,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, and return a scan of the written result."""
-    spark = frame.sparkSession
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a DataFrame once, and return a scan of the written result, in another session if one is given."""
+    spark = spark or frame.sparkSession
     path = scratch_path(spark)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

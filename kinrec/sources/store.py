@@ -8,12 +8,15 @@ Nothing is deleted: ``Store.superseded`` lists what a retention policy may remov
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,8 @@ from kinrec.sources.files import Folder
 from kinrec.sources.scratch import scratch_path, scratch_scope
 
 MANIFESTS = "_versions"
+STAGING = "_staging"
+LAYER_NAME = re.compile(r".+-(?P<written>\d{8}T\d{12})-[0-9a-f]{8}")
 MAX_LAYERS = 8
 REMOVED = "_removed"
 
@@ -99,7 +104,7 @@ class Draft(Snapshot):
         return self._add_layer(name, layer).where(F.col(REMOVED).isNull()).drop(REMOVED)
 
     def _write(self, name: str, rows: DataFrame, file_format: str) -> str:
-        layer = f"{name}-v{self.version}-{uuid.uuid4().hex[:12]}"
+        layer = f"{name}-{_now()}-{uuid.uuid4().hex[:8]}"
         rows.write.format(file_format).save(f"{self._path}/{layer}")
         return layer
 
@@ -122,16 +127,20 @@ class Draft(Snapshot):
 class Store:
     """A folder of tables that are published together."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, manifests: str = MANIFESTS) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._manifests = Folder(spark, f"{self.path}/{MANIFESTS}")
+        self._manifests = Folder(spark, f"{self.path}/{manifests}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
         """An empty store in scratch space."""
         return cls(spark, scratch_path(spark))
 
+    def staging(self, run_id: str) -> Store:
+        """A store that shares this folder but not its readers. Its tables can be published here without a copy."""
+        return Store(self.spark, self.path, f"{STAGING}/{quote(run_id, safe='')}")
+
     def snapshot(self) -> Snapshot:
         """The latest version. Read related tables from one snapshot to be sure that they belong together."""
         return Snapshot(self.spark, self.path, self._latest())
@@ -143,26 +152,27 @@ class Store:
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """Publish everything written in the block at once, or nothing if it raises. The block is a scratch scope."""
-        draft = Draft(self.spark, self.path, self._latest())
-        draft.version += 1
+        latest = self._latest()
+        manifest = copy.deepcopy(latest) | {"version": latest["version"] + 1}
         with scratch_scope(self.spark):
-            yield draft
-        manifest = {"version": draft.version, "notes": draft.notes, "tables": draft.tables}
-        self._manifests.create_text(f"{draft.version:010d}.json", json.dumps(manifest, indent=1))
+            yield Draft(self.spark, self.path, manifest)
+        if any(manifest[part] != latest[part] for part in ("notes", "tables")):
+            content = json.dumps(manifest | {"published": _now()}, indent=1)
+            self._manifests.create_text(f"{manifest['version']:010d}.json", content)
 
     def superseded(self) -> list[str]:
-        """Table folders of older versions and of stopped runs, which the latest version does not use."""
+        """The table folders that were written before the latest version and that it does not use."""
         latest = self._latest()
         used = {layer for table in latest["tables"].values() for layer in table["layers"]}
-        unused = [name for name in Folder(self.spark, self.path).names() if name not in used]
-        return [f"{self.path}/{name}" for name in unused if 0 < _layer_version(name) <= latest["version"]]
+        layers = (LAYER_NAME.fullmatch(name) for name in Folder(self.spark, self.path).names() if name not in used)
+        return [f"{self.path}/{layer[0]}" for layer in layers if layer and layer["written"] < latest["published"]]
 
     def _latest(self) -> dict:
         names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return json.loads(self._manifests.read_text(names[-1])) if names else {"version": 0, "notes": {}, "tables": {}}
+        if not names:
+            return {"version": 0, "published": "", "notes": {}, "tables": {}}
+        return json.loads(self._manifests.read_text(names[-1]))
 
 
-def _layer_version(folder_name: str) -> int:
-    """The version that a table folder was written for, or 0 for any other folder."""
-    match = re.fullmatch(r".+-v(\d+)-[0-9a-f]{12}", folder_name)
-    return int(match[1]) if match else 0
+def _now() -> str:
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
