@@ -1 +1,25 @@
 """Neighbourhood collaborative filtering on Spark."""
+
+from kinrec.operators.neighbors import item_neighbors, neighbor_lists, user_neighbors
+from kinrec.operators.ratings import as_ratings, valid_ratings
+from kinrec.operators.recommend import ItemRecommender, UserRecommender, recommend
+from kinrec.params import ITEMS, USERS, ModelParams, RecommendParams
+from kinrec.sources.store import Store
+from kinrec.sources.text import read_ratings_text
+
+__all__ = [
+    "ITEMS",
+    "USERS",
+    "ItemRecommender",
+    "ModelParams",
+    "RecommendParams",
+    "Store",
+    "UserRecommender",
+    "as_ratings",
+    "item_neighbors",
+    "neighbor_lists",
+    "read_ratings_text",
+    "recommend",
+    "user_neighbors",
+    "valid_ratings",
+]

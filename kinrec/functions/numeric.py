@@ -46,3 +46,8 @@ def array_sum(values: Column | str) -> Column:
 def dot(left: Column | str, right: Column | str) -> Column:
     """The inner product of two dense vectors held as arrays."""
     return array_sum(F.zip_with(left, right, lambda a, b: a * b))
+
+
+def fingerprint(*columns: Column | str) -> Column:
+    """An aggregate: 192 bits that identify a set of distinct rows, whatever their order and partitioning."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *columns)).alias(f"word{seed}") for seed in range(3)))

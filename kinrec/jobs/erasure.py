@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from kinrec.jobs.intake import settings_note
 from kinrec.jobs.models import load_model, load_params, model_table
-from kinrec.operators.cosine import vector_cells
+from kinrec.operators.vectors import vector_cells
 from kinrec.operators.neighbors import build_model, neighbor_lists, refresh_lists
-from kinrec.operators.ratings import COLUMNS, eligible_items, filter_ratings, valid_ratings
-from kinrec.operators.skew import lookup
+from kinrec.operators.ratings import CELL, COLUMNS, eligible_items, filter_ratings, valid_ratings
+from kinrec.operators.skew import lookup, spread
 from kinrec.params import USERS, ModelParams
 from kinrec.sources.scratch import materialize
 from kinrec.sources.store import Store
@@ -18,15 +18,15 @@ from kinrec.sources.store import Store
 RAW_RATINGS = "raw_ratings"
 
 
-def store_user_model(raw: DataFrame, store: Store, params: ModelParams = ModelParams()) -> None:
+def store_user_model(raw: DataFrame, output: Store, params: ModelParams = ModelParams()) -> None:
     """Store a copy of raw ratings, invalid rows included, together with their user model."""
-    with store.update() as draft:
-        ratings = valid_ratings(draft.replace(RAW_RATINGS, raw.select(*COLUMNS).hint("rebalance")))
+    with output.update() as draft:
+        ratings = valid_ratings(draft.replace(RAW_RATINGS, spread(raw.select(*COLUMNS), CELL)))
         draft.replace(model_table(USERS), neighbor_lists(build_model(ratings, USERS, params)))
         draft.notes["settings"] = settings_note(params)
 
 
-def erase_users(accounts: DataFrame, store: Store) -> None:
+def erase_users(accounts: DataFrame, output: Store) -> None:
     """Publish the ratings and the user model without the users whose account has ``erase_requested``.
 
     Both tables are rewritten rather than patched, so that no file of the new version mentions an erased user. Only
@@ -34,7 +34,7 @@ def erase_users(accounts: DataFrame, store: Store) -> None:
     ``Store.superseded`` have been deleted as well.
     """
     requests = accounts.where("erase_requested").select("user_id")
-    with store.update() as draft:
+    with output.update() as draft:
         params, before, model = load_params(draft), draft.read(RAW_RATINGS), load_model(draft, USERS)
         changed = materialize(before.select("user_id").distinct().join(requests, "user_id", "left_semi"))
         if changed.isEmpty():

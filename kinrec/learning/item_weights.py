@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import rounded
 from kinrec.learning.ridge import solve_ridge
-from kinrec.operators.cosine import dot_products, pair_products, vector_cells
+from kinrec.operators.vectors import dot_products, pair_products, vector_cells
 from kinrec.operators.pairing import PAIR, side, turn
 from kinrec.operators.ratings import highest_scores
 from kinrec.operators.skew import lookup, task_count

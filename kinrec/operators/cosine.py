@@ -1,113 +1,58 @@
-"""Exact cosine similarity between the rows or the columns of the rating matrix.
-
-Repeated ratings of one item by one user form one cell. All of them add to the squared norm, while a pair of cells
-adds each *distinct* product of their scores once. With conflicting scores a cosine can therefore exceed 1.
-"""
+"""The exact search for all pairs of vectors whose cosine reaches a threshold."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrec.functions.numeric import array_sum, reaches
-from kinrec.operators import pairing
+from kinrec.functions.numeric import reaches
+from kinrec.operators import crowds, pairing
 from kinrec.operators.pairing import PAIR, Groups
-from kinrec.operators.skew import lookup, tiled_join
-from kinrec.params import Axis
+from kinrec.operators.skew import lookup
+from kinrec.operators.vectors import cell_product, cosine_of, dot_products, pair_products
 from kinrec.sources.scratch import materialize
 
 # Bounds are tested this far below the threshold, which covers rounding.
 MARGIN = 1e-8
-REACH_BANDS = 32
 
-Search = Callable[[DataFrame, float], DataFrame]
 
+def similar_pairs(
+    cells: DataFrame, threshold: float, strict: bool = False, focus: DataFrame | None = None, top_k: int | None = None
+) -> DataFrame:
+    """Every pair of ``vector_cells`` vectors that share a feature and whose cosine reaches the threshold.
 
-def vector_cells(ratings: DataFrame, axis: Axis, assume_unique: bool = False) -> DataFrame:
-    """One row ``(id, feature, value, scores, cell_sq)`` per user and item.
+    Returns ``(id_a, id_b, sq_a, sq_b, n_shared, dot, similarity)`` with ``id_a < id_b``.
 
-    ``value`` is the sum of the cell's distinct scores, ``scores`` lists them if there are several, and ``cell_sq``
-    sums the squares of all its rows. ``assume_unique`` saves the shuffle where no user and item has two rows.
+    Args:
+        strict: whether a cosine equal to the threshold is too low.
+        focus: a table of distinct ``id``; only pairs that involve one of them are computed.
+        top_k: a promise that only each vector's best so many partners will be used. Pairs that provably are
+            among the best of neither side may then be left out.
     """
-    keys = F.col(axis.id_col).alias("id"), F.col(axis.feature_col).alias("feature")
-    score = F.col("score")
-    if assume_unique:
-        no_scores = F.lit(None).cast("array<double>")
-        return ratings.select(*keys, score.alias("value"), no_scores.alias("scores"), (score * score).alias("cell_sq"))
-    cells = ratings.groupBy(*keys).agg(F.collect_set(score + 0.0).alias("scores"), F.sum(score * score).alias("cell_sq"))
-    several = F.size("scores") > 1
-    return cells.select(
-        "id",
-        "feature",
-        F.when(several, array_sum(F.sort_array("scores"))).otherwise(F.col("scores")[0]).alias("value"),
-        F.when(several, F.sort_array("scores")).alias("scores"),
-        "cell_sq",
-    )
-
-
-def sq_norms(cells: DataFrame) -> DataFrame:
-    """``(id, sq)``: the sum of squared scores of each vector."""
-    return cells.groupBy("id").agg(F.sum("cell_sq").alias("sq"))
-
-
-def distinct_products(scores_a: Column, scores_b: Column) -> Column:
-    """The different products of a score from one cell and a score from another."""
-    return F.array_distinct(F.flatten(F.transform(scores_a, lambda a: F.transform(scores_b, lambda b: a * b + 0.0))))
-
-
-def cell_product(value_a: Column, scores_a: Column, value_b: Column, scores_b: Column) -> Column:
-    """What two cells add to a dot product. Products can coincide only if both cells have several scores."""
-    both_several = scores_a.isNotNull() & scores_b.isNotNull()
-    return F.when(both_several, array_sum(distinct_products(scores_a, scores_b))).otherwise(value_a * value_b)
-
-
-def pair_products(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """The given distinct ``(id_a, id_b)`` pairs, once per shared ``feature`` with the ``product`` that it adds."""
-    product = cell_product(F.col("value_a"), F.col("scores_a"), F.col("value_b"), F.col("scores_b"))
-    shared = pairing.shared_cells(pairs, cells.select("id", "feature", "value", "scores"))
-    return shared.select(*pairs.columns, "feature", product.alias("product"))
-
-
-def dot_products(products: DataFrame) -> DataFrame:
-    """Reduce ``pair_products`` to one row per pair, with ``n_shared`` and ``dot``."""
-    keys = [name for name in products.columns if name not in ("feature", "product")]
-    return products.groupBy(*keys).agg(F.count("*").alias("n_shared"), F.sum("product").alias("dot"))
-
+    search = partial(crowds.best_candidates, top_k=top_k) if top_k and threshold > MARGIN else crowds.all_candidates
+    return pairs_in_groups(pairing.split_groups(cells, focus, sq=F.sum("cell_sq")), threshold, strict, search)
 
-def cosine_of(dot: Column | str) -> Column:
-    """A dot product over the norms ``sq_a`` and ``sq_b`` of its pair; null if either is zero."""
-    return F.try_divide(dot, F.sqrt(F.col("sq_a") * F.col("sq_b")))
 
+def pairs_in_groups(
+    groups: Groups, threshold: float, strict: bool = False, search: crowds.Search = crowds.all_candidates
+) -> DataFrame:
+    """``similar_pairs`` for divided cells that carry their squared norms as ``sq``.
 
-def cosines(dots: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add ``sq_a``, ``sq_b`` and ``similarity`` to dot products. Pairs with a zero norm are dropped."""
-    for suffix in "ab":
-        dots = lookup(dots, pairing.side(norms.where(F.col("sq") > 0), suffix), f"id_{suffix}")
-    return dots.withColumn("similarity", cosine_of("dot"))
-
-
-def similar_pairs(cells: DataFrame, threshold: float, strict: bool = False, focus: DataFrame | None = None) -> DataFrame:
-    """Every pair of vectors that share a feature and whose cosine reaches the threshold.
-
-    Returns ``(id_a, id_b, sq_a, sq_b, n_shared, dot, similarity)`` with ``id_a < id_b``. With ``focus``, a table of
-    distinct ``id``, only pairs that involve one of those are computed.
+    A dot product has a part from small groups and a part from crowded ones. The second is computed for the pairs
+    that the first leaves in the running, and for those that ``search`` proposes from the crowded groups alone.
     """
-    return pairs_in_groups(pairing.split_groups(cells, focus, sq=F.sum("cell_sq")), threshold, strict)
-
-
-def pairs_in_groups(groups: Groups, threshold: float, strict: bool = False, search: Search | None = None) -> DataFrame:
-    """``similar_pairs`` for divided cells with their norms as ``sq``. ``search`` replaces ``crowd_candidates``."""
-    floor = threshold - MARGIN
+    floor, keys = threshold - MARGIN, [*PAIR, "sq_a", "sq_b"]
     if groups.crowded is None:
-        parts = small_group_dots(groups, floor)
+        parts = _small_group_dots(groups, floor)
     else:
-        crowded = materialize(with_reach(groups.crowded))
-        parts = completed_dots(groups, crowded, (search or crowd_candidates)(crowded, floor), floor)
+        crowded = materialize(crowds.with_reach(groups.crowded))
+        small = materialize(_small_group_dots(groups, floor, crowded.groupBy("id").agg(F.max("reach").alias("slack"))))
+        open_pairs = small.select(*keys).unionByName(search(crowded, small, floor)).distinct()
+        parts = small.unionByName(dot_products(pair_products(open_pairs, crowded)))
     pairs = (
-        parts.groupBy(*PAIR, "sq_a", "sq_b")
+        parts.groupBy(*keys)
         .agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
         .withColumn("similarity", cosine_of("dot"))
         .where(reaches("similarity", threshold, strict))
@@ -115,7 +60,7 @@ def pairs_in_groups(groups: Groups, threshold: float, strict: bool = False, sear
     return pairing.turn(pairs, F.col("id_a") < F.col("id_b"), ["id", "sq"], ["n_shared", "dot", "similarity"])
 
 
-def small_group_dots(groups: Groups, floor: float, slack: DataFrame | None = None) -> DataFrame:
+def _small_group_dots(groups: Groups, floor: float, slack: DataFrame | None = None) -> DataFrame:
     """The dot products over small groups, for all pairs that may still reach ``floor``.
 
     ``slack`` gives the share of each vector's norm that lies in crowded groups. By Cauchy-Schwarz those groups add
@@ -130,50 +75,11 @@ def small_group_dots(groups: Groups, floor: float, slack: DataFrame | None = Non
     # Cells with several scores are rare. Their lists take finished products, so the inner loop only multiplies.
     value, scores, plain = F.col("value_a"), F.col("scores_a"), F.col("scores_a").isNull()
     products = F.zip_with("value_b", "scores_b", lambda other, others: cell_product(value, scores, other, others))
-    lists = pairing.partner_lists(members, ["value", "scores", *constants]).withColumns(
-        {"value_a": F.when(plain, value).otherwise(1.0), "value_b": F.when(plain, F.col("value_b")).otherwise(products)}
+    lists = (
+        pairing.partner_lists(members, ["value", "scores", *constants])
+        .withColumn("value_b", F.when(plain, F.col("value_b")).otherwise(products))
+        .withColumn("value_a", F.when(plain, value).otherwise(1.0))
     )
     terms = {"n_shared": F.lit(1), "dot": F.col("value_a") * F.col("value_b")}
     sums = pairing.sum_by_pair(lists.drop("scores_a", "scores_b"), groups.tasks, constants, terms)
-    return sums.where(F.col("shard").isNotNull() | (best_case >= floor))
-
-
-def with_reach(crowded: DataFrame) -> DataFrame:
-    """Add ``reach``: the norm of a unit vector over this feature and all its more crowded ones.
-
-    If two vectors share only crowded features, their cosine is at most the product of their reaches at the least
-    crowded of these (the prefix bound of Bayardo, Ma and Srikant, "Scaling up all pairs similarity search").
-    """
-    magnitude = F.coalesce(array_sum(F.transform("scores", lambda score: F.abs(score))), F.abs("value"))
-    covered = F.sum(magnitude * magnitude).over(pairing.most_crowded_first())
-    return crowded.where(F.col("sq") > 0).withColumn("reach", F.sqrt(covered / F.col("sq")))
-
-
-def crowd_candidates(crowded: DataFrame, floor: float) -> DataFrame:
-    """The pairs that could reach ``floor`` through crowded features alone.
-
-    A group is cut into bands of similar reach. In a pair whose reaches multiply to ``floor``, the larger one is at
-    least its root. Only such members look for partners, and only in the bands that can make up the difference.
-    A floor of zero or less rules out nothing, so that every member meets every other.
-    """
-    members = crowded.select("feature", *pairing.PRECEDENCE, "sq", "reach")
-    level = F.lit(0.0)
-    if floor > 0:
-        members = members.where(F.col("reach") > 0)
-        level = F.log(F.col("reach") / math.sqrt(floor)) * REACH_BANDS / max(-math.log(floor), 0.5)
-    seekers = members.where(level >= 0).withColumn("band", F.explode(F.sequence(F.floor(-level), F.floor(level))))
-    targets = members.withColumn("band", F.floor(level))
-    key = ["feature", "band"]
-    met = tiled_join(pairing.side(seekers, "a", key), pairing.side(targets, "b", key), key)
-    reach_a, reach_b = F.col("reach_a"), F.col("reach_b")
-    seeker_leads = (reach_a > reach_b) | (reach_a == reach_b) & (F.col("id_a") < F.col("id_b"))
-    return pairing.owner_first(met.where(seeker_leads & (reach_a * reach_b >= floor)), ["sq"])
-
-
-def completed_dots(groups: Groups, crowded: DataFrame, candidates: DataFrame, floor: float) -> DataFrame:
-    """Both parts of the dot product, for ``candidates`` and for the promising pairs of the small groups."""
-    slack = crowded.groupBy("id").agg(F.max("reach").alias("slack"))
-    small = materialize(small_group_dots(groups, floor, slack))
-    open_pairs = small.select(*candidates.columns).union(candidates).distinct()
-    rest = dot_products(pair_products(open_pairs, crowded))
-    return rest.unionByName(small.select(*rest.columns))
+    return sums.where(F.col("shard").isNotNull() | (best_case >= floor)).select(*PAIR, "sq_a", "sq_b", *terms)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import reaches, rounded
-from kinrec.operators.cosine import similar_pairs, vector_cells
+from kinrec.operators.cosine import similar_pairs
+from kinrec.operators.vectors import vector_cells
 from kinrec.operators.neighbors import best_edges, nearest_neighbors, symmetrize
 from kinrec.operators.overlap import overlap_sums
 from kinrec.operators.ratings import highest_scores, likes

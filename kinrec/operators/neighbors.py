@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import rounded
-from kinrec.operators.cosine import similar_pairs, vector_cells
+from kinrec.operators.cosine import similar_pairs
+from kinrec.operators.vectors import vector_cells
 from kinrec.operators.ranking import normalize_by_max, top_k_per_group
 from kinrec.operators.ratings import filter_ratings
 from kinrec.operators.skew import lookup
@@ -39,7 +40,7 @@ def rank_neighbors(edges: DataFrame, k: int) -> DataFrame:
 
 def nearest_neighbors(cells: DataFrame, axis: Axis, params: ModelParams = ModelParams()) -> DataFrame:
     """The cosine model of any vectors in the form of ``vector_cells``."""
-    pairs = similar_pairs(cells, params.min_similarity, axis.strict)
+    pairs = similar_pairs(cells, params.min_similarity, axis.strict, top_k=params.top_k)
     return rank_neighbors(symmetrize(pairs, "similarity"), params.top_k)
 
 
@@ -96,7 +97,8 @@ def refresh_lists(
     full_holders = model.where(F.col("rank") == params.top_k).join(holders, "id", "left_semi").select("id")
     focus = materialize(changed.select("id").union(full_holders).distinct())
 
-    fresh = materialize(symmetrize(similar_pairs(cells, params.min_similarity, axis.strict, focus), "similarity"))
+    pairs = similar_pairs(cells, params.min_similarity, axis.strict, focus, params.top_k)
+    fresh = materialize(symmetrize(pairs, "similarity"))
     outdated = focus.union(holders).union(fresh.select("id")).distinct()
     others = model.join(outdated, "id", "left_semi").join(focus, "id", "left_anti")
     standing = lookup(others, focus.select(F.col("id").alias("neighbor_id")), "neighbor_id", "left_anti")

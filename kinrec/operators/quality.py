@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinrec.functions.numeric import fingerprint
 from kinrec.operators.ratings import CELL, fault
 from kinrec.operators.skew import with_totals
 from kinrec.sources.scratch import materialize
@@ -34,8 +35,9 @@ def cloned_profiles(ratings: DataFrame, min_size: int = 5) -> DataFrame:
     partial aggregation, so no profile has to fit in one place.
     """
     entries = ratings.select(*CELL, (F.col("score") + 0.0).alias("score")).distinct()
-    words = [F.bit_xor(F.xxhash64(F.lit(seed), "item_id", "score")) for seed in range(3)]
-    profiles = entries.groupBy("user_id").agg(F.count("*").alias("profile_size"), F.array(*words).alias("fingerprint"))
+    profiles = entries.groupBy("user_id").agg(
+        F.count("*").alias("profile_size"), fingerprint("item_id", "score").alias("fingerprint")
+    )
     profiles = materialize(profiles.where(F.col("profile_size") >= min_size))
     grouped = with_totals(profiles, ["profile_size", "fingerprint"], "group_size", group_id=F.min("user_id"))
     return grouped.where(F.col("group_size") > 1).select("user_id", "group_id", "group_size", "profile_size")

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import rounded
-from kinrec.operators.cosine import vector_cells
+from kinrec.operators.vectors import vector_cells
 from kinrec.operators.neighbors import nearest_neighbors
 from kinrec.operators.ranking import top_k_per_group
 from kinrec.operators.ratings import CELL, COLUMNS, filter_ratings, of_eligible_items, of_eligible_users, positive_ratings
-from kinrec.operators.skew import lookup, task_count
+from kinrec.operators.skew import lookup, spread, task_count
 from kinrec.params import ITEMS, USERS, ModelParams, RecommendParams
 from kinrec.sources.scratch import materialize
 
@@ -146,7 +146,7 @@ class ItemRecommender:
 
 def store_eligible(ratings: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:
     """The rows of eligible users, computed once and spread evenly for the steps that share them."""
-    return materialize(of_eligible_users(ratings.select(*COLUMNS), params).hint("rebalance"))
+    return materialize(spread(of_eligible_users(ratings.select(*COLUMNS), params), CELL))
 
 
 def recommend(

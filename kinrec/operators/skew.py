@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinrec.sources.files import Folder
+
 ROWS_PER_SALT = 100_000
 # The bound on the one table that is broadcast by hint. A key outside it holds under 1/MAX_HOT_KEYS of all rows.
 MAX_HOT_KEYS = 10_000
 TILE_SIDE = 1_000
+# Input below the first size is not worth a shuffle, and input with the second size per core does not need one.
+SMALL_INPUT = 2**19
+SPLIT_BYTES = 2**21
 
 Keys = str | Sequence[str]
 
@@ -29,6 +35,16 @@ def task_count(frame: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, on: Keys) -> DataFrame:
+    """Repartition rows that come from files so small that Spark would read them with a fraction of its cores."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = rows.inputFiles()
+    if len(files) > cores or not SMALL_INPUT < sum(Folder(spark, unquote(file)).size() for file in files) < cores * SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, *key_list(on))
+
+
 def salted_join(rows: DataFrame, totals: DataFrame, on: Keys, size: str) -> DataFrame:
     """Inner join to a table of one row per key whose column ``size`` says how many of ``rows`` have that key.
 
@@ -36,13 +52,11 @@ def salted_join(rows: DataFrame, totals: DataFrame, on: Keys, size: str) -> Data
     salt. All other keys have a single salt, so the table of totals hardly grows.
     """
     keys = key_list(on)
+    totals = totals.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     salts = F.greatest(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(1))
-    hot = (
-        totals.select(*keys, salts.alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    # Ordering by every column makes both uses of the totals the same plan, which Spark then runs once.
+    hottest = totals.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *totals.columns).limit(MAX_HOT_KEYS)
+    hot = hottest.select(*keys, salts.alias("_salts"))
     salt = F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), "_salts"))
     scattered = rows.join(F.broadcast(hot), keys, "left").select(*rows.columns, salt.alias("_salt"))
     repeated = totals.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -67,8 +81,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     either condition. Joining on a hash of the key as well gives the join shuffles of its own.
     """
     keys = key_list(on)
-    route = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    return rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+    route = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
+    rows, table = rows.withColumn("_route", route), table.withColumn("_route", route)
+    return rows.join(table, [*keys, "_route"], how).drop("_route")
 
 
 def tiles(left: DataFrame, right: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame, list[str]]:

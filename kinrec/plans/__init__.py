@@ -3,3 +3,36 @@
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Where the result can be stated in SQL, the
 statement (DuckDB dialect, tables as views) stands beside the function and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "ratings",
+    "similarity",
+    "models",
+    "measures",
+    "recommendations",
+    "updates",
+    "behavior",
+    "evaluation",
+    "graphs",
+    "estimates",
+    "learned",
+)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all ``TOPICS``, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -10,7 +10,6 @@ from kinrec.operators.neighbors import labelled
 from kinrec.operators.recommend import recommend
 from kinrec.params import ITEMS, RecommendParams
 from kinrec.plans import shop
-from kinrec.plans.models import published_model
 from kinrec.sources.scratch import materialize
 from kinrec.sources.store import Store
 from kinrec.sources.tables import read_table
@@ -73,7 +72,7 @@ NEXT_ITEM_TRANSITIONS_SQL = f"""
 def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten more items for each basket, scored against the saved item model."""
     offers = Store.temporary(spark)
-    models.publish_basket_offers(read_table(spark, data_dir, "basket_entries"), published_model(spark, data_dir, ITEMS), offers)
+    models.publish_basket_offers(read_table(spark, data_dir, "basket_entries"), shop.published_model(spark, data_dir, ITEMS), offers)
     return offers.read(models.RECOMMENDATIONS)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrec.operators import catalog, measures
 from kinrec.operators.changes import decayed_ratings
-from kinrec.operators.cosine import similar_pairs, vector_cells
+from kinrec.operators.cosine import similar_pairs
+from kinrec.operators.vectors import vector_cells
 from kinrec.operators.neighbors import item_neighbors, labelled
 from kinrec.params import ITEMS, USERS, Axis
 from kinrec.plans import shop

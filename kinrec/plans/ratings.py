@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrec.jobs import summaries, text
-from kinrec.operators import profiles, quality, ratings, recommend
+from kinrec.operators import catalog, profiles, quality, ratings, recommend
 from kinrec.params import ITEMS, USERS, Axis, ModelParams, RecommendParams
 from kinrec.plans import shop
 from kinrec.plans.shop import ELIGIBLE, VALID
@@ -134,6 +134,18 @@ USER_PROFILES_SQL = _vectors_sql(USERS, "entries")
 ITEM_RATERS_SQL = _vectors_sql(ITEMS, "raters")
 
 
+def user_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each eligible user's taste as shares of categories, compared with everyone's."""
+    return catalog.category_affinity(shop.eligible(spark, data_dir), read_table(spark, data_dir, "item_catalog"))
+
+
+USER_CATEGORY_AFFINITY_SQL = f"""
+    SELECT *, n_liked / sum(n_liked) OVER (PARTITION BY user_id) AS share,
+           share * sum(n_liked) OVER () / sum(n_liked) OVER (PARTITION BY category) AS lift
+    FROM (SELECT user_id, category, count(*) AS n_liked FROM {shop.LIKES} JOIN item_catalog USING (item_id)
+          WHERE category IS NOT NULL GROUP BY ALL)"""
+
+
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows are incomplete, non-finite, conflicting, repeated or clean."""
     return quality.quality_report(read_table(spark, data_dir, "ratings"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrec.jobs import models
 from kinrec.operators import catalog, diversity, neighbors, recommend, serving
-from kinrec.operators.cosine import similar_pairs, vector_cells
+from kinrec.operators.cosine import similar_pairs
+from kinrec.operators.vectors import vector_cells
 from kinrec.params import ITEMS, USERS, ModelParams, RecommendParams
 from kinrec.plans import shop
 from kinrec.plans.shop import ELIGIBLE, ITEM_MODEL, RECOMMENDED, SCORES, USER_MODEL, VALID
@@ -110,10 +111,11 @@ def recommend_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECOMMEND_EXPLANATIONS_SQL = f"""
+    WITH shown AS {RECOMMENDED}, part AS {_CONTRIBUTIONS}
     SELECT user_id, item_id, rank, score, count(*) AS n_sources,
            first(source_item_id ORDER BY round(contribution, 9) DESC, source_item_id) AS because_item_id,
            max(round(contribution, 9)) AS because_score
-    FROM {RECOMMENDED} JOIN {_CONTRIBUTIONS} USING (user_id, item_id) GROUP BY ALL"""
+    FROM shown JOIN part USING (user_id, item_id) GROUP BY ALL"""
 
 
 def recommend_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +136,10 @@ def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECOMMEND_HYBRID_SQL = "FROM " + shop.lists_sql(f"""(
+    WITH i AS {RECOMMENDED}, u AS {_USER_BASED}
     SELECT user_id, item_id, round(coalesce(1 / (60 + i.rank), 0) + coalesce(1 / (60 + u.rank), 0), 9) AS score,
            i.rank AS item_based_rank, u.rank AS user_based_rank
-    FROM {RECOMMENDED} i FULL JOIN {_USER_BASED} u USING (user_id, item_id))""")
+    FROM i FULL JOIN u USING (user_id, item_id))""")
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

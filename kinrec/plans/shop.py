@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinrec.jobs.models import publish_model
 from kinrec.operators.changes import apply_events
 from kinrec.operators.neighbors import build_model
 from kinrec.operators.ratings import COLUMNS, of_eligible_users, valid_ratings
 from kinrec.operators.recommend import ItemRecommender
 from kinrec.params import ITEMS, USERS, Axis, RecommendParams
 from kinrec.sources.scratch import materialize
+from kinrec.sources.store import Store
 from kinrec.sources.tables import read_table
 
 
@@ -37,6 +39,13 @@ def model(spark: SparkSession, data_dir: str, axis: Axis) -> DataFrame:
     return materialize(build_model(ratings(spark, data_dir), axis))
 
 
+def published_model(spark: SparkSession, data_dir: str, axis: Axis) -> Store:
+    """A temporary store that holds the model of the rating history."""
+    store = Store.temporary(spark)
+    publish_model(read_table(spark, data_dir, "ratings"), store, axis)
+    return store
+
+
 def recommender(spark: SparkSession, data_dir: str, params: RecommendParams = RecommendParams()) -> ItemRecommender:
     """The item model of the history together with its users."""
     return ItemRecommender.fit(ratings(spark, data_dir), params=params)
@@ -79,8 +88,8 @@ def similar_sql(rows: str, axis: Axis, threshold: float = 0.4) -> str:
 def top_sql(rows: str, group: str, order: str, k: int) -> str:
     """The first ``k`` rows of each group, with their ``rank``."""
     return f"""(
-        SELECT *, (row_number() OVER (PARTITION BY {group} ORDER BY {order}))::INT AS rank
-        FROM {rows} QUALIFY rank <= {k})"""
+        FROM (SELECT *, (row_number() OVER (PARTITION BY {group} ORDER BY {order}))::INT AS rank FROM {rows})
+        WHERE rank <= {k})"""
 
 
 def model_sql(rows: str, axis: Axis, threshold: float = 0.4, top_k: int = 30) -> str:

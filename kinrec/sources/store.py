@@ -85,6 +85,7 @@ class Draft(Snapshot):
         """Add ``rows`` to the table, and return a scan of just those."""
         if name not in self:
             return self.replace(name, rows)
+        self._prepare_layer(name, rows, [])
         return self._add_layer(name, rows)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], clear: DataFrame | None = None) -> DataFrame:
@@ -95,9 +96,7 @@ class Draft(Snapshot):
         """
         if name not in self:
             return self.replace(name, rows)
-        if self.tables[name]["keys"] not in ([], list(keys)):
-            raise ValueError(f"{name} is merged on {self.tables[name]['keys']}, not on {list(keys)}")
-        self.tables[name]["keys"] = list(keys)
+        self._prepare_layer(name, rows, list(keys))
         layer = rows.withColumn(REMOVED, F.lit(None).cast("boolean"))
         if clear is not None:
             layer = layer.unionByName(clear.select(*keys, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
@@ -108,6 +107,16 @@ class Draft(Snapshot):
         rows.write.format(file_format).save(f"{self._path}/{layer}")
         return layer
 
+    def _prepare_layer(self, name: str, rows: DataFrame, keys: list[str]) -> None:
+        """Check that rows fit the table. Its second layer settles whether, and on which keys, it is merged."""
+        table = self.tables[name]
+        stored = StructType.fromJson(table["schema"])
+        if {field.simpleString() for field in stored} != {field.simpleString() for field in rows.schema}:
+            raise ValueError(f"{name} has the columns {stored.simpleString()}, not {rows.schema.simpleString()}")
+        if len(table["layers"]) > 1 and table["keys"] != keys:
+            raise ValueError(f"{name} is merged on {table['keys']}, not on {keys}")
+        table["keys"] = keys
+
     def _add_layer(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.tables[name]
         if len(table["layers"]) >= MAX_LAYERS:

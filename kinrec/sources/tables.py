@@ -1,9 +1,13 @@
-"""The input tables and their declared schemas. Nothing is inferred from the files."""
+"""The input tables and their declared schemas."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kinrec.operators.ratings import as_ratings
+
 SCHEMAS = {
     "ratings": "user_id long, item_id long, score double",
     "rating_lines": "line_id long, file_name string, raw_line string",
@@ -29,6 +33,11 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(str(path))
 
 
+def read_ratings(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read Parquet files of ratings, or of any table whose user, item and score ``columns`` the caller names."""
+    return as_ratings(spark.read.parquet(str(path)), *columns) if columns else read_parquet(spark, path, "ratings")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<table>.parquet``, a file or a folder, from a folder of tables."""
     return read_parquet(spark, f"{data_dir}/{table}.parquet", table)

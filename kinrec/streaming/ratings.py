@@ -21,7 +21,7 @@ ITEM_COUNTS = "item_counts"
 USER_STATUS = "user_status"
 
 
-def track_item_popularity(lines: DataFrame, store: Store, interval: str | None = None) -> list[StreamingQuery]:
+def track_item_popularity(lines: DataFrame, output: Store, interval: str | None = None) -> list[StreamingQuery]:
     """Keep ``item_counts`` from a stream of text lines, and log the parsed ``ratings`` and the ``quarantine``."""
     parsed = text.parse_lines(lines)
     ratings = text.readable_ratings(parsed)
@@ -31,22 +31,22 @@ def track_item_popularity(lines: DataFrame, store: Store, interval: str | None =
         F.sum(F.col("score") * F.col("score")).alias("sq_sum"),
     )
     return [
-        start_updates(counts, store, lambda draft, rows: draft.merge(ITEM_COUNTS, rows, ["item_id"]), interval),
-        start_log(ratings, store, RATINGS, interval),
-        start_log(text.unreadable_lines(parsed), store, QUARANTINE, interval),
+        start_updates(counts, output, lambda draft, rows: draft.merge(ITEM_COUNTS, rows, ["item_id"]), interval),
+        start_log(ratings, output, RATINGS, interval),
+        start_log(text.unreadable_lines(parsed), output, QUARANTINE, interval),
     ]
 
 
-def track_current_ratings(events: DataFrame, store: Store, interval: str | None = None) -> list[StreamingQuery]:
+def track_current_ratings(events: DataFrame, output: Store, interval: str | None = None) -> list[StreamingQuery]:
     """Keep the ``ledger`` of a store current, and log ``rejected_events``. The stream's state holds each winner."""
     return [
-        start_updates(deciding_events(events), store, lambda draft, rows: draft.merge(LEDGER, rows, CELL), interval),
-        start_log(rejected_events(events), store, REJECTED_EVENTS, interval),
+        start_updates(deciding_events(events), output, lambda draft, rows: draft.merge(LEDGER, rows, CELL), interval),
+        start_log(rejected_events(events), output, REJECTED_EVENTS, interval),
     ]
 
 
 def track_user_eligibility(
-    raw: DataFrame, events: DataFrame, store: Store, params: ModelParams = ModelParams(), interval: str | None = None
+    raw: DataFrame, events: DataFrame, output: Store, params: ModelParams = ModelParams(), interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep ``user_status``: each user's positive rows and status in the history ``raw`` and as of now.
 
@@ -68,22 +68,22 @@ def track_user_eligibility(
         draft.merge(USER_STATUS, with_status(counts), ["user_id"])
         draft.merge(LEDGER, decided, CELL)
 
-    require_settings(store.snapshot(), settings_note(params))
-    store_ratings(raw, store)
-    with store.update() as start:
+    require_settings(output.snapshot(), settings_note(params))
+    store_ratings(raw, output)
+    with output.update() as start:
         if USER_STATUS not in start:
             counts = user_activity(stored_ratings(start)).select("user_id", "n_prefs", "n_prefs")
             start.replace(USER_STATUS, with_status(counts.toDF("user_id", "old_prefs", "new_prefs")))
             start.notes["settings"] = settings_note(params)
     return [
-        start_updates(deciding_events(events), store, apply, interval),
-        start_log(rejected_events(events), store, REJECTED_EVENTS, interval),
+        start_updates(deciding_events(events), output, apply, interval),
+        start_log(rejected_events(events), output, REJECTED_EVENTS, interval),
     ]
 
 
 def track_item_model(
-    events: DataFrame, store: Store, params: ModelParams = ModelParams(), interval: str | None = None
+    events: DataFrame, output: Store, params: ModelParams = ModelParams(), interval: str | None = None
 ) -> list[StreamingQuery]:
     """Publish a complete item model after each batch, on top of what the store holds or else from nothing."""
-    require_settings(store.snapshot(), settings_note(params))
-    return [start_updates(events, store, lambda draft, batch: update_item_model(draft, batch, params), interval)]
+    require_settings(output.snapshot(), settings_note(params))
+    return [start_updates(events, output, lambda draft, batch: update_item_model(draft, batch, params), interval)]

@@ -31,7 +31,7 @@ MAX_DELAY = timedelta(hours=24)
 
 
 def answer_visits(
-    visits: DataFrame, model: Store, raw: DataFrame, store: Store, top_n: int = 3, interval: str | None = None
+    visits: DataFrame, model: Store, raw: DataFrame, output: Store, top_n: int = 3, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Append to ``answers`` a few similar items for each view, leaving out what the visitor rated in ``raw``."""
     views = visits.where((F.col("kind") == "view") & F.col("item_id").isNotNull())
@@ -40,11 +40,11 @@ def answer_visits(
     def apply(draft: Draft, batch: DataFrame) -> None:
         draft.append(ANSWERS, answer_views(batch, saved, ratings, top_n))
 
-    return [start_updates(views.select("visit_id", "user_id", "item_id").dropDuplicates(["visit_id"]), store, apply, interval)]
+    return [start_updates(views.select("visit_id", "user_id", "item_id").dropDuplicates(["visit_id"]), output, apply, interval)]
 
 
 def track_trending(
-    visits: DataFrame, store: Store, top_n: int = 10, horizon: str | None = None, interval: str | None = None
+    visits: DataFrame, output: Store, top_n: int = 10, horizon: str | None = None, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep ``trending``: the most visited items of every three-day window that starts at a UTC midnight.
 
@@ -74,18 +74,18 @@ def track_trending(
         draft.merge(TRENDING, best.select("window_start", "item_id", "rank", "n_visits"), ["window_start"])
 
     late = dated.where(is_late).dropDuplicates(["visit_id"])
-    return [start_updates(counts, store, apply, interval), start_log(late, store, LATE_VISITS, interval)]
+    return [start_updates(counts, output, apply, interval), start_log(late, output, LATE_VISITS, interval)]
 
 
 def track_sessions(
-    visits: DataFrame, store: Store, gap: timedelta = SESSION_GAP, interval: str | None = None
+    visits: DataFrame, output: Store, gap: timedelta = SESSION_GAP, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep ``sessions`` and their distinct ``session_items``.
 
     A visit may extend a session or join two however late it comes, so sessions are never closed by a watermark.
     Each batch is chained to the stored sessions that it comes near, and only those are rewritten.
     """
-    return [start_updates(timed_visits(visits), store, lambda draft, batch: _extend_sessions(draft, batch, gap), interval)]
+    return [start_updates(timed_visits(visits), output, lambda draft, batch: _extend_sessions(draft, batch, gap), interval)]
 
 
 def _extend_sessions(draft: Draft, visits: DataFrame, gap: timedelta) -> None:
@@ -126,7 +126,7 @@ def _extend_sessions(draft: Draft, visits: DataFrame, gap: timedelta) -> None:
 
 
 def track_attribution(
-    visits: DataFrame, model: Store, store: Store, window: timedelta = CREDIT_WINDOW, interval: str | None = None
+    visits: DataFrame, model: Store, output: Store, window: timedelta = CREDIT_WINDOW, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep ``credits``: for each purchase, the earlier view whose neighbour list held the bought item.
 
@@ -146,4 +146,4 @@ def track_attribution(
         draft.merge(CREDITS, credit_purchases(purchases, views, saved, window), ["buy_visit_id"])
 
     relevant = timed_visits(visits.where(F.col("kind").isin("view", "buy")), "kind")
-    return [start_updates(relevant, store, apply, interval)]
+    return [start_updates(relevant, output, apply, interval)]
