@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from kinrec.jobs.intake import settings_note
 from kinrec.jobs.models import load_model, load_params, model_table
-from kinrec.operators.vectors import vector_cells
 from kinrec.operators.neighbors import build_model, neighbor_lists, refresh_lists
 from kinrec.operators.ratings import CELL, COLUMNS, eligible_items, filter_ratings, valid_ratings
 from kinrec.operators.skew import lookup, spread
+from kinrec.operators.vectors import vector_cells
 from kinrec.params import USERS, ModelParams
 from kinrec.sources.scratch import materialize
 from kinrec.sources.store import Store
@@ -42,7 +42,8 @@ def erase_users(accounts: DataFrame, output: Store) -> None:
         remaining = valid_ratings(draft.replace(RAW_RATINGS, lookup(before, changed, "user_id", "left_anti")))
         if params.min_item_ratings > 1:
             # An item that turns cold drops out of the vectors of all its raters.
-            turned_cold = eligible_items(valid_ratings(before), params).join(eligible_items(remaining, params), "item_id", "left_anti")
+            was_warm, is_warm = eligible_items(valid_ratings(before), params), eligible_items(remaining, params)
+            turned_cold = was_warm.join(is_warm, "item_id", "left_anti")
             raters = lookup(remaining, turned_cold, "item_id", "left_semi").select("user_id")
             changed = materialize(changed.union(raters).distinct())
         cells = materialize(vector_cells(filter_ratings(remaining, params), USERS))

@@ -35,7 +35,8 @@ def admit_lines(draft: Draft, lines: DataFrame, strict: bool = False) -> DataFra
 def _quarantine(draft: Draft, rejected: DataFrame, strict: bool) -> None:
     rejected = draft.replace(QUARANTINE, rejected)
     if strict and (example := rejected.first()):
-        raise InvalidInputError(f"invalid input such as {example.asDict()}; all of it is in {draft.folders(QUARANTINE)[0]}")
+        (folder,) = draft.folders(QUARANTINE)
+        raise InvalidInputError(f"invalid input such as {example.asDict()}; all of it is in {folder}")
 
 
 def settings_note(*params: object, **more: object) -> dict:

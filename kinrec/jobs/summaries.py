@@ -30,16 +30,18 @@ def publish_filtered_ratings(
         draft.notes["settings"] = settings_note(params)
 
 
-def publish_merged_lists(candidates: DataFrame, output: Store, top_k: int = 30, origins: Sequence[str] = ORIGINS) -> None:
+def publish_merged_lists(
+    candidates: DataFrame, output: Store, top_k: int = 30, origins: Sequence[str] = ORIGINS
+) -> None:
     """Publish each origin's best candidates per user as ``top_<origin>``, and ``merged_lists`` made from only those."""
     order: list[Column] = [F.desc("score"), F.asc("item_id"), F.asc("origin")]
     with output.update() as draft:
-        offers = (valid_ratings(candidates).where(F.col("origin") == origin) for origin in origins)
-        lists = [
-            draft.replace(f"top_{origin}", top_k_per_group(rows, "user_id", order, top_k))
-            for origin, rows in zip(origins, offers)
-        ]
-        draft.replace(MERGED, merge_top_k(lists, "user_id", order, top_k).select("user_id", "rank", "item_id", "score", "origin"))
+        lists = []
+        for origin in origins:
+            offers = valid_ratings(candidates).where(F.col("origin") == origin)
+            lists.append(draft.replace(f"top_{origin}", top_k_per_group(offers, "user_id", order, top_k)))
+        merged = merge_top_k(lists, "user_id", order, top_k)
+        draft.replace(MERGED, merged.select("user_id", "rank", "item_id", "score", "origin"))
 
 
 def publish_category_reach(visits: DataFrame, catalog: DataFrame, output: Store) -> None:
@@ -48,5 +50,6 @@ def publish_category_reach(visits: DataFrame, catalog: DataFrame, output: Store)
     with output.update() as draft:
         monthly = sketches.visitor_sketches(visits, catalog)
         if SKETCHES in draft:
-            monthly = monthly.unionByName(draft.read(SKETCHES)).groupBy(*key).agg(F.hll_union_agg("sketch").alias("sketch"))
+            both = monthly.unionByName(draft.read(SKETCHES))
+            monthly = both.groupBy(*key).agg(F.hll_union_agg("sketch").alias("sketch"))
         draft.replace(REACH, sketches.category_reach(draft.replace(SKETCHES, monthly)))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import rounded
 from kinrec.learning.ridge import solve_ridge
-from kinrec.operators.vectors import dot_products, pair_products, vector_cells
 from kinrec.operators.pairing import PAIR, side, turn
 from kinrec.operators.ratings import highest_scores
 from kinrec.operators.skew import lookup, task_count
+from kinrec.operators.vectors import dot_products, pair_products, vector_cells
 from kinrec.params import ITEMS
 from kinrec.sources.scratch import materialize
 
@@ -34,6 +34,7 @@ def learn_item_weights(kept: DataFrame, model: DataFrame, penalty: float = 10.0)
 
     packed = F.sort_array(F.collect_list(F.struct("rank_a", "rank_b", "dot")))["dot"]
     problems = entries.groupBy(F.col("owner").alias("id")).agg(packed.alias("moments"))
-    weights = problems.select("id", F.posexplode(solve_ridge(F.col("moments"), F.lit(penalty))).alias("place", "fitted"))
+    solution = solve_ridge(F.col("moments"), F.lit(penalty))
+    weights = problems.select("id", F.posexplode(solution).alias("place", "fitted"))
     fitted = model.join(weights.withColumn("rank", F.col("place") + 1), ["id", "rank"])
     return fitted.select("id", "neighbor_id", rounded("fitted").alias("learned_weight"))

@@ -32,7 +32,8 @@ def build_examples(explained: DataFrame, ratings: DataFrame, events: DataFrame)
     users = ratings.groupBy("user_id").agg(F.log(F.count("*")).alias("user_volume"))
     taken_up = likes(valid_ratings(events.where(F.col("change_type") == "rate"))).withColumn("label", F.lit(1))
     largest = F.max(F.abs("score")).over(Window.partitionBy("user_id"))
-    rows = exclude_seen(explained.withColumn("relative", F.coalesce(F.try_divide("score", largest), F.lit(0.0))), ratings)
+    relative = F.coalesce(F.try_divide("score", largest), F.lit(0.0))
+    rows = exclude_seen(explained.withColumn("relative", relative), ratings)
     rows = lookup(rows.join(taken_up, CELL, "left").join(users, "user_id"), items, "item_id").withColumns(
         {
             "label": F.coalesce("label", F.lit(0)),
@@ -70,7 +71,9 @@ class Reranker:
 def area_under_roc(examples: DataFrame, score: str) -> float | None:
     """The chance that a taken-up example outscores another, ties counting half. None without both labels."""
     placed = number_rows(examples.select(score, "label", F.xxhash64(*CELL).alias("tie")), [score, "tie"], "place")
-    levels = placed.groupBy(score).agg(F.sum("label").alias("taken"), F.count("*").alias("n"), F.avg("place").alias("place"))
+    levels = placed.groupBy(score).agg(
+        F.sum("label").alias("taken"), F.count("*").alias("n"), F.avg("place").alias("place")
+    )
     taken, total, rank_sum = levels.agg(F.sum("taken"), F.sum("n"), F.sum(F.col("taken") * F.col("place"))).first()
     if not taken or taken == total:
         return None

@@ -24,7 +24,8 @@ def assign_segments(shares: DataFrame, segments: int = 8, seed: int = 0) -> Data
     if dimensions == 0:
         return shares.select("user_id", F.lit(0).alias("segment_id"))
     by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "share")))
-    dense = F.transform(F.sequence(F.lit(1), F.lit(dimensions).cast("long")), lambda axis: F.coalesce(by_axis[axis], F.lit(0.0)))
+    all_axes = F.sequence(F.lit(1), F.lit(dimensions).cast("long"))
+    dense = F.transform(all_axes, lambda axis: F.coalesce(by_axis[axis], F.lit(0.0)))
     vectors = lookup(shares, axes, "category").groupBy("user_id").agg(dense.alias("dense"))
     vectors = materialize(vectors).select("user_id", array_to_vector(F.col("dense")).alias("features"))
     kmeans = KMeans(k=segments, maxIter=MAX_PASSES, tol=TOLERANCE, initSteps=4, seed=seed, predictionCol="segment_id")

@@ -16,7 +16,7 @@ CREDIT_WINDOW = timedelta(minutes=30)
 
 
 def answer_views(views: DataFrame, model: DataFrame, ratings: DataFrame, top_n: int = 3) -> DataFrame:
-    """``(visit_id, item_id, rank, weight)``: the first neighbours of each viewed item that the visitor has not rated."""
+    """``(visit_id, item_id, rank, weight)``: each viewed item's first neighbours that the visitor has not rated."""
     lists = model.select("id", F.col("neighbor_id").alias("item_id"), F.col("rank").alias("place"), "weight")
     offers = lookup(views.select("visit_id", "user_id", F.col("item_id").alias("id")), lists, "id")
     rated = lookup(ratings.select(*CELL), views.select("user_id").distinct(), "user_id", "left_semi").distinct()
@@ -24,7 +24,9 @@ def answer_views(views: DataFrame, model: DataFrame, ratings: DataFrame, top_n:
     return top_k_per_group(unrated, "visit_id", ["place"], top_n).select("visit_id", "item_id", "rank", "weight")
 
 
-def credit_purchases(purchases: DataFrame, views: DataFrame, model: DataFrame, window: timedelta = CREDIT_WINDOW) -> DataFrame:
+def credit_purchases(
+    purchases: DataFrame, views: DataFrame, model: DataFrame, window: timedelta = CREDIT_WINDOW
+) -> DataFrame:
     """``(buy_visit_id, view_visit_id, neighbor_rank)``: the view, if any, that each purchase is credited to.
 
     That is the user's latest earlier view within the window whose neighbour list holds the bought item. Purchases

@@ -11,6 +11,8 @@ from kinrec.operators.pairing import PAIR, shared_cells
 from kinrec.operators.ranking import top_k_per_group
 from kinrec.operators.ratings import as_ratings, positive_ratings, summed_scores, valid_ratings
 from kinrec.operators.skew import lookup, with_totals
+from kinrec.operators.vectors import vector_keys
+from kinrec.params import ITEMS
 from kinrec.sources.scratch import materialize
 
 
@@ -32,7 +34,7 @@ def association_rules(
     entries: DataFrame, min_baskets: int = 3, min_confidence: float = 0.25, max_basket_items: int = 500
 ) -> DataFrame:
     """``(antecedent, consequent_id, n_baskets, confidence, lift)`` for antecedents of one or two items."""
-    contents = materialize(basket_contents(entries).select(F.col("item_id").alias("id"), F.col("user_id").alias("feature")))
+    contents = materialize(basket_contents(entries).select(*vector_keys(ITEMS)))
     sized = with_totals(contents, "feature", "n_items")
     cells = materialize(sized.where(F.col("n_items") <= max_basket_items).drop("n_items"))
     all_baskets = cells.select("feature").distinct().count()

@@ -27,7 +27,8 @@ def category_affinity(eligible: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(user_id, category, n_liked, share, lift)``: how a user's likes divide over categories, against everyone's."""
     liked = lookup(likes(eligible), categories(catalog), "item_id")
     counts = liked.groupBy("user_id", "category").agg(F.count("*").alias("n_liked"))
-    shares = materialize(counts.withColumn("share", F.col("n_liked") / F.sum("n_liked").over(Window.partitionBy("user_id"))))
+    own_likes = F.sum("n_liked").over(Window.partitionBy("user_id"))
+    shares = materialize(counts.withColumn("share", F.col("n_liked") / own_likes))
     all_likes = shares.agg(F.sum("n_liked")).first()[0] or 0
     lift = F.col("share") * all_likes / F.col("category_likes")
     compared = with_totals(shares, "category", "n_users", category_likes=F.sum("n_liked"))
@@ -68,7 +69,8 @@ def cold_item_neighbors(
         )
     )
     cold = tags.where("cold").repartition(task_count(tags), "feature")
-    pairs = side(cold, "a").join(side(tags.where("NOT cold"), "b"), "feature").groupBy("id_a", "id_b", "size_a", "size_b")
+    matches = side(cold, "a").join(side(tags.where(~F.col("cold")), "b"), "feature")
+    pairs = matches.groupBy("id_a", "id_b", "size_a", "size_b")
     overlap = F.count("*") / (F.col("size_a") + F.col("size_b") - F.count("*"))
     edges = pairs.agg(overlap.alias("similarity")).withColumnsRenamed({"id_a": "id", "id_b": "neighbor_id"})
     return best_edges(edges, top_k, F.col("similarity")).select("id", "neighbor_id", "rank", "similarity")
@@ -81,7 +83,8 @@ def coverage(shown: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     exposures = shown.groupBy("item_id").agg(F.count("*").alias("exposure"))
     items = catalog.select("item_id", "category").join(exposures, "item_id", "left")
-    steps = items.fillna({"category": "unknown", "exposure": 0}).groupBy("category", "exposure").agg(F.count("*").alias("n"))
+    items = items.fillna({"category": "unknown", "exposure": 0})
+    steps = items.groupBy("category", "exposure").agg(F.count("*").alias("n"))
     last_place = F.sum("n").over(Window.partitionBy("category").orderBy("exposure"))
     steps = steps.withColumns({"mean_place": last_place - (F.col("n") - 1) / 2, "mass": F.col("n") * F.col("exposure")})
     n_items, total, reached = F.sum("n"), F.sum("mass"), F.sum(F.when(F.col("exposure") > 0, F.col("n")).otherwise(0))

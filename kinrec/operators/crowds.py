@@ -96,17 +96,12 @@ def _pattern_rankings(crowded: DataFrame, small: DataFrame, floor: float, vector
     heads = vectors.where(F.col("id") == F.col("head"))
     cells = materialize(lookup(crowded, heads, "id", "left_semi"))
     pairs = all_candidates(cells, small, floor).union(heads.select("id", "id", "sq", "sq")).distinct()
-    dots = dot_products(pair_products(pairs, cells)).where(cosine_of("dot") >= floor)
-    both_ways = F.array_distinct(
-        F.array(
-            *(
-                F.struct(F.col(f"id_{a}").alias("head"), F.col(f"sq_{a}").alias("sq_a"), F.col(f"id_{b}").alias("head_b"))
-                for a, b in ("ab", "ba")
-            )
-        )
-    )
+    dots = materialize(dot_products(pair_products(pairs, cells)).where(cosine_of("dot") >= floor).drop("n_shared"))
+    mirrored = pairing.turn(dots.where(F.col("id_a") != F.col("id_b")), F.lit(False), ["id", "sq"], ["dot"])
+    dots = dots.unionByName(mirrored).withColumnsRenamed({"id_a": "head", "id_b": "head_b"}).drop("sq_b")
+    dots = dots.repartition(task_count(dots), "head", "head_b")
+
     shortest = top_k_per_group(vectors.select(*PRECEDENCE, "sq", "head"), "head", ["sq", "id"], length).drop("rank")
-    dots = dots.select(F.inline(both_ways), "dot").repartition(task_count(dots), "head", "head_b")
     offers = lookup(dots, side(shortest, "b"), "head_b").where(cosine_of("dot") >= floor)
     order = [rounded(cosine_of("dot"), ORDER_DECIMALS).desc(), "id_b"]
     return top_k_per_group(offers, ["head", "passive_b"], order, length).drop("sq_a")

@@ -16,7 +16,9 @@ from kinrec.operators.skew import lookup, task_count
 from kinrec.sources.scratch import materialize
 
 
-def diversify(recommendations: DataFrame, pairs: DataFrame, picks: int = 10, relevance_weight: float = 0.7) -> DataFrame:
+def diversify(
+    recommendations: DataFrame, pairs: DataFrame, picks: int = 10, relevance_weight: float = 0.7
+) -> DataFrame:
     """``(user_id, item_id, rank, original_rank)``: items picked one by one from each list of positive scores.
 
     Each pick weighs an item's score, relative to the user's best, against its highest similarity in ``pairs`` to an
@@ -30,10 +32,12 @@ def diversify(recommendations: DataFrame, pairs: DataFrame, picks: int = 10, rel
     links = lookup(side(places, "a", ["user_id"]), _from_fewer_partners(materialize(pairs)), "id_a").join(
         side(places, "b", ["user_id"]), ["user_id", "id_b"]
     )
-    lists = entries.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("id", "rank", "score"))).alias("entries"))
+    by_item = F.sort_array(F.collect_list(F.struct("id", "rank", "score")))
+    lists = entries.groupBy("user_id").agg(by_item.alias("entries"))
     links = links.groupBy("user_id").agg(F.collect_list(F.struct("rank_a", "rank_b", "similarity")).alias("links"))
-    picker = _picker(picks, relevance_weight)
-    return lists.join(links, "user_id", "left").mapInArrow(picker, "user_id long, item_id long, rank int, original_rank int")
+    return lists.join(links, "user_id", "left").mapInArrow(
+        _picker(picks, relevance_weight), "user_id long, item_id long, rank int, original_rank int"
+    )
 
 
 def _from_fewer_partners(pairs: DataFrame) -> DataFrame:

@@ -33,23 +33,32 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], passes: in
 
 
 def k_core(cells: DataFrame, k: int = 10) -> DataFrame:
-    """The largest subset of distinct ``(user_id, item_id)`` in which every user and item has ``k`` partners."""
+    """The largest subset of distinct ``(user_id, item_id)`` in which every user and item has ``k`` partners.
+
+    The cells are written once. Each pass rewrites only the degrees: it drops the thin nodes and takes what they
+    contributed off their partners.
+    """
     cells = materialize(cells.select(*CELL))
-    ends = F.inline(F.array(*(F.struct(F.lit(name).alias("kind"), F.col(name).alias("id")) for name in CELL)))
-    while True:
-        thin = materialize(cells.select(ends).groupBy("kind", "id").count().where(F.col("count") < k))
-        if thin.isEmpty():
-            return cells
-        for name in CELL:
-            cells = lookup(cells, thin.where(F.col("kind") == name).select(F.col("id").alias(name)), name, "left_anti")
-        cells = materialize(cells.select(*CELL))
+    of_users = cells.select(F.lit(True).alias("is_user"), F.col("user_id").alias("id"), F.col("item_id").alias("other"))
+    links = of_users.union(cells.select(F.lit(False), "item_id", "user_id"))
+    node, is_thin = ["is_user", "id"], F.col("degree") < k
+
+    degrees = materialize(links.groupBy(*node).agg(F.count("*").alias("degree")))
+    while not degrees.where(is_thin).isEmpty():
+        lost = lookup(links, degrees.where(is_thin), node, "left_semi").select(~F.col("is_user"), "other", F.lit(-1))
+        remaining = degrees.where(~is_thin).union(lost).groupBy(*node).agg(F.sum("degree").alias("degree"))
+        degrees = materialize(remaining.where(F.col("degree") > 0))
+
+    users = degrees.where(F.col("is_user")).select(F.col("id").alias("user_id"))
+    items = degrees.where(~F.col("is_user")).select(F.col("id").alias("item_id"))
+    return lookup(lookup(cells, items, "item_id", "left_semi"), users, "user_id", "left_semi")
 
 
 def connected_components(model: DataFrame) -> DataFrame:
     """``(id, component_id, size)``, where a component is named by its smallest id. Direction is ignored.
 
     Alternating large-star and small-star steps (Kiveris et al., "Connected components in MapReduce and beyond")
-    contract each component to a star in a logarithmic number of passes, however long its chains are.
+    shrink each component to a star in a logarithmic number of passes, however long its chains are.
     """
     ends = F.greatest("id", "neighbor_id").alias("high"), F.least("id", "neighbor_id").alias("low")
     links = materialize(model.select(*ends).distinct())
@@ -84,7 +93,8 @@ def _are_stars(links: DataFrame) -> bool:
 
 def link_shares(model: DataFrame) -> DataFrame:
     """``(id, neighbor_id, share)``: each weight as a share of its list."""
-    return model.select("id", "neighbor_id", (F.col("weight") / F.sum("weight").over(Window.partitionBy("id"))).alias("share"))
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("id"))
+    return model.select("id", "neighbor_id", share.alias("share"))
 
 
 def pagerank(model: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
@@ -122,9 +132,8 @@ def propagate_categories(model: DataFrame, catalog: DataFrame) -> DataFrame:
     labelled in the pass before can give anything new, so only those are joined.
     """
     missing = catalog.where(F.col("category").isNull()).select("item_id")
-    lists = materialize(
-        model.select(F.col("id").alias("item_id"), F.col("neighbor_id").alias("from_item_id"), "rank").join(missing, "item_id")
-    )
+    lists = model.select(F.col("id").alias("item_id"), F.col("neighbor_id").alias("from_item_id"), "rank")
+    lists = materialize(lists.join(missing, "item_id"))
     givers = catalog.select("item_id", "category").dropna()
     labelled = None
     for number in count(1):
@@ -155,13 +164,17 @@ def walk_weights(model: DataFrame, steps: int = 3, restart: float = 0.15) -> Dat
     return iterate(start, step, steps)
 
 
-def recommend_by_walk(seeds: DataFrame, rated: DataFrame, model: DataFrame, top_n: int = 10, steps: int = 3) -> DataFrame:
+def recommend_by_walk(
+    seeds: DataFrame, rated: DataFrame, model: DataFrame, top_n: int = 10, steps: int = 3
+) -> DataFrame:
     """Each user's best unrated items by the mass of a walk that starts evenly on their seeds.
 
     The walk is linear in its start, so it is taken once per item and only then combined per user.
     """
     n_seeds = F.count("*").over(Window.partitionBy("user_id"))
     starts = distinct_sources(seeds, "boolean").withColumn("factor", 1.0 / n_seeds)
-    mass = expand_candidates(starts, walk_weights(model, steps)).groupBy(*CELL).agg(F.sum("contribution").alias("score"))
+    arrivals = expand_candidates(starts, walk_weights(model, steps))
+    mass = arrivals.groupBy(*CELL).agg(F.sum("contribution").alias("score"))
     candidates = exclude_seen(mass.where(F.col("score") > 0), rated)
-    return top_k_per_group(candidates, "user_id", [rounded("score").desc(), "item_id"], top_n).select(*CELL, "rank", "score")
+    best = top_k_per_group(candidates, "user_id", [rounded("score").desc(), "item_id"], top_n)
+    return best.select(*CELL, "rank", "score")

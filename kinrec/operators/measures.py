@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import reaches, rounded
 from kinrec.operators.cosine import similar_pairs
-from kinrec.operators.vectors import vector_cells
 from kinrec.operators.neighbors import best_edges, nearest_neighbors, symmetrize
 from kinrec.operators.overlap import overlap_sums
 from kinrec.operators.ratings import highest_scores, likes
 from kinrec.operators.skew import with_totals
+from kinrec.operators.vectors import vector_cells, vector_keys
 from kinrec.params import ITEMS, USERS, ModelParams
 from kinrec.sources.scratch import materialize
 
@@ -73,8 +73,8 @@ def pearson_neighbors(
     eligible: DataFrame, top_k: int = 30, min_similarity: float = 0.4, min_shared: int = 5
 ) -> DataFrame:
     """Users by the correlation of their scores over the items that both rated."""
-    cells = highest_scores(eligible).toDF("id", "feature", "value")
-    a, b = F.col("value_a"), F.col("value_b")
+    cells = highest_scores(eligible).select(*vector_keys(USERS), "score")
+    a, b = F.col("score_a"), F.col("score_b")
     sums = overlap_sums(cells, min_shared, a=a, b=b, aa=a * a, bb=b * b, ab=a * b)
 
     def scatter(x: str, y: str) -> Column:
@@ -102,7 +102,7 @@ def _count_users(ratings: DataFrame) -> int:
 
 
 def _shared_audiences(eligible: DataFrame, min_shared: int) -> DataFrame:
-    return overlap_sums(likes(eligible).toDF("feature", "id"), min_shared)
+    return overlap_sums(likes(eligible).select(*vector_keys(ITEMS)), min_shared)
 
 
 def _lists(pairs: DataFrame, measure: str, strength: Column, top_k: int) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import rounded
 from kinrec.operators.cosine import similar_pairs
-from kinrec.operators.vectors import vector_cells
 from kinrec.operators.ranking import normalize_by_max, top_k_per_group
 from kinrec.operators.ratings import filter_ratings
 from kinrec.operators.skew import lookup
+from kinrec.operators.vectors import vector_cells
 from kinrec.params import ITEMS, USERS, Axis, ModelParams
 from kinrec.sources.scratch import materialize
 
@@ -19,8 +19,9 @@ EDGE = ("id", "neighbor_id", "similarity")
 
 def symmetrize(pairs: DataFrame, *carry: str) -> DataFrame:
     """Turn each pair ``(id_a, id_b)`` into the two edges ``(id, neighbor_id)``, reading the pairs once."""
-    directions = (F.struct(F.col(f"id_{a}").alias("id"), F.col(f"id_{b}").alias("neighbor_id")) for a, b in ("ab", "ba"))
-    return pairs.select(F.inline(F.array(*directions)), *carry)
+    forward = F.struct(F.col("id_a").alias("id"), F.col("id_b").alias("neighbor_id"))
+    backward = F.struct(F.col("id_b").alias("id"), F.col("id_a").alias("neighbor_id"))
+    return pairs.select(F.inline(F.array(forward, backward)), *carry)
 
 
 def best_edges(edges: DataFrame, k: int, strength: Column | None = None) -> DataFrame:
@@ -93,16 +94,29 @@ def refresh_lists(
     since such a list may have to refill from beyond its end. Every other list already knows all its unchanged
     partners that can matter. Returns the ids whose lists are out of date, and the lists that replace them.
     """
-    holders = lookup(model, changed.select(F.col("id").alias("neighbor_id")), "neighbor_id", "left_semi").select("id")
-    full_holders = model.where(F.col("rank") == params.top_k).join(holders, "id", "left_semi").select("id")
-    focus = materialize(changed.select("id").union(full_holders).distinct())
+    holders = (
+        lookup(model, _as_neighbors(changed).withColumn("changed", F.lit(True)), "neighbor_id", "left")
+        .groupBy("id")
+        .agg(F.max("changed").alias("changed"), (F.count("*") >= params.top_k).alias("anew"))
+        .where("changed")
+    )
+    touched = materialize(_any_anew(changed.select("id", F.lit(True).alias("anew")), holders))
+    focus = touched.where("anew").select("id")
 
     pairs = similar_pairs(cells, params.min_similarity, axis.strict, focus, params.top_k)
     fresh = materialize(symmetrize(pairs, "similarity"))
-    outdated = focus.union(holders).union(fresh.select("id")).distinct()
-    others = model.join(outdated, "id", "left_semi").join(focus, "id", "left_anti")
-    standing = lookup(others, focus.select(F.col("id").alias("neighbor_id")), "neighbor_id", "left_anti")
-    return outdated, rank_neighbors(fresh.unionByName(standing.select(*EDGE)), params.top_k)
+    outdated = _any_anew(touched, fresh.withColumn("anew", F.lit(False)))
+    others = model.join(outdated.where(~F.col("anew")), "id", "left_semi")
+    standing = lookup(others, _as_neighbors(focus), "neighbor_id", "left_anti")
+    return outdated.select("id"), rank_neighbors(fresh.unionByName(standing.select(*EDGE)), params.top_k)
+
+
+def _as_neighbors(ids: DataFrame) -> DataFrame:
+    return ids.select(F.col("id").alias("neighbor_id"))
+
+
+def _any_anew(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.union(second.select("id", "anew")).groupBy("id").agg(F.max("anew").alias("anew"))
 
 
 def model_drift(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -12,11 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import rounded
-from kinrec.operators.vectors import vector_cells
 from kinrec.operators.neighbors import nearest_neighbors
 from kinrec.operators.ranking import top_k_per_group
-from kinrec.operators.ratings import CELL, COLUMNS, filter_ratings, of_eligible_items, of_eligible_users, positive_ratings
+from kinrec.operators.ratings import (
+    CELL,
+    COLUMNS,
+    filter_ratings,
+    of_eligible_items,
+    of_eligible_users,
+    positive_ratings,
+)
 from kinrec.operators.skew import lookup, spread, task_count
+from kinrec.operators.vectors import vector_cells
 from kinrec.params import ITEMS, USERS, ModelParams, RecommendParams
 from kinrec.sources.scratch import materialize
 
@@ -26,8 +33,8 @@ def split_preferences(eligible: DataFrame, max_seeds: int) -> DataFrame:
 
     Eligibility bounds a user's positive rows, and with them the window.
     """
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    ranked = positive_ratings(eligible).select("user_id", F.row_number().over(order).alias("pref_rank"), "item_id", "score")
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(*by_score()))
+    ranked = positive_ratings(eligible).select("user_id", place.alias("pref_rank"), "item_id", "score")
     return ranked.withColumn("is_seed", F.col("pref_rank") <= max_seeds)
 
 
@@ -37,14 +44,13 @@ def source_ratings(eligible: DataFrame, preferences: DataFrame) -> DataFrame:
 
 
 def distinct_sources(sources: DataFrame, scoring: str) -> DataFrame:
-    """``(user_id, source_item_id, factor, liked)``: what each source item multiplies its neighbours' weights by.
+    """``(user_id, item_id, factor, liked)``: what each source item multiplies its neighbours' weights by.
 
     Rows that would make identical contributions count once. So the factor is the sum of the item's distinct scores,
     or 1 under boolean scoring.
     """
     factor = F.sum_distinct("score") if scoring == "weighted" else F.lit(1.0)
-    cells = sources.groupBy("user_id", F.col("item_id").alias("source_item_id"))
-    return cells.agg(factor.alias("factor"), F.max(F.col("score") > 0).alias("liked"))
+    return sources.groupBy(*CELL).agg(factor.alias("factor"), F.max(F.col("score") > 0).alias("liked"))
 
 
 def expand_candidates(sources: DataFrame, model: DataFrame, *carry: str) -> DataFrame:
@@ -58,7 +64,7 @@ def expand_candidates(sources: DataFrame, model: DataFrame, *carry: str) -> Data
     )
     scatter = F.when(~F.col("liked"), F.col("source_item_id"))
     return (
-        lookup(sources, lists, "source_item_id")
+        lookup(sources.withColumnRenamed("item_id", "source_item_id"), lists, "source_item_id")
         .repartition(task_count(sources), "user_id", scatter)
         .select("user_id", "source_item_id", "factor", F.inline("neighbors"))
         .withColumn("contribution", F.col("weight") * F.col("factor"))
@@ -114,7 +120,7 @@ class ItemRecommender:
 
     def sources(self) -> DataFrame:
         """The items that drive each user's list. A cold item has no neighbours, so it can stay among them."""
-        return distinct_sources(source_ratings(self.eligible, self.preferences()), self.params.scoring)
+        return source_ratings(distinct_sources(self.eligible, self.params.scoring), self.preferences())
 
     def candidates(self) -> DataFrame:
         """All contributions, before anything is excluded."""
@@ -170,9 +176,20 @@ class UserRecommender:
         return cls(cells, nearest_neighbors(cells, USERS, params))
 
     def recommendations(self, top_n: int = 100) -> DataFrame:
-        """Each user's best unrated items, by the sum over their neighbours of weight times the neighbour's rating."""
-        lists = self.model.select(F.col("id").alias("user_id"), "neighbor_id", "weight")
-        opinions = self.cells.select(F.col("id").alias("neighbor_id"), F.col("feature").alias("item_id"), "value")
-        candidates = lookup(lists.repartition(task_count(lists), "user_id"), opinions, "neighbor_id")
-        scores = candidate_scores(candidates.withColumn("contribution", F.col("weight") * F.col("value")))
-        return top_n_recommendations(exclude_seen(scores, self.cells.select("id", "feature").toDF(*CELL)), top_n)
+        """Each user's best unrated items, by the sum over their neighbours of weight times the neighbour's rating.
+
+        Profiles travel packed, like the lists in ``expand_candidates``. Eligibility bounds only the liked part of a
+        profile, so every other cell is a pack of its own.
+        """
+        scatter = F.when(F.col("value") <= 0, F.col("feature")).alias("scatter")
+        packs = self.cells.groupBy(F.col("id").alias("neighbor_id"), scatter).agg(
+            F.collect_list(F.struct(F.col("feature").alias("item_id"), "value")).alias("opinions")
+        )
+        candidates = (
+            lookup(self.model.select(F.col("id").alias("user_id"), "neighbor_id", "weight"), packs, "neighbor_id")
+            .repartition(task_count(packs), "user_id", "scatter")
+            .select("user_id", "weight", F.inline("opinions"))
+            .withColumn("contribution", F.col("weight") * F.col("value"))
+        )
+        rated = self.cells.select(F.col("id").alias("user_id"), F.col("feature").alias("item_id"))
+        return top_n_recommendations(exclude_seen(candidate_scores(candidates), rated), top_n)

@@ -27,12 +27,14 @@ def visitor_sketches(visits: DataFrame, catalog: DataFrame) -> DataFrame:
 def category_reach(sketches: DataFrame) -> DataFrame:
     """Estimated ``n_visitors`` per category and month, and over all months as period ``all``."""
     overall = sketches.groupBy("category").agg(F.lit("all").alias("period"), F.hll_union_agg("sketch").alias("sketch"))
-    return sketches.unionByName(overall).select("category", "period", F.hll_sketch_estimate("sketch").alias("n_visitors"))
+    estimate = F.hll_sketch_estimate("sketch").alias("n_visitors")
+    return sketches.unionByName(overall).select("category", "period", estimate)
 
 
 def activity_quantiles(ratings: DataFrame, per_mille: Sequence[int] = (100, 250, 500, 750, 900, 990, 999)) -> DataFrame:
     """``(measure, per_mille, estimate)`` for positive rows per user and for rows per item."""
-    users = ratings.groupBy("user_id").agg(F.lit("user_prefs").alias("measure"), F.count_if(F.col("score") > 0).alias("n"))
+    n_prefs = F.count_if(F.col("score") > 0)
+    users = ratings.groupBy("user_id").agg(F.lit("user_prefs").alias("measure"), n_prefs.alias("n"))
     items = ratings.groupBy("item_id").agg(F.lit("item_ratings").alias("measure"), F.count("*").alias("n"))
     estimates = F.percentile_approx("n", [level / 1000 for level in per_mille], QUANTILE_ACCURACY)
     summary = users.union(items).groupBy("measure").agg(estimates.alias("estimate"))

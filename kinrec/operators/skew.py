@@ -40,9 +40,10 @@ def spread(rows: DataFrame, on: Keys) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles()
-    if len(files) > cores or not SMALL_INPUT < sum(Folder(spark, unquote(file)).size() for file in files) < cores * SPLIT_BYTES:
+    if len(files) > cores:
         return rows
-    return rows.repartition(cores, *key_list(on))
+    size = sum(Folder(spark, unquote(file)).size() for file in files)
+    return rows.repartition(cores, *key_list(on)) if SMALL_INPUT < size < cores * SPLIT_BYTES else rows
 
 
 def salted_join(rows: DataFrame, totals: DataFrame, on: Keys, size: str) -> DataFrame:

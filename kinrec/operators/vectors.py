@@ -15,6 +15,11 @@ from kinrec.operators.skew import lookup, spread
 from kinrec.params import Axis
 
 
+def vector_keys(axis: Axis) -> list[Column]:
+    """The two ids of a rating as ``id`` and ``feature``."""
+    return [F.col(axis.id_col).alias("id"), F.col(axis.feature_col).alias("feature")]
+
+
 def vector_cells(ratings: DataFrame, axis: Axis, assume_unique: bool = False) -> DataFrame:
     """One row ``(id, feature, value, scores, cell_sq)`` per user and item.
 
@@ -22,7 +27,7 @@ def vector_cells(ratings: DataFrame, axis: Axis, assume_unique: bool = False) ->
     sums the squares of all its rows. ``assume_unique`` saves the shuffle where no user and item has two rows.
     """
     score = F.col("score")
-    rows = ratings.select(F.col(axis.id_col).alias("id"), F.col(axis.feature_col).alias("feature"), score)
+    rows = ratings.select(*vector_keys(axis), score)
     if assume_unique:
         cells = rows.select("id", "feature", score, F.lit(None).cast("array<double>"), score * score)
     else:

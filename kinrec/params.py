@@ -37,6 +37,9 @@ class Axis:
     feature_col: str
     strict: bool
 
+    def __str__(self) -> str:
+        return self.name
+
 
 ITEMS = Axis("item", "item_id", "user_id", strict=False)
 USERS = Axis("user", "user_id", "item_id", strict=True)

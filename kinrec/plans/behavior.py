@@ -14,7 +14,8 @@ from kinrec.sources.scratch import materialize
 from kinrec.sources.store import Store
 from kinrec.sources.tables import read_table
 
-TIMED_VISITS = "(SELECT DISTINCT * FROM item_visits WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND visit_ts IS NOT NULL)"
+TIMED_VISITS = """(
+    SELECT DISTINCT * FROM item_visits WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND visit_ts IS NOT NULL)"""
 SESSION_VISITS = f"""(
     SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY user_id ORDER BY visit_ts, visit_id) AS session
     FROM (SELECT *, epoch_us(visit_ts) - lag(epoch_us(visit_ts)) OVER (PARTITION BY user_id ORDER BY visit_ts, visit_id)
@@ -48,7 +49,8 @@ SESSION_COVISITS_SQL = f"""
         QUALIFY count(*) OVER (PARTITION BY user_id, session) <= 500),
     together AS (
         SELECT a.item_id, b.item_id AS neighbor_id, count(*) AS n_sessions
-        FROM seen a JOIN seen b USING (user_id, session) WHERE a.item_id <> b.item_id GROUP BY ALL HAVING n_sessions >= 2)
+        FROM seen a JOIN seen b USING (user_id, session) WHERE a.item_id <> b.item_id
+        GROUP BY ALL HAVING n_sessions >= 2)
     SELECT item_id, neighbor_id, rank, n_sessions
     FROM {shop.top_sql("together", "item_id", "n_sessions DESC, neighbor_id", 30)}"""
 
@@ -63,7 +65,8 @@ NEXT_ITEM_TRANSITIONS_SQL = f"""
         SELECT item_id, lead(item_id) OVER (PARTITION BY user_id, session ORDER BY visit_ts, visit_id) AS next_item_id
         FROM {SESSION_VISITS}),
     counted AS (
-        SELECT item_id, next_item_id, count(*) AS n_moves, count(*) / sum(count(*)) OVER (PARTITION BY item_id) AS probability
+        SELECT item_id, next_item_id, count(*) AS n_moves,
+               count(*) / sum(count(*)) OVER (PARTITION BY item_id) AS probability
         FROM step WHERE item_id <> next_item_id GROUP BY item_id, next_item_id)
     SELECT item_id, next_item_id, rank, n_moves, probability
     FROM {shop.top_sql("counted", "item_id", "n_moves DESC, next_item_id", 30)}"""
@@ -71,13 +74,15 @@ NEXT_ITEM_TRANSITIONS_SQL = f"""
 
 def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten more items for each basket, scored against the saved item model."""
-    offers = Store.temporary(spark)
-    models.publish_basket_offers(read_table(spark, data_dir, "basket_entries"), shop.published_model(spark, data_dir, ITEMS), offers)
+    model, offers = shop.published_model(spark, data_dir, ITEMS), Store.temporary(spark)
+    models.publish_basket_offers(read_table(spark, data_dir, "basket_entries"), model, offers)
     return offers.read(models.RECOMMENDATIONS)
 
 
 BASKET_RECOMMENDATIONS_SQL = f"""
-    WITH seed AS (SELECT basket_id, item_id AS id, quantity FROM {shop.top_sql(_CONTENTS, "basket_id", "quantity DESC, item_id", 30)}),
+    WITH seed AS (
+        SELECT basket_id, item_id AS id, quantity
+        FROM {shop.top_sql(_CONTENTS, "basket_id", "quantity DESC, item_id", 30)}),
     scored AS (
         FROM (SELECT basket_id, neighbor_id AS item_id, round(sum(weight * quantity), 9) AS score
               FROM seed JOIN {shop.ITEM_MODEL} USING (id) GROUP BY ALL)
@@ -96,7 +101,8 @@ BASKET_ASSOCIATION_RULES_SQL = f"""
         SELECT *, count(*) OVER (PARTITION BY antecedent) AS n_antecedent FROM (
             SELECT basket_id, [item_id] AS antecedent FROM held
             UNION ALL
-            SELECT basket_id, [a.item_id, b.item_id] FROM held a JOIN held b USING (basket_id) WHERE a.item_id < b.item_id)
+            SELECT basket_id, [a.item_id, b.item_id]
+            FROM held a JOIN held b USING (basket_id) WHERE a.item_id < b.item_id)
         QUALIFY n_antecedent >= 3),
     outcome AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS n_consequent FROM held QUALIFY n_consequent >= 3)
     SELECT antecedent, item_id AS consequent_id, count(*) AS n_baskets, n_baskets / max(n_antecedent) AS confidence,

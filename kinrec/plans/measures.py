@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kinrec.operators import catalog, measures
 from kinrec.operators.changes import decayed_ratings
 from kinrec.operators.cosine import similar_pairs
-from kinrec.operators.vectors import vector_cells
 from kinrec.operators.neighbors import item_neighbors, labelled
+from kinrec.operators.vectors import vector_cells
 from kinrec.params import ITEMS, USERS, Axis
 from kinrec.plans import shop
 from kinrec.plans.shop import ELIGIBLE, HIGHEST, LIKES, VALID
@@ -147,7 +147,8 @@ def cold_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 COLD_ITEM_NEIGHBORS_SQL = _lists_sql(
     f"""
     WITH tidy AS (
-        SELECT DISTINCT item_id, lower(trim(raw, ' ')) AS tag FROM (SELECT item_id, unnest(tag_list) AS raw FROM item_catalog)),
+        SELECT DISTINCT item_id, lower(trim(raw, ' ')) AS tag
+        FROM (SELECT item_id, unnest(tag_list) AS raw FROM item_catalog)),
     telling AS (FROM tidy WHERE tag <> '' QUALIFY count(*) OVER (PARTITION BY tag) <= 500),
     tagged AS (
         SELECT *, count(*) OVER (PARTITION BY item_id) AS n_tags,

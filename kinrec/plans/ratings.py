@@ -44,7 +44,8 @@ RATINGS_TEXT_INGEST_SQL = r"""
     SELECT line_id,
         CASE WHEN n_fields < 3 THEN 'too_few_fields' WHEN u IS NULL THEN 'bad_user_id' WHEN i IS NULL THEN 'bad_item_id'
              WHEN s IS NULL OR abs(s) > 3.4e38 THEN 'bad_score' ELSE 'ok' END AS status,
-        if(status = 'ok', u, NULL) AS user_id, if(status = 'ok', i, NULL) AS item_id, if(status = 'ok', s, NULL) AS score
+        if(status = 'ok', u, NULL) AS user_id, if(status = 'ok', i, NULL) AS item_id,
+        if(status = 'ok', s, NULL) AS score
     FROM parsed"""
 
 

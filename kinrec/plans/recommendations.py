@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinrec.jobs import models
 from kinrec.operators import catalog, diversity, neighbors, recommend, serving
 from kinrec.operators.cosine import similar_pairs
+from kinrec.operators.ratings import likes
 from kinrec.operators.vectors import vector_cells
 from kinrec.params import ITEMS, USERS, ModelParams, RecommendParams
 from kinrec.plans import shop
@@ -56,7 +57,7 @@ def distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_SOURCES_SQL = f"""
-    SELECT user_id, item_id AS source_item_id, sum(DISTINCT score) AS factor, max(score) > 0 AS liked
+    SELECT user_id, item_id, sum(DISTINCT score) AS factor, max(score) > 0 AS liked
     FROM {shop.sources_sql(ELIGIBLE)} GROUP BY ALL"""
 
 
@@ -132,7 +133,8 @@ RECOMMEND_USER_BASED_SQL = f"FROM {_USER_BASED}"
 
 def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based and the user-based lists blended into one by their ranks."""
-    return serving.fuse_ranks(shop.recommender(spark, data_dir).recommendations(), recommend_user_based(spark, data_dir))
+    item_based = shop.recommender(spark, data_dir).recommendations()
+    return serving.fuse_ranks(item_based, recommend_user_based(spark, data_dir))
 
 
 RECOMMEND_HYBRID_SQL = "FROM " + shop.lists_sql(f"""(
@@ -145,7 +147,8 @@ RECOMMEND_HYBRID_SQL = "FROM " + shop.lists_sql(f"""(
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items for every account, filled up from the 100 most liked where the model has too few."""
     ratings, accounts = shop.ratings(spark, data_dir), read_table(spark, data_dir, "user_accounts")
-    return serving.fill_with_popular(recommend.recommend(ratings), ratings, accounts, serving.most_liked(ratings, 100))
+    popular = serving.most_liked(likes(ratings), 100)
+    return serving.fill_with_popular(accounts, ratings, popular, recommendations=recommend.recommend(ratings))
 
 
 RECOMMEND_WITH_FALLBACK_SQL = f"""
@@ -154,8 +157,11 @@ RECOMMEND_WITH_FALLBACK_SQL = f"""
         SELECT user_id, item_id, rank AS place FROM {RECOMMENDED} JOIN user_accounts USING (user_id) WHERE score > 0
         UNION ALL
         SELECT user_id, unnest(popular), 100 + generate_subscripts(popular, 1)
-        FROM (SELECT user_id, (SELECT list(item_id ORDER BY n DESC, item_id)[:100] FROM fans) AS popular FROM user_accounts)),
-    line AS (SELECT user_id, item_id, min(place) AS place FROM offer ANTI JOIN {VALID} USING (user_id, item_id) GROUP BY ALL)
+        FROM (SELECT user_id, (SELECT list(item_id ORDER BY n DESC, item_id)[:100] FROM fans) AS popular
+              FROM user_accounts)),
+    line AS (
+        SELECT user_id, item_id, min(place) AS place
+        FROM offer ANTI JOIN {VALID} USING (user_id, item_id) GROUP BY ALL)
     SELECT user_id, item_id, rank, if(place <= 100, 'model', 'popular') AS origin
     FROM {shop.top_sql("line", "user_id", "place", 10)}"""
 

@@ -27,7 +27,8 @@ def watch_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
 
 def _name_files(lines: DataFrame, path: str) -> DataFrame:
     below_folder = F.substr("_metadata.file_path", F.lit(len(Folder(lines.sparkSession, path).uri) + 2))
-    escaped = F.when(below_folder == "", F.col("_metadata.file_name")).otherwise(F.substring_index(below_folder, "/", 1))
+    entry = F.substring_index(below_folder, "/", 1)
+    escaped = F.when(entry == "", F.col("_metadata.file_name")).otherwise(entry)
     name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     return lines.select(name.alias("file_name"), F.col("value").alias("raw_line"))
 

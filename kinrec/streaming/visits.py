@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ def answer_visits(
     def apply(draft: Draft, batch: DataFrame) -> None:
         draft.append(ANSWERS, answer_views(batch, saved, ratings, top_n))
 
-    return [start_updates(views.select("visit_id", "user_id", "item_id").dropDuplicates(["visit_id"]), output, apply, interval)]
+    once_each = views.select("visit_id", "user_id", "item_id").dropDuplicates(["visit_id"])
+    return [start_updates(once_each, output, apply, interval)]
 
 
 def track_trending(
@@ -67,7 +69,8 @@ def track_trending(
     def apply(draft: Draft, contenders: DataFrame) -> None:
         # Counts only grow, so the new leaders are among the old ones and the items that were just visited.
         if TRENDING in draft:
-            leaders = draft.read(TRENDING).join(contenders.select("window_start").distinct(), "window_start", "left_semi")
+            windows = contenders.select("window_start").distinct()
+            leaders = draft.read(TRENDING).join(windows, "window_start", "left_semi")
             contenders = contenders.unionByName(leaders.drop("rank")).groupBy("window_start", "item_id")
             contenders = contenders.agg(F.max("n_visits").alias("n_visits"))
         best = top_k_per_group(contenders, "window_start", [F.desc("n_visits"), "item_id"], top_n)
@@ -85,7 +88,7 @@ def track_sessions(
     A visit may extend a session or join two however late it comes, so sessions are never closed by a watermark.
     Each batch is chained to the stored sessions that it comes near, and only those are rewritten.
     """
-    return [start_updates(timed_visits(visits), output, lambda draft, batch: _extend_sessions(draft, batch, gap), interval)]
+    return [start_updates(timed_visits(visits), output, partial(_extend_sessions, gap=gap), interval)]
 
 
 def _extend_sessions(draft: Draft, visits: DataFrame, gap: timedelta) -> None:
@@ -100,7 +103,9 @@ def _extend_sessions(draft: Draft, visits: DataFrame, gap: timedelta) -> None:
         last.visit_id.alias("last_visit_id"),
     )
     if SESSIONS in draft:
-        reach = visits.groupBy("user_id").agg((F.min("visit_ts") - gap).alias("since"), (F.max("visit_ts") + gap).alias("until"))
+        reach = visits.groupBy("user_id").agg(
+            (F.min("visit_ts") - gap).alias("since"), (F.max("visit_ts") + gap).alias("until")
+        )
         near = draft.read(SESSIONS).join(reach, "user_id").where("session_end >= since AND session_start <= until")
         near = near.withColumnsRenamed({"first_visit_id": "span_id", "session_start": "start", "session_end": "end"})
         spans = spans.unionByName(near.drop("n_items", "since", "until"), allowMissingColumns=True)
@@ -109,8 +114,10 @@ def _extend_sessions(draft: Draft, visits: DataFrame, gap: timedelta) -> None:
 
     items = lookup(visits, chained, ["user_id", "slot"]).select("session_id", "item_id")
     if SESSION_ITEMS in draft:
-        items = items.union(lookup(draft.read(SESSION_ITEMS), absorbed, "first_visit_id").select("session_id", "item_id"))
-    items = draft.merge(SESSION_ITEMS, items.distinct().toDF("first_visit_id", "item_id"), ["first_visit_id"], clear=absorbed)
+        inherited = lookup(draft.read(SESSION_ITEMS), absorbed, "first_visit_id")
+        items = items.union(inherited.select("session_id", "item_id"))
+    items = items.distinct().withColumnRenamed("session_id", "first_visit_id")
+    items = draft.merge(SESSION_ITEMS, items, ["first_visit_id"], clear=absorbed)
 
     ending = F.max(F.struct("end", "last_visit_id", "last_item_id"))
     sessions = chained.groupBy("user_id", F.col("session_id").alias("first_visit_id")).agg(

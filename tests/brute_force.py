@@ -51,7 +51,8 @@ def model(rows, axis, params=ModelParams()):
     for owner, edges in partners.items():
         best = sorted(edges, key=lambda edge: (-round(edge[1], 9), edge[0]))[: params.top_k]
         top = max(value for _, value in best)
-        result += [(owner, other, rank, value, value / top if top else None) for rank, (other, value) in enumerate(best, 1)]
+        for rank, (other, value) in enumerate(best, 1):
+            result.append((owner, other, rank, value, value / top if top else None))
     return result
 
 
@@ -61,7 +62,8 @@ def recommendations(rows, model_params=ModelParams(), params=RecommendParams(),
     for user, rated in grouped((u, (i, s)) for u, i, s in eligible(rows, model_params)).items():
         order = [item for item, score in sorted(rated, key=lambda cell: (-cell[1], cell[0])) if score > 0]
         barred = order[: params.max_seeds] if params.exclude == "seeds" else dict(rated)
-        sources = {(i, s if params.scoring == "weighted" else 1) for i, s in rated if i not in order[params.max_seeds :]}
+        overflow = order[params.max_seeds :]
+        sources = {(i, s if params.scoring == "weighted" else 1) for i, s in rated if i not in overflow}
         parts = grouped((other, weight * factor) for item, factor in sources for other, weight in lists[item])
         scores = sorted((-round(sum(values), 9), item) for item, values in parts.items() if item not in barred)
         result += [(user, item, rank, -loss) for rank, (loss, item) in enumerate(scores[: params.top_n], 1)]
@@ -86,14 +88,16 @@ def ratings_after(rows, events):
 
 
 def timed_visits(visits):
-    return sorted({visit for visit in visits if None not in (visit[1], visit[2], visit[4])}, key=lambda v: (v[1], v[4], v[0]))
+    complete = {visit for visit in visits if None not in (visit.user_id, visit.item_id, visit.visit_ts)}
+    return sorted(complete, key=lambda visit: (visit.user_id, visit.visit_ts, visit.visit_id))
 
 
 def sessions(visits):
     """Lists of visits, each in order."""
     result = []
     for visit in timed_visits(visits):
-        if not result or result[-1][-1][1] != visit[1] or visit[4] - result[-1][-1][4] > timedelta(minutes=30):
+        last = result[-1][-1] if result else None
+        if not last or last.user_id != visit.user_id or visit.visit_ts - last.visit_ts > timedelta(minutes=30):
             result.append([])
         result[-1].append(visit)
     return result

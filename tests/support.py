@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import namedtuple
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -15,6 +16,8 @@ START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 INVALID_RATINGS = [(None, 1, 3.0), (1, None, 3.0), (1, 1, None), (1, 2, math.nan), (2, 1, math.inf), (2, 2, -math.inf)]
 SCORES = (-2.0, -1.0, 0.0, 1.0, 2.0, 2.5, 3.0, 4.0, 4.0, 5.0, 5.0)
 
+Visit = namedtuple("Visit", "visit_id user_id item_id kind visit_ts received_ts")
+
 
 def table(spark, name, rows) -> DataFrame:
     return spark.createDataFrame(rows, SCHEMAS[name])
@@ -69,7 +72,8 @@ def messy_visits(seed: int, count: int = 200) -> list[tuple]:
         delay = rng.choice((0, 1, 5, 1440, 1441))
         user, item = rng.choice((0, 0, 0, 0, 1, 1, 2, None)), rng.choice((*range(12), None))
         kind = rng.choice(("view", "view", "view", "buy", "buy", "cart", " View", None))
-        visits.append((visit_id, user, item, kind, None if rng.random() < 0.04 else at(minute), at(minute + delay)))
+        own_time = None if rng.random() < 0.04 else at(minute)
+        visits.append(Visit(visit_id, user, item, kind, own_time, at(minute + delay)))
         if rng.random() < 0.1:
             visits.append(rng.choice(visits))
     return visits

@@ -14,12 +14,13 @@ VISITS = messy_visits(2)
 
 
 def test_moves_cross_time_slots_but_not_pauses(spark):
-    expected = [(a[2], b[2]) for session in brute_force.sessions(VISITS) for a, b in pairwise(session) if a[2] != b[2]]
+    paths = [[visit.item_id for visit in session] for session in brute_force.sessions(VISITS)]
+    expected = [(a, b) for path in paths for a, b in pairwise(path) if a != b]
     assert_rows(sessions.moves(sessions.timed_visits(table(spark, "item_visits", VISITS))), expected)
 
 
 def test_covisits_leave_out_overactive_sessions(spark):
-    seen = [{visit[2] for visit in session} for session in brute_force.sessions(VISITS)]
+    seen = [{visit.item_id for visit in session} for session in brute_force.sessions(VISITS)]
     assert max(map(len, seen)) > 6
     counts = Counter(pair for items in seen if len(items) <= 6 for pair in permutations(items, 2))
     lists = sessions.covisits(sessions.timed_visits(table(spark, "item_visits", VISITS)), max_session_items=6)
@@ -28,7 +29,8 @@ def test_covisits_leave_out_overactive_sessions(spark):
 
 def test_association_rules(spark):
     rng = random.Random(0)
-    entries = [(rng.randrange(30), rng.choice((*range(7), None)), rng.choice((1, 1, 2, 0, -1, None))) for _ in range(280)]
+    item_ids, quantities = (*range(7), None), (1, 1, 2, 0, -1, None)
+    entries = [(rng.randrange(30), rng.choice(item_ids), rng.choice(quantities)) for _ in range(280)]
     contents = brute_force.grouped((basket, item) for basket, item, n in entries if item is not None and (n or 0) > 0)
     used = [sorted(set(items)) for items in contents.values() if len(set(items)) <= 5]
     support = Counter(subset for items in used for size in (1, 2, 3) for subset in combinations(items, size))
@@ -37,7 +39,8 @@ def test_association_rules(spark):
         for consequent in items if len(items) > 1 and count >= 3 else ():
             antecedent = tuple(item for item in items if item != consequent)
             if (confidence := count / support[antecedent]) >= 0.4:
-                expected.append((antecedent, consequent, count, confidence, confidence * len(used) / support[consequent,]))
+                lift = confidence * len(used) / support[(consequent,)]
+                expected.append((antecedent, consequent, count, confidence, lift))
     assert any(len(rule[0]) == 2 for rule in expected)
     assert_rows(baskets.association_rules(table(spark, "basket_entries", entries), 3, 0.4, 5), expected)
 
@@ -53,12 +56,16 @@ def test_varied_lists_are_picked_greedily(spark):
     rows = messy_ratings(9)
     lists = brute_force.recommendations(rows, ModelParams(min_similarity=0.15)) + [(99, 98, 1, 1.0), (99, 97, 2, 1.0)]
     close = {pair[:2]: pair[-1] for pair in brute_force.similar_pairs(rows, ITEMS, 0.15)}
+
+    def closeness(item, picked):
+        return max((close.get((min(item, other), max(item, other)), 0) for other in picked), default=0)
+
     expected = []
     for user, entries in brute_force.grouped((row[0], row[1:]) for row in lists if row[3] > 0).items():
         best, picked = max(score for *_, score in entries), []
         for place in range(1, min(len(entries), 5) + 1):
             gains = {
-                (item, rank): 0.7 * score / best - 0.3 * max([0, *(close.get(tuple(sorted((item, p))), 0) for p in picked)])
+                (item, rank): 0.7 * score / best - 0.3 * closeness(item, picked)
                 for item, rank, score in entries
                 if item not in picked
             }
@@ -66,6 +73,7 @@ def test_varied_lists_are_picked_greedily(spark):
             picked.append(item)
             expected.append((user, item, place, rank))
     assert any(place != rank for *_, place, rank in expected)
-    pairs = spark.createDataFrame([(*pair, value) for pair, value in close.items()], "id_a long, id_b long, similarity double")
+    flat_pairs = [(*pair, value) for pair, value in close.items()]
+    pairs = spark.createDataFrame(flat_pairs, "id_a long, id_b long, similarity double")
     frame = spark.createDataFrame(lists, "user_id long, item_id long, rank int, score double")
     assert_rows(diversify(frame, pairs, picks=5), expected)

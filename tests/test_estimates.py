@@ -42,7 +42,7 @@ def test_approximate_user_neighbors_when_most_ratings_are_of_crowded_items(spark
 
 def test_near_clones(spark):
     ring = set(range(10))
-    liked = {1: ring, 2: ring, 3: ring, 4: ring - {0, 1}, 5: ring | {10}, 6: ring - {0, 1, 2}, 7: {1, 2, 3}, 8: {1, 2, 3}}
+    liked = {1: ring, 2: ring, 3: ring, 4: ring - {0, 1}, 5: ring | {10}, 6: ring - {0, 1, 2}, 7: {1, 2}, 8: {1, 2}}
     liked |= {user: {0, *range(10 * user, 10 * user + 4)} for user in range(10, 40)}
     rows = [(user, item, 3) for user, items in liked.items() for item in items] + [(1, 0, 5), (2, 77, 0), (4, 0, -1)]
     expected = [
@@ -57,7 +57,9 @@ def test_reach_adds_up_over_overlapping_loads(spark, store):
     catalog = table(spark, "item_catalog", [(1, None, "toys", None, None), (2, None, None, None, None)])
     for first, last, minute in ((0, 30_000, 0), (20_000, 40_000, 31 * 1440 - 1), (35_000, 50_000, 31 * 1440)):
         visits = spark.range(first, last).select(
-            F.col("id").alias("user_id"), F.explode(F.lit([1, 2, 3])).alias("item_id"), F.lit(at(minute)).alias("visit_ts")
+            F.col("id").alias("user_id"),
+            F.explode(F.lit([1, 2, 3])).alias("item_id"),
+            F.lit(at(minute)).alias("visit_ts"),
         )
         summaries.publish_category_reach(visits, catalog, store)
     reach = {period: count for _, period, count in rows_of(store.read(summaries.REACH))}

@@ -11,7 +11,7 @@ from kinrec.learning.vector_search import top_inner_products
 from kinrec.plans.ratings import user_category_affinity
 from kinrec.sources.tables import read_table
 from tests import brute_force
-from tests.support import INVALID_RATINGS, assert_rows, messy_ratings, ratings_frame, rows_of
+from tests.support import INVALID_RATINGS, Visit, assert_rows, messy_ratings, ratings_frame, rows_of
 
 
 def test_item_weights_solve_the_ridge_regression(spark, store):
@@ -38,7 +38,9 @@ def test_vector_search_is_exact(spark, everything_is_hot):
         order = sorted((-score, target) for target, score in enumerate(scores) if target not in excluded[query])
         expected += [(query, target, -loss, rank) for rank, (loss, target) in enumerate(order[:4], 1)]
     found = top_inner_products(
-        spark.createDataFrame(zip(range(12), queries.tolist(), excluded), "query_id long, vector array<double>, excluded array<long>"),
+        spark.createDataFrame(
+            zip(range(12), queries.tolist(), excluded), "query_id long, vector array<double>, excluded array<long>"
+        ),
         spark.createDataFrame(enumerate(targets.tolist()), "id long, vector array<double>"),
         k=4,
         first_cells=1,
@@ -65,13 +67,14 @@ def test_learned_lists_have_twice_the_hits_of_popular_ones(spark, medium_shop, s
 def test_close_embeddings_share_sessions(spark, small_shop, store):
     visits = read_table(spark, small_shop, "item_visits")
     training.train_item_embeddings(visits, store)
-    sessions = enumerate(brute_force.sessions(rows_of(visits)))
-    seen_in = brute_force.grouped((visit[2], number) for number, session in sessions for visit in session)
+    sessions = enumerate(brute_force.sessions(map(Visit._make, rows_of(visits))))
+    seen_in = brute_force.grouped((visit.item_id, number) for number, session in sessions for visit in session)
     lists = rows_of(store.read(training.VECTOR_NEIGHBORS))
     frequent = [item for item in seen_in if len(seen_in[item]) >= 5]
     assert_rows([(row[0], row[2]) for row in lists], [(item, rank) for item in frequent for rank in range(1, 11)])
     assert all(item != other and -1 <= similarity <= 1 for item, other, _, similarity in lists)
-    assert np.mean([bool(set(seen_in[item]) & set(seen_in[other])) for item, other, rank, _ in lists if rank == 1]) > 2 / 3
+    apart = [set(seen_in[item]).isdisjoint(seen_in[other]) for item, other, rank, _ in lists if rank == 1]
+    assert np.mean(apart) < 1 / 3
 
 
 def test_segments_are_tight_and_settled(spark, small_shop, store):

@@ -63,7 +63,8 @@ def test_a_refresh_through_crowded_groups_equals_a_rebuild(spark, everything_is_
     changed = spark.createDataFrame([(3,), (50,), (-1,)], "id long")
     outdated, lists = refresh_lists(spark.createDataFrame(old, MODEL_SCHEMA), cells, changed, USERS, params)
     replaced = {row.id for row in outdated.collect()}
-    assert_rows(rows_of(lists) + [row for row in old if row[0] not in replaced], brute_force.model(after, USERS, params))
+    untouched = [row for row in old if row[0] not in replaced]
+    assert_rows(rows_of(lists) + untouched, brute_force.model(after, USERS, params))
 
 
 def test_a_bestseller_with_a_third_of_all_rows_is_not_multiplied_out(spark):

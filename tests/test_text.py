@@ -51,7 +51,8 @@ def test_every_line_is_accounted_for_and_a_rerun_adds_nothing(spark, store):
     jobs.ingest_lines(lines, store)
     jobs.ingest_lines(lines, store)
     outcomes = [("ok", *values) for values in READABLE.values()] + [(s, None, None, None) for s in UNREADABLE.values()]
-    assert_rows(jobs.ingest_account(store).select("line_id", "status", "user_id", "item_id", "score"), enumerate(outcomes))
+    account = jobs.ingest_account(store).select("line_id", "status", "user_id", "item_id", "score")
+    assert_rows(account, enumerate(outcomes))
     assert dict(rows_of(store.read(QUARANTINE).select("raw_line", "status"))) == UNREADABLE
 
 
@@ -70,8 +71,9 @@ def test_files_are_loaded_whole_or_not_at_all_and_only_once(spark, inbox, store)
     for part in ("part-0", "part-1"):
         (inbox / "parts" / part).write_text("3 1 1\n")
     jobs.load_clean_files(text.read_lines(spark, inbox), store)
+    report = store.read(jobs.FILES)
     assert_rows(
-        store.read(jobs.FILES).select("file_name", "n_lines", "n_bad_lines", "accepted", "n_loaded", "offending.status"),
+        report.select("file_name", "n_lines", "n_bad_lines", "accepted", "n_loaded", "offending.status"),
         [
             ("a+b 100% é.txt", 2, 0, True, 2, None),
             ("gap.txt", 3, 1, False, 0, "too_few_fields"),
@@ -99,7 +101,7 @@ def test_from_text_to_text(spark, inbox, store):
     rows, params = messy_ratings(1), ModelParams(top_k=4)
     (inbox / "ratings.txt").write_text("\n".join(["# header", *(f"{u} {i} {s}" for u, i, s in rows)]))
     jobs.publish_text_model(text.read_lines(spark, inbox), store, USERS, params)
-    expected = [(owner, other, rank, weight) for owner, other, rank, _, weight in brute_force.model(rows, USERS, params)]
+    expected = [(*place, weight) for *place, _, weight in brute_force.model(rows, USERS, params)]
     with pytest.raises(InvalidInputError, match="# header"):
         jobs.publish_text_model(text.read_lines(spark, inbox), store, ITEMS, strict=True)
     assert_rows(jobs.read_neighbors(store), expected)
