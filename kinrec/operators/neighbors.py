@@ -85,6 +85,28 @@ def model_size(model: DataFrame) -> DataFrame:
     return model.agg(F.count_if(F.col("rank") == 1).alias("n_ids"), F.count("*").alias("n_edges"))
 
 
+def hubness(model: DataFrame) -> DataFrame:
+    """``(id, n_neighbors, n_listed, n_first, n_mutual)``: how each id figures in the lists of the others.
+
+    A hub is listed far more often than a list is long. An id that is never listed can never be recommended.
+    """
+    own = F.struct("id", "neighbor_id", F.col("rank").alias("given"), F.lit(0).alias("received"))
+    back = F.struct(
+        F.col("neighbor_id").alias("id"),
+        F.col("id").alias("neighbor_id"),
+        F.lit(0).alias("given"),
+        F.col("rank").alias("received"),
+    )
+    links = model.select(F.inline(F.array(own, back))).groupBy("id", "neighbor_id")
+    links = links.agg((F.max("given") > 0).alias("lists"), F.max("received").alias("place"))
+    return links.groupBy("id").agg(
+        F.count_if("lists").alias("n_neighbors"),
+        F.count_if(F.col("place") > 0).alias("n_listed"),
+        F.count_if(F.col("place") == 1).alias("n_first"),
+        F.count_if(F.col("lists") & (F.col("place") > 0)).alias("n_mutual"),
+    )
+
+
 def refresh_lists(
     model: DataFrame, cells: DataFrame, changed: DataFrame, axis: Axis, params: ModelParams
 ) -> tuple[DataFrame, DataFrame]:

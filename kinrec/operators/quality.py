@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrec.functions.numeric import fingerprint
 from kinrec.operators.ratings import CELL, fault
-from kinrec.operators.skew import with_totals
-from kinrec.sources.scratch import materialize
+from kinrec.params import ITEMS, USERS
 
 VERDICTS = ("missing_id", "missing_score", "non_finite_score", "conflicting", "repeated", "clean")
 
@@ -28,16 +26,18 @@ def quality_report(raw: DataFrame) -> DataFrame:
     return verdicts.join(counts, "verdict", "left").fillna(0)
 
 
-def cloned_profiles(ratings: DataFrame, min_size: int = 5) -> DataFrame:
-    """``(user_id, group_id, group_size, profile_size)`` for users who have the same set of ratings as another.
+def pairing_workload(kept: DataFrame) -> DataFrame:
+    """``(model, max_size, n_groups, n_cells, n_products)``: where the work of each model lies, before it is run.
 
-    Profiles are compared by their size and a 192-bit fingerprint that does not depend on order. It is built up by
-    partial aggregation, so no profile has to fit in one place.
+    Groups, that is users for the item model and items for the user model, are classed by powers of two. The products
+    are those that multiplying the groups out would take, so a large class shows what the activity limits save.
     """
-    entries = ratings.select(*CELL, (F.col("score") + 0.0).alias("score")).distinct()
-    profiles = entries.groupBy("user_id").agg(
-        F.count("*").alias("profile_size"), fingerprint("item_id", "score").alias("fingerprint")
+    roles = (F.struct(F.lit(axis.name).alias("model"), F.col(axis.feature_col).alias("id")) for axis in (ITEMS, USERS))
+    sizes = kept.select(*CELL).distinct().select(F.inline(F.array(*roles))).groupBy("model", "id").count()
+    size = F.col("count")
+    max_size = (F.pow(2, F.length(F.bin(size))) - 1).cast("long")
+    return sizes.groupBy("model", max_size.alias("max_size")).agg(
+        F.count("*").alias("n_groups"),
+        F.sum(size).alias("n_cells"),
+        F.sum(size / 2 * (size - 1)).alias("n_products"),
     )
-    profiles = materialize(profiles.where(F.col("profile_size") >= min_size))
-    grouped = with_totals(profiles, ["profile_size", "fingerprint"], "group_size", group_id=F.min("user_id"))
-    return grouped.where(F.col("group_size") > 1).select("user_id", "group_id", "group_size", "profile_size")

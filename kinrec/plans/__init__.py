@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TOPICS = (
     "ratings",
+    "audits",
     "similarity",
     "models",
     "measures",

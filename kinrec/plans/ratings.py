@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrec.jobs import summaries, text
-from kinrec.operators import catalog, profiles, quality, ratings, recommend
+from kinrec.operators import catalog, profiles, ratings, recommend
 from kinrec.params import ITEMS, USERS, Axis, ModelParams, RecommendParams
 from kinrec.plans import shop
 from kinrec.plans.shop import ELIGIBLE, VALID
@@ -123,6 +123,11 @@ def item_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.withColumnRenamed("entries", "raters")
 
 
+def item_rater_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inverted index in ordered blocks of bounded size, for items whose raters would not fit in one row."""
+    return profiles.vector_blocks(shop.eligible(spark, data_dir), ITEMS).withColumnRenamed("entries", "raters")
+
+
 def _vectors_sql(axis: Axis, name: str) -> str:
     feature = axis.feature_col
     return f"""
@@ -145,34 +150,3 @@ USER_CATEGORY_AFFINITY_SQL = f"""
            share * sum(n_liked) OVER () / sum(n_liked) OVER (PARTITION BY category) AS lift
     FROM (SELECT user_id, category, count(*) AS n_liked FROM {shop.LIKES} JOIN item_catalog USING (item_id)
           WHERE category IS NOT NULL GROUP BY ALL)"""
-
-
-def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows are incomplete, non-finite, conflicting, repeated or clean."""
-    return quality.quality_report(read_table(spark, data_dir, "ratings"))
-
-
-RATINGS_QUALITY_REPORT_SQL = f"""
-    WITH faulty AS (
-        SELECT *, CASE WHEN user_id IS NULL OR item_id IS NULL THEN 'missing_id' WHEN score IS NULL THEN 'missing_score'
-                       WHEN NOT isfinite(score) THEN 'non_finite_score' END AS fault
-        FROM ratings),
-    judged AS (
-        SELECT *, coalesce(fault, CASE WHEN count(DISTINCT score) OVER cell > 1 THEN 'conflicting'
-                                       WHEN count(*) OVER cell > 1 THEN 'repeated' ELSE 'clean' END) AS found
-        FROM faulty WINDOW cell AS (PARTITION BY user_id, item_id, fault))
-    SELECT verdict, count(found) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items
-    FROM (SELECT unnest({list(quality.VERDICTS)}) AS verdict) LEFT JOIN judged ON found = verdict GROUP BY verdict"""
-
-
-def cloned_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts with identical ratings, which can push items into neighbour lists."""
-    return quality.cloned_profiles(shop.ratings(spark, data_dir))
-
-
-CLONED_PROFILES_SQL = f"""
-    WITH profile AS (
-        SELECT user_id, list((item_id, score) ORDER BY item_id, score) AS entries
-        FROM (SELECT DISTINCT * FROM {VALID}) GROUP BY user_id HAVING count(*) >= 5)
-    SELECT user_id, min(user_id) OVER same AS group_id, count(*) OVER same AS group_size, len(entries) AS profile_size
-    FROM profile WINDOW same AS (PARTITION BY entries) QUALIFY group_size > 1"""

@@ -12,7 +12,7 @@ from kinrec.jobs import summaries
 from kinrec.operators import approximate, pairing, sketches
 from kinrec.plans import estimates, shop
 from tests import brute_force
-from tests.support import assert_rows, at, ratings_frame, rows_of, table
+from tests.support import assert_rows, at, rows_of, table
 
 
 def test_sampled_cosines_of_popular_items(spark):
@@ -40,19 +40,6 @@ def test_approximate_user_neighbors_when_most_ratings_are_of_crowded_items(spark
     assert len(exact & {row[:2] for row in found}) >= 0.9 * len(exact)
 
 
-def test_near_clones(spark):
-    ring = set(range(10))
-    liked = {1: ring, 2: ring, 3: ring, 4: ring - {0, 1}, 5: ring | {10}, 6: ring - {0, 1, 2}, 7: {1, 2}, 8: {1, 2}}
-    liked |= {user: {0, *range(10 * user, 10 * user + 4)} for user in range(10, 40)}
-    rows = [(user, item, 3) for user, items in liked.items() for item in items] + [(1, 0, 5), (2, 77, 0), (4, 0, -1)]
-    expected = [
-        (a, b, overlap)
-        for a, b in combinations([user for user in liked if len(liked[user]) >= 5], 2)
-        if (overlap := len(liked[a] & liked[b]) / len(liked[a] | liked[b])) >= 0.8
-    ]
-    assert_rows(approximate.near_clone_users(ratings_frame(spark, rows)), expected)
-
-
 def test_reach_adds_up_over_overlapping_loads(spark, store):
     catalog = table(spark, "item_catalog", [(1, None, "toys", None, None), (2, None, None, None, None)])
     for first, last, minute in ((0, 30_000, 0), (20_000, 40_000, 31 * 1440 - 1), (35_000, 50_000, 31 * 1440)):

@@ -65,14 +65,6 @@ def test_every_row_gets_one_verdict(spark):
     assert_rows(quality.quality_report(rows), expected)
 
 
-def test_clones_are_equal_as_sets(spark):
-    original = [(1, 1, 4.0), (1, 2, 0.0)]
-    reordered_with_repeat = [(2, 2, -0.0), (2, 1, 4.0), (2, 1, 4.0)]
-    scores_swapped = [(3, 1, 0.0), (3, 2, 4.0)]
-    rows = ratings_frame(spark, original + reordered_with_repeat + scores_swapped)
-    assert_rows(quality.cloned_profiles(rows, min_size=2), [(1, 1, 2, 2), (2, 1, 2, 2)])
-
-
 def test_a_long_vector_is_exported_in_ordered_blocks(spark):
     rows = [(user % 20, 7, float(user)) for user in range(40)]
     blocks = profiles.vector_blocks(ratings_frame(spark, rows), ITEMS)
