@@ -9,8 +9,8 @@ from kinrec.functions.numeric import rounded
 from kinrec.learning.ridge import solve_ridge
 from kinrec.operators.pairing import PAIR, side, turn
 from kinrec.operators.ratings import highest_scores
-from kinrec.operators.skew import lookup, task_count
-from kinrec.operators.vectors import dot_products, pair_products, vector_cells
+from kinrec.operators.skew import lookup
+from kinrec.operators.vectors import balanced_products, dot_products, vector_cells
 from kinrec.params import ITEMS
 from kinrec.sources.scratch import materialize
 
@@ -24,13 +24,12 @@ def learn_item_weights(kept: DataFrame, model: DataFrame, penalty: float = 10.0)
     cells = materialize(vector_cells(highest_scores(kept), ITEMS, assume_unique=True))
     targets = model.where(F.col("rank") == 1).select("id", F.lit(0), "id")
     variables = model.select("id", "rank", "neighbor_id").union(targets).toDF("owner", "rank", "id")
-    variables = lookup(variables, cells.groupBy("id").agg(F.count("*").alias("size")), "id")
 
-    triangle = side(variables, "a", ["owner"]).join(side(variables, "b", ["owner"]), "owner").where("rank_a >= rank_b")
-    shorter_first = F.array("size_a", "id_a") <= F.array("size_b", "id_b")
-    triangle = materialize(turn(triangle, shorter_first, ["id"], ["owner", "rank_a", "rank_b"]))
-    needed = triangle.select(*PAIR).repartition(task_count(cells), *PAIR).distinct()
-    entries = lookup(triangle, dot_products(pair_products(needed, cells)), PAIR, "left").fillna(0.0, ["dot"])
+    square = side(variables, "a", ["owner"]).join(side(variables, "b", ["owner"]), "owner")
+    triangle = square.where(F.col("rank_a") >= F.col("rank_b"))
+    triangle = materialize(turn(triangle, F.col("id_a") <= F.col("id_b"), ["id"], ["owner", "rank_a", "rank_b"]))
+    dots = dot_products(balanced_products(triangle.select(*PAIR).distinct(), cells))
+    entries = lookup(triangle, dots, PAIR, "left").fillna(0.0, ["dot"])
 
     packed = F.sort_array(F.collect_list(F.struct("rank_a", "rank_b", "dot")))["dot"]
     problems = entries.groupBy(F.col("owner").alias("id")).agg(packed.alias("moments"))

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinrec.operators.cosine import normed_groups, pairs_in_groups
+from kinrec.operators.crowds import BestCandidates
 from kinrec.operators.neighbors import best_edges, symmetrize
-from kinrec.operators.pairing import side
+from kinrec.operators.pairing import side, with_both
 from kinrec.operators.ratings import eligible_items, likes
 from kinrec.operators.skew import lookup, task_count, with_totals
-from kinrec.params import ModelParams
+from kinrec.operators.vectors import vector_cells
+from kinrec.params import ITEMS, ModelParams, require_positive
 from kinrec.sources.scratch import materialize
 
 
@@ -35,12 +38,21 @@ def category_affinity(eligible: DataFrame, catalog: DataFrame) -> DataFrame:
     return compared.select("user_id", "category", "n_liked", "share", lift.alias("lift"))
 
 
-def cross_category_neighbors(pairs: DataFrame, catalog: DataFrame, top_k: int = 10) -> DataFrame:
+def cross_category_neighbors(
+    eligible: DataFrame, catalog: DataFrame, top_k: int = 10, min_similarity: float = 0.1
+) -> DataFrame:
     """``(id, neighbor_id, neighbor_category, rank, similarity)``: each item's best partners from other categories."""
-    edges = lookup(symmetrize(pairs, "similarity"), categories(catalog).toDF("id", "category"), "id")
-    edges = lookup(edges, categories(catalog).toDF("neighbor_id", "neighbor_category"), "neighbor_id")
-    ranked = best_edges(edges.where(F.col("category") != F.col("neighbor_category")), top_k)
-    return ranked.select("id", "neighbor_id", "neighbor_category", "rank", "similarity")
+    require_positive("min_similarity", min_similarity)
+    labels = categories(catalog).withColumnRenamed("item_id", "id")
+
+    def across(pairs: DataFrame) -> DataFrame:
+        return with_both(pairs, labels).where(F.col("category_a") != F.col("category_b"))
+
+    groups = normed_groups(lookup(vector_cells(eligible, ITEMS), labels, "id"))
+    pairs = pairs_in_groups(groups, min_similarity, search=BestCandidates(top_k, across, ["category"]))
+    ranked = best_edges(symmetrize(across(pairs), "similarity"), top_k)
+    named = lookup(ranked, labels.toDF("neighbor_id", "neighbor_category"), "neighbor_id")
+    return named.select("id", "neighbor_id", "neighbor_category", "rank", "similarity")
 
 
 def item_tags(catalog: DataFrame) -> DataFrame:

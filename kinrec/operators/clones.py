@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import fingerprint, rounded
 from kinrec.operators.graph import connected_components
-from kinrec.operators.pairing import PAIR, side, turn
+from kinrec.operators.pairing import PAIR, side, turn, with_both
 from kinrec.operators.ratings import CELL, likes
 from kinrec.operators.skew import lookup, tiled_join, with_totals
 from kinrec.sources.scratch import materialize
@@ -70,9 +70,7 @@ def _similar_like_sets(eligible: DataFrame, min_overlap: float, min_likes: int)
     users = materialize(with_totals(users, "items", "n_holders", id=F.min("user_id")))
     sets = users.where(F.col("user_id") == F.col("id")).select("id", "items")
 
-    pairs = _meet_by_rare_items(sets, min_overlap)
-    for suffix in "ab":
-        pairs = lookup(pairs, side(sets, suffix), f"id_{suffix}")
+    pairs = with_both(_meet_by_rare_items(sets, min_overlap), sets)
     both = F.size(F.array_intersect("items_a", "items_b"))
     overlap = both / (F.size("items_a") + F.size("items_b") - both)
     close = pairs.select(*PAIR, overlap.alias("overlap")).where(F.col("overlap") >= min_overlap)

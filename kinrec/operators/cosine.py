@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +29,19 @@ def similar_pairs(
         top_k: a promise that only each vector's best so many partners will be used. Pairs that provably are
             among the best of neither side may then be left out.
     """
-    search = partial(crowds.best_candidates, top_k=top_k) if top_k and threshold > MARGIN else crowds.all_candidates
-    return pairs_in_groups(pairing.split_groups(cells, focus, sq=F.sum("cell_sq")), threshold, strict, search)
+    search = crowds.BestCandidates(top_k) if top_k and threshold > MARGIN else crowds.all_candidates
+    return pairs_in_groups(normed_groups(cells, focus), threshold, strict, search)
+
+
+def normed_groups(cells: DataFrame, focus: DataFrame | None = None) -> Groups:
+    """``vector_cells`` divided by group size, each with the squared norm ``sq`` of its vector."""
+    return pairing.split_groups(cells, focus, sq=F.sum("cell_sq"))
 
 
 def pairs_in_groups(
     groups: Groups, threshold: float, strict: bool = False, search: crowds.Search = crowds.all_candidates
 ) -> DataFrame:
-    """``similar_pairs`` for divided cells that carry their squared norms as ``sq``.
+    """``similar_pairs`` for ``normed_groups``.
 
     A dot product has a part from small groups and a part from crowded ones. The second is computed for the pairs
     that the first leaves in the running, and for those that ``search`` proposes from the crowded groups alone.

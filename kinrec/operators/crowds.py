@@ -8,7 +8,8 @@ leave out only pairs that a bound rules out.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,48 +61,66 @@ def all_candidates(crowded: DataFrame, _small: DataFrame, floor: float) -> DataF
     return pairing.owner_first(met.where(seeker_leads & (reach_a * reach_b >= floor)), ["sq"])
 
 
-def best_candidates(crowded: DataFrame, small: DataFrame, floor: float, top_k: int) -> DataFrame:
-    """Those of ``all_candidates`` that could be among the ``top_k`` partners of either side. ``floor`` is positive.
+@dataclass(frozen=True)
+class BestCandidates:
+    """The search for those of ``all_candidates`` that could be among the ``top_k`` partners of either side.
 
     When a bestseller dominates many profiles, nearly all their pairs reach the threshold. But vectors with the same
     crowded cells, which form a *pattern*, have the same crowded dot products with anyone: they differ only in norm,
     and they all rank other vectors alike. So only one vector per pattern is compared, each pattern ranks the
-    shortest members of the others once, and each vector takes the head of its pattern's ranking.
+    shortest members of the others once, and each vector takes the top of its pattern's ranking.
 
-    How long a head is enough? ``top_k``, plus one for the vector itself, plus one for each partner that a negative
-    part from the small groups may pull down.
+    How deep must it go? ``top_k``, plus one for the vector itself, plus one for each partner that a negative part
+    from the small groups may pull down. The floor must be above zero.
+
+    Attributes:
+        top_k: the length of the lists that will be made.
+        rescore: for a measure derived from the cosine, lowers the ``dot`` of pairs or drops them. It may look at
+            ``n_shared`` and at the ``traits`` of the two ids.
+        traits: further columns of the cells, constant per vector, that set patterns apart.
     """
-    setbacks = small.where(F.col("dot") < 0).select(F.explode(F.array(*PAIR)).alias("id")).groupBy("id").count()
-    vectors = materialize(
-        crowded.groupBy(*PRECEDENCE, "sq")
-        .agg(fingerprint("feature", "value", "scores", "passive").alias("pattern"), F.max("reach").alias("slack"))
-        .join(setbacks, "id", "left")
-        .withColumn("depth", (top_k + 1 + F.coalesce("count", F.lit(0))).cast("int"))
-    )
-    deepest, most_slack = vectors.agg(F.max("depth"), F.max("slack")).first()
-    vectors = vectors.where(F.col("slack") * most_slack >= floor)
-    vectors = materialize(with_totals(vectors, "pattern", "n_members", head=F.min(F.struct("sq", "id")).id))
-    rankings = _pattern_rankings(crowded, small, floor, vectors, deepest or 1)
-
-    places = vectors.select(*PRECEDENCE, "sq", "head", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    met = lookup(side(places, "a", ["head", "rank"]), rankings, ["head", "rank"])
-    return pairing.owner_first(met.where((F.col("id_a") != F.col("id_b")) & (cosine_of("dot") >= floor)), ["sq"])
-
-
-def _pattern_rankings(crowded: DataFrame, small: DataFrame, floor: float, vectors: DataFrame, length: int) -> DataFrame:
+
+    top_k: int
+    rescore: Callable[[DataFrame], DataFrame] | None = None
+    traits: Sequence[str] = ()
+
+    def __call__(self, crowded: DataFrame, small: DataFrame, floor: float) -> DataFrame:
+        setbacks = small.where(F.col("dot") < 0).select(F.explode(F.array(*PAIR)).alias("id")).groupBy("id").count()
+        pattern = fingerprint("feature", "value", "scores", "passive", *self.traits)
+        vectors = materialize(
+            crowded.groupBy(*PRECEDENCE, "sq")
+            .agg(pattern.alias("pattern"), F.max("reach").alias("slack"))
+            .join(setbacks, "id", "left")
+            .withColumn("depth", (self.top_k + 1 + F.coalesce("count", F.lit(0))).cast("int"))
+        )
+        deepest, most_slack = vectors.agg(F.max("depth"), F.max("slack")).first()
+        vectors = vectors.where(F.col("slack") * most_slack >= floor)
+        vectors = materialize(with_totals(vectors, "pattern", "n_members", head=F.min(F.struct("sq", "id")).id))
+
+        dots = self._dots_between(vectors.where(F.col("id") == F.col("head")), crowded, small, floor)
+        rankings = _pattern_rankings(dots, vectors, floor, deepest or 1)
+        places = vectors.select(*PRECEDENCE, "sq", "head", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+        met = lookup(side(places, "a", ["head", "rank"]), rankings, ["head", "rank"])
+        return pairing.owner_first(met.where((F.col("id_a") != F.col("id_b")) & (cosine_of("dot") >= floor)), ["sq"])
+
+    def _dots_between(self, heads: DataFrame, crowded: DataFrame, small: DataFrame, floor: float) -> DataFrame:
+        """The crowded dot products among the shortest members of the patterns, in both directions and with itself."""
+        cells = materialize(lookup(crowded, heads, "id", "left_semi"))
+        pairs = all_candidates(cells, small, floor).union(heads.select("id", "id", "sq", "sq")).distinct()
+        dots = dot_products(pair_products(pairs, cells))
+        dots = self.rescore(dots) if self.rescore else dots
+        dots = materialize(dots.where(cosine_of("dot") >= floor).select(*pairs.columns, "dot"))
+        mirrored = pairing.turn(dots.where(F.col("id_a") != F.col("id_b")), F.lit(False), ["id", "sq"], ["dot"])
+        return dots.unionByName(mirrored)
+
+
+def _pattern_rankings(dots: DataFrame, vectors: DataFrame, floor: float, length: int) -> DataFrame:
     """For each pattern, named by its shortest member ``head``, the best other vectors as side b with their ``dot``.
 
     Passive and other vectors are ranked apart, since a passive one must not displace a pair that is asked for.
     """
-    heads = vectors.where(F.col("id") == F.col("head"))
-    cells = materialize(lookup(crowded, heads, "id", "left_semi"))
-    pairs = all_candidates(cells, small, floor).union(heads.select("id", "id", "sq", "sq")).distinct()
-    dots = materialize(dot_products(pair_products(pairs, cells)).where(cosine_of("dot") >= floor).drop("n_shared"))
-    mirrored = pairing.turn(dots.where(F.col("id_a") != F.col("id_b")), F.lit(False), ["id", "sq"], ["dot"])
-    dots = dots.unionByName(mirrored).withColumnsRenamed({"id_a": "head", "id_b": "head_b"}).drop("sq_b")
-    dots = dots.repartition(task_count(dots), "head", "head_b")
-
+    dots = dots.withColumnsRenamed({"id_a": "head", "id_b": "head_b"}).drop("sq_b")
     shortest = top_k_per_group(vectors.select(*PRECEDENCE, "sq", "head"), "head", ["sq", "id"], length).drop("rank")
-    offers = lookup(dots, side(shortest, "b"), "head_b").where(cosine_of("dot") >= floor)
+    offers = lookup(dots.repartition(task_count(dots), "head", "head_b"), side(shortest, "b"), "head_b")
     order = [rounded(cosine_of("dot"), ORDER_DECIMALS).desc(), "id_b"]
-    return top_k_per_group(offers, ["head", "passive_b"], order, length).drop("sq_a")
+    return top_k_per_group(offers.where(cosine_of("dot") >= floor), ["head", "passive_b"], order, length).drop("sq_a")

@@ -10,12 +10,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import DECIMALS
-from kinrec.operators.neighbors import symmetrize
-from kinrec.operators.pairing import side, turn
+from kinrec.operators.cosine import normed_groups, pairs_in_groups, similar_pairs
+from kinrec.operators.crowds import BestCandidates
+from kinrec.operators.neighbors import rank_neighbors, symmetrize
+from kinrec.operators.pairing import side, turn, with_both
+from kinrec.operators.ratings import of_eligible_items
+from kinrec.operators.recommend import ItemRecommender, store_eligible
 from kinrec.operators.skew import lookup, task_count
+from kinrec.operators.vectors import vector_cells
+from kinrec.params import ITEMS, ModelParams, require_positive
 from kinrec.sources.scratch import materialize
 
 
+def varied_recommendations(ratings: DataFrame, params: ModelParams = ModelParams(), picks: int = 10) -> DataFrame:
+    """``diversify`` applied to the item-based recommendations from valid ratings."""
+    require_positive("min_similarity", params.min_similarity)
+    eligible = store_eligible(ratings, params)
+    cells = vector_cells(of_eligible_items(eligible, ratings, params), ITEMS)
+    groups = normed_groups(cells)
+    pairs = materialize(pairs_in_groups(groups, params.min_similarity, search=BestCandidates(params.top_k)))
+    lists = ItemRecommender(eligible, rank_neighbors(symmetrize(pairs, "similarity"), params.top_k)).recommendations()
+    if groups.crowded is not None:
+        # The model spared itself most pairs of the crowded groups. They matter only among recommended items.
+        lists = materialize(lists.where(F.col("score") > 0))
+        listed = lists.select(F.col("item_id").alias("id")).distinct()
+        pairs = materialize(similar_pairs(lookup(cells, listed, "id", "left_semi"), params.min_similarity))
+    return diversify(lists, pairs, picks)
+
+
 def diversify(
     recommendations: DataFrame, pairs: DataFrame, picks: int = 10, relevance_weight: float = 0.7
 ) -> DataFrame:
@@ -23,13 +45,13 @@ def diversify(
 
     Each pick weighs an item's score, relative to the user's best, against its highest similarity in ``pairs`` to an
     earlier pick. Joins find the similar pairs within each list. The picking is sequential by nature and runs over
-    batches of whole lists, whose length bounds it.
+    batches of whole lists, whose length bounds it. ``pairs`` should be materialised.
     """
     entries = materialize(
         recommendations.where(F.col("score") > 0).select("user_id", F.col("item_id").alias("id"), "rank", "score")
     )
     places = entries.drop("score").repartition(task_count(entries), "user_id")
-    links = lookup(side(places, "a", ["user_id"]), _from_fewer_partners(materialize(pairs)), "id_a").join(
+    links = lookup(side(places, "a", ["user_id"]), _from_fewer_partners(pairs), "id_a").join(
         side(places, "b", ["user_id"]), ["user_id", "id_b"]
     )
     by_item = F.sort_array(F.collect_list(F.struct("id", "rank", "score")))
@@ -43,9 +65,7 @@ def diversify(
 def _from_fewer_partners(pairs: DataFrame) -> DataFrame:
     """Point each pair away from the item with fewer partners, so that a hub does not multiply the lists it is in."""
     degrees = symmetrize(pairs).groupBy("id").agg(F.count("*").alias("degree"))
-    for suffix in "ab":
-        pairs = lookup(pairs, side(degrees, suffix), f"id_{suffix}")
-    return turn(pairs, F.col("degree_a") <= F.col("degree_b"), ["id"], ["similarity"])
+    return turn(with_both(pairs, degrees), F.col("degree_a") <= F.col("degree_b"), ["id"], ["similarity"])
 
 
 def _picker(picks: int, relevance_weight: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

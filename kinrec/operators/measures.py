@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import reaches, rounded
-from kinrec.operators.cosine import similar_pairs
+from kinrec.operators.cosine import normed_groups, pairs_in_groups
+from kinrec.operators.crowds import BestCandidates
 from kinrec.operators.neighbors import best_edges, nearest_neighbors, symmetrize
 from kinrec.operators.overlap import overlap_sums
+from kinrec.operators.pairing import most_crowded_first
 from kinrec.operators.ratings import highest_scores, likes
 from kinrec.operators.skew import with_totals
 from kinrec.operators.vectors import vector_cells, vector_keys
-from kinrec.params import ITEMS, USERS, ModelParams
+from kinrec.params import ITEMS, USERS, ModelParams, require_positive
 from kinrec.sources.scratch import materialize
 
 # The 95th percentile of chi-squared with one degree of freedom.
@@ -55,15 +57,28 @@ def adjusted_cosine_neighbors(
     eligible: DataFrame, top_k: int = 30, min_similarity: float = 0.1, damping: float = 10.0
 ) -> DataFrame:
     """Items by the cosine of ratings centred on each user's mean, shrunk towards zero where few users rated both."""
-    if min_similarity <= 0:
-        raise ValueError("min_similarity must be above 0")
+    require_positive("min_similarity", min_similarity)
     values = with_totals(materialize(highest_scores(eligible)), "user_id", "n_items", mean=F.avg("score"))
     centred = vector_cells(values.withColumn("score", F.col("score") - F.col("mean")), ITEMS, assume_unique=True)
+
+    def shrunk(count: Column) -> Column:
+        return count / (count + damping)
+
+    def shrink_dots(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("dot", F.col("dot") * shrunk(F.col("n_shared")))
+
+    def search(crowded: DataFrame, small: DataFrame, floor: float) -> DataFrame:
+        # Two items share no more crowded users than either has, so their reaches shrink along with the cosine.
+        depth = F.count("*").over(most_crowded_first())
+        crowded = crowded.where(F.col("sq") >= MIN_CENTRED_SQ)
+        crowded = crowded.withColumn("reach", F.col("reach") * F.sqrt(shrunk(depth)))
+        return BestCandidates(top_k, shrink_dots)(crowded, small, floor)
+
     # Shrinking only lowers a positive cosine, so the threshold can prune before it.
     pairs = (
-        similar_pairs(centred, min_similarity)
+        pairs_in_groups(normed_groups(centred), min_similarity, search=search)
         .where(F.least("sq_a", "sq_b") >= MIN_CENTRED_SQ)
-        .withColumn("similarity", F.col("similarity") * F.col("n_shared") / (F.col("n_shared") + damping))
+        .withColumn("similarity", F.col("similarity") * shrunk(F.col("n_shared")))
         .where(reaches("similarity", min_similarity))
     )
     return _lists(pairs, "similarity", rounded("similarity"), top_k)

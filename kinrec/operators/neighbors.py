@@ -24,6 +24,12 @@ def symmetrize(pairs: DataFrame, *carry: str) -> DataFrame:
     return pairs.select(F.inline(F.array(forward, backward)), *carry)
 
 
+def linked_pairs(edges: DataFrame) -> DataFrame:
+    """Each pair that has an edge in either direction, once, with ``id_a < id_b``."""
+    ends = F.least("id", "neighbor_id").alias("id_a"), F.greatest("id", "neighbor_id").alias("id_b")
+    return edges.select(*ends).distinct()
+
+
 def best_edges(edges: DataFrame, k: int, strength: Column | None = None) -> DataFrame:
     """The ``k`` strongest edges of each id with their ``rank``; ties go to the smaller neighbour.
 

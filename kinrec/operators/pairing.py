@@ -88,6 +88,11 @@ def side(frame: DataFrame, suffix: str, shared: Sequence[str] = ("feature",)) ->
     return frame.toDF(*(name if name in shared else f"{name}_{suffix}" for name in frame.columns))
 
 
+def with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Look up both ids of each pair in a table of one row per ``id``."""
+    return lookup(lookup(pairs, side(facts, "a"), "id_a"), side(facts, "b"), "id_b")
+
+
 def owner_first(pairs: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Turn pairs so that side a is the owner, keeping ``id`` and ``carry`` of both sides, and drop passive pairs."""
     a, b = (F.struct(*(F.col(f"{name}_{suffix}").alias(name) for name in PRECEDENCE)) for suffix in "ab")

@@ -13,6 +13,7 @@ from kinrec.sources.files import Folder
 ROWS_PER_SALT = 100_000
 # The bound on the one table that is broadcast by hint. A key outside it holds under 1/MAX_HOT_KEYS of all rows.
 MAX_HOT_KEYS = 10_000
+TILE = "_tile"
 TILE_SIDE = 1_000
 # Input below the first size is not worth a shuffle, and input with the second size per core does not need one.
 SMALL_INPUT = 2**19
@@ -87,8 +88,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     return rows.join(table, [*keys, "_route"], how).drop("_route")
 
 
-def tiles(left: DataFrame, right: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Prepare two tables that have many rows per key for being matched. Returns both, and the columns of a tile.
+def tiles(left: DataFrame, right: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame]:
+    """Prepare two tables that have many rows per key for being matched on a new column ``TILE`` instead.
 
     The matches of a key form a rectangle. It is cut into tiles of about ``TILE_SIDE`` rows a side, each row is
     copied to the tiles of its strip, and the tiles are spread over the cluster. Both tables are read more than once.
@@ -99,20 +100,20 @@ def tiles(left: DataFrame, right: DataFrame, on: Keys) -> tuple[DataFrame, DataF
         return side.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_SIDE).alias(name))
 
     grid = strips(left, "_down").join(strips(right, "_across"), keys)
-    tile = [*keys, "_down", "_across"]
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
             lookup(side, grid, keys)
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .repartition(task_count(side), *tile)
+            .select(*side.columns, F.struct(*keys, "_down", "_across").alias(TILE))
+            .repartition(task_count(side), TILE)
         )
 
-    return place(left, "_down", "_across"), place(right, "_across", "_down"), tile
+    return place(left, "_down", "_across"), place(right, "_across", "_down")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """Inner join in ``tiles``, for keys with many rows on both sides. The sides share no column but the keys."""
-    left, right, tile = tiles(left, right, on)
-    return left.join(right, tile).drop("_down", "_across")
+    left, right = tiles(left, right, on)
+    return left.join(right.drop(*key_list(on)), TILE).drop(TILE)

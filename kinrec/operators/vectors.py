@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import array_sum
-from kinrec.operators.pairing import shared_cells, side
-from kinrec.operators.skew import lookup, spread
+from kinrec.operators.pairing import PAIR, shared_cells, turn, with_both
+from kinrec.operators.skew import spread, task_count
 from kinrec.params import Axis
 
 
@@ -54,12 +54,23 @@ def cell_product(value_a: Column, scores_a: Column, value_b: Column, scores_b: C
 
 
 def pair_products(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """The given distinct ``(id_a, id_b)`` pairs, once per shared ``feature`` with the ``product`` that it adds."""
+    """The given distinct ``(id_a, id_b)`` pairs, once per shared ``feature`` with the ``product`` that it adds.
+
+    The work per pair is the length of side a.
+    """
     product = cell_product(F.col("value_a"), F.col("scores_a"), F.col("value_b"), F.col("scores_b"))
     shared = shared_cells(pairs, cells.select("id", "feature", "value", "scores"))
     return shared.select(*pairs.columns, "feature", product.alias("product"))
 
 
+def balanced_products(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """``pair_products`` for pairs with ``id_a <= id_b``, walking whichever vector is shorter."""
+    sizes = cells.groupBy("id").agg(F.count("*").alias("size"))
+    shorter_first = turn(with_both(pairs, sizes), F.col("size_a") <= F.col("size_b"), ["id"])
+    products = pair_products(shorter_first.repartition(task_count(cells), *PAIR), cells)
+    return turn(products, F.col("id_a") <= F.col("id_b"), ["id"], ["feature", "product"])
+
+
 def dot_products(products: DataFrame) -> DataFrame:
     """Reduce ``pair_products`` to one row per pair, with ``n_shared`` and ``dot``."""
     keys = [name for name in products.columns if name not in ("feature", "product")]
@@ -73,6 +84,4 @@ def cosine_of(dot: Column | str) -> Column:
 
 def cosines(dots: DataFrame, norms: DataFrame) -> DataFrame:
     """Add ``sq_a``, ``sq_b`` and ``similarity`` to dot products. Pairs with a zero norm are dropped."""
-    for suffix in "ab":
-        dots = lookup(dots, side(norms.where(F.col("sq") > 0), suffix), f"id_{suffix}")
-    return dots.withColumn("similarity", cosine_of("dot"))
+    return with_both(dots, norms.where(F.col("sq") > 0)).withColumn("similarity", cosine_of("dot"))

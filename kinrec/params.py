@@ -15,6 +15,12 @@ def require_count(name: str, value: object, minimum: int) -> None:
         raise ValueError(f"{name} must be a whole number of at least {minimum}, not {value!r}")
 
 
+def require_positive(name: str, value: object) -> None:
+    """Raise ``ValueError`` unless ``value`` is a number above zero."""
+    if not (isinstance(value, Real) and value > 0):
+        raise ValueError(f"{name} must be above 0, not {value!r}")
+
+
 def require_choice(name: str, value: object, choices: tuple[str, ...]) -> None:
     """Raise ``ValueError`` unless ``value`` is one of ``choices``."""
     if value not in choices:

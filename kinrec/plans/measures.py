@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrec.operators import catalog, measures
 from kinrec.operators.changes import decayed_ratings
-from kinrec.operators.cosine import similar_pairs
 from kinrec.operators.neighbors import item_neighbors, labelled
-from kinrec.operators.vectors import vector_cells
 from kinrec.params import ITEMS, USERS, Axis
 from kinrec.plans import shop
 from kinrec.plans.shop import ELIGIBLE, HIGHEST, LIKES, VALID
@@ -123,8 +121,8 @@ ITEM_NEIGHBORS_TIME_DECAYED_SQL = shop.labelled_sql(shop.model_sql(shop.eligible
 
 def cross_category_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For cross-selling: each item's ten most similar items from other categories, from a cosine of 0.1 up."""
-    pairs = similar_pairs(vector_cells(shop.eligible(spark, data_dir), ITEMS), 0.1)
-    return labelled(catalog.cross_category_neighbors(pairs, read_table(spark, data_dir, "item_catalog")), ITEMS)
+    items = read_table(spark, data_dir, "item_catalog")
+    return labelled(catalog.cross_category_neighbors(shop.eligible(spark, data_dir), items), ITEMS)
 
 
 CROSS_CATEGORY_NEIGHBORS_SQL = _lists_sql(

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrec.jobs import models
 from kinrec.operators import catalog, diversity, neighbors, recommend, serving
-from kinrec.operators.cosine import similar_pairs
 from kinrec.operators.ratings import likes
-from kinrec.operators.vectors import vector_cells
-from kinrec.params import ITEMS, USERS, ModelParams, RecommendParams
+from kinrec.params import USERS, RecommendParams
 from kinrec.plans import shop
 from kinrec.plans.shop import ELIGIBLE, ITEM_MODEL, RECOMMENDED, SCORES, USER_MODEL, VALID
-from kinrec.sources.scratch import materialize
 from kinrec.sources.store import Store
 from kinrec.sources.tables import read_table
 
@@ -168,11 +165,7 @@ RECOMMEND_WITH_FALLBACK_SQL = f"""
 
 def recommend_diversified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten varied items from each user's list, trading relevance against likeness to those already chosen."""
-    params = ModelParams()
-    eligible = recommend.store_eligible(shop.ratings(spark, data_dir), params)
-    pairs = materialize(similar_pairs(vector_cells(eligible, ITEMS), params.min_similarity))
-    model = neighbors.rank_neighbors(neighbors.symmetrize(pairs, "similarity"), params.top_k)
-    return diversity.diversify(recommend.ItemRecommender(eligible, model).recommendations(), pairs)
+    return diversity.varied_recommendations(shop.ratings(spark, data_dir))
 
 
 def item_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise, permutations
 
-from kinrec.operators import baskets, catalog, sessions
-from kinrec.operators.diversity import diversify
+import pytest
+
+from kinrec.operators import baskets, catalog, pairing, sessions
+from kinrec.operators.diversity import varied_recommendations
 from kinrec.params import ITEMS, ModelParams
 from tests import brute_force
 from tests.support import assert_rows, messy_ratings, messy_visits, ratings_frame, table
@@ -52,9 +54,12 @@ def test_tags_are_tidied_and_common_ones_disregarded(spark):
     assert_rows(catalog.cold_item_neighbors(ratings, items, min_item_ratings=2, max_tag_items=2), [(1, 2, 1, 1 / 3)])
 
 
-def test_varied_lists_are_picked_greedily(spark):
-    rows = messy_ratings(9)
-    lists = brute_force.recommendations(rows, ModelParams(min_similarity=0.15)) + [(99, 98, 1, 1.0), (99, 97, 2, 1.0)]
+@pytest.mark.parametrize("crowd_size", [1000, 8])
+def test_varied_lists_are_picked_greedily(spark, monkeypatch, crowd_size):
+    monkeypatch.setattr(pairing, "CROWD_SIZE", crowd_size)
+    tied = [(98, 96, 1.0), (98, 97, 1.0), (98, 98, 1.0), (99, 98, 1.0), (99, 99, 1.0)]
+    rows, params = messy_ratings(9) + tied, ModelParams(top_k=3, min_similarity=0.15)
+    lists = brute_force.recommendations(rows, params)
     close = {pair[:2]: pair[-1] for pair in brute_force.similar_pairs(rows, ITEMS, 0.15)}
 
     def closeness(item, picked):
@@ -73,7 +78,4 @@ def test_varied_lists_are_picked_greedily(spark):
             picked.append(item)
             expected.append((user, item, place, rank))
     assert any(place != rank for *_, place, rank in expected)
-    flat_pairs = [(*pair, value) for pair, value in close.items()]
-    pairs = spark.createDataFrame(flat_pairs, "id_a long, id_b long, similarity double")
-    frame = spark.createDataFrame(lists, "user_id long, item_id long, rank int, score double")
-    assert_rows(diversify(frame, pairs, picks=5), expected)
+    assert_rows(varied_recommendations(ratings_frame(spark, rows), params, picks=5), expected)
