@@ -16,7 +16,9 @@ def vector_blocks(ratings: DataFrame, axis: Axis) -> DataFrame:
     this form where a vector may not fit in one row.
     """
     order = [axis.id_col, axis.feature_col, "score"]
-    ranges = ratings.select(*order).repartitionByRange(task_count(ratings), *order)
+    # The input partition breaks ties, so that even copies of one row are divided.
+    rows = ratings.select(*order, F.spark_partition_id().alias("origin"))
+    ranges = rows.repartitionByRange(task_count(ratings), *rows.columns)
     return ranges.groupBy(axis.id_col, F.spark_partition_id().alias("block")).agg(
         F.sort_array(F.collect_list(F.struct(axis.feature_col, "score"))).alias("entries"),
         F.count("*").alias("n_ratings"),

@@ -38,9 +38,14 @@ def split_preferences(eligible: DataFrame, max_seeds: int) -> DataFrame:
     return ranked.withColumn("is_seed", F.col("pref_rank") <= max_seeds)
 
 
+def overflow(preferences: DataFrame) -> DataFrame:
+    """The users and items with a positive row beyond the seeds."""
+    return preferences.where(~F.col("is_seed")).select(*CELL)
+
+
 def source_ratings(eligible: DataFrame, preferences: DataFrame) -> DataFrame:
     """The rows whose item is not overflow for their user. Zero and negative scores never are."""
-    return eligible.join(preferences.where(~F.col("is_seed")).select(*CELL), CELL, "left_anti")
+    return lookup(eligible, overflow(preferences), CELL, "left_anti")
 
 
 def distinct_sources(sources: DataFrame, scoring: str) -> DataFrame:
@@ -120,7 +125,8 @@ class ItemRecommender:
 
     def sources(self) -> DataFrame:
         """The items that drive each user's list. A cold item has no neighbours, so it can stay among them."""
-        return source_ratings(distinct_sources(self.eligible, self.params.scoring), self.preferences())
+        rated = distinct_sources(self.eligible, self.params.scoring)
+        return rated.join(overflow(self.preferences()), CELL, "left_anti")
 
     def candidates(self) -> DataFrame:
         """All contributions, before anything is excluded."""

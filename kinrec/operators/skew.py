@@ -100,13 +100,15 @@ def tiles(left: DataFrame, right: DataFrame, on: Keys) -> tuple[DataFrame, DataF
         return side.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_SIDE).alias(name))
 
     grid = strips(left, "_down").join(strips(right, "_across"), keys)
+    # One plain column: the optimiser rewrites constant or nested join keys, and would then shuffle the tiles again.
+    tile = F.struct(*keys, "_down", "_across").cast("string").alias(TILE)
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
             lookup(side, grid, keys)
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .select(*side.columns, F.struct(*keys, "_down", "_across").alias(TILE))
+            .select(*side.columns, tile)
             .repartition(task_count(side), TILE)
         )
 

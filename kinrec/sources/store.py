@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinrec.operators.skew import lookup
 from kinrec.sources.files import Folder
 from kinrec.sources.scratch import scratch_path, scratch_scope
 
@@ -59,17 +60,15 @@ class Snapshot:
     def _combine(self, name: str, folders: list[str]) -> DataFrame:
         table = self.tables[name]
         keys, schema = table["keys"], StructType.fromJson(table["schema"])
-        reader = self.spark.read.format(table["format"]).schema(schema.add(REMOVED, "boolean") if keys else schema)
+        if keys:
+            schema.add(REMOVED, "boolean")
+        reader = self.spark.read.format(table["format"]).schema(schema)
         if not keys or len(folders) == 1:
             return reader.load(folders)
         layers = [reader.load(folder).withColumn("_layer", F.lit(n)) for n, folder in enumerate(folders)]
-        newest = (
-            reduce(DataFrame.union, layers[1:])
-            .groupBy(*(F.col(key).alias(f"_{key}") for key in keys))
-            .agg(F.max("_layer").alias("_newest"))
-        )
-        outdated = [F.col("_layer") < F.col("_newest"), *(F.col(key) == F.col(f"_{key}") for key in keys)]
-        return reduce(DataFrame.union, layers).join(newest, outdated, "left_anti").drop("_layer")
+        newest = reduce(DataFrame.union, layers[1:]).groupBy(*keys).agg(F.max("_layer").alias("_newest"))
+        rows = lookup(reduce(DataFrame.union, layers), newest, keys, "left")
+        return rows.where(F.col("_layer") == F.coalesce("_newest", F.lit(0))).select(*schema.names)
 
 
 class Draft(Snapshot):
