@@ -12,8 +12,8 @@ from kinrec.operators.skew import lookup
 from kinrec.params import require_count
 from kinrec.sources.scratch import materialize
 
-MAX_PASSES = 40
-TOLERANCE = 1e-3
+MAX_PASSES = 100
+TOLERANCE = 1e-4
 
 
 def assign_segments(shares: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:

@@ -69,7 +69,9 @@ def split_groups(cells: DataFrame, focus: DataFrame | None = None, **totals: Col
     tasks = min(int((products or 0) / PRODUCTS_PER_TASK), task_count(cells) + MAX_EXTRA_TASKS)
     tasks = max(tasks, cells.sparkSession.sparkContext.defaultParallelism)
 
-    vectors = cells.groupBy("id").agg(F.count("*").alias("size"), *aliased(totals))
+    # Pairs are later grouped by these totals. Written down, a floating-point sum cannot come out differently when
+    # a second plan, or the retry of a lost task, adds it up in another order.
+    vectors = materialize(cells.groupBy("id").agg(F.count("*").alias("size"), *aliased(totals)))
     members = salted_join(needed, vectors, "id", "size")
     if (largest or 0) <= CROWD_SIZE:
         return Groups(members, None, tasks)

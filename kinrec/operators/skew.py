@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrec.sources.files import Folder
+from kinrec.sources.files import input_bytes
 
 ROWS_PER_SALT = 100_000
 # The bound on the one table that is broadcast by hint. A key outside it holds under 1/MAX_HOT_KEYS of all rows.
 MAX_HOT_KEYS = 10_000
 TILE = "_tile"
 TILE_SIDE = 1_000
-# Input below the first size is not worth a shuffle, and input with the second size per core does not need one.
-SMALL_INPUT = 2**19
+BYTES_PER_TASK = 2**20
+# Input below the first size is not worth spreading, and Spark itself spreads input with the second size per core.
+TINY_INPUT = 2**19
 SPLIT_BYTES = 2**21
 
 Keys = str | Sequence[str]
@@ -30,21 +30,18 @@ def key_list(keys: Keys) -> list[str]:
 def task_count(frame: DataFrame) -> int:
     """The number of tasks for a shuffle whose output is multiplied afterwards.
 
-    Adaptive execution sizes tasks by the bytes that they read, so it would merge such partitions into too few.
+    Adaptive execution sizes tasks by the bytes that they read, so it would merge such partitions into too few. This
+    gives every core a task, and more as the input grows, up to the session's number of shuffle partitions.
     """
     spark = frame.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    wanted = min(input_bytes(frame) // BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, on: Keys) -> DataFrame:
     """Repartition rows that come from files so small that Spark would read them with a fraction of its cores."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) > cores:
-        return rows
-    size = sum(Folder(spark, unquote(file)).size() for file in files)
-    return rows.repartition(cores, *key_list(on)) if SMALL_INPUT < size < cores * SPLIT_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key_list(on)) if TINY_INPUT < input_bytes(rows) < cores * SPLIT_BYTES else rows
 
 
 def salted_join(rows: DataFrame, totals: DataFrame, on: Keys, size: str) -> DataFrame:

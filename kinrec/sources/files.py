@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of the largest table behind a DataFrame, or a huge number if Spark does not know it."""
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
 
 
 class Folder:

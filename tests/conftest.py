@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from kinrec.jobs import updates
 from kinrec.operators import pairing, skew
 from kinrec.sources.store import Store
 
@@ -48,6 +49,12 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def always_patch(monkeypatch):
+    """Update the item model list by list, although a test batch touches most of its few items."""
+    monkeypatch.setattr(updates, "REBUILD_SHARE", 1000)
+
+
 @pytest.fixture
 def everything_is_hot(monkeypatch):
     """Lower all size limits so that a few dozen rows take the paths meant for hot keys."""

@@ -64,6 +64,7 @@ def test_tiles_hold_every_match_once_and_spread_one_key(cluster, monkeypatch):
     cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     cluster.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     monkeypatch.setattr(skew, "TILE_SIDE", 10)
+    monkeypatch.setattr(skew, "BYTES_PER_TASK", 10)
     left = cluster.range(100).withColumn("key", F.lit(0))
     matches = skew.tiled_join(left, left.where("id < 70").withColumnRenamed("id", "other"), "key")
     assert_rows(matches.select("id", "other"), [(a, b) for a in range(100) for b in range(70)])
