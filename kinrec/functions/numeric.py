@@ -1,9 +1,10 @@
-"""Floating-point helpers that keep thresholds and rankings reproducible."""
+"""Expressions on numbers, among them those that keep thresholds and rankings reproducible."""
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def is_finite(value: Column | str) -> Column:
     return value.isNotNull() & (value > -math.inf) & (value < math.inf)
 
 
+def is_among(name: str, ids: Sequence[int]) -> Column:
+    """``isin`` for many whole numbers. Sent as one expression, since ``isin`` makes a JVM call per value."""
+    return F.expr(f"{name} IN ({', '.join(f'{value:d}L' for value in ids)})") if ids else F.lit(False)
+
+
 def rounded(value: Column | str, decimals: int = DECIMALS) -> Column:
     """Round half away from zero, so that the order in which a sum was added up cannot decide a tie.
 

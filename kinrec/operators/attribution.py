@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kinrec.functions.times import micros, time_slot
 from kinrec.operators.ranking import top_k_per_group
 from kinrec.operators.ratings import CELL
-from kinrec.operators.skew import lookup
+from kinrec.operators.skew import lookup, restrict
 
 CREDIT_WINDOW = timedelta(minutes=30)
 
@@ -19,7 +19,7 @@ def answer_views(views: DataFrame, model: DataFrame, ratings: DataFrame, top_n:
     """``(visit_id, item_id, rank, weight)``: each viewed item's first neighbours that the visitor has not rated."""
     lists = model.select("id", F.col("neighbor_id").alias("item_id"), F.col("rank").alias("place"), "weight")
     offers = lookup(views.select("visit_id", "user_id", F.col("item_id").alias("id")), lists, "id")
-    rated = lookup(ratings.select(*CELL), views.select("user_id").distinct(), "user_id", "left_semi").distinct()
+    rated = restrict(ratings.select(*CELL), views, "user_id").distinct()
     unrated = lookup(offers, rated, CELL, "left_anti")
     return top_k_per_group(unrated, "visit_id", ["place"], top_n).select("visit_id", "item_id", "rank", "weight")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kinrec.functions.numeric import is_finite
 from kinrec.functions.times import micros
 from kinrec.operators.ratings import CELL, COLUMNS
-from kinrec.operators.skew import lookup
+from kinrec.operators.skew import lookup, restrict
 
 
 def event_fault() -> Column:
@@ -62,7 +62,8 @@ def current_ratings(ledger: DataFrame) -> DataFrame:
 def newer_than(ledger: DataFrame, decided: DataFrame) -> DataFrame:
     """Those of the ``deciding_events`` that are later than what the ledger holds for their user and item."""
     stamp = F.struct("event_ts", "last_event_id")
-    held = ledger.where(F.col("last_event_id").isNotNull()).join(decided.select(*CELL), CELL, "left_semi")
+    touched_before = restrict(ledger, decided, "user_id").where(F.col("last_event_id").isNotNull())
+    held = touched_before.join(decided.select(*CELL), CELL, "left_semi")
     compared = decided.join(held.select(*CELL, stamp.alias("held")), CELL, "left")
     return compared.where(F.col("held").isNull() | (stamp > F.col("held"))).drop("held")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrec.operators.skew import task_count
+from kinrec.operators.skew import ranges
 from kinrec.params import Axis
 
 
@@ -16,10 +16,7 @@ def vector_blocks(ratings: DataFrame, axis: Axis) -> DataFrame:
     this form where a vector may not fit in one row.
     """
     order = [axis.id_col, axis.feature_col, "score"]
-    # The input partition breaks ties, so that even copies of one row are divided.
-    rows = ratings.select(*order, F.spark_partition_id().alias("origin"))
-    ranges = rows.repartitionByRange(task_count(ratings), *rows.columns)
-    return ranges.groupBy(axis.id_col, F.spark_partition_id().alias("block")).agg(
+    return ranges(ratings.select(*order), order).groupBy(axis.id_col, F.spark_partition_id().alias("block")).agg(
         F.sort_array(F.collect_list(F.struct(axis.feature_col, "score"))).alias("entries"),
         F.count("*").alias("n_ratings"),
         F.sum(F.col("score") * F.col("score")).alias("sq_norm"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinrec.functions.numeric import is_among
 from kinrec.functions.times import utc_month
 from kinrec.operators.skew import lookup
 
@@ -52,7 +53,7 @@ def heavy_hitters(ratings: DataFrame, min_share: float = 0.001) -> DataFrame:
     kinds = ("user", "item")
     suspects = ratings.stat.freqItems([f"{kind}_id" for kind in kinds], min_share / 2).first()
     users, items = (
-        ratings.where(f"{kind}_id IN ({', '.join(map(str, ids)) or 'NULL'})")
+        ratings.where(is_among(f"{kind}_id", ids))
         .groupBy(F.lit(kind).alias("id_kind"), F.col(f"{kind}_id").alias("id"))
         .agg(F.count("*").alias("n_rows"))
         for kind, ids in zip(kinds, suspects)

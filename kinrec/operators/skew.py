@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a guest account or a bestseller, holds much of a table."""
+"""Joins and shuffles that stay balanced when one key, such as a guest or a bestseller, holds much of a table."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinrec.functions.numeric import is_among
 from kinrec.sources.files import input_bytes
 
 ROWS_PER_SALT = 100_000
 # The bound on the one table that is broadcast by hint. A key outside it holds under 1/MAX_HOT_KEYS of all rows.
 MAX_HOT_KEYS = 10_000
+MAX_FILTER_IDS = 2_000
 TILE = "_tile"
 TILE_SIDE = 1_000
 BYTES_PER_TASK = 2**20
@@ -44,6 +46,17 @@ def spread(rows: DataFrame, on: Keys) -> DataFrame:
     return rows.repartition(cores, *key_list(on)) if TINY_INPUT < input_bytes(rows) < cores * SPLIT_BYTES else rows
 
 
+def ranges(rows: DataFrame, order: Keys) -> DataFrame:
+    """Range-partition rows evenly. Their input partition breaks ties, so that even copies of one row are divided."""
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(task_count(rows), *key_list(order), "_origin").drop("_origin")
+
+
+def clustered(rows: DataFrame, order: Keys) -> DataFrame:
+    """Arrange rows for writing so that a filter on the first column of ``order`` can skip most of the files."""
+    return ranges(rows, order).sortWithinPartitions(*key_list(order))
+
+
 def salted_join(rows: DataFrame, totals: DataFrame, on: Keys, size: str) -> DataFrame:
     """Inner join to a table of one row per key whose column ``size`` says how many of ``rows`` have that key.
 
@@ -85,6 +98,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     return rows.join(table, [*keys, "_route"], how).drop("_route")
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, id_col: str) -> DataFrame:
+    """The rows whose id occurs in ``wanted``.
+
+    Up to ``MAX_FILTER_IDS`` ids become a filter, so that a small batch reads only its part of a ``clustered`` table.
+    More are joined.
+    """
+    ids = wanted.select(id_col).dropna().distinct()
+    few = [row[0] for row in ids.take(MAX_FILTER_IDS + 1)]
+    return rows.where(is_among(id_col, few)) if len(few) <= MAX_FILTER_IDS else lookup(rows, ids, id_col, "left_semi")
+
+
 def tiles(left: DataFrame, right: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame]:
     """Prepare two tables that have many rows per key for being matched on a new column ``TILE`` instead.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinrec.operators.skew import lookup
+from kinrec.operators.skew import clustered, lookup
 from kinrec.sources.files import Folder
 from kinrec.sources.scratch import scratch_path, scratch_scope
 
@@ -129,6 +129,7 @@ class Draft(Snapshot):
         sizes = [Folder(self.spark, folder).size() for folder in folders]
         start = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
         rows = self._combine(name, folders[start:]) if start else self.read(name)
+        rows = clustered(rows, table["keys"]) if table["keys"] else rows
         table["layers"][start:] = [self._write(name, rows, table["format"])]
 
 

@@ -11,7 +11,7 @@ from kinrec.jobs.text import RATINGS
 from kinrec.jobs.updates import LEDGER, REJECTED_EVENTS, store_ratings, stored_ratings, update_item_model
 from kinrec.operators.changes import deciding_events, rejected_events
 from kinrec.operators.ratings import CELL, user_activity, user_status
-from kinrec.operators.skew import lookup
+from kinrec.operators.skew import lookup, restrict
 from kinrec.params import ModelParams
 from kinrec.sources import text
 from kinrec.sources.store import Draft, Store
@@ -59,10 +59,10 @@ def track_user_eligibility(
 
     def apply(draft: Draft, decided: DataFrame) -> None:
         positive = F.when(F.col("score") > 0, 1).otherwise(0)
-        replaced = lookup(draft.read(LEDGER), decided.select(*CELL), CELL, "left_semi")
+        replaced = lookup(restrict(draft.read(LEDGER), decided, "user_id"), decided.select(*CELL), CELL, "left_semi")
         steps = decided.select("user_id", positive.alias("step")).union(replaced.select("user_id", -positive))
         moved = steps.groupBy("user_id").agg(F.sum("step").alias("step"))
-        known = draft.read(USER_STATUS).join(decided.select("user_id").distinct(), "user_id", "left_semi")
+        known = restrict(draft.read(USER_STATUS), decided, "user_id")
         users = moved.join(known, "user_id", "left").fillna(0)
         counts = users.select("user_id", "old_prefs", (F.col("new_prefs") + F.col("step")).alias("new_prefs"))
         draft.merge(USER_STATUS, with_status(counts), ["user_id"])

@@ -147,7 +147,8 @@ def track_attribution(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append(VISITS, batch.withColumn("slot", time_slot("visit_ts", window)))
-        history = draft.read(VISITS)
+        earliest = arrived.agg(F.min("slot") - 1).first()[0]
+        history = draft.read(VISITS).where(F.col("slot") >= earliest)
         purchases = materialize(lookup(history.where(F.col("kind") == "buy"), slots(arrived, 1), key, "left_semi"))
         views = lookup(history.where(F.col("kind") == "view"), slots(purchases, -1), key, "left_semi")
         draft.merge(CREDITS, credit_purchases(purchases, views, saved, window), ["buy_visit_id"])

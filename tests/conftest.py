@@ -14,7 +14,8 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[2]")
+        SparkSession.builder.master("local[*]")
+        .config("spark.default.parallelism", "2")
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -53,6 +54,7 @@ def store(spark, tmp_path) -> Store:
 def always_patch(monkeypatch):
     """Update the item model list by list, although a test batch touches most of its few items."""
     monkeypatch.setattr(updates, "REBUILD_SHARE", 1000)
+    monkeypatch.setattr(skew, "MAX_FILTER_IDS", 5)
 
 
 @pytest.fixture

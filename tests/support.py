@@ -3,6 +3,7 @@
 import math
 import random
 from collections import namedtuple
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -89,19 +90,35 @@ def assert_rows(actual, expected, tolerance: float = 2e-9) -> None:
     actual, expected = (sorted((list(_leaves(row)) for row in rows), key=_order) for rows in (actual, expected))
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        assert got == wanted or got == pytest.approx(wanted, abs=tolerance, rel=1e-9, nan_ok=True)
+        if got != wanted:
+            assert got == [pytest.approx(x, 1e-9, tolerance, nan_ok=True) if type(x) is float else x for x in wanted]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         expected = connection.sql(sql).to_arrow_table()
     assert result.columns == expected.column_names
-    assert may_be_empty or expected.num_rows > 0
+    assert expected.num_rows > 0
     assert_rows(result, expected.to_pylist())
 
 
+def sql_checks(request, spark, data_dir: str, queries: dict, statements: dict) -> dict[str, Future]:
+    """Run ``assert_matches_sql`` for the tests selected from the requesting module, a few at a time.
+
+    On small tables a query spends its time in planning, which uses one core.
+    """
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected if item.module is request.module]
+
+    def check(name: str) -> None:
+        assert_matches_sql(queries[name](spark, data_dir), statements[name], data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def _leaves(value):
     if isinstance(value, (dict, list, tuple)):
         for part in value.values() if isinstance(value, dict) else value:

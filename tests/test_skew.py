@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kinrec import ItemRecommender, item_neighbors
 from kinrec.operators import ranking, skew
 from kinrec.plans import shop
+from kinrec.sources.scratch import materialize
 from tests.support import assert_rows
 
 ROWS = 30_000
@@ -60,6 +61,16 @@ def test_a_lookup_matches_keys_of_different_widths(spark):
     assert skew.lookup(narrow, wide, "key").count() == skew.lookup(wide, narrow, "key").count() == 1
 
 
+def test_few_ids_reach_the_scan_and_many_are_joined(spark, lopsided, monkeypatch, capsys):
+    stored = materialize(skew.clustered(lopsided, "key"), spark)
+    wanted = spark.sql("SELECT explode(array(-9223372036854775808L, 2, 2, 3, NULL)) AS key")
+    assert "In(key, [" in plan_of(skew.restrict(stored, wanted, "key"), capsys)
+    assert skew.restrict(stored, wanted, "key").count() == 40
+    assert skew.restrict(stored, wanted.limit(0), "key").count() == 0
+    monkeypatch.setattr(skew, "MAX_FILTER_IDS", 2)
+    assert skew.restrict(stored, wanted, "key").count() == 40
+
+
 def test_tiles_hold_every_match_once_and_spread_one_key(cluster, monkeypatch):
     cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     cluster.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
