@@ -43,7 +43,7 @@ class Axis:
     feature_col: str
     strict: bool
 
-    def __str__(self) -> str:
+    def __repr__(self) -> str:
         return self.name
 
 

@@ -120,8 +120,11 @@ class Draft(Snapshot):
         table = self.tables[name]
         if len(table["layers"]) >= MAX_LAYERS:
             self._compact(name)
-        table["layers"].append(self._write(name, rows, table["format"]))
-        return self._combine(name, self.folders(name)[-1:])
+        layer = self._write(name, rows, table["format"])
+        written = self._combine(name, [f"{self._path}/{layer}"])
+        if not written.isEmpty():
+            table["layers"].append(layer)
+        return written
 
     def _compact(self, name: str) -> None:
         """Fold the newest layers into one. An older layer is rewritten only once the newer ones outweigh it."""
