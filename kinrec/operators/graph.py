@@ -6,6 +6,7 @@ the shared folder, from where a lost executor's work is redone. Models are read
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from itertools import count
 
@@ -176,5 +177,7 @@ def recommend_by_walk(
     arrivals = expand_candidates(starts, walk_weights(model, steps))
     mass = arrivals.groupBy(*CELL).agg(F.sum("contribution").alias("score"))
     candidates = exclude_seen(mass.where(F.col("score") > 0), rated)
-    best = top_k_per_group(candidates, "user_id", [rounded("score").desc(), "item_id"], top_n)
+    # Masses are often short decimals that end exactly on a half. Removing the noise first keeps such ties together.
+    level = rounded(rounded("score", sys.float_info.dig))
+    best = top_k_per_group(candidates, "user_id", [level.desc(), "item_id"], top_n)
     return best.select(*CELL, "rank", "score")

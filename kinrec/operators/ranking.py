@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrec.operators.skew import Keys, key_list, task_count
+from kinrec.operators.skew import Keys, key_list, scatter_hash, task_count
 from kinrec.params import require_count
 from kinrec.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def top_k_per_group(rows: DataFrame, keys: Keys, order: Order, k: int) -> DataFr
         return frame.withColumn("rank", rank).where(F.col("rank") <= k)
 
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(task_count(rows)))
+        salt = F.pmod(scatter_hash(rows), F.lit(task_count(rows)))
         rows = cut(rows.withColumn("_salt", salt), "_salt").drop("_salt")
     return cut(rows)
 

@@ -57,6 +57,11 @@ def clustered(rows: DataFrame, order: Keys) -> DataFrame:
     return ranges(rows, order).sortWithinPartitions(*key_list(order))
 
 
+def scatter_hash(rows: DataFrame) -> Column:
+    """A hash that also separates copies of one row in different partitions, and is the same when a task is redone."""
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+
+
 def salted_join(rows: DataFrame, totals: DataFrame, on: Keys, size: str) -> DataFrame:
     """Inner join to a table of one row per key whose column ``size`` says how many of ``rows`` have that key.
 
@@ -69,7 +74,7 @@ def salted_join(rows: DataFrame, totals: DataFrame, on: Keys, size: str) -> Data
     # Ordering by every column makes both uses of the totals the same plan, which Spark then runs once.
     hottest = totals.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *totals.columns).limit(MAX_HOT_KEYS)
     hot = hottest.select(*keys, salts.alias("_salts"))
-    salt = F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), "_salts"))
+    salt = F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(scatter_hash(rows), "_salts"))
     scattered = rows.join(F.broadcast(hot), keys, "left").select(*rows.columns, salt.alias("_salt"))
     repeated = totals.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated, [*keys, "_salt"]).drop("_salt")

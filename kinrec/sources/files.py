@@ -27,6 +27,9 @@ class Folder:
         """The absolute, escaped form of the path, as Spark reports it for the files it reads."""
         return self._to_path(self._fs.makeQualified(self._path).toString()).toUri().toString()
 
+    def __contains__(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self._path, name))
+
     def names(self) -> list[str]:
         """The names of the entries directly in the folder, sorted; none if it does not exist."""
         if not self._fs.exists(self._path):

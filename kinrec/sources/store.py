@@ -143,6 +143,7 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._manifests = Folder(spark, f"{self.path}/{manifests}")
+        self._version = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -170,7 +171,7 @@ class Store:
             yield Draft(self.spark, self.path, manifest)
         if any(manifest[part] != latest[part] for part in ("notes", "tables")):
             content = json.dumps(manifest | {"published": _now()}, indent=1)
-            self._manifests.create_text(f"{manifest['version']:010d}.json", content)
+            self._manifests.create_text(_manifest_name(manifest["version"]), content)
 
     def superseded(self) -> list[str]:
         """The table folders that were written before the latest version and that it does not use."""
@@ -180,10 +181,19 @@ class Store:
         return [f"{self.path}/{layer[0]}" for layer in layers if layer and layer["written"] < latest["published"]]
 
     def _latest(self) -> dict:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        """The newest manifest. The folder is listed only once, as a stream adds a manifest with every batch."""
+        if not self._version:
+            numbers = (name.removesuffix(".json") for name in self._manifests.names())
+            self._version = max((int(number) for number in numbers if number.isdigit()), default=0)
+        while _manifest_name(self._version + 1) in self._manifests:
+            self._version += 1
+        if not self._version:
             return {"version": 0, "published": "", "notes": {}, "tables": {}}
-        return json.loads(self._manifests.read_text(names[-1]))
+        return json.loads(self._manifests.read_text(_manifest_name(self._version)))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _now() -> str:

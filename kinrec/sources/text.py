@@ -11,18 +11,19 @@ from kinrec.sources.files import Folder
 OK = "ok"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``(file_name, raw_line)`` for a text file, or for all text files in a folder.
 
     A subfolder of part files, the way Spark and Hadoop write a large file, counts as one file under its own name.
+    Any kind of line break ends a line, unless ``line_end`` names the only one.
     """
-    return _name_files(spark.read.text(str(path), recursiveFileLookup=True), path)
+    return _name_files(spark.read.text(str(path), lineSep=line_end, recursiveFileLookup=True), path)
 
 
-def watch_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_lines(spark: SparkSession, path: str, files_per_batch: int = 1000, line_end: str | None = None) -> DataFrame:
     """``read_lines`` as a stream of the files that arrive in a folder."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch)
-    return _name_files(reader.text(str(path), recursiveFileLookup=True), path)
+    return _name_files(reader.text(str(path), lineSep=line_end, recursiveFileLookup=True), path)
 
 
 def _name_files(lines: DataFrame, path: str) -> DataFrame:

@@ -50,6 +50,12 @@ def test_group_totals_salt_the_hot_key(cluster, lopsided, monkeypatch):
     assert_rows(counted.groupBy("n").count(), [(ROWS // 3, ROWS // 3), (20, 2 * ROWS // 3)])
 
 
+def test_copies_of_one_row_are_salted_too(cluster, lopsided, monkeypatch):
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 200)
+    assert largest_task_share(skew.with_totals(lopsided.withColumn("id", F.col("key")), "key", "n")) < 0.17
+
+
 def test_a_lookup_in_a_fresh_aggregate_is_split_where_a_plain_join_is_not(lopsided):
     totals = lopsided.groupBy("key").count()
     assert largest_task_share(lopsided.join(totals, "key")) > 0.33
