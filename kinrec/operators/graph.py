@@ -19,18 +19,19 @@ from kinrec.operators.ranking import top_k_per_group
 from kinrec.operators.ratings import CELL
 from kinrec.operators.recommend import distinct_sources, exclude_seen, expand_candidates
 from kinrec.operators.skew import lookup, with_totals
-from kinrec.sources.scratch import materialize
+from kinrec.sources.scratch import materialize, supersede
 
 PASSES_PER_WRITE = 5
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], passes: int) -> DataFrame:
     """Apply ``step``, which must read its input once, a fixed number of times. The result is materialised."""
+    written = state.select("*")
     for done in range(1, passes + 1):
         state = step(state)
         if done % PASSES_PER_WRITE == 0 and done < passes:
-            state = materialize(state)
-    return materialize(state)
+            state = written = supersede(written, state)
+    return supersede(written, state)
 
 
 def k_core(cells: DataFrame, k: int = 10) -> DataFrame:
@@ -48,7 +49,7 @@ def k_core(cells: DataFrame, k: int = 10) -> DataFrame:
     while not degrees.where(is_thin).isEmpty():
         lost = lookup(links, degrees.where(is_thin), node, "left_semi").select(~F.col("is_user"), "other", F.lit(-1))
         remaining = degrees.where(~is_thin).union(lost).groupBy(*node).agg(F.sum("degree").alias("degree"))
-        degrees = materialize(remaining.where(F.col("degree") > 0))
+        degrees = supersede(degrees, remaining.where(F.col("degree") > 0))
 
     users = degrees.where(F.col("is_user")).select(F.col("id").alias("user_id"))
     items = degrees.where(~F.col("is_user")).select(F.col("id").alias("item_id"))
@@ -64,7 +65,8 @@ def connected_components(model: DataFrame) -> DataFrame:
     ends = F.greatest("id", "neighbor_id").alias("high"), F.least("id", "neighbor_id").alias("low")
     links = materialize(model.select(*ends).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = supersede(links, _large_star(links))
+        links = supersede(links, _small_star(links))
     members = links.union(links.select("low", "low").distinct()).toDF("id", "component_id")
     return with_totals(members, "component_id", "size").select("id", "component_id", "size")
 
@@ -145,7 +147,7 @@ def propagate_categories(model: DataFrame, catalog: DataFrame) -> DataFrame:
             F.min_by("from_item_id", "rank").alias("from_item_id"),
             F.lit(number).alias("round_number"),
         )
-        labelled = materialize(taken if labelled is None else labelled.union(taken))
+        labelled = materialize(taken) if labelled is None else supersede(labelled, labelled.union(taken))
         givers = labelled.where(F.col("round_number") == number).select("item_id", "category")
         if givers.isEmpty():
             return missing.join(labelled, "item_id", "left")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import is_among
-from kinrec.sources.files import input_bytes
+from kinrec.sources.files import UNKNOWN_BYTES, input_bytes
 
 ROWS_PER_SALT = 100_000
 # The bound on the one table that is broadcast by hint. A key outside it holds under 1/MAX_HOT_KEYS of all rows.
@@ -17,6 +18,7 @@ MAX_FILTER_IDS = 2_000
 TILE = "_tile"
 TILE_SIDE = 1_000
 BYTES_PER_TASK = 2**20
+MAX_BYTES_PER_TASK = 2**27
 # Input below the first size is not worth spreading, and Spark itself spreads input with the second size per core.
 TINY_INPUT = 2**19
 SPLIT_BYTES = 2**21
@@ -33,11 +35,13 @@ def task_count(frame: DataFrame) -> int:
     """The number of tasks for a shuffle whose output is multiplied afterwards.
 
     Adaptive execution sizes tasks by the bytes that they read, so it would merge such partitions into too few. This
-    gives every core a task, and more as the input grows, up to the session's number of shuffle partitions.
+    gives every core a task, then small tasks up to the session's number of shuffle partitions, and beyond that as
+    many as keep a task's share of the input within ``MAX_BYTES_PER_TASK``.
     """
-    spark = frame.sparkSession
-    wanted = min(input_bytes(frame) // BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(wanted, spark.sparkContext.defaultParallelism)
+    spark, size = frame.sparkSession, input_bytes(frame)
+    wanted = min(size // BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    needed = math.ceil(size / MAX_BYTES_PER_TASK) if size < UNKNOWN_BYTES else 0
+    return max(wanted, needed, spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, on: Keys) -> DataFrame:

@@ -6,9 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+UNKNOWN_BYTES = 2**63 - 1
+
 
 def input_bytes(frame: DataFrame) -> int:
-    """The stored size of the largest table behind a DataFrame, or a huge number if Spark does not know it."""
+    """The stored size of the largest table behind a DataFrame, or ``UNKNOWN_BYTES`` if Spark does not know it."""
     tables = frame._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
 
@@ -22,10 +24,15 @@ class Folder:
         self._path = self._to_path(str(path))
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The absolute form of the path, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
         """The absolute, escaped form of the path, as Spark reports it for the files it reads."""
-        return self._to_path(self._fs.makeQualified(self._path).toString()).toUri().toString()
+        return self._to_path(self.location).toUri().toString()
 
     def __contains__(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self._path, name))
@@ -75,3 +82,7 @@ class TemporaryFolder(Folder):
         """Delete the folder now."""
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+    def remove_entry(self, name: str) -> None:
+        """Delete one file or subfolder now."""
+        self._fs.delete(self._to_path(self._path, name), True)

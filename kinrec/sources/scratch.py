@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from kinrec.sources.files import TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, TemporaryFolder] = {}
+_written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,15 +33,19 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
     folder = _scope.get()
     if folder is None:
         application = spark.sparkContext.applicationId
         if application not in _application_folders:
             _application_folders[application] = TemporaryFolder(spark, shared_folder(spark))
         folder = _application_folders[application]
-    return f"{folder.path}/{uuid.uuid4().hex}"
+    return folder
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    return f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -54,9 +60,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute a DataFrame once, and return a scan of the written result, in another session if one is given."""
     spark = spark or frame.sparkSession
-    path = scratch_path(spark)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder, name = _scratch_folder(spark), uuid.uuid4().hex
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(f"{folder.path}/{name}", compression=compression)
+    table = spark.read.schema(frame.schema).parquet(f"{folder.path}/{name}")
+    _written[table] = folder, name
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned and nothing reads any more. Other DataFrames are left alone."""
+    for table in tables:
+        if table in _written:
+            folder, name = _written.pop(table)
+            folder.remove_entry(name)
+
+
+def supersede(previous: DataFrame, frame: DataFrame) -> DataFrame:
+    """Materialise the next pass of a loop and release the one before it."""
+    table = materialize(frame)
+    release(previous)
+    return table
