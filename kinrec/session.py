@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -24,3 +27,12 @@ SETTINGS = {
 def build_session(app_name: str = "kinrec") -> SparkSession:
     """Start or join a session. Master, sizes and ``spark.checkpoint.dir`` come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from a checkout too, and keep each of them on its own core."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+    environment.setdefault("TOKENIZERS_PARALLELISM", "false")
