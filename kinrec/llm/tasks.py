@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from kinrec.llm.arrays import run_bounds
+from kinrec.session import prepare_workers
 
 SLICE_BYTES = 2**22
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from a checkout too, and keep each of them on its own core."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-    environment.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     prepare_workers(frame.sparkSession)
