@@ -101,22 +101,23 @@ def _with_order(rows: DataFrame) -> DataFrame:
 
 
 def _sections(rows: DataFrame, params: ChatParams) -> DataFrame:
-    """Add ``section`` and ``is_new``. A later section also gets copies of the turns that its windows may repeat.
+    """Add ``section``, ``is_new`` and ``may_open``. A later section gets copies of the turns that it may repeat.
 
     Most conversations are one section, which their totals show, so only the long ones are sorted to be divided.
     """
     size = params.budget * BUDGETS_PER_SECTION
     long_ids = settle(rows.groupBy("conv_id").agg(F.sum("tokens").alias("total")).where(F.col("total") > size))
-    first_section = {"section": F.lit(0).cast("long"), "is_new": F.lit(True)}
+    first_section = {"section": F.lit(0).cast("long"), "is_new": F.lit(True), "may_open": F.lit(True)}
     if long_ids.isEmpty():
         return rows.withColumns(first_section)
 
     long_rows = _with_order(lookup(rows, long_ids, "conv_id", "left_semi"))
     placed = settle(running_total(long_rows, TURN_ORDER, "tokens", "start", ["conv_id"]).select(*rows.columns, "start"))
+    placed = placed.withColumn("may_open", F.col("start") == 0)
     own = placed.withColumns({"section": F.floor(F.col("start") / size), "is_new": F.lit(True)})
     history = own.where(F.col("start") % size >= size - params.history).withColumn("section", F.col("section") + 1)
     later = own.where("section > 0").select(*SECTION).distinct()
-    systems = lookup(later, placed.where("start = 0 AND role = 'system'"), "conv_id")
+    systems = lookup(later, placed.where("may_open AND role = 'system'"), "conv_id")
     copies = history.drop("is_new").unionByName(systems).withColumn("is_new", F.lit(False))
     short = lookup(rows, long_ids, "conv_id", "left_anti").withColumns(first_section)
     return short.unionByName(own.unionByName(copies).drop("start"))
@@ -124,13 +125,14 @@ def _sections(rows: DataFrame, params: ChatParams) -> DataFrame:
 
 def _windows(rows: DataFrame, params: ChatParams) -> DataFrame:
     """``(conv_id, window, turns, n_repeated)``, chosen greedily from the prefix sums of each section's tokens."""
-    so_far = Window.partitionBy(*SECTION).orderBy(*TURN_ORDER, "is_new").rowsBetween(Window.unboundedPreceding, 0)
-    summed = _with_order(rows.repartition(*SECTION)).withColumn("end", F.sum("tokens").over(so_far))
-    turn = F.struct((F.col("end") - F.col("tokens")).alias("start"), "end", "is_new", "role", "text")
+    in_order = Window.partitionBy(*SECTION).orderBy(*TURN_ORDER, F.desc("may_open"), "is_new")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = _with_order(rows).withColumn("end", F.sum("tokens").over(so_far))
+    turn = F.struct((F.col("end") - F.col("tokens")).alias("start"), "end", "is_new", "may_open", "role", "text")
     sections = summed.groupBy(*SECTION).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     opening = F.col("turns")[0]
-    pinned = F.when(opening["role"] == "system", opening["end"]).otherwise(0)
+    pinned = F.when(opening["may_open"] & (opening["role"] == "system"), opening["end"]).otherwise(0)
     room = params.budget - pinned
 
     def place(spans: Column, turn: Column) -> Column:
