@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrec.llm.corpus import settle, texts_of
+from kinrec.llm.corpus import attach, settle, texts_of
 from kinrec.operators.skew import with_totals
 from kinrec.params import require_choice
 
@@ -40,7 +40,7 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", ignore_case: bool
     sized = settle(with_totals(hashed, "hash", "sharing"), digests)
 
     alone = sized.where("sharing = 1").withColumns({"keep_id": F.col("doc_id"), "group_size": F.col("sharing")})
-    suspects = texts.join(sized.where("sharing > 1"), "doc_id").withColumn("text", content)
+    suspects = attach(texts, sized.where("sharing > 1")).withColumn("text", content)
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
     columns = ["doc_id", "keep_id", "group_size", kept, "text_sha256"]
     return alone.select(columns).union(_compare_bytes(settle(suspects), keep).select(columns))

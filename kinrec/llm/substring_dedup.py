@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from kinrec.llm.arrays import bounds_of, expand, run_bounds, sliding_min
-from kinrec.llm.corpus import SPANS, merge_spans, settle, texts_of
+from kinrec.llm.corpus import SPANS, attach, merge_spans, settle, texts_of
 from kinrec.llm.tasks import Batches, list_column, map_batches, text_slices
 from kinrec.llm.words import Words, run_hashes
 from kinrec.operators.skew import salted_join, task_count
@@ -71,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Repeats within one document stay, and a null text has no words; other odd rows follow the rules of ``kinrec.llm``.
     """
     texts = texts_of(docs)
-    marked = texts.join(settle(merge_spans(find_repeats(texts, min_words), ["doc_id"])), "doc_id", "left")
+    marked = attach(texts, merge_spans(find_repeats(texts, min_words), ["doc_id"]), how="left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
     return map_batches(marked, _cut_words, f"doc_id long, n_words long, spans {SPANS}, text string")
 
@@ -134,7 +134,7 @@ def _seed_and_extend(segments: DataFrame, min_words: int, *spent: DataFrame) ->
 
     uses = links.select(*SEGMENT, F.lit(0).alias("readers")).union(links.select(*SOURCE, F.lit(1)))
     uses = uses.groupBy(*SEGMENT).agg(F.sum("readers").alias("readers"))
-    needed = settle(segments.select(*SEGMENT, "words").join(uses, SEGMENT), *spent)
+    needed = settle(attach(segments.select(*SEGMENT, "words"), uses, SEGMENT), *spent)
 
     offers = salted_join(links, needed.where("readers > 0").toDF(*SOURCE, "words", "readers"), SOURCE, "readers")
     sources = F.sort_array(F.collect_list(F.struct(*SOURCE, "words", "at", "source_at"))).alias("sources")
