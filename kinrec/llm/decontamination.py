@@ -17,18 +17,19 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from kinrec.llm.arrays import bounds_of, expand
-from kinrec.llm.corpus import running_total, settle, texts_of
-from kinrec.llm.tasks import Batches, map_batches, text_slices
+from kinrec.llm.corpus import one_row_per_id, running_total, settle, texts_of
+from kinrec.llm.tasks import slice_bounds, text_function
 from kinrec.llm.words import Words
 from kinrec.params import require_count
 
@@ -41,7 +42,7 @@ WORDS_PER_SLAB = 2**13
 # So much of the benchmark is indexed and broadcast at once. A larger one takes several scans.
 BENCHMARK_BYTES_PER_SCAN = 2**22
 MATCH = pa.struct({"similarity": pa.float64(), "item_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
-MATCHES = pa.schema({"doc_id": pa.int64(), "matches": pa.list_(MATCH)})
+MATCHES = pa.list_(MATCH)
 
 _ASCII_MARKS = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256))
 _OTHER_MARKS = re.compile(r"[^\x00-\x7f\w]")
@@ -75,19 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, params: LeakParams = LeakP
     follow the rules of ``kinrec.llm``.
     """
     texts = texts_of(docs)
-
-    def scan(items: list) -> DataFrame:
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items, params))
-
-        def search(batches: Batches) -> Batches:
-            for doc_ids, part in text_slices(batches):
-                yield pa.record_batch([doc_ids, pa.array(index.value.search(part), pa.list_(MATCH))], schema=MATCHES)
-
-        found = settle(map_batches(texts, search, from_arrow_schema(MATCHES)))
-        index.unpersist()
-        return found
-
-    scans = [scan(items) for items in _benchmark_parts(benchmark)]
+    scans = [settle(texts.select("doc_id", search.alias("matches"))) for search in _searches(benchmark, params)]
     found = reduce(DataFrame.union, scans)
     if len(scans) > 1:
         found = found.groupBy("doc_id").agg(F.flatten(F.collect_list("matches")).alias("matches"))
@@ -95,6 +84,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, params: LeakParams = LeakP
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), matches)
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, params: LeakParams = LeakParams()) -> DataFrame:
+    """The documents, with all their columns, in which ``find_leaks`` finds nothing."""
+    clean = one_row_per_id(docs)
+    for scans_before, search in enumerate(_searches(benchmark, params)):
+        # Writing down what is left keeps the indexes of a large benchmark from being loaded together.
+        clean = (settle(clean) if scans_before else clean).where(F.size(search) == 0)
+    return clean
+
+
+def _searches(benchmark: DataFrame, params: LeakParams) -> Iterator[Column]:
+    """For each part of the benchmark, the matches of the column ``text`` in it."""
+
+    def search(index: Broadcast, texts: pa.Array) -> pa.Array:
+        parts = (index.value.search(texts[first:last]) for first, last in slice_bounds(texts))
+        return pa.array([matches for part in parts for matches in part], MATCHES)
+
+    spark = benchmark.sparkSession
+    for items in _benchmark_parts(benchmark):
+        index = spark.sparkContext.broadcast(BenchmarkIndex(items, params))
+        yield text_function(spark, partial(search, index), from_arrow_type(MATCHES))("text")
+
+
 def _benchmark_parts(benchmark: DataFrame) -> Iterator[list]:
     """The distinct items in lists of at most ``BENCHMARK_BYTES_PER_SCAN`` and one item more. There is always one."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()

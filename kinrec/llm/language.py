@@ -19,12 +19,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from kinrec.llm.arrays import bounds_of
 from kinrec.llm.corpus import one_row_per_id, settle, texts_of
-from kinrec.llm.tasks import Batches, list_column, map_batches, map_groups
+from kinrec.llm.tasks import Batches, list_column, map_batches, map_groups, text_function
 from kinrec.operators.ranking import top_k_per_group
 from kinrec.params import require_count
 
@@ -54,6 +55,7 @@ EPOCHS, PENALTY = 8, 2.0
 STEEPNESS = 4.0
 # With the table of families this bounds the model, which is broadcast, to about 70 MB.
 MAX_LANGUAGES = 256
+PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -107,19 +109,19 @@ class LanguageModel:
         winner = max(results, key=lambda language: (sum(m > 0 for m in results[language]), sum(results[language])))
         return winner, score * _confidence(min(results[winner], default=math.inf))
 
-    def predict(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, lang_pred, score)``, from the text alone.
+    def language_of(self, spark: SparkSession, text: Column | str) -> Column:
+        """``(lang_pred, score)`` for a column of texts. One that is null or has no letter is ``und`` with score 0."""
+        model = spark.sparkContext.broadcast(self)
 
-        A text that is null or has no letter is ``und`` with score 0; other odd rows follow the rules of ``kinrec.llm``.
-        """
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        def identify(texts: pa.Array) -> pa.Array:
+            return pa.array([model.value.identify(text.as_py()) for text in texts], PREDICTION)
 
-        def identify(batches: Batches) -> Batches:
-            for batch in filter(len, batches):
-                languages, scores = zip(*(model.value.identify(text.as_py()) for text in batch["text"]))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores})
+        return text_function(spark, identify, from_arrow_type(PREDICTION))(text)
 
-        return map_batches(texts_of(docs), identify, "doc_id long, lang_pred string, score double")
+    def predict(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and ``language_of`` for every document. Odd rows follow the rules of ``kinrec.llm``."""
+        found = self.language_of(docs.sparkSession, "text").alias("found")
+        return texts_of(docs).select("doc_id", found).select("doc_id", "found.*")
 
 
 def has_letters(text: str | None) -> bool:

@@ -8,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinrec.llm.arrays import run_bounds
 from kinrec.session import prepare_workers
@@ -30,11 +31,23 @@ def map_groups(frame: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return frame.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
-def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """The ids and texts of whole documents, about ``size`` bytes or one long document at a time."""
+def text_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type) -> Callable[..., Column]:
+    """A column function of texts, for use without a join. It sees null as empty and is evaluated once per row."""
+    prepare_workers(spark)
+    udf = F.arrow_udf(lambda texts: function(texts.fill_null("")), result_type, F.ArrowUDFType.SCALAR)
+    return udf.asNondeterministic()
+
+
+def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of whole texts, each of about ``SLICE_BYTES`` or one long text."""
+    lengths = pc.binary_length(texts).to_numpy()
+    return pairwise(run_bounds((np.cumsum(lengths) - lengths) // SLICE_BYTES))
+
+
+def text_slices(batches: Batches) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The ids and texts of documents, one of the ``slice_bounds`` at a time."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy()
-        for first, last in pairwise(run_bounds((np.cumsum(lengths) - lengths) // size)):
+        for first, last in slice_bounds(batch["text"]):
             yield batch["doc_id"][first:last].to_numpy(), batch["text"][first:last]
 
 
