@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrec.llm.corpus import one_row_per_id, read_table, settle
-from kinrec.llm.decontamination import find_leaks
+from kinrec.llm.corpus import attach, one_row_per_id, read_table, settle
+from kinrec.llm.decontamination import drop_leaks
 from kinrec.llm.exact_dedup import exact_duplicates
 from kinrec.llm.jaccard import near_duplicate_groups
 from kinrec.llm.language import LanguageModel
@@ -25,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document needs no label of its own to stay, but nothing stays if no document has one.
     """
-    return _without(docs, LanguageModel.fit(docs).predict(docs).where(F.col("score") < MIN_LANGUAGE_SCORE))
+    language = LanguageModel.fit(docs).language_of(spark, "text")
+    return one_row_per_id(docs).where(language["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark`` in ``sf_dir``. Texts without words stay."""
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +67,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are written first, so that Spark knows their size and moves no text if they are few."""
-    kept, ids = one_row_per_id(docs), settle(rejected.select("doc_id"))
-    return kept.join(ids, kept["doc_id"] == ids["doc_id"], "left_anti")
+    rows, ids = one_row_per_id(docs), settle(rejected.select("doc_id"))
+    return attach(rows, ids, rows["doc_id"] == ids["doc_id"], "left_anti")
