@@ -34,8 +34,12 @@ def map_groups(frame: DataFrame, keys: list[str], function: Callable[[pa.Table],
 def text_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type) -> Callable[..., Column]:
     """A column function of texts, for use without a join. It sees null as empty and is evaluated once per row."""
     prepare_workers(spark)
-    udf = F.arrow_udf(lambda texts: function(texts.fill_null("")), result_type, F.ArrowUDFType.SCALAR)
-    return udf.asNondeterministic()
+
+    @F.arrow_udf(result_type)
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return function(texts.fill_null(""))
+
+    return of_texts.asNondeterministic()
 
 
 def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
