@@ -6,7 +6,8 @@ import pytest
 from kinrec import ITEMS, ModelParams
 from kinrec.jobs import training
 from kinrec.jobs.models import RECOMMENDATIONS
-from kinrec.learning import factors, reranker
+from kinrec.learning import alternating, reranker, vector_search
+from kinrec.learning.factors import FactorParams, factorize
 from kinrec.learning.vector_search import top_inner_products
 from kinrec.plans.ratings import user_category_affinity
 from kinrec.sources.tables import read_table
@@ -28,7 +29,8 @@ def test_item_weights_solve_the_ridge_regression(spark, store):
     assert_rows(store.read(training.ITEM_WEIGHTS), expected)
 
 
-def test_vector_search_is_exact(spark, everything_is_hot):
+def test_vector_search_is_exact(spark, everything_is_hot, monkeypatch):
+    monkeypatch.setattr(vector_search, "TARGETS_PER_CELL", 6)
     rng = np.random.default_rng(1)
     targets, queries = rng.integers(-4, 5, (120, 5)).astype(float), rng.integers(-4, 5, (12, 5)).astype(float)
     targets[0], targets[1], queries[0] = 0, targets[2], 0
@@ -38,18 +40,41 @@ def test_vector_search_is_exact(spark, everything_is_hot):
         order = sorted((-score, target) for target, score in enumerate(scores) if target not in excluded[query])
         expected += [(query, target, -loss, rank) for rank, (loss, target) in enumerate(order[:4], 1)]
     found = top_inner_products(
-        spark.createDataFrame(
-            zip(range(12), queries.tolist(), excluded), "query_id long, vector array<double>, excluded array<long>"
-        ),
+        spark.createDataFrame(enumerate(queries.tolist()), "query_id long, vector array<double>"),
         spark.createDataFrame(enumerate(targets.tolist()), "id long, vector array<double>"),
+        spark.createDataFrame([(q, t) for q, barred in enumerate(excluded) for t in barred], "query_id long, id long"),
         k=4,
         first_cells=1,
     )
     assert_rows(found, expected)
 
 
-def test_rating_predictions_beat_the_mean_with_the_busiest_ids_trained_in_shards(spark, small_shop, store, monkeypatch):
-    monkeypatch.setattr(factors, "RATINGS_PER_SHARD", 70)
+@pytest.mark.parametrize("confidence", [None, 10.0])
+def test_an_id_divided_among_blocks_gets_the_vector_of_all_its_ratings(spark, monkeypatch, confidence):
+    rng = np.random.default_rng(2)
+    rated = rng.random((60, 25)) < 0.15
+    rated[:, 0] = rated[0] = True
+    scores = rated * (1.0 if confidence else rng.normal(size=rated.shape))
+    cells = ratings_frame(spark, [(user, item, scores[user, item]) for user, item in np.argwhere(rated)])
+    params = FactorParams(rank=3, penalty=0.05, passes=5 if confidence else 1, confidence=confidence)
+
+    def fit():
+        return [np.array([vector for _, vector in sorted(rows_of(side))]) for side in factorize(cells, params)]
+
+    whole = None if confidence else fit()
+    monkeypatch.setattr(alternating, "RATINGS_PER_PART", 7)
+    monkeypatch.setattr(alternating, "RATINGS_PER_BLOCK", 60)
+    users, items = fit()
+    for user, weights in enumerate(1 + confidence * rated if confidence else rated):
+        gram = items.T * weights @ items + 0.05 * rated[user].sum() * np.eye(3)
+        assert users[user] == pytest.approx(np.linalg.solve(gram, items.T @ (weights * scores[user])))
+    if confidence:
+        assert (users @ items[0]).mean() > 0.9
+    else:
+        assert users == pytest.approx(whole[0]) and items == pytest.approx(whole[1])
+
+
+def test_rating_predictions_beat_the_mean(spark, small_shop, store):
     training.train_rating_model(read_table(spark, small_shop, "ratings"), store)
     predictions, metrics = store.read(training.PREDICTIONS).toPandas(), store.snapshot().notes["metrics"]
     assert predictions.predicted.between(1, 5).all() and not predictions.duplicated(["user_id", "item_id"]).any()
@@ -64,7 +89,8 @@ def test_learned_lists_have_twice_the_hits_of_popular_ones(spark, medium_shop, s
     assert store.read(RECOMMENDATIONS).count() == 10 * store.read(training.USER_VECTORS).count()
 
 
-def test_close_embeddings_share_sessions(spark, small_shop, store):
+def test_embedding_lists_are_exact_and_their_items_share_sessions(spark, small_shop, store, monkeypatch):
+    monkeypatch.setattr(vector_search, "TARGETS_PER_CELL", 5)
     visits = read_table(spark, small_shop, "item_visits")
     training.train_item_embeddings(visits, store)
     sessions = enumerate(brute_force.sessions(map(Visit._make, rows_of(visits))))
@@ -76,6 +102,10 @@ def test_close_embeddings_share_sessions(spark, small_shop, store):
     apart = [set(seen_in[item]).isdisjoint(seen_in[other]) for item, other, rank, _ in lists if rank == 1]
     assert np.mean(apart) < 1 / 3
 
+    ids, vectors = map(np.array, zip(*sorted(rows_of(store.read(training.ITEM_VECTORS)))))
+    closest = np.sort(vectors @ vectors.T - 9 * np.eye(len(ids)))[:, :-11:-1]
+    assert [row[3] for row in sorted(lists, key=lambda row: (row[0], row[2]))] == pytest.approx(closest.ravel())
+
 
 def test_segments_are_tight_and_settled(spark, small_shop, store):
     training.train_segments(*(read_table(spark, small_shop, name) for name in ("ratings", "item_catalog")), store)
