@@ -29,8 +29,12 @@ def similar_pairs(
         top_k: a promise that only each vector's best so many partners will be used. Pairs that provably are
             among the best of neither side may then be left out.
     """
-    search = crowds.BestCandidates(top_k) if top_k and threshold > MARGIN else crowds.all_candidates
-    return pairs_in_groups(normed_groups(cells, focus), threshold, strict, search)
+    return pairs_in_groups(normed_groups(cells, focus), threshold, strict, search_for(threshold, top_k))
+
+
+def search_for(threshold: float, top_k: int | None) -> crowds.Search:
+    """The cheapest exact search of crowded groups for these settings."""
+    return crowds.BestCandidates(top_k) if top_k and threshold > MARGIN else crowds.all_candidates
 
 
 def normed_groups(cells: DataFrame, focus: DataFrame | None = None) -> Groups:
@@ -85,4 +89,9 @@ def _small_group_dots(groups: Groups, floor: float, slack: DataFrame | None = No
     )
     terms = {"n_shared": F.lit(1), "dot": F.col("value_a") * F.col("value_b")}
     sums = pairing.sum_by_pair(lists.drop("scores_a", "scores_b"), groups.tasks, constants, terms)
+    if groups.known is not None:
+        known = groups.known
+        for suffix in "ab" if slack is not None else "":
+            known = lookup(known, pairing.side(slack, suffix), f"id_{suffix}", "left").fillna(0.0, [f"slack_{suffix}"])
+        sums = sums.unionByName(known, allowMissingColumns=True)
     return sums.where(F.col("shard").isNotNull() | (best_case >= floor)).select(*PAIR, "sq_a", "sq_b", *terms)

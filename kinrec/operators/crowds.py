@@ -11,20 +11,23 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrec.functions.numeric import array_sum, fingerprint, rounded
+from kinrec.functions.numeric import array_sum, fingerprint
 from kinrec.operators import pairing
 from kinrec.operators.pairing import PAIR, PRECEDENCE, side
 from kinrec.operators.ranking import top_k_per_group
+from kinrec.operators.reach_search import meet_contenders, meet_leaders
 from kinrec.operators.skew import lookup, task_count, tiled_join, with_totals
 from kinrec.operators.vectors import cosine_of, dot_products, pair_products
 from kinrec.sources.scratch import materialize
 
 REACH_BANDS = 32
 # Finer than the rounding that orders a list, and coarser than floating-point noise.
-ORDER_DECIMALS = 12
+ORDER_STEP = 1e-13
+# Two cosines that are further apart than this cannot be rounded to the same value.
+TIE_WIDTH = 2e-9
 
 Search = Callable[[DataFrame, DataFrame, float], DataFrame]
 
@@ -33,11 +36,21 @@ def with_reach(crowded: DataFrame) -> DataFrame:
     """Add ``reach``: the norm of a unit vector over this feature and all its more crowded ones.
 
     If two vectors share only crowded features, their cosine is at most the product of their reaches at the least
-    crowded of these (the prefix bound of Bayardo, Ma and Srikant, "Scaling up all pairs similarity search").
+    crowded of these (the prefix bound of Bayardo, Ma and Srikant, "Scaling up all pairs similarity search"). The
+    angle between that part of the vector and the feature's own axis lies from ``low`` to ``high``. It is known
+    unless the cell has several scores and a negative one among them.
     """
     magnitude = F.coalesce(array_sum(F.transform("scores", lambda score: F.abs(score))), F.abs("value"))
-    covered = F.sum(magnitude * magnitude).over(pairing.most_crowded_first())
-    return crowded.where(F.col("sq") > 0).withColumn("reach", F.sqrt(covered / F.col("sq")))
+    earlier = pairing.most_crowded_first().rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(magnitude * magnitude).over(earlier), F.lit(0.0))
+    angle, unknown = F.atan2(F.sqrt("before"), "value"), F.array_min("scores") < 0
+    return (
+        crowded.where(F.col("sq") > 0)
+        .withColumn("before", before)
+        .withColumn("reach", F.sqrt((F.col("before") + magnitude * magnitude) / F.col("sq")))
+        .withColumns({"low": F.when(unknown, 0.0).otherwise(angle), "high": F.when(unknown, math.pi).otherwise(angle)})
+        .drop("before")
+    )
 
 
 def all_candidates(crowded: DataFrame, _small: DataFrame, floor: float) -> DataFrame:
@@ -65,10 +78,11 @@ def all_candidates(crowded: DataFrame, _small: DataFrame, floor: float) -> DataF
 class BestCandidates:
     """The search for those of ``all_candidates`` that could be among the ``top_k`` partners of either side.
 
-    When a bestseller dominates many profiles, nearly all their pairs reach the threshold. But vectors with the same
-    crowded cells, which form a *pattern*, have the same crowded dot products with anyone: they differ only in norm,
-    and they all rank other vectors alike. So only one vector per pattern is compared, each pattern ranks the
-    shortest members of the others once, and each vector takes the top of its pattern's ranking.
+    When a bestseller dominates many profiles, nearly all their pairs reach the threshold. But vectors whose crowded
+    cells are in proportion, which form a *pattern*, all rank other vectors alike, and are ranked by the share of
+    their norm that is crowded. So only the *head* of a pattern, with the largest share, is compared. A few likely
+    partners give each head a bar, and it then meets only those that could beat the bar. Each pattern ranks the first
+    members of the others once, and each vector takes the top of its pattern's ranking.
 
     How deep must it go? ``top_k``, plus one for the vector itself, plus one for each partner that a negative part
     from the small groups may pull down. The floor must be above zero.
@@ -85,42 +99,86 @@ class BestCandidates:
     traits: Sequence[str] = ()
 
     def __call__(self, crowded: DataFrame, small: DataFrame, floor: float) -> DataFrame:
-        setbacks = small.where(F.col("dot") < 0).select(F.explode(F.array(*PAIR)).alias("id")).groupBy("id").count()
-        pattern = fingerprint("feature", "value", "scores", "passive", *self.traits)
-        vectors = materialize(
-            crowded.groupBy(*PRECEDENCE, "sq")
-            .agg(pattern.alias("pattern"), F.max("reach").alias("slack"))
-            .join(setbacks, "id", "left")
-            .withColumn("depth", (self.top_k + 1 + F.coalesce("count", F.lit(0))).cast("int"))
-        )
-        deepest, most_slack = vectors.agg(F.max("depth"), F.max("slack")).first()
-        vectors = vectors.where(F.col("slack") * most_slack >= floor)
+        scaled = _in_proportion(crowded)
+        pattern = fingerprint("feature", "value", "scores", "passive", *self.traits).alias("pattern")
+        vectors = scaled.groupBy(*PRECEDENCE, "sq", "true_sq").agg(pattern, F.max("reach").alias("slack"))
+        vectors = materialize(with_depth(vectors, small.where(F.col("dot") < 0), self.top_k))
+        vectors = vectors.where(F.col("slack") * vectors.agg(F.max("slack")).first()[0] >= floor)
         vectors = materialize(with_totals(vectors, "pattern", "n_members", head=F.min(F.struct("sq", "id")).id))
-
-        dots = self._dots_between(vectors.where(F.col("id") == F.col("head")), crowded, small, floor)
-        rankings = _pattern_rankings(dots, vectors, floor, deepest or 1)
-        places = vectors.select(*PRECEDENCE, "sq", "head", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-        met = lookup(side(places, "a", ["head", "rank"]), rankings, ["head", "rank"])
-        return pairing.owner_first(met.where((F.col("id_a") != F.col("id_b")) & (cosine_of("dot") >= floor)), ["sq"])
-
-    def _dots_between(self, heads: DataFrame, crowded: DataFrame, small: DataFrame, floor: float) -> DataFrame:
-        """The crowded dot products among the shortest members of the patterns, in both directions and with itself."""
-        cells = materialize(lookup(crowded, heads, "id", "left_semi"))
-        pairs = all_candidates(cells, small, floor).union(heads.select("id", "id", "sq", "sq")).distinct()
-        dots = dot_products(pair_products(pairs, cells))
-        dots = self.rescore(dots) if self.rescore else dots
-        dots = materialize(dots.where(cosine_of("dot") >= floor).select(*pairs.columns, "dot"))
-        mirrored = pairing.turn(dots.where(F.col("id_a") != F.col("id_b")), F.lit(False), ["id", "sq"], ["dot"])
-        return dots.unionByName(mirrored)
-
-
-def _pattern_rankings(dots: DataFrame, vectors: DataFrame, floor: float, length: int) -> DataFrame:
-    """For each pattern, named by its shortest member ``head``, the best other vectors as side b with their ``dot``.
-
-    Passive and other vectors are ranked apart, since a passive one must not displace a pair that is asked for.
+        deepest, most_slack = vectors.agg(F.max("depth"), F.max("slack")).first()
+        # A member's cosines are those of its head, shrunk at most so far that they still reach the floor.
+        length, tie_width = deepest or 1, TIE_WIDTH * max(most_slack or 1, 1) ** 2 / floor
+
+        heads = vectors.where(F.col("id") == F.col("head"))
+        cells = materialize(lookup(scaled, heads, "id", "left_semi"))
+        dots = self._dots_between(heads, cells, floor, length, tie_width)
+        members = _contenders(vectors, ["head"], F.col("slack"), "id", length, tie_width)
+        members = side(members.select(*PRECEDENCE, "sq", "true_sq", "head"), "b")
+        offers = lookup(dots.repartition(task_count(dots), "head", "head_b"), members, "head_b")
+        offers = materialize(offers.where(cosine_of("dot") >= F.col("bar")))
+        rankings = _contenders(offers, ["head", "passive_b"], cosine_of("dot"), "id_b", length, tie_width)
+
+        met = take_places(vectors.select(*PRECEDENCE, "sq", "true_sq", "head", "depth"), rankings.drop("sq_a"))
+        met = met.where(cosine_of("dot") >= floor).withColumns({f"sq_{s}": F.col(f"true_sq_{s}") for s in "ab"})
+        return pairing.owner_first(met, ["sq"])
+
+    def _dots_between(
+        self, heads: DataFrame, cells: DataFrame, floor: float, length: int, tie_width: float
+    ) -> DataFrame:
+        """``(head, head_b, sq_a, dot, bar)`` for all heads that can be among the ``length`` best of another.
+
+        Passive and other heads have separate bars, since a passive one must not displace a pair that is asked for.
+        """
+        sided = ["sq", "passive"]
+
+        def dots_of(met: DataFrame) -> DataFrame:
+            dots = dot_products(pair_products(pairing.owner_first(met, sided).distinct(), cells))
+            dots = self.rescore(dots) if self.rescore else dots
+            dots = materialize(dots.where(cosine_of("dot") >= floor).select(*pairing.both_sides(["id", *sided]), "dot"))
+            return dots.unionByName(pairing.turn(dots.where("id_a != id_b"), F.lit(False), ["id", *sided], ["dot"]))
+
+        owner = ["id_a", "passive_b"]
+        likely = top_k_per_group(dots_of(meet_leaders(cells, length)), owner, [cosine_of("dot").desc()], length)
+        last = likely.where(F.col("rank") == length).select(*owner, (cosine_of("dot") - tie_width).alias("bar"))
+        wanted = side(heads, "a").withColumn("passive_b", F.explode(F.lit([False, True])))
+        wanted = wanted.where("NOT (passive_a AND passive_b)").select(*owner)
+        bars = materialize(wanted.join(last, owner, "left").withColumn("bar", F.greatest("bar", F.lit(floor))))
+        dots = lookup(dots_of(meet_contenders(cells, bars)), bars, owner).where(cosine_of("dot") >= F.col("bar"))
+        return dots.select(F.col("id_a").alias("head"), F.col("id_b").alias("head_b"), "sq_a", "dot", "bar")
+
+
+def with_depth(vectors: DataFrame, setbacks: DataFrame, top_k: int) -> DataFrame:
+    """Add ``depth``: how many places of a ranking a vector needs if each of its pairs in ``setbacks`` may fall out."""
+    counts = setbacks.select(F.explode(F.array(*PAIR)).alias("id")).groupBy("id").count()
+    depth = (top_k + 1 + F.coalesce("count", F.lit(0))).cast("int")
+    return vectors.join(counts, "id", "left").withColumn("depth", depth).drop("count")
+
+
+def take_places(vectors: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Pair each vector, as side a, with the others in the first ``depth`` places of the ranking of its ``head``."""
+    places = vectors.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
+    return lookup(side(places, "a", ["head", "rank"]), rankings, ["head", "rank"]).where("id_a != id_b")
+
+
+def _in_proportion(crowded: DataFrame) -> DataFrame:
+    """Scale each vector so that its largest crowded value is 1 or -1. Cosines stay, and ``true_sq`` is the old norm.
+
+    A vector with several scores in a cell is left alone, as scaling could change which of its products are equal.
     """
-    dots = dots.withColumnsRenamed({"id_a": "head", "id_b": "head_b"}).drop("sq_b")
-    shortest = top_k_per_group(vectors.select(*PRECEDENCE, "sq", "head"), "head", ["sq", "id"], length).drop("rank")
-    offers = lookup(dots.repartition(task_count(dots), "head", "head_b"), side(shortest, "b"), "head_b")
-    order = [rounded(cosine_of("dot"), ORDER_DECIMALS).desc(), "id_b"]
-    return top_k_per_group(offers.where(cosine_of("dot") >= floor), ["head", "passive_b"], order, length).drop("sq_a")
+    own = Window.partitionBy("id")
+    largest, is_plain = F.max(F.abs("value")).over(own), F.count("scores").over(own) == 0
+    sized = crowded.withColumn("scale", F.when(is_plain & (largest > 0), largest).otherwise(1.0))
+    scaled = {"true_sq": F.col("sq"), "sq": F.col("sq") / F.col("scale") ** 2, "value": F.col("value") / F.col("scale")}
+    return sized.withColumns(scaled)
+
+
+def _contenders(rows: DataFrame, keys: list[str], value: Column, id_col: str, k: int, tie_width: float) -> DataFrame:
+    """The rows that can be among the first ``k`` by rounded value and then id, with the best ``rank`` each can get."""
+    width = math.ceil(tie_width / ORDER_STEP)
+    levelled = rows.withColumn("level", F.rint(value / ORDER_STEP).cast("long"))
+    last = top_k_per_group(levelled.select(*keys, "level"), keys, [F.desc("level")], k).where(F.col("rank") == k)
+    near = lookup(levelled, last.select(*keys, (F.col("level") - width).alias("lowest")), keys, "left")
+    near = top_k_per_group(near.where("lowest IS NULL OR level >= lowest"), [*keys, "level"], [id_col], k)
+    surely_before = Window.partitionBy(*keys).orderBy(F.desc("level")).rangeBetween(Window.unboundedPreceding, -width)
+    placed = near.withColumn("rank", (F.count("*").over(surely_before) + F.col("rank")).cast("int"))
+    return placed.where(F.col("rank") <= k).drop("level", "lowest")

@@ -9,7 +9,7 @@ from kinrec.functions.numeric import reaches, rounded
 from kinrec.operators.cosine import normed_groups, pairs_in_groups
 from kinrec.operators.crowds import BestCandidates
 from kinrec.operators.neighbors import best_edges, nearest_neighbors, symmetrize
-from kinrec.operators.overlap import overlap_sums
+from kinrec.operators.overlap import OnlyBest, overlap_sums
 from kinrec.operators.pairing import most_crowded_first
 from kinrec.operators.ratings import highest_scores, likes
 from kinrec.operators.skew import with_totals
@@ -89,8 +89,6 @@ def pearson_neighbors(
 ) -> DataFrame:
     """Users by the correlation of their scores over the items that both rated."""
     cells = highest_scores(eligible).select(*vector_keys(USERS), "score")
-    a, b = F.col("score_a"), F.col("score_b")
-    sums = overlap_sums(cells, min_shared, a=a, b=b, aa=a * a, bb=b * b, ab=a * b)
 
     def scatter(x: str, y: str) -> Column:
         return F.col("n_shared") * F.col(x + y) - F.col(x) * F.col(y)
@@ -99,9 +97,10 @@ def pearson_neighbors(
         return scatter(x, x) > MIN_RELATIVE_VARIANCE * F.col("n_shared") * F.col(x + x)
 
     correlation = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a") * scatter("b", "b")))
-    pairs = sums.where(varies("a") & varies("b")).withColumn("similarity", correlation)
-    pairs = pairs.where(reaches("similarity", min_similarity, USERS.strict))
-    return _lists(pairs, "similarity", rounded("similarity"), top_k)
+    counts = varies("a") & varies("b") & reaches(correlation, min_similarity, USERS.strict)
+    a, b, only = F.col("score_a"), F.col("score_b"), OnlyBest(top_k, F.when(counts, rounded(correlation)))
+    sums = overlap_sums(cells, min_shared, only, a=a, b=b, aa=a * a, bb=b * b, ab=a * b)
+    return _lists(sums.where(counts).withColumn("similarity", correlation), "similarity", rounded("similarity"), top_k)
 
 
 def inverse_frequency_neighbors(eligible: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:

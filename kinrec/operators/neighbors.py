@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import rounded
-from kinrec.operators.cosine import similar_pairs
+from kinrec.operators.cosine import normed_groups, pairs_in_groups, search_for, similar_pairs
+from kinrec.operators.pairing import Groups
 from kinrec.operators.ranking import normalize_by_max, top_k_per_group
 from kinrec.operators.ratings import filter_ratings
 from kinrec.operators.skew import lookup
@@ -24,10 +27,10 @@ def symmetrize(pairs: DataFrame, *carry: str) -> DataFrame:
     return pairs.select(F.inline(F.array(forward, backward)), *carry)
 
 
-def linked_pairs(edges: DataFrame) -> DataFrame:
-    """Each pair that has an edge in either direction, once, with ``id_a < id_b``."""
+def linked_pairs(edges: DataFrame, *carry: str) -> DataFrame:
+    """Each pair that has an edge in either direction, once, with ``id_a < id_b`` and what both edges ``carry``."""
     ends = F.least("id", "neighbor_id").alias("id_a"), F.greatest("id", "neighbor_id").alias("id_b")
-    return edges.select(*ends).distinct()
+    return edges.select(*ends, *carry).dropDuplicates(["id_a", "id_b"])
 
 
 def best_edges(edges: DataFrame, k: int, strength: Column | None = None) -> DataFrame:
@@ -114,13 +117,19 @@ def hubness(model: DataFrame) -> DataFrame:
 
 
 def refresh_lists(
-    model: DataFrame, cells: DataFrame, changed: DataFrame, axis: Axis, params: ModelParams
+    model: DataFrame,
+    cells: DataFrame,
+    changed: DataFrame,
+    axis: Axis,
+    params: ModelParams,
+    groups_of: Callable[[DataFrame, DataFrame], Groups] = normed_groups,
 ) -> tuple[DataFrame, DataFrame]:
     """Bring a model in line with ``cells`` after the vectors in ``changed``, a table of ``id``, changed or vanished.
 
     Similarities are computed anew only for the changed ids and for the owners of full lists that held one of them,
     since such a list may have to refill from beyond its end. Every other list already knows all its unchanged
     partners that can matter. Returns the ids whose lists are out of date, and the lists that replace them.
+    ``groups_of`` gives the groups of the cells for a focus, and may draw on sums that are on record.
     """
     holders = (
         lookup(model, _as_neighbors(changed).withColumn("changed", F.lit(True)), "neighbor_id", "left")
@@ -131,7 +140,8 @@ def refresh_lists(
     touched = materialize(_any_anew(changed.select("id", F.lit(True).alias("anew")), holders))
     focus = touched.where("anew").select("id")
 
-    pairs = similar_pairs(cells, params.min_similarity, axis.strict, focus, params.top_k)
+    search = search_for(params.min_similarity, params.top_k)
+    pairs = pairs_in_groups(groups_of(cells, focus), params.min_similarity, axis.strict, search)
     fresh = materialize(symmetrize(pairs, "similarity"))
     outdated = _any_anew(touched, fresh.withColumn("anew", F.lit(False)))
     others = model.join(outdated.where(~F.col("anew")), "id", "left_semi")

@@ -24,7 +24,9 @@ from kinrec.sources.scratch import materialize
 CROWD_SIZE = 1_000
 CELLS_PER_SHARD = 10_000
 PRODUCTS_PER_TASK = 250_000
+# Tasks are kept that small only until there are this many more than the input needs. Then they grow up to a limit.
 MAX_EXTRA_TASKS = 1_000
+MAX_PRODUCTS_PER_TASK = 20_000_000
 
 PAIR = ["id_a", "id_b"]
 # The vector that comes first in this order owns a pair and is its side a. Long vectors own next to nothing.
@@ -39,11 +41,13 @@ class Groups:
         small: the cells of small groups.
         crowded: the cells of crowded groups with the group's size as ``crowd``, or None if there is no such group.
         tasks: how many tasks should share the pairs of the small groups.
+        known: sums over small groups that are on record, for vectors whose cells are therefore not in ``small``.
     """
 
     small: DataFrame
     crowded: DataFrame | None
     tasks: int
+    known: DataFrame | None = None
 
 
 def split_groups(cells: DataFrame, focus: DataFrame | None = None, **totals: Column) -> Groups:
@@ -61,25 +65,29 @@ def split_groups(cells: DataFrame, focus: DataFrame | None = None, **totals: Col
         needed = lookup(lookup(cells, features, "feature", "left_semi"), flags, "id", "left")
         needed = materialize(needed.fillna(True, ["passive"]))
 
-    sizes = needed.groupBy("feature").agg(F.count("*").alias("crowd"), F.count_if(~F.col("passive")).alias("active"))
-    is_small = F.col("crowd") <= CROWD_SIZE
-    products, largest = sizes.agg(
-        F.sum(F.when(is_small, F.col("active") * (F.col("crowd") - F.col("active") / 2))), F.max("crowd")
-    ).first()
-    tasks = min(int((products or 0) / PRODUCTS_PER_TASK), task_count(cells) + MAX_EXTRA_TASKS)
-    tasks = max(tasks, cells.sparkSession.sparkContext.defaultParallelism)
+    sizes, tasks, largest = measure_groups(needed)
 
     # Pairs are later grouped by these totals. Written down, a floating-point sum cannot come out differently when
     # a second plan, or the retry of a lost task, adds it up in another order.
     vectors = materialize(cells.groupBy("id").agg(F.count("*").alias("size"), *aliased(totals)))
     members = salted_join(needed, vectors, "id", "size")
-    if (largest or 0) <= CROWD_SIZE:
+    if largest <= CROWD_SIZE:
         return Groups(members, None, tasks)
-    crowds = materialize(sizes.where(~is_small).select("feature", "crowd"))
+    crowds = materialize(sizes.where(F.col("crowd") > CROWD_SIZE))
     small = lookup(members, crowds, "feature", "left_anti")
     return Groups(small, salted_join(members, crowds, "feature", "crowd"), tasks)
 
 
+def measure_groups(cells: DataFrame) -> tuple[DataFrame, int, int]:
+    """``(feature, crowd)`` for all groups, the tasks that the pairs of the small ones need, and the largest size."""
+    sizes = cells.groupBy("feature").agg(F.count("*").alias("crowd"), F.count_if(~F.col("passive")).alias("active"))
+    pairs = F.when(F.col("crowd") <= CROWD_SIZE, F.col("active") * (F.col("crowd") - F.col("active") / 2))
+    products, largest = (value or 0 for value in sizes.agg(F.sum(pairs), F.max("crowd")).first())
+    tasks = min(int(products / PRODUCTS_PER_TASK), task_count(cells) + MAX_EXTRA_TASKS)
+    tasks = max(tasks, int(products / MAX_PRODUCTS_PER_TASK), cells.sparkSession.sparkContext.defaultParallelism)
+    return sizes.drop("active"), tasks, largest
+
+
 def aliased(columns: dict[str, Column]) -> list[Column]:
     """The columns of a mapping, named by their keys."""
     return [column.alias(name) for name, column in columns.items()]
@@ -95,10 +103,10 @@ def with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     return lookup(lookup(pairs, side(facts, "a"), "id_a"), side(facts, "b"), "id_b")
 
 
-def owner_first(pairs: DataFrame, carry: Sequence[str]) -> DataFrame:
+def owner_first(pairs: DataFrame, carry: Sequence[str], common: Sequence[str] = ()) -> DataFrame:
     """Turn pairs so that side a is the owner, keeping ``id`` and ``carry`` of both sides, and drop passive pairs."""
     a, b = (F.struct(*(F.col(f"{name}_{suffix}").alias(name) for name in PRECEDENCE)) for suffix in "ab")
-    return turn(pairs.where(~(F.col("passive_a") & F.col("passive_b"))), a < b, ["id", *carry])
+    return turn(pairs.where(~(F.col("passive_a") & F.col("passive_b"))), a < b, ["id", *carry], common)
 
 
 def turn(pairs: DataFrame, in_order: Column, sided: Sequence[str], common: Sequence[str] = ()) -> DataFrame:
@@ -120,6 +128,12 @@ def most_crowded_first() -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def shard_of(size: str) -> Column:
+    """``shard``: which part of a vector with ``size`` cells a cell belongs to, or null if the vector is not divided."""
+    shards = F.ceil(F.col(size) / CELLS_PER_SHARD)
+    return F.when(shards > 1, F.pmod(F.xxhash64("feature"), shards)).alias("shard")
+
+
 def partner_lists(small: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row per cell of a small group: its own values as ``*_a`` and those of its partners as arrays ``*_b``.
 
@@ -135,9 +149,9 @@ def partner_lists(small: DataFrame, carry: Sequence[str]) -> DataFrame:
         .select("feature", "active", *(F.col("members")[name].alias(name) for name in dict.fromkeys([*names, "size"])))
     )
     owners = F.slice("size", 1, F.least(F.col("active").cast("int"), F.size("id") - 1))
-    position, shards = F.col("position"), F.ceil(F.col("owner_size") / CELLS_PER_SHARD)
+    position = F.col("position")
     return groups.select("feature", *names, F.posexplode(owners).alias("position", "owner_size")).select(
-        F.when(shards > 1, F.pmod(F.xxhash64("feature"), shards)).alias("shard"),
+        shard_of("owner_size"),
         *(F.col(name)[position].alias(f"{name}_a") for name in names),
         *(F.slice(name, position + 2, F.size(name)).alias(f"{name}_b") for name in names),
     )

@@ -1,0 +1,76 @@
+"""Branch and bound over the members of crowded groups: for each vector, the partners that could beat its own bar.
+
+At a crowded feature a unit vector is a point in a half plane: its value there, against its norm over all more crowded
+features. In polar form these are ``reach`` and an angle from ``low`` to ``high``. If that feature is the least crowded
+one that two vectors share, their cosine over crowded features is at most the inner product of the two points.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kinrec.operators.pairing import PRECEDENCE, side
+from kinrec.operators.ranking import top_k_per_group
+from kinrec.operators.skew import lookup, tiled_join, with_totals
+from kinrec.sources.scratch import materialize
+
+# The side of a box at each level of the tree. A box with more members than a leaf is divided further.
+BOX_SIDES = [2.0**-power for power in range(2, 21, 3)]
+LEAF_SIZE = 16
+# A group of n times the wanted length is cut into n to these powers of sectors. The coarse cut gives a close bar
+# where few members lie on the group's rim, and the fine one where many do.
+SECTOR_POWERS = (0.5, 0.9)
+
+POINT = [*PRECEDENCE, "sq", "reach", "low", "high"]
+GROUP = ["feature", "passive_b"]
+
+
+def meet_leaders(cells: DataFrame, count: int) -> DataFrame:
+    """Pair each cell, as side a, with the ``count`` of greatest reach in its own direction. These set a first bar."""
+    cuts = F.array_distinct(F.array(*(F.ceil(F.pow(F.col("n") / count / 4, power)) for power in SECTOR_POWERS)))
+    sized = with_totals(cells.select("feature", *POINT), "feature", "n").withColumn("sectors", F.explode(cuts))
+    sector = F.xxhash64("feature", "sectors", F.floor(F.col("low") / math.pi * F.col("sectors")))
+    placed = materialize(sized.select(sector.alias("sector"), *POINT))
+    leaders = top_k_per_group(placed, ["sector", "passive"], [F.desc("reach"), "id"], count).drop("rank")
+    return lookup(side(placed, "a", ["sector"]), side(leaders, "b", ["sector"]), "sector")
+
+
+def meet_contenders(cells: DataFrame, bars: DataFrame) -> DataFrame:
+    """Pair each cell, as side a, with all those of its group whose bound reaches its vector's bar.
+
+    ``bars`` is ``(id_a, passive_b, bar)``. The cells of a group are put in nested boxes, and a seeker opens only those
+    whose best corner reaches its bar. A high bar thus costs little, however large the group is.
+    """
+    targets = side(cells.select("feature", *POINT), "b")
+    path = [F.xxhash64(*GROUP)]
+    for box_side in BOX_SIDES:
+        corner = (F.floor(F.col(f"{name}_b") / box_side) for name in ("reach", "low", "high"))
+        path.append(F.xxhash64(*GROUP, F.lit(box_side), *corner))
+    steps = F.array(*(F.struct(outer.alias("box"), inner.alias("inner")) for outer, inner in zip(path, path[1:])))
+    members = targets.select("*", F.posexplode(steps).alias("level", "step")).select("*", "step.*")
+    boxes = materialize(
+        members.groupBy("level", "box", "inner").agg(
+            ((F.count("*") <= LEAF_SIZE) | (F.col("level") == len(BOX_SIDES) - 1)).alias("is_leaf"),
+            *(extreme(name).alias(name) for extreme, name in ((F.max, "reach_b"), (F.min, "low_b"), (F.max, "high_b"))),
+        )
+    )
+    levels = 1 + (boxes.where("NOT is_leaf").agg(F.max("level") + 1).first()[0] or 0)
+
+    seekers = lookup(side(cells.select("feature", *POINT), "a"), bars, "id_a")
+    own = [*(f"{name}_a" for name in POINT), "bar"]
+    frontier = seekers.select(*own, path[0].alias("box"))
+    for level in range(levels):
+        opened = lookup(frontier, boxes.where(F.col("level") == level), "box", "left")
+        # A leaf goes on under the complement of its name, which no deeper level has.
+        box = F.coalesce(F.when(F.col("is_leaf"), F.bitwise_not("inner")), "inner", "box")
+        frontier = opened.where(F.col("inner").isNull() | _reaches_bar()).select(*own, box.alias("box"))
+    leaves = members.where(F.col("level") < levels).select(*targets.columns, F.bitwise_not("inner").alias("box"))
+    return tiled_join(materialize(frontier), leaves, "box").where(_reaches_bar())
+
+
+def _reaches_bar() -> Column:
+    gap = F.greatest(F.col("low_a") - F.col("high_b"), F.col("low_b") - F.col("high_a"), F.lit(0.0))
+    return F.col("reach_a") * F.col("reach_b") * F.cos(gap) >= F.col("bar")

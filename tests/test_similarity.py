@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kinrec import ITEMS, USERS, ModelParams, RecommendParams, recommend
-from kinrec.operators import crowds, pairing
+from kinrec.operators import cosine, crowds, pairing
 from kinrec.operators.cosine import similar_pairs
 from kinrec.operators.neighbors import build_model, refresh_lists
 from kinrec.operators.overlap import overlap_sums
@@ -29,6 +29,14 @@ def fans_of_a_bestseller(seed):
     return rows + [(user, 2 + user // 6, rng.choice((-2.0, -1.0, 1.0, 2.0))) for user in range(60)]
 
 
+def sliders(seed):
+    """Three bestsellers with all-different scores, dislikes, conflicts and users who rated nothing else."""
+    rng = random.Random(seed)
+    rows = [(user, 0, rng.uniform(-2, 5)) for user in range(90) for _ in range(1 + (user % 11 == 0))]
+    rows += [(user, item, rng.uniform(-2, 5)) for user in range(90) for item in (1, 2) if rng.random() < 0.4]
+    return rows + [(user, 3 + user // 5, rng.uniform(-2, 3)) for user in range(70)]
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(
     rows=st.lists(st.tuples(st.integers(-2, 5), st.integers(-2, 5), st.sampled_from(SCORES)), min_size=25, max_size=60),
@@ -49,7 +57,16 @@ def test_crowded_groups_lose_no_pair(spark, everything_is_hot, axis, threshold):
     assert_rows(pairs, brute_force.similar_pairs(rows, axis, threshold))
 
 
-@pytest.mark.parametrize("rows", [messy_ratings(2), fans_of_a_bestseller(3)], ids=["messy", "ties and setbacks"])
+# In the last case the cosines differ only beyond the ninth decimal, and the ids must decide against them.
+CROWDS = {
+    "messy": messy_ratings(2),
+    "ties and setbacks": fans_of_a_bestseller(3),
+    "sliders": sliders(4),
+    "near ties": [row for user in range(20) for row in ((user, 0, 4.0), (user, 1 + user, 3 - user * 1e-11))],
+}
+
+
+@pytest.mark.parametrize("rows", CROWDS.values(), ids=CROWDS)
 def test_crowded_groups_lose_no_neighbor(spark, everything_is_hot, rows):
     params = ModelParams(min_user_prefs=1, top_k=2)
     assert_rows(build_model(ratings_frame(spark, rows), USERS, params), brute_force.model(rows, USERS, params))
@@ -83,6 +100,25 @@ def test_a_bestseller_with_a_third_of_all_rows_is_not_multiplied_out(spark):
     assert similar_pairs(shop(5.0), 0.4, top_k=5).count() < 10 * users
 
 
+@pytest.mark.parametrize("bestsellers", [1, 2])
+def test_twice_the_raters_with_all_different_scores_are_about_twice_the_work(spark, monkeypatch, bestsellers):
+    compared, multiply = [], crowds.pair_products
+    for module in (crowds, cosine):
+        monkeypatch.setattr(module, "pair_products", lambda p, cells: compared.append(p.count()) or multiply(p, cells))
+
+    def work(users):
+        user, place = F.col("user_id"), F.col("place")
+        rows = spark.range(users).toDF("user_id").withColumn("place", F.explode(F.lit(list(range(-bestsellers, 1)))))
+        score = 3 + F.xxhash64(user, place) / 2.0**62
+        ratings = rows.select(user, F.when(place < 0, place).otherwise(user).alias("item_id"), score.alias("score"))
+        compared.clear()
+        similar_pairs(vector_cells(ratings, USERS), 0.4, top_k=5)
+        return sum(compared)
+
+    fewer, more = work(2_000), work(4_000)
+    assert more < 2.4 * fewer and more < 40 * 4_000
+
+
 def test_overlaps_through_crowded_groups(spark, everything_is_hot):
     values = {(user, item): score for user, item, score in messy_ratings(5)}
     rated = brute_force.grouped(values.keys())
