@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinrec import USERS, ModelParams
 from kinrec.jobs import summaries
-from kinrec.operators import approximate, pairing, sketches
+from kinrec.operators import approximate, sketches
 from kinrec.plans import estimates, shop
 from tests import brute_force
 from tests.support import assert_rows, at, rows_of, table
@@ -30,10 +30,9 @@ def test_sampled_cosines_of_popular_items(spark):
     assert 1e-3 < np.quantile(errors, 0.95) < 0.1
 
 
-def test_approximate_user_neighbors_when_most_ratings_are_of_crowded_items(spark, small_shop, monkeypatch):
-    monkeypatch.setattr(pairing, "CROWD_SIZE", 25)
+def test_approximate_user_neighbors_when_most_items_have_more_raters_than_leaders(spark, small_shop):
     rows, params = rows_of(shop.eligible(spark, small_shop)), ModelParams(top_k=10)
-    found = rows_of(approximate.approximate_user_neighbors(shop.eligible(spark, small_shop), params, block_size=8))
+    found = rows_of(approximate.approximate_user_neighbors(shop.eligible(spark, small_shop), params, leaders=25))
     truth = {pair[:2]: pair[-1] for pair in brute_force.similar_pairs(rows, USERS, 0.4)}
     exact = {row[:2] for row in brute_force.model(rows, USERS, params)}
     assert all(abs(truth[min(a, b), max(a, b)] - similarity) < 1e-12 for a, b, _, similarity, _ in found)
