@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrec.operators.skew import ranges
-from kinrec.params import Axis
+from kinrec.operators.ranking import number_rows
+from kinrec.operators.skew import with_totals
+from kinrec.params import Axis, require_count
 
 
-def vector_blocks(ratings: DataFrame, axis: Axis) -> DataFrame:
-    """Each vector as one or more rows ``(id, block, entries, n_ratings, sq_norm)``; ascending ``block`` is its order.
+def vector_blocks(ratings: DataFrame, axis: Axis, block_size: int = 10_000) -> DataFrame:
+    """Each vector as rows ``(id, block, entries, n_ratings, sq_norm)`` of at most ``block_size`` sorted entries.
 
-    The ratings are range-partitioned, so a block never outgrows a partition however long its vector is. Export in
-    this form where a vector may not fit in one row.
+    Blocks are numbered from 0 and all but the last are full. The numbers come from a distributed sort, so no task
+    holds a whole vector. Export in this form where a vector may not fit in one row.
     """
-    order = [axis.id_col, axis.feature_col, "score"]
-    return ranges(ratings.select(*order), order).groupBy(axis.id_col, F.spark_partition_id().alias("block")).agg(
+    require_count("block_size", block_size, 1)
+    # The input partition comes last in the order, so that even copies of one row are divided among tasks.
+    rows = ratings.select(axis.id_col, axis.feature_col, "score", F.spark_partition_id().alias("origin"))
+    placed = with_totals(number_rows(rows, rows.columns, "place"), axis.id_col, "size", first=F.min("place"))
+    return placed.groupBy(axis.id_col, F.floor((F.col("place") - F.col("first")) / block_size).alias("block")).agg(
         F.sort_array(F.collect_list(F.struct(axis.feature_col, "score"))).alias("entries"),
         F.count("*").alias("n_ratings"),
         F.sum(F.col("score") * F.col("score")).alias("sq_norm"),

@@ -124,8 +124,16 @@ def item_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_rater_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inverted index in ordered blocks of bounded size, for items whose raters would not fit in one row."""
-    return profiles.vector_blocks(shop.eligible(spark, data_dir), ITEMS).withColumnRenamed("entries", "raters")
+    """The inverted index in ordered blocks of 500 raters, for items whose raters would not fit in one row."""
+    return profiles.vector_blocks(shop.eligible(spark, data_dir), ITEMS, 500).withColumnRenamed("entries", "raters")
+
+
+ITEM_RATER_BLOCKS_SQL = f"""
+    SELECT item_id, block, list(struct_pack(user_id, score) ORDER BY user_id, score) AS raters,
+           count(*) AS n_ratings, sum(score * score) AS sq_norm
+    FROM (SELECT *, (row_number() OVER (PARTITION BY item_id ORDER BY user_id, score) - 1) // 500 AS block
+          FROM {ELIGIBLE})
+    GROUP BY ALL"""
 
 
 def _vectors_sql(axis: Axis, name: str) -> str:

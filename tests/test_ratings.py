@@ -65,9 +65,12 @@ def test_every_row_gets_one_verdict(spark):
     assert_rows(quality.quality_report(rows), expected)
 
 
-def test_a_long_vector_is_exported_in_ordered_blocks(spark):
-    rows = [(user % 20, 7, float(user)) for user in range(40)]
-    blocks = profiles.vector_blocks(ratings_frame(spark, rows), ITEMS)
-    assert blocks.count() > 1
-    entries = sorted((user, score) for user, _, score in rows)
-    assert_rows(profiles.whole_vectors(blocks, ITEMS), [(7, entries, 40, sum(score**2 for _, score in entries))])
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_long_vector_is_exported_in_full_blocks_whatever_the_partitioning(spark, partitions):
+    rows = [(user % 20, 7, float(user)) for user in range(40)] + [(3, 7, 1.0)] * 15 + [(1, 8, 2.0)]
+    blocks = profiles.vector_blocks(ratings_frame(spark, rows).repartition(partitions), ITEMS, block_size=8)
+    entries = sorted((user, score) for user, item, score in rows if item == 7)
+    expected = [(7, block, entries[8 * block : 8 * block + 8]) for block in range(7)]
+    assert_rows(blocks.select("item_id", "block", "entries"), [*expected, (8, 0, [(1, 2.0)])])
+    whole = (7, entries, 55, sum(score**2 for _, score in entries))
+    assert_rows(profiles.whole_vectors(blocks, ITEMS), [whole, (8, [(1, 2.0)], 1, 4.0)])
