@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from kinrec.jobs import updates
-from kinrec.operators import pairing, skew
+from kinrec.operators import pairing, reach_search, running, skew
 from kinrec.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
@@ -35,14 +34,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture
@@ -51,9 +56,9 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def always_patch(monkeypatch):
-    """Update the item model list by list, although a test batch touches most of its few items."""
-    monkeypatch.setattr(updates, "REBUILD_SHARE", 1000)
+def busy_items(monkeypatch):
+    """Keep running sums for items with a few raters, and treat a test batch as a large one."""
+    monkeypatch.setattr(running, "BUSY_SIZE", 3)
     monkeypatch.setattr(skew, "MAX_FILTER_IDS", 5)
 
 
@@ -65,3 +70,4 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 6)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
     monkeypatch.setattr(skew, "TILE_SIDE", 4)
+    monkeypatch.setattr(reach_search, "LEAF_SIZE", 3)
