@@ -15,12 +15,12 @@ from kinrec.operators.skew import lookup, restrict
 CREDIT_WINDOW = timedelta(minutes=30)
 
 
-def answer_views(views: DataFrame, model: DataFrame, ratings: DataFrame, top_n: int = 3) -> DataFrame:
-    """``(visit_id, item_id, rank, weight)``: each viewed item's first neighbours that the visitor has not rated."""
+def answer_views(views: DataFrame, model: DataFrame, rated: DataFrame, top_n: int = 3) -> DataFrame:
+    """``(visit_id, item_id, rank, weight)``: each viewed item's first neighbours outside the ``rated`` cells."""
     lists = model.select("id", F.col("neighbor_id").alias("item_id"), F.col("rank").alias("place"), "weight")
     offers = lookup(views.select("visit_id", "user_id", F.col("item_id").alias("id")), lists, "id")
-    rated = restrict(ratings.select(*CELL), views, "user_id").distinct()
-    unrated = lookup(offers, rated, CELL, "left_anti")
+    known = restrict(rated, views, "user_id").join(offers.select(*CELL).distinct(), CELL, "left_semi")
+    unrated = lookup(offers, known, CELL, "left_anti")
     return top_k_per_group(unrated, "visit_id", ["place"], top_n).select("visit_id", "item_id", "rank", "weight")
 
 

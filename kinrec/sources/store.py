@@ -182,14 +182,16 @@ class Store:
 
     def _latest(self) -> dict:
         """The newest manifest. The folder is listed only once, as a stream adds a manifest with every batch."""
-        if not self._version:
+        version = self._version
+        if not version:
             numbers = (name.removesuffix(".json") for name in self._manifests.names())
-            self._version = max((int(number) for number in numbers if number.isdigit()), default=0)
-        while _manifest_name(self._version + 1) in self._manifests:
-            self._version += 1
-        if not self._version:
+            version = max((int(number) for number in numbers if number.isdigit()), default=0)
+        while _manifest_name(version + 1) in self._manifests:
+            version += 1
+        self._version = version
+        if not version:
             return {"version": 0, "published": "", "notes": {}, "tables": {}}
-        return json.loads(self._manifests.read_text(_manifest_name(self._version)))
+        return json.loads(self._manifests.read_text(_manifest_name(version)))
 
 
 def _manifest_name(version: int) -> str:

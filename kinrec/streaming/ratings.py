@@ -8,12 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinrec.jobs.intake import QUARANTINE, require_settings, settings_note
 from kinrec.jobs.text import RATINGS
-from kinrec.jobs.updates import LEDGER, REJECTED_EVENTS, store_ratings, stored_ratings, update_item_model
-from kinrec.operators.changes import deciding_events, rejected_events
+from kinrec.jobs.updates import (
+    LEDGER,
+    REJECTED_EVENTS,
+    record_decisions,
+    store_ratings,
+    stored_ratings,
+    update_item_model,
+)
+from kinrec.operators.changes import deciding_events, newer_than, rejected_events
 from kinrec.operators.ratings import CELL, user_activity, user_status
 from kinrec.operators.skew import lookup, restrict
 from kinrec.params import ModelParams
 from kinrec.sources import text
+from kinrec.sources.scratch import materialize
 from kinrec.sources.store import Draft, Store
 from kinrec.streaming.runner import start_log, start_updates
 
@@ -38,9 +46,12 @@ def track_item_popularity(lines: DataFrame, output: Store, interval: str | None
 
 
 def track_current_ratings(events: DataFrame, output: Store, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep the ``ledger`` of a store current, and log ``rejected_events``. The stream's state holds each winner."""
+    """Keep the ``ledger`` of a store current, and log ``rejected_events``.
+
+    The ledger itself says which events are stale, so it may also hold changes that did not come by this stream.
+    """
     return [
-        start_updates(deciding_events(events), output, lambda draft, rows: draft.merge(LEDGER, rows, CELL), interval),
+        start_updates(events, output, record_decisions, interval),
         start_log(rejected_events(events), output, REJECTED_EVENTS, interval),
     ]
 
@@ -57,7 +68,8 @@ def track_user_eligibility(
     def with_status(counts: DataFrame) -> DataFrame:
         return counts.withColumns({f"{age}_status": user_status(f"{age}_prefs", params) for age in ("old", "new")})
 
-    def apply(draft: Draft, decided: DataFrame) -> None:
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        decided = materialize(newer_than(draft.read(LEDGER), deciding_events(batch)))
         positive = F.when(F.col("score") > 0, 1).otherwise(0)
         replaced = lookup(restrict(draft.read(LEDGER), decided, "user_id"), decided.select(*CELL), CELL, "left_semi")
         steps = decided.select("user_id", positive.alias("step")).union(replaced.select("user_id", -positive))
@@ -76,7 +88,7 @@ def track_user_eligibility(
             start.replace(USER_STATUS, with_status(counts.toDF("user_id", "old_prefs", "new_prefs")))
             start.notes["settings"] = settings_note(params)
     return [
-        start_updates(deciding_events(events), output, apply, interval),
+        start_updates(events, output, apply, interval),
         start_log(rejected_events(events), output, REJECTED_EVENTS, interval),
     ]
 

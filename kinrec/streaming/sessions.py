@@ -1,7 +1,9 @@
 """Browsing sessions from the visit stream.
 
 A visit may extend a session or join two however late it comes, so no watermark can close a session. Instead each
-batch is chained to the stored sessions that it comes near, and only those are rewritten.
+batch is chained to the stored sessions that it comes near, and only those are rewritten. A session's items are
+stored under a key that it keeps as it grows, so a batch writes only items that the session has not seen. When
+sessions join, the one with the most items keeps its key.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from kinrec.streaming.runner import start_updates
 
 SESSIONS = "sessions"
 SESSION_ITEMS = "session_items"
-SESSION_KEY = "first_visit_id"
+SESSION_KEY = "session_key"
+SESSION_ITEM = [SESSION_KEY, "item_id"]
 
 
 def track_sessions(
@@ -33,18 +36,33 @@ def track_sessions(
 
 def _extend_sessions(draft: Draft, batch: DataFrame, gap: timedelta) -> None:
     visits = with_slot(batch, gap)
-    spans = _new_spans(visits)
+    spans = _new_spans(visits).withColumns({name: F.lit(None).cast("long") for name in (SESSION_KEY, "n_items")})
     if SESSIONS in draft:
         spans = spans.unionByName(_stored_spans(draft.read(SESSIONS), visits, gap), allowMissingColumns=True)
     chained = materialize(chain_spans(spans, gap))
-    absorbed = chained.where(F.col("slot").isNull()).select(F.col("span_id").alias(SESSION_KEY), "session_id")
+    sessions = materialize(_summarize(chained))
+    keys = sessions.select("session_id", SESSION_KEY)
+    keyed = lookup(chained.withColumnRenamed(SESSION_KEY, "old_key"), keys, "session_id")
+    absorbed = keyed.where(F.col("old_key") != F.col(SESSION_KEY)).select("old_key", SESSION_KEY)
 
-    items = lookup(visits, chained, ["user_id", "slot"]).select("session_id", "item_id")
+    items = lookup(visits, keyed, ["user_id", "slot"]).select(*SESSION_ITEM)
     if SESSION_ITEMS in draft:
-        items = items.union(lookup(draft.read(SESSION_ITEMS), absorbed, SESSION_KEY).select("session_id", "item_id"))
-    items = items.distinct().withColumnRenamed("session_id", SESSION_KEY)
-    items = draft.merge(SESSION_ITEMS, items, [SESSION_KEY], clear=absorbed)
-    draft.merge(SESSIONS, _summarize(chained, items), [SESSION_KEY], clear=absorbed)
+        stored = draft.read(SESSION_ITEMS)
+        moved = materialize(lookup(stored.withColumnRenamed(SESSION_KEY, "old_key"), absorbed, "old_key"))
+        items = materialize(items.union(moved.select(*SESSION_ITEM)).distinct())
+        unseen = items.join(stored.join(items, SESSION_ITEM, "left_semi"), SESSION_ITEM, "left_anti")
+        added = draft.merge(SESSION_ITEMS, unseen, SESSION_ITEM, clear=_under_old_key(moved))
+    else:
+        added = draft.replace(SESSION_ITEMS, items.distinct())
+
+    grown = sessions.join(added.groupBy(SESSION_KEY).count(), SESSION_KEY, "left").fillna(0, ["n_items", "count"])
+    grown = grown.withColumn("n_items", F.col("n_items") + F.col("count")).select(*sessions.columns)
+    grown = grown.withColumnRenamed("session_id", "first_visit_id")
+    draft.merge(SESSIONS, grown, [SESSION_KEY], clear=_under_old_key(absorbed))
+
+
+def _under_old_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SESSION_KEY, F.col("old_key"))
 
 
 def _new_spans(visits: DataFrame) -> DataFrame:
@@ -69,24 +87,19 @@ def _stored_spans(sessions: DataFrame, visits: DataFrame, gap: timedelta) -> Dat
     earliest = visits.agg(F.unix_micros(F.min("visit_ts") - gap)).first()[0]
     recent = sessions.where(F.col("session_end") >= F.timestamp_micros(F.lit(earliest).cast("long")))
     near = recent.join(reach, "user_id").where("session_end >= since AND session_start <= until")
-    spans = near.withColumnsRenamed({SESSION_KEY: "span_id", "session_start": "start", "session_end": "end"})
-    return spans.drop("n_items", "since", "until")
+    spans = near.withColumnsRenamed({"first_visit_id": "span_id", "session_start": "start", "session_end": "end"})
+    return spans.drop("since", "until")
 
 
-def _summarize(chained: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per session of the chained spans."""
-    sessions = chained.groupBy("user_id", F.col("session_id").alias(SESSION_KEY)).agg(
+def _summarize(chained: DataFrame) -> DataFrame:
+    """One row per session of the chained spans, with the key and the ``n_items`` of its largest stored part."""
+    ending, largest = F.max(F.struct("end", "last_visit_id", "last_item_id")), F.max(F.struct("n_items", SESSION_KEY))
+    return chained.groupBy("user_id", "session_id").agg(
         F.min("start").alias("session_start"),
-        F.max(F.struct("end", "last_visit_id", "last_item_id")).alias("ending"),
+        ending["end"].alias("session_end"),
         F.sum("n_visits").alias("n_visits"),
-    )
-    return sessions.join(items.groupBy(SESSION_KEY).agg(F.count("*").alias("n_items")), SESSION_KEY).select(
-        "user_id",
-        SESSION_KEY,
-        "session_start",
-        F.col("ending.end").alias("session_end"),
-        "n_visits",
-        "n_items",
-        "ending.last_item_id",
-        "ending.last_visit_id",
+        largest["n_items"].alias("n_items"),
+        ending["last_item_id"].alias("last_item_id"),
+        ending["last_visit_id"].alias("last_visit_id"),
+        F.coalesce(largest[SESSION_KEY], "session_id").alias(SESSION_KEY),
     )

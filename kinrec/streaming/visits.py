@@ -12,14 +12,15 @@ from kinrec.functions.times import micros, time_slot, utc_date
 from kinrec.jobs.models import load_model
 from kinrec.operators.attribution import CREDIT_WINDOW, answer_views, credit_purchases
 from kinrec.operators.ranking import top_k_per_group
-from kinrec.operators.ratings import valid_ratings
+from kinrec.operators.ratings import CELL, valid_ratings
 from kinrec.operators.sessions import timed_visits
-from kinrec.operators.skew import lookup
+from kinrec.operators.skew import clustered, lookup
 from kinrec.sources.scratch import materialize
 from kinrec.sources.store import Draft, Store
 from kinrec.streaming.runner import start_log, start_updates
 
 ANSWERS = "answers"
+RATED = "rated"
 TRENDING = "trending"
 LATE_VISITS = "late_visits"
 VISITS = "visits"
@@ -31,12 +32,18 @@ MAX_DELAY = timedelta(hours=24)
 def answer_visits(
     visits: DataFrame, model: Store, raw: DataFrame, output: Store, top_n: int = 3, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append to ``answers`` a few similar items for each view, leaving out what the visitor rated in ``raw``."""
+    """Append to ``answers`` a few similar items for each view, leaving out what the visitor rated in ``raw``.
+
+    The first start stores the rated cells clustered by user, so that a batch reads only those of its visitors.
+    """
     views = visits.where((F.col("kind") == "view") & F.col("item_id").isNotNull())
-    saved, ratings = load_model(model), valid_ratings(raw)
+    with output.update() as start:
+        if RATED not in start:
+            start.replace(RATED, clustered(materialize(valid_ratings(raw).select(*CELL).distinct()), CELL))
+    saved, rated = load_model(model), output.read(RATED)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.append(ANSWERS, answer_views(batch, saved, ratings, top_n))
+        draft.append(ANSWERS, answer_views(batch, saved, rated, top_n))
 
     once_each = views.select("visit_id", "user_id", "item_id").dropDuplicates(["visit_id"])
     return [start_updates(once_each, output, apply, interval)]
