@@ -12,6 +12,7 @@ from kinrec.operators.ratings import CELL, COLUMNS, eligible_items, filter_ratin
 from kinrec.operators.skew import lookup, spread
 from kinrec.operators.vectors import vector_cells
 from kinrec.params import USERS, ModelParams
+from kinrec.sources.files import Folder
 from kinrec.sources.scratch import materialize
 from kinrec.sources.store import Store
 
@@ -26,19 +27,32 @@ def store_user_model(raw: DataFrame, output: Store, params: ModelParams = ModelP
         draft.notes["settings"] = settings_note(params)
 
 
-def erase_users(accounts: DataFrame, output: Store) -> None:
+def erase_users(accounts: DataFrame, output: Store) -> list[str]:
     """Publish the ratings and the user model without the users whose account has ``erase_requested``.
 
     Both tables are rewritten rather than patched, so that no file of the new version mentions an erased user. Only
-    the lists that lost a member are computed again. The erasure is complete once the folders named by
-    ``Store.superseded`` have been deleted as well.
+    the lists that lost a member are computed again. The older folders still hold erased rows. They are recorded in
+    the note ``to_purge`` and returned, and the erasure is pending until the store's owner has deleted them.
     """
-    requests = accounts.where("erase_requested").select("user_id")
+    _erase(accounts.where("erase_requested").select("user_id"), output)
+    return pending_erasure(output)
+
+
+def pending_erasure(output: Store) -> list[str]:
+    """List the folders that still hold rows of erased users. All erasures are complete if there is none."""
+    folder = Folder(output.spark, output.path)
+    return [f"{output.path}/{name}" for name in output.snapshot().notes.get("to_purge", []) if name in folder]
+
+
+def _erase(requests: DataFrame, output: Store) -> None:
     with output.update() as draft:
         params, before, model = load_params(draft), draft.read(RAW_RATINGS), load_model(draft, USERS)
         changed = materialize(before.select("user_id").distinct().join(requests, "user_id", "left_semi"))
         if changed.isEmpty():
             return
+        personal = (f"{RAW_RATINGS}-", f"{model_table(USERS)}-")
+        stored = Folder(output.spark, output.path).names()
+        draft.notes["to_purge"] = [name for name in stored if name.startswith(personal)]
         remaining = valid_ratings(draft.replace(RAW_RATINGS, lookup(before, changed, "user_id", "left_anti")))
         if params.min_item_ratings > 1:
             # An item that turns cold drops out of the vectors of all its raters.
