@@ -5,7 +5,7 @@ from kinrec.operators.ratings import as_ratings, valid_ratings
 from kinrec.operators.recommend import ItemRecommender, UserRecommender, recommend
 from kinrec.params import ITEMS, USERS, ModelParams, RecommendParams
 from kinrec.sources.store import Store
-from kinrec.sources.text import read_ratings_text
+from kinrec.sources.text import read_neighbors, read_ratings_text, write_neighbors, write_recommendations
 
 __all__ = [
     "ITEMS",
@@ -18,8 +18,11 @@ __all__ = [
     "as_ratings",
     "item_neighbors",
     "neighbor_lists",
+    "read_neighbors",
     "read_ratings_text",
     "recommend",
     "user_neighbors",
     "valid_ratings",
+    "write_neighbors",
+    "write_recommendations",
 ]

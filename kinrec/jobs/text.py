@@ -6,36 +6,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.jobs.intake import QUARANTINE, admit_lines, settings_note
-from kinrec.operators.neighbors import build_model, neighbor_lists
+from kinrec.operators.neighbors import build_model
+from kinrec.operators.recommend import ItemRecommender
 from kinrec.operators.skew import lookup, salted_join
-from kinrec.params import Axis, ModelParams
+from kinrec.params import Axis, ModelParams, RecommendParams
 from kinrec.sources import text
+from kinrec.sources.export import require_exportable
+from kinrec.sources.files import Folder
 from kinrec.sources.scratch import materialize
-from kinrec.sources.store import Draft, Store
+from kinrec.sources.store import Store
 
-MODEL_TEXT = "model_text"
 RATINGS = "ratings"
 FILES = "files"
 
 
-def write_neighbors(draft: Draft, model: DataFrame) -> None:
-    """Write a model as text files, one line per id, and note the number of lines as ``model_size``."""
-    lines = draft.replace(MODEL_TEXT, text.neighbor_lines(neighbor_lists(model)), "text")
-    draft.notes["model_size"] = lines.count()
+def publish_text_model(
+    lines: DataFrame,
+    output: Store,
+    axis: Axis,
+    params: ModelParams = ModelParams(),
+    strict: bool = False,
+    model_path: str | None = None,
+) -> None:
+    """From rating lines to model lines in ``model_path``, by default ``model`` in the output. A rerun replaces them.
 
+    The store gets the quarantine, and notes the number of lines as ``model_size``.
+    """
+    model_path = _export_path(output, model_path, "model")
+    with output.update() as draft:
+        text.write_neighbors(build_model(admit_lines(draft, lines, strict), axis, params), model_path)
+        size = output.spark.read.text(model_path).count()
+        draft.notes.update(settings=settings_note(params), model_path=model_path, model_size=size)
+
+
+def publish_text_recommendations(
+    lines: DataFrame,
+    output: Store,
+    model_params: ModelParams = ModelParams(),
+    params: RecommendParams = RecommendParams(),
+    strict: bool = False,
+    model_path: str | None = None,
+    lists_path: str | None = None,
+) -> None:
+    """From rating lines to the item model and each user's recommendations, all as text. A rerun replaces both.
 
-def read_neighbors(store: Store) -> DataFrame:
-    """``(id, neighbor_id, rank, weight)`` from the text files of ``write_neighbors``."""
-    return text.parse_neighbor_lines(store.read(MODEL_TEXT))
+    The paths default to ``model`` and ``recommendations`` in the output, which also gets the quarantine.
+    """
+    model_path = _export_path(output, model_path, "model")
+    lists_path = _export_path(output, lists_path, "recommendations")
+    if Folder(output.spark, model_path).location == Folder(output.spark, lists_path).location:
+        raise ValueError("the model and the recommendations need different folders")
+    with output.update() as draft:
+        fitted = ItemRecommender.fit(admit_lines(draft, lines, strict), model_params, params)
+        text.write_recommendations(fitted.recommendations(), lists_path)
+        text.write_neighbors(fitted.model, model_path)
+        draft.notes.update(settings=settings_note(model_params, params), model_path=model_path, lists_path=lists_path)
 
 
-def publish_text_model(
-    lines: DataFrame, output: Store, axis: Axis, params: ModelParams = ModelParams(), strict: bool = False
-) -> None:
-    """From rating lines to model lines. A rerun replaces the model."""
-    with output.update() as draft:
-        write_neighbors(draft, build_model(admit_lines(draft, lines, strict), axis, params))
-        draft.notes["settings"] = settings_note(params)
+def _export_path(output: Store, path: str | None, default: str) -> str:
+    """The folder to export to, checked before any work is done."""
+    path = str(path or f"{output.path}/{default}")
+    require_exportable(Folder(output.spark, path))
+    return path
 
 
 def ingest_lines(lines: DataFrame, output: Store) -> None:

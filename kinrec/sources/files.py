@@ -68,12 +68,19 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(target.toString())
 
+    def move(self, names: list[str], destination: Folder) -> None:
+        """Move entries, in the given order, to another folder of the same file system."""
+        for name in names:
+            self._fs.mkdirs(destination._path)
+            if not self._fs.rename(self._to_path(self._path, name), self._to_path(destination._path, name)):
+                raise OSError(f"cannot move {name} from {self.location} to {destination.location}")
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder under ``parent`` that goes away when the application ends, or earlier."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/kinrec-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, hidden: bool = False) -> None:
+        self.path = f"{parent.rstrip('/')}/{'_' if hidden else ''}kinrec-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

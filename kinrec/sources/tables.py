@@ -10,6 +10,7 @@ from kinrec.operators.ratings import as_ratings
 
 SCHEMAS = {
     "ratings": "user_id long, item_id long, score double",
+    "launch_ratings": "user_id long, item_id long, score double",
     "rating_lines": "line_id long, file_name string, raw_line string",
     "rating_events": (
         "event_id long, user_id long, item_id long, change_type string, score double,"

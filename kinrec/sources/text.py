@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrec.functions import text
+from kinrec.operators.neighbors import neighbor_lists
+from kinrec.operators.skew import with_totals
+from kinrec.sources.export import export
 from kinrec.sources.files import Folder
+from kinrec.sources.scratch import materialize
 
 OK = "ok"
 
@@ -65,13 +69,46 @@ def unreadable_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).drop("user_id", "item_id", "score")
 
 
-def read_ratings_text(spark: SparkSession, path: str) -> DataFrame:
-    """Ratings from ``user item score`` lines. The first unreadable line fails the job and is named in the error."""
-    fault = F.format_string("%s in %s: '%s'", "status", "file_name", "raw_line")
-    checked = parse_lines(read_lines(spark, path)).where(F.assert_true(F.col("status") == OK, fault).isNull())
+def read_ratings_text(
+    spark: SparkSession, path: str, skip_bad_files: bool = False, line_end: str | None = None
+) -> DataFrame:
+    """Ratings from ``user item score`` lines, where one unreadable line spoils its whole file.
+
+    The first such line fails the job and is named in the error, unless ``skip_bad_files`` leaves its file out.
+    """
+    parsed = parse_lines(read_lines(spark, path, line_end))
+    if skip_bad_files:
+        parsed = materialize(parsed.drop("raw_line"))
+        checked = with_totals(parsed, "file_name", "n_lines", clean=F.every(F.col("status") == OK)).where("clean")
+    else:
+        fault = F.format_string("%s in %s: '%s'", "status", "file_name", "raw_line")
+        checked = parsed.where(F.assert_true(F.col("status") == OK, fault).isNull())
     return checked.select("user_id", "item_id", "score")
 
 
+def write_neighbors(model: DataFrame, path: str, file_format: str = "text") -> None:
+    """``export`` a model with one best-first list per id: as lines of text, or as arrays in another Spark format."""
+    lists = neighbor_lists(model)
+    export(neighbor_lines(lists) if file_format == "text" else lists, path, file_format)
+
+
+def read_neighbors(spark: SparkSession, path: str) -> DataFrame:
+    """``(id, neighbor_id, rank, weight)`` from the text files of ``write_neighbors``."""
+    return parse_neighbor_lines(spark.read.text(str(path)))
+
+
+def write_recommendations(recommendations: DataFrame, path: str) -> None:
+    """``export`` one line ``user<TAB>[(item,score), ...]`` per user, best first."""
+    entry = F.struct("rank", F.col("item_id").alias("neighbor_id"), F.col("score").alias("weight"))
+    lists = recommendations.groupBy("user_id").agg(F.sort_array(F.collect_list(entry))).toDF("id", "neighbors")
+    export(neighbor_lines(lists), path, "text")
+
+
+def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    """``(user_id, item_id, rank, score)`` from the text files of ``write_recommendations``."""
+    return read_neighbors(spark, path).toDF("user_id", "item_id", "rank", "score")
+
+
 def neighbor_lines(lists: DataFrame) -> DataFrame:
     """One line of text per ``(id, neighbors)`` list."""
     return lists.select(text.format_neighbor_line(F.col("id"), F.col("neighbors")).alias("value"))

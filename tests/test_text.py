@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from kinrec import ITEMS, USERS, ModelParams, read_ratings_text
+from kinrec import ITEMS, USERS, ModelParams, RecommendParams, read_neighbors, read_ratings_text, write_neighbors
 from kinrec.jobs import text as jobs
 from kinrec.jobs.intake import QUARANTINE, InvalidInputError
 from kinrec.sources import text
@@ -59,7 +59,8 @@ def test_every_line_is_accounted_for_and_a_rerun_adds_nothing(spark, store):
 def test_the_strict_reader_fails_on_a_bad_line_whichever_columns_are_used(spark, inbox):
     (inbox / "good.txt").write_text("1 2 3\r\n4 5 6")
     assert_rows(read_ratings_text(spark, inbox / "good.txt"), [(1, 2, 3.0), (4, 5, 6.0)])
-    (inbox / "bad.txt").write_text("1 2 three")
+    (inbox / "bad.txt").write_text("7 8 9\n1 2 three")
+    assert_rows(read_ratings_text(spark, inbox, skip_bad_files=True), [(1, 2, 3.0), (4, 5, 6.0)])
     with pytest.raises(PySparkException, match="bad_score in bad.txt: '1 2 three'"):
         read_ratings_text(spark, inbox).select("user_id").count()
 
@@ -86,15 +87,37 @@ def test_files_are_loaded_whole_or_not_at_all_and_only_once(spark, inbox, store)
     assert_rows(store.read(jobs.FILES).select("accepted"), [(True,)] * 3)
 
 
-def test_model_lines_have_the_documented_form(spark, store):
+def test_model_lines_have_the_documented_form(spark, tmp_path):
     model = spark.createDataFrame(
         [(1, 3, 2, 0.2, 1e-4), (1, -2, 1, 0.8, 1.0), (-2, 1, 1, 0.0, None)],
         "id long, neighbor_id long, rank int, similarity double, weight double",
     )
-    with store.update() as draft:
-        jobs.write_neighbors(draft, model)
-    assert_rows(store.read(jobs.MODEL_TEXT), [("1\t[(-2,1.0), (3,1.0E-4)]",), ("-2\t[(1,NaN)]",)])
-    assert_rows(jobs.read_neighbors(store), rows_of(model.drop("similarity")))
+    write_neighbors(model, tmp_path / "text")
+    assert_rows(spark.read.text(str(tmp_path / "text")), [("1\t[(-2,1.0), (3,1.0E-4)]",), ("-2\t[(1,NaN)]",)])
+    assert_rows(read_neighbors(spark, tmp_path / "text"), rows_of(model.drop("similarity")))
+    write_neighbors(model, tmp_path / "lists", "parquet")
+    lists = spark.read.parquet(str(tmp_path / "lists"))
+    assert_rows(lists.select("id", "neighbors.neighbor_id"), [(1, [-2, 3]), (-2, [1])])
+
+
+def test_a_rerun_shows_only_new_files_keeps_the_old_and_spares_foreign_folders(spark, inbox, store, tmp_path):
+    rows, paths = messy_ratings(2), {"model_path": tmp_path / "model", "lists_path": tmp_path / "lists"}
+    (inbox / "ratings.txt").write_text("\n".join(["oops", *(f"{u} {i} {s}" for u, i, s in rows)]))
+    lines, lists = text.read_lines(spark, inbox), RecommendParams(top_n=3)
+    first, second = ModelParams(top_k=5, min_similarity=0.1), ModelParams(top_k=2)
+    for params in (first, second):
+        jobs.publish_text_recommendations(lines, store, params, lists, **paths)
+
+    def model_of(params):
+        return [(*place, weight) for *place, _, weight in brute_force.model(rows, ITEMS, params)]
+
+    assert_rows(text.read_recommendations(spark, paths["lists_path"]), brute_force.recommendations(rows, second, lists))
+    assert_rows(read_neighbors(spark, paths["model_path"]), model_of(second))
+    (earlier,) = (paths["model_path"] / "_previous").iterdir()
+    assert_rows(read_neighbors(spark, earlier), model_of(first))
+    with pytest.raises(FileExistsError, match="not an export"):
+        jobs.publish_text_recommendations(lines, store, lists_path=inbox)
+    assert [file.name for file in inbox.iterdir()] == ["ratings.txt"]
 
 
 def test_from_text_to_text(spark, inbox, store):
@@ -104,6 +127,6 @@ def test_from_text_to_text(spark, inbox, store):
     expected = [(*place, weight) for *place, _, weight in brute_force.model(rows, USERS, params)]
     with pytest.raises(InvalidInputError, match="# header"):
         jobs.publish_text_model(text.read_lines(spark, inbox), store, ITEMS, strict=True)
-    assert_rows(jobs.read_neighbors(store), expected)
+    assert_rows(read_neighbors(spark, f"{store.path}/model"), expected)
     assert store.snapshot().notes["model_size"] == len({row[0] for row in expected})
     assert_rows(store.read(QUARANTINE), [("ratings.txt", "# header", "too_few_fields")])
