@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrec.jobs import models
-from kinrec.operators import catalog, diversity, neighbors, recommend, serving
+from kinrec.operators import allocation, catalog, diversity, neighbors, recommend, serving
 from kinrec.operators.ratings import likes
 from kinrec.params import USERS, RecommendParams
 from kinrec.plans import shop
@@ -103,6 +103,13 @@ RECOMMEND_UNRATED_IN_STOCK_SQL = "FROM " + shop.lists_sql(
 )
 
 
+def offer_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers shared out by score among those lists: at most three for a user and ten for an item."""
+    candidates = recommend_unrated_in_stock(spark, data_dir).withColumnRenamed("rank", "original_rank")
+    granted = allocation.allocate_offers(candidates.where("score > 0"))
+    return granted.select("user_id", "item_id", "rank", "score", "original_rank")
+
+
 def recommend_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weighted recommendation with its "because you rated" item."""
     return shop.recommender(spark, data_dir).explanations()
