@@ -45,11 +45,14 @@ def similar_pairs(rows, axis, threshold):
 
 
 def model(rows, axis, params=ModelParams()):
-    pairs = similar_pairs(kept(rows, params), axis, params.min_similarity)
+    return ranked(similar_pairs(kept(rows, params), axis, params.min_similarity), params.top_k)
+
+
+def ranked(pairs, top_k):
     partners = grouped(edge for a, b, *_, value in pairs for edge in ((a, (b, value)), (b, (a, value))))
     result = []
     for owner, edges in partners.items():
-        best = sorted(edges, key=lambda edge: (-round(edge[1], 9), edge[0]))[: params.top_k]
+        best = sorted(edges, key=lambda edge: (-round(edge[1], 9), edge[0]))[:top_k]
         top = max(value for _, value in best)
         for rank, (other, value) in enumerate(best, 1):
             result.append((owner, other, rank, value, value / top if top else None))

@@ -88,6 +88,11 @@ def test_tiles_hold_every_match_once_and_spread_one_key(cluster, monkeypatch):
     assert largest_task_share(matches) < 0.2
 
 
+def test_the_number_of_tasks_grows_past_the_shuffle_partitions(cluster):
+    assert skew.task_count(cluster.range(2**37)) == 2**40 // skew.MAX_BYTES_PER_TASK
+    assert skew.task_count(cluster.createDataFrame([(1,)], "id long")) == 20
+
+
 def test_top_lists_are_cut_before_the_shuffle(lopsided, capsys):
     assert "row_number(), 30, Partial" in plan_of(ranking.top_k_per_group(lopsided, "key", ["id"], 30), capsys)
 
