@@ -31,7 +31,8 @@ def labelled(spark, rows):
 def training(spark):
     rng = random.Random(0)
     rows = [(n, text_in(lang, rng, 40), lang) for n, lang in enumerate(list(SYLLABLES) * 60)]
-    rows += [rows[0], (900, None, "es"), (901, "123", "de"), (902, "la la", None), (903, "ge", "und"), (None, "x", "fr")]
+    rows += [rows[0], (900, None, "es"), (901, "123", "de"), (902, "la la", None), (903, "ge", "und")]
+    rows += [(None, "a text without an id", "fr")]
     return labelled(spark, rows).withColumns({"rank": F.lit(0), "sign": F.lit(0)})
 
 

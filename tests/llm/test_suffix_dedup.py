@@ -13,6 +13,8 @@ from kinrec.llm.tasks import utf8
 from tests.llm.brute_force import outside, repeated_spans
 from tests.llm.support import by_id, frame, messy_frame, patchwork, prose, span_pairs
 
+PIECES = ["a", "b", "\0", "abab", "aaaaaaa"]
+
 
 def encoded(texts: dict) -> dict[int, bytes]:
     return {doc_id: (text or "").encode() for doc_id, text in texts.items()}
@@ -24,7 +26,7 @@ def entries_of(suffixes: SuffixFormat, texts: dict) -> np.ndarray:
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "b", "\0", "abab", "aaaaaaa"]), max_size=25), max_size=6), st.integers(8, 13))
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25), max_size=6), st.integers(8, 13))
 def test_scanning_a_batch_against_a_level_equals_brute_force(pieces, width):
     texts, suffixes = encoded(dict(enumerate(map("".join, pieces)))), SuffixFormat(width)
     level, early = suffixes.merge_scan(entries_of(suffixes, {n: t for n, t in texts.items() if n < 2}), [])

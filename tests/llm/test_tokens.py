@@ -20,8 +20,9 @@ from tests.llm.brute_force import token_ids
 from tests.llm.support import ODD_TEXTS, by_id, frame, messy_frame, patchwork, prose
 
 AWKWARD = [
-    *(" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", " ", " ", " ", "　"),
-    *("a", "the", "'", "'ll", "'s", "1", "2024", "!", "...", "é", "Ж", "नि", "한", "漢", "🙂", "\0", "<|endoftext|>", "<|"),
+    *(" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u3000"),
+    *("a", "the", "'", "'ll", "'s", "1", "2024", "!", "...", "é", "Ж", "नि", "한", "漢", "🙂", "\0"),
+    *("<|endoftext|>", "<|"),
 ]
 
 
