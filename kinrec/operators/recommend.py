@@ -125,7 +125,7 @@ class ItemRecommender:
 
     def sources(self) -> DataFrame:
         """The items that drive each user's list. A cold item has no neighbours, so it can stay among them."""
-        return source_ratings(distinct_sources(self.eligible, self.params.scoring), self.preferences())
+        return exclude_seen(distinct_sources(self.eligible, self.params.scoring), overflow(self.preferences()))
 
     def candidates(self) -> DataFrame:
         """All contributions, before anything is excluded."""
