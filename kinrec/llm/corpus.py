@@ -17,7 +17,12 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL_SETTINGS = {
+    # Shuffle files go when their write ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -54,19 +59,21 @@ def attach(texts: DataFrame, facts: DataFrame, on: Keys | Column = "doc_id", how
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of each write in the block when it ends, not at some later collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Run the writes of the block under ``FRUGAL_SETTINGS``."""
+    before = {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
     try:
+        for name, value in FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def settle(frame: DataFrame, *spent: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, then free its shuffle files and the ``spent`` tables behind it."""
-    with freeing_shuffles(frame.sparkSession):
+    with frugal(frame.sparkSession):
         table = materialize(frame, compression="zstd")
     release(*spent)
     return table

@@ -20,6 +20,7 @@ SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
 MIN_WIDTH, MAX_WIDTH = 8, 255
 # Positions within a slab must fit in 16 bits.
 WINDOWS_PER_SLAB = 60_000
+KEYS_AT_ONCE = 2_000
 
 
 class SuffixFormat:
@@ -91,8 +92,14 @@ class SuffixFormat:
 
         sizes = np.diff(run_bounds(seeds))
         contested = np.repeat(sizes > 1, sizes) | among(seeds, rivals.astype(self.seed))
+        rivals = rivals[among(rivals.astype(self.seed), seeds)]
         windows = in_suffix_order(self.windows(fresh[contested]))
-        seen = later_copies(windows) | among(windows["key"], np.sort(self._window_keys(rivals)[1]))
+        bounds = run_bounds(windows["key"])
+        distinct, known = windows["key"][bounds[:-1]], np.zeros(len(bounds) - 1, bool)
+        for start in range(0, len(rivals), KEYS_AT_ONCE):
+            _, theirs = self._window_keys(rivals[start : start + KEYS_AT_ONCE])
+            known[np.searchsorted(distinct, theirs[among(theirs, distinct)])] = True
+        seen = later_copies(windows) | np.repeat(known, np.diff(bounds))
         spans = np.concatenate([self.spans(entries[copied]), self.spans(windows[seen])])
         return fresh["key"][run_bounds(fresh["key"])[:-1]], spans
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrec.llm.arrays import among, run_bounds
-from kinrec.llm.corpus import SPANS, freeing_shuffles, merge_spans, settle, texts_of
+from kinrec.llm.corpus import SPANS, attach, frugal, merge_spans, settle, texts_of
 from kinrec.llm.suffix_arrays import (
     SPAN,
     SuffixFormat,
@@ -41,14 +41,16 @@ from kinrec.params import require_count
 from kinrec.sources.files import Folder, TemporaryFolder
 from kinrec.sources.scratch import shared_folder
 
-TEXT_BYTES_PER_SHARD = 2**22
+TEXT_BYTES_PER_SHARD = 2**21
 SHARDS_PER_BUCKET = 8
 # Spark's default limit for a bucketed table.
 MAX_BUCKETS = 100_000
-ENTRIES_PER_RUN = 2**18
+ENTRIES_PER_RUN = 2**17
 # A seed is hot if it occurs about this often. It is looked for in a sample that should show it HOT_SIGHTINGS times.
-HOT_SEED_ENTRIES, HOT_SIGHTINGS = 2**15, 16
+HOT_SEED_ENTRIES, HOT_SIGHTINGS = 2**14, 16
 MAX_HOT_SEEDS = 2**20
+# The arrays are large values that are compressed already, so Parquet is to write each as a plain page of its own.
+LEVEL_OPTIONS = "compression 'none', 'parquet.enable.dictionary' 'false', 'parquet.page.size.row.check.min' '1'"
 SCANNED = "shard long, suffixes binary, matches array<struct<doc_id: long, start: int, end: int>>"
 
 
@@ -111,7 +113,7 @@ class SuffixIndex:
         while levels and levels[-1][1] == size:
             absorbed.append(levels.pop()[0])
             size *= 2
-        with self._levels() as table, freeing_shuffles(self._spark):
+        with self._levels() as table, frugal(self._spark):
             self._scan(docs, table, absorbed).withColumn("level", F.lit(name)).write.insertInto(table)
             spans = _spans_by_document(self._spark.table(table).where(F.col("level") == name))
         state = self._state | {"levels": [*levels, [name, size]]}
@@ -125,8 +127,8 @@ class SuffixIndex:
         table = f"suffix_levels_{uuid.uuid4().hex}"
         location = self._folder.location.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
-            f"CREATE TABLE {table} ({SCANNED}, level string) USING parquet PARTITIONED BY (level)"
-            f" CLUSTERED BY (shard) INTO {self._state['buckets']} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE {table} ({SCANNED}, level string) USING parquet OPTIONS ({LEVEL_OPTIONS})"
+            f" PARTITIONED BY (level) CLUSTERED BY (shard) INTO {self._state['buckets']} BUCKETS LOCATION '{location}'"
         )
         try:
             for name, _ in self._state["levels"]:
@@ -191,7 +193,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, batches: int = 4
 
 def cut_bytes(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept, text)``: every document without the ``spans`` that an index found in it."""
-    joined = texts_of(docs).select("doc_id", F.col("text").cast("binary").alias("bytes")).join(spans, "doc_id", "left")
+    joined = attach(texts_of(docs).select("doc_id", F.col("text").cast("binary").alias("bytes")), spans, how="left")
     joined = joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
     starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("bytes"))
     between = F.zip_with(starts, ends, lambda start, end: F.substring("bytes", start + 1, end - start).cast("string"))
