@@ -152,12 +152,13 @@ def fold_periods(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Returns where each folded entry began, and the folded entries.
     """
     gaps = np.diff(entries["at"], prepend=0)
-    gaps[run_bounds(entries["key"], entries["doc_id"])[:-1]] = 0
+    gaps[run_bounds(entries["key"], entries["doc_id"], entries["times"])[:-1]] = 0
+    gaps[entries["times"] > 1] = 0
     previous = np.roll(gaps, 1)
     heads = np.flatnonzero((gaps <= 0) | (previous > 0) & (gaps != previous))
-    folded = entries.take(heads)
-    folded["times"] = np.diff(heads, append=len(entries))
-    folded["step"] = np.where(folded["times"] > 1, gaps.take(heads + 1, mode="clip"), 0)
+    folded, counts = entries.take(heads), np.diff(heads, append=len(entries))
+    folded["times"] *= counts
+    folded["step"] = np.where(counts > 1, gaps.take(heads + 1, mode="clip"), folded["step"])
     return heads, folded
 
 

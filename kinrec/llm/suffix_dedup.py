@@ -13,30 +13,19 @@ from __future__ import annotations
 import json
 import math
 import uuid
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrec.llm.arrays import among, run_bounds
 from kinrec.llm.corpus import SPANS, attach, frugal, merge_spans, settle, texts_of
-from kinrec.llm.suffix_arrays import (
-    SPAN,
-    SuffixFormat,
-    fold_periods,
-    in_suffix_order,
-    later_copies,
-    merge,
-    route_hashes,
-)
-from kinrec.llm.tasks import Batches, list_column, map_batches, utf8
+from kinrec.llm.suffix_arrays import SPAN, SuffixFormat, in_suffix_order, merge
+from kinrec.llm.suffix_runs import deal_suffixes, find_hot_seeds, packer, unpack
+from kinrec.llm.tasks import list_column
 from kinrec.params import require_count
 from kinrec.sources.files import Folder, TemporaryFolder
 from kinrec.sources.scratch import shared_folder
@@ -45,10 +34,6 @@ TEXT_BYTES_PER_SHARD = 2**21
 SHARDS_PER_BUCKET = 8
 # Spark's default limit for a bucketed table.
 MAX_BUCKETS = 100_000
-ENTRIES_PER_RUN = 2**17
-# A seed is hot if it occurs about this often. It is looked for in a sample that should show it HOT_SIGHTINGS times.
-HOT_SEED_ENTRIES, HOT_SIGHTINGS = 2**14, 16
-MAX_HOT_SEEDS = 2**20
 # The arrays are large values that are compressed already, so Parquet is to write each as a plain page of its own.
 LEVEL_OPTIONS = "compression 'none', 'parquet.enable.dictionary' 'false', 'parquet.page.size.row.check.min' '1'"
 SCANNED = "shard long, suffixes binary, matches array<struct<doc_id: long, start: int, end: int>>"
@@ -83,7 +68,7 @@ class SuffixIndex:
             "shards": shards,
             "buckets": min(shards // SHARDS_PER_BUCKET, MAX_BUCKETS),
             "levels": [],
-            "hot_seeds": _hot_seeds(texts, suffixes),
+            "hot_seeds": find_hot_seeds(texts, suffixes),
         }
         Folder(like.sparkSession, path).create_text(_version_name(state), json.dumps(state))
         return cls(like.sparkSession, path)
@@ -139,28 +124,22 @@ class SuffixIndex:
 
     def _scan(self, docs: DataFrame, table: str, absorbed: list[str] | None) -> DataFrame:
         """One row per shard: the batch's matches and, unless ``absorbed`` is ``None``, the new level."""
-        suffixes, shards = self._format, self._state["shards"]
-        hot_hashes = np.sort(np.array(self._state["hot_seeds"], np.int64).view(np.uint64))
-        hot_seeds = self._spark.sparkContext.broadcast(hot_hashes)
-
-        def sort_runs(batches: Batches) -> Batches:
-            for entries, routes in _routed_entries(batches, suffixes, hot_seeds.value):
-                yield _sorted_run(entries, (routes % shards).astype(np.min_scalar_type(shards)), suffixes)
+        suffixes = self._format
 
         def scan_shard(runs, stored):
-            entries = in_suffix_order(_unpack(runs["entries"], suffixes.entry))
+            entries = in_suffix_order(unpack(runs["entries"], suffixes.entry))
             blocks = zip(stored["level"].to_pylist(), stored["suffixes"])
-            arrays = {name: _unpack([block], suffixes.key) for name, block in blocks}
+            arrays = {name: unpack([block], suffixes.key) for name, block in blocks}
             fresh, spans = suffixes.merge_scan(entries, list(arrays.values()))
-            spans = np.concatenate([spans, _unpack(runs["spans"].drop_null(), SPAN)])
+            spans = np.concatenate([spans, unpack(runs["spans"], SPAN)])
             level = None
             if absorbed is not None:
-                level = _packer()(merge([*(arrays[name] for name in absorbed if name in arrays), fresh], suffixes.key))
+                level = packer()(merge([*(arrays[name] for name in absorbed if name in arrays), fresh], suffixes.key))
             matches = list_column({field: spans[field] for field in SPAN.names}, [0, len(spans)])
             shard = (runs if len(runs) else stored)["shard"][:1]
             return pa.table({"shard": shard, "suffixes": pa.array([level], pa.binary()), "matches": matches})
 
-        runs = map_batches(texts_of(docs), sort_runs, "shard long, entries binary, spans binary")
+        runs = deal_suffixes(texts_of(docs), suffixes, self._state["shards"], self._state["hot_seeds"])
         stored = self._spark.table(table).select("shard", "level", "suffixes")
         return runs.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(scan_shard, SCANNED)
 
@@ -216,76 +195,5 @@ def _id_ranges(texts: DataFrame, count: int) -> list[DataFrame]:
     return [*ranges, texts]
 
 
-def _entries(batches: Batches, suffixes: SuffixFormat) -> Iterator[np.ndarray]:
-    for batch in batches:
-        yield from suffixes.sample(*utf8(batch["text"]), batch["doc_id"].to_numpy())
-
-
-def _hot_seeds(texts: DataFrame, suffixes: SuffixFormat) -> list[int]:
-    """The hashes of the most common seeds, at most ``MAX_HOT_SEEDS``."""
-
-    def seeds(batches: Batches) -> Batches:
-        for entries in _entries(batches, suffixes):
-            yield pa.record_batch({"seed": route_hashes(entries["key"].astype(suffixes.seed)).view(np.int64)})
-
-    sample = texts.sample(min(1.0, HOT_SIGHTINGS / HOT_SEED_ENTRIES), seed=0)
-    counts = map_batches(sample, seeds, "seed long").groupBy("seed").count().where(F.col("count") >= HOT_SIGHTINGS)
-    return [row.seed for row in counts.orderBy(F.desc("count"), "seed").limit(MAX_HOT_SEEDS).collect()]
-
-
-def _routed_entries(
-    batches: Batches, suffixes: SuffixFormat, hot_seeds: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """About ``ENTRIES_PER_RUN`` entries at a time, with the hash that chooses the shard of each.
-
-    That is the hash of the seed. The windows of a hot seed, such as a line that a third of all documents have in
-    different surroundings, go their own ways instead; equal ones still meet.
-    """
-    held, routes, size = [], [], 0
-    for entries in _entries(batches, suffixes):
-        seeds = route_hashes(entries["key"].astype(suffixes.seed))
-        is_hot = among(seeds, hot_seeds)
-        singles = suffixes.windows(entries[is_hot])
-        held += [entries[~is_hot], singles]
-        routes += [seeds[~is_hot], route_hashes(singles["key"])]
-        size += len(entries) + len(singles)
-        if size >= ENTRIES_PER_RUN:
-            run, held, routes, size = (np.concatenate(held), np.concatenate(routes)), [], [], 0
-            yield run
-    if size:
-        yield np.concatenate(held), np.concatenate(routes)
-
-
-def _sorted_run(entries: np.ndarray, shards: np.ndarray, suffixes: SuffixFormat) -> pa.RecordBatch:
-    """One row per shard with its part of the entries, sorted.
-
-    Copies among the entries are matches already. Only their spans travel on, with one of the rows, so a text that
-    fills a third of the corpus reaches its shards once per run.
-    """
-    order = np.argsort(entries["key"], kind="stable")
-    order = order[np.argsort(shards[order], kind="stable")]
-    entries, shards = entries.take(order), shards[order]
-    copied = later_copies(entries)
-    spans = suffixes.spans(entries[copied])
-    heads, entries = fold_periods(entries[~copied])
-    shards = shards[~copied][heads]
-
-    bounds, pack = run_bounds(shards), _packer()
-    blocks = [pack(entries[first:last]) for first, last in pairwise(bounds)]
-    carried = [None] * len(blocks)
-    carried[zlib.crc32(spans) % len(blocks)] = pack(spans)
-    return pa.record_batch({"shard": shards[bounds[:-1]].astype(np.int64), "entries": blocks, "spans": carried})
-
-
 def _spans_by_document(scanned: DataFrame) -> DataFrame:
     return settle(merge_spans(scanned.select(F.inline("matches")), ["doc_id"]))
-
-
-def _packer() -> Callable[[np.ndarray], bytes]:
-    writer = zstandard.ZstdCompressor(level=1)
-    return lambda records: writer.compress(records.view(np.uint8))
-
-
-def _unpack(blocks, dtype: np.dtype) -> np.ndarray:
-    reader = zstandard.ZstdDecompressor()
-    return np.frombuffer(b"".join(reader.decompress(block.as_buffer()) for block in blocks), dtype)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kinrec.llm import suffix_dedup
+from kinrec.llm import suffix_runs
 from kinrec.llm.suffix_arrays import SuffixFormat, fold_periods, in_suffix_order
 from kinrec.llm.suffix_dedup import SuffixIndex, remove_repeated_bytes
 from kinrec.llm.tasks import utf8
@@ -39,17 +39,19 @@ def test_scanning_a_batch_against_a_level_equals_brute_force(pieces, width):
 def test_the_array_is_sparse_and_a_periodic_text_takes_few_entries():
     suffixes, text = SuffixFormat(50), prose(random.Random(0), 30_000).encode()
     assert len(entries_of(suffixes, {1: text})) < len(text) / 14
-    assert len(entries_of(suffixes, {1: b"spam " * 100_000})) < 100
+    periodic = entries_of(suffixes, {1: b"spam " * 100_000})
+    assert len(periodic) < 100 and fold_periods(periodic)[1]["times"].sum() == periodic["times"].sum() > 99_000
 
 
-@pytest.mark.parametrize("seeds_are_hot", [False, True])
-def test_removal_equals_brute_force(spark, monkeypatch, seeds_are_hot):
-    if seeds_are_hot:
-        monkeypatch.setattr(suffix_dedup, "HOT_SEED_ENTRIES", 3)
-        monkeypatch.setattr(suffix_dedup, "HOT_SIGHTINGS", 3)
+@pytest.mark.parametrize("as_if_huge", [False, True])
+def test_removal_equals_brute_force(spark, monkeypatch, as_if_huge):
+    if as_if_huge:
+        monkeypatch.setattr(suffix_runs, "HOT_SEED_ENTRIES", 3)
+        monkeypatch.setattr(suffix_runs, "HOT_SIGHTINGS", 3)
+        monkeypatch.setattr(suffix_runs, "FAN_OUT", 3)
     long_text = prose(random.Random(5), 25_000)
     texts = dict(sorted((patchwork(1) | {2000: long_text, 2001: f"{long_text[9_000:150_000]} end"}).items()))
-    found = by_id(remove_repeated_bytes(messy_frame(spark, texts), batches=2 if seeds_are_hot else 4))
+    found = by_id(remove_repeated_bytes(messy_frame(spark, texts), batches=2 if as_if_huge else 4))
     expected = repeated_spans(encoded(texts), 50)
     assert {doc_id: span_pairs(row) for doc_id, row in found.items()} == expected
     for doc_id, data in encoded(texts).items():
