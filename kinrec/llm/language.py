@@ -77,9 +77,7 @@ class LanguageModel:
         """
         require_count("sample_per_language", sample_per_language, 1)
         labelled = one_row_per_id(docs.select("doc_id", "text", "lang")).where(F.col("lang") != UNDETERMINED)
-        order = [F.xxhash64("doc_id"), "doc_id"]
-        chosen = settle(top_k_per_group(labelled.select("doc_id", "lang"), "lang", order, sample_per_language))
-        languages = [row.lang for row in chosen.select("lang").distinct().take(MAX_LANGUAGES + 1)]
+        languages = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
@@ -87,8 +85,7 @@ class LanguageModel:
         rivals = [(group, [other for other in languages if other not in group]) for group in groups]
         pairs = [[([first], [second]) for first, second in combinations(group, 2)] for group in groups]
         problems = rivals + [pair for family in pairs for pair in family]
-        sample = labelled.join(chosen.drop("lang"), "doc_id").select("lang", "rank", "text")
-        weights = _fit_machines(sample, problems, sample_per_language)
+        weights = _fit_machines(_sample(labelled, languages, sample_per_language), problems, sample_per_language)
         family_weights, *pair_weights = np.split(weights, np.cumsum([len(rivals), *map(len, pairs)])[:-1])
         return cls(groups, family_weights, pair_weights)
 
@@ -183,6 +180,18 @@ def _group_languages(languages: list[str], families: Mapping[str, str]) -> list[
     return list(groups.values())
 
 
+def _sample(labelled: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
+    """``(lang, rank, text)`` for the ``size`` documents of each language with the lowest draws.
+
+    A generous cut on the draw comes first, so that a language is small by the time its documents meet in a task.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    cuts = [(2 * size + 50) / count for count in counts.values()]
+    cut = F.map_from_arrays(F.lit(list(counts)).cast("array<string>"), F.lit(cuts).cast("array<double>"))[F.col("lang")]
+    chosen = top_k_per_group(labelled.where(draw < cut), "lang", [draw, "doc_id"], size)
+    return chosen.select("lang", "rank", "text").repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+
+
 def _excerpts(text: str) -> Iterator[str]:
     yield text
     words = text.split()
