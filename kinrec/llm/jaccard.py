@@ -24,7 +24,7 @@ from kinrec.llm.partenum import CELLS, FIRST_BAND, JaccardParams, shingle_sets,
 from kinrec.llm.shared_keys import shared_keys
 from kinrec.llm.tasks import Batches, list_column, map_batches, map_groups, text_slices
 from kinrec.operators.graph import connected_components
-from kinrec.operators.skew import lookup, salted_join, tiled_join, with_totals
+from kinrec.operators.skew import salted_join, tiled_join, with_totals
 from kinrec.sources.scratch import release
 
 # Blocks of sets are compared as matrices. A small set weighs as much as the least weight, which bounds the rows.
@@ -51,7 +51,8 @@ def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams
         components = _components(links.union(components.where("doc_id != component_id")))
     release(postings, sets, apart)
 
-    labelled = lookup(members, components.withColumnRenamed("doc_id", "set_id"), "set_id", "left")
+    copies = members.groupBy("set_id").count().join(components.withColumnRenamed("doc_id", "set_id"), "set_id", "left")
+    labelled = salted_join(members, copies, "set_id", "count")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("component_id"))
 
 

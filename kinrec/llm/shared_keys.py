@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from kinrec.llm.arrays import expand, mix, run_bounds
-from kinrec.llm.tasks import Batches, list_column, map_batches, map_groups
+from kinrec.llm.arrays import among, expand, mix, run_bounds
+from kinrec.llm.tasks import Batches, list_column, map_batches
 
 KEYS_PER_SHARD = 2**20
 SHARDS_PER_TASK = 4
@@ -39,14 +40,29 @@ def shared_keys(
             lists = {name: list_column(columns[name][order], bounds) for name in types}
             yield pa.record_batch({"shard": shards[order[bounds[:-1]]].astype(np.int64)} | lists)
 
-    def gather(shard: pa.Table) -> pa.Table:
-        rows = pa.table({name: pc.list_flatten(shard[name]) for name in types})
-        order, sizes = _group(rows["key"].to_numpy())
-        return rows.take(np.sort(order[np.repeat(sizes > 1, sizes)]))
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sift(pa.table({name: pc.list_flatten(batch[name]) for name in types}) for batch in batches)
 
     packed = map_batches(frame, scatter, "shard long, " + ", ".join(f"{n} array<{t}>" for n, t in types.items()))
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    return map_groups(packed.repartition(tasks, "shard"), ["shard"], gather, schema)
+    return packed.repartition(tasks, "shard").groupBy("shard").applyInArrow(gather, schema)
+
+
+def _sift(parts: Iterable[pa.Table], at_once: int = 2 * KEYS_PER_SHARD) -> Batches:
+    """The rows of a shard with a repeated key. Only rows that are alone so far are held, however hot a key is."""
+    known, held, size = np.zeros(0, np.int64), [], 0
+    for part, following in pairwise(chain(parts, [None])):
+        held.append(part)
+        size += len(part)
+        if size >= at_once or following is None:
+            rows = pa.concat_tables(held)
+            keys = rows["key"].to_numpy()
+            order, sizes = _group(keys)
+            shared = among(keys, known)
+            shared[order[np.repeat(sizes > 1, sizes)]] = True
+            yield from rows.filter(shared).combine_chunks().to_batches()
+            if following is not None:
+                known, held, size = np.union1d(known, keys[shared]), [rows.filter(~shared)], 0
 
 
 def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,3 @@
-"""All conversations here are made up."""
-
 import random
 from itertools import groupby
 
@@ -11,6 +9,7 @@ from kinrec.llm.chat import ChatParams, escape, format_chats, parse_turns, unesc
 from tests.llm.support import plan_of
 
 SCHEMA = "conv_id long, turn long, role string, text string, n long"
+# All chat turns in this file are made up for the tests, most of them from these parts.
 PARTS = ["</s>", "<s>", "[INST]", "[/INST]", "[/SYS]", "[TEXT]", "<", "[", "\\", "/s>", "INST]", "$1", "\n", "🙂", "ok "]
 
 

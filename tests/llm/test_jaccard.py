@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from kinrec.llm import jaccard
 from kinrec.llm.jaccard import near_duplicate_groups, similar_pairs
 from kinrec.llm.partenum import JaccardParams, signatures
-from kinrec.llm.shared_keys import shared_keys
+from kinrec.llm.shared_keys import _sift, shared_keys
 from kinrec.operators import skew
 from tests.llm.brute_force import components, jaccard_links, shingles
 from tests.llm.support import ODD_TEXTS, by_id, edited, frame, messy_frame, prose
@@ -88,6 +89,12 @@ def test_shared_keys_are_found_whether_they_are_rare_or_hot(spark):
     assert sorted(row.doc_id for row in found.collect()) == [n for n, key in keys.items() if counts[key] > 1]
 
 
+def test_a_shard_that_arrives_in_many_parts_is_sifted_like_a_whole_one():
+    parts = [pa.table({"key": keys}) for keys in ([1, 2], [3, 3], [4, 1], [3], [5, 6, 2])]
+    found = [key for batch in _sift(parts, at_once=2) for key in batch["key"].to_pylist()]
+    assert sorted(found) == [1, 1, 2, 2, 3, 3, 3]
+
+
 def test_an_empty_table_and_bad_settings(spark):
     assert near_duplicate_groups(frame(spark, {})).isEmpty()
     with pytest.raises(ValueError, match="percent"):
