@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from kinrec.llm.arrays import bounds_of
-from kinrec.llm.corpus import one_row_per_id, settle, texts_of
+from kinrec.llm.corpus import one_row_per_id, texts_of
 from kinrec.llm.tasks import Batches, list_column, map_batches, map_groups, text_function
 from kinrec.operators.ranking import top_k_per_group
 from kinrec.params import require_count
