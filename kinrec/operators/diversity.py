@@ -9,15 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrec.functions.numeric import DECIMALS
-from kinrec.operators.cosine import normed_groups, pairs_in_groups, similar_pairs
-from kinrec.operators.crowds import BestCandidates
+from kinrec.functions.numeric import DECIMALS, reaches
+from kinrec.operators.cosine import MARGIN, normed_groups, pairs_in_groups
+from kinrec.operators.crowds import BestCandidates, with_reach
 from kinrec.operators.neighbors import rank_neighbors, symmetrize
-from kinrec.operators.pairing import side, turn, with_both
+from kinrec.operators.pairing import PAIR, side, turn, with_both
 from kinrec.operators.ratings import of_eligible_items
 from kinrec.operators.recommend import ItemRecommender, store_eligible
 from kinrec.operators.skew import lookup, task_count
-from kinrec.operators.vectors import vector_cells
+from kinrec.operators.vectors import balanced_products, cosines, dot_products, sq_norms, vector_cells
 from kinrec.params import ITEMS, ModelParams, require_positive
 from kinrec.sources.scratch import materialize
 
@@ -31,10 +31,10 @@ def varied_recommendations(ratings: DataFrame, params: ModelParams = ModelParams
     pairs = materialize(pairs_in_groups(groups, params.min_similarity, search=BestCandidates(params.top_k)))
     lists = ItemRecommender(eligible, rank_neighbors(symmetrize(pairs, "similarity"), params.top_k)).recommendations()
     if groups.crowded is not None:
-        # The model spared itself most pairs of the crowded groups. They matter only among recommended items.
         lists = materialize(lists.where(F.col("score") > 0))
-        listed = lists.select(F.col("item_id").alias("id")).distinct()
-        pairs = materialize(similar_pairs(lookup(cells, listed, "id", "left_semi"), params.min_similarity))
+        unknown = _crowded_pairs_within(lists, groups.crowded, params.min_similarity).join(pairs, PAIR, "left_anti")
+        rest = cosines(dot_products(balanced_products(unknown, cells)), sq_norms(cells))
+        pairs = materialize(pairs.unionByName(rest.where(reaches("similarity", params.min_similarity))))
     return diversify(lists, pairs, picks)
 
 
@@ -62,6 +62,15 @@ def diversify(
     )
 
 
+def _crowded_pairs_within(lists: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """The pairs in one user's list that crowded groups alone could make similar. A model may have left those out."""
+    slack = with_reach(crowded).groupBy("id").agg(F.max("reach").alias("slack"))
+    entries = lookup(lists.select("user_id", F.col("item_id").alias("id")), slack, "id")
+    entries = entries.repartition(task_count(lists), "user_id")
+    together = side(entries, "a", ["user_id"]).join(side(entries, "b", ["user_id"]), "user_id").where("id_a < id_b")
+    return together.where(F.col("slack_a") * F.col("slack_b") >= threshold - MARGIN).select(*PAIR).distinct()
+
+
 def _from_fewer_partners(pairs: DataFrame) -> DataFrame:
     """Point each pair away from the item with fewer partners, so that a hub does not multiply the lists it is in."""
     degrees = symmetrize(pairs).groupBy("id").agg(F.count("*").alias("degree"))
