@@ -104,28 +104,29 @@ class BestCandidates:
         vectors = scaled.groupBy(*PRECEDENCE, "sq", "true_sq").agg(pattern, F.max("reach").alias("slack"))
         vectors = materialize(with_depth(vectors, small.where(F.col("dot") < 0), self.top_k))
         vectors = vectors.where(F.col("slack") * vectors.agg(F.max("slack")).first()[0] >= floor)
-        vectors = materialize(with_totals(vectors, "pattern", "n_members", head=F.min(F.struct("sq", "id")).id))
-        deepest, most_slack = vectors.agg(F.max("depth"), F.max("slack")).first()
+        shared = {"head": F.min(F.struct("sq", "id")).id, "length": F.max("depth")}
+        vectors = materialize(with_totals(vectors, "pattern", "n_members", **shared))
+        longest, most_slack = (value or 1 for value in vectors.agg(F.max("length"), F.max("slack")).first())
         # A member's cosines are those of its head, shrunk at most so far that they still reach the floor.
-        length, tie_width = deepest or 1, TIE_WIDTH * max(most_slack or 1, 1) ** 2 / floor
+        tie_width = TIE_WIDTH * max(most_slack, 1) ** 2 / floor
 
         heads = vectors.where(F.col("id") == F.col("head"))
-        cells = materialize(lookup(scaled, heads, "id", "left_semi"))
-        dots = self._dots_between(heads, cells, floor, length, tie_width)
-        members = _contenders(vectors, ["head"], F.col("slack"), "id", length, tie_width)
-        members = side(members.select(*PRECEDENCE, "sq", "true_sq", "head"), "b")
+        cells = materialize(lookup(scaled, heads.select("id", "length"), "id"))
+        dots = self._dots_between(heads, cells, floor, longest, tie_width)
+        members = _contenders(vectors, ["head"], F.col("slack"), "id", longest, tie_width)
+        members = side(members.select(*PRECEDENCE, "sq", "true_sq", "head", "rank"), "b")
         offers = lookup(dots.repartition(task_count(dots), "head", "head_b"), members, "head_b")
-        offers = materialize(offers.where(cosine_of("dot") >= F.col("bar")))
-        rankings = _contenders(offers, ["head", "passive_b"], cosine_of("dot"), "id_b", length, tie_width)
+        offers = materialize(offers.where((F.col("rank_b") <= F.col("length")) & (cosine_of("dot") >= F.col("bar"))))
+        rankings = _contenders(offers, ["head", "passive_b"], cosine_of("dot"), "id_b", longest, tie_width)
 
         met = take_places(vectors.select(*PRECEDENCE, "sq", "true_sq", "head", "depth"), rankings.drop("sq_a"))
         met = met.where(cosine_of("dot") >= floor).withColumns({f"sq_{s}": F.col(f"true_sq_{s}") for s in "ab"})
         return pairing.owner_first(met, ["sq"])
 
     def _dots_between(
-        self, heads: DataFrame, cells: DataFrame, floor: float, length: int, tie_width: float
+        self, heads: DataFrame, cells: DataFrame, floor: float, longest: int, tie_width: float
     ) -> DataFrame:
-        """``(head, head_b, sq_a, dot, bar)`` for all heads that can be among the ``length`` best of another.
+        """``(head, head_b, sq_a, dot, length, bar)`` for all heads that can be among the ``length`` best of another.
 
         Passive and other heads have separate bars, since a passive one must not displace a pair that is asked for.
         """
@@ -138,13 +139,14 @@ class BestCandidates:
             return dots.unionByName(pairing.turn(dots.where("id_a != id_b"), F.lit(False), ["id", *sided], ["dot"]))
 
         owner = ["id_a", "passive_b"]
-        likely = top_k_per_group(dots_of(meet_leaders(cells, length)), owner, [cosine_of("dot").desc()], length)
-        last = likely.where(F.col("rank") == length).select(*owner, (cosine_of("dot") - tie_width).alias("bar"))
-        wanted = side(heads, "a").withColumn("passive_b", F.explode(F.lit([False, True])))
-        wanted = wanted.where("NOT (passive_a AND passive_b)").select(*owner)
-        bars = materialize(wanted.join(last, owner, "left").withColumn("bar", F.greatest("bar", F.lit(floor))))
+        wanted = heads.select(F.col("id").alias("id_a"), "passive", "length")
+        wanted = wanted.withColumn("passive_b", F.explode(F.lit([False, True]))).where("NOT (passive AND passive_b)")
+        likely = dots_of(meet_leaders(cells, self.top_k + 1, longest)).withColumn("bar", cosine_of("dot") - tie_width)
+        places = top_k_per_group(likely, owner, [F.desc("bar")], longest).withColumnRenamed("rank", "length")
+        bars = wanted.join(places, [*owner, "length"], "left")
+        bars = materialize(bars.select(*owner, "length", F.greatest("bar", F.lit(floor)).alias("bar")))
         dots = lookup(dots_of(meet_contenders(cells, bars)), bars, owner).where(cosine_of("dot") >= F.col("bar"))
-        return dots.select(F.col("id_a").alias("head"), F.col("id_b").alias("head_b"), "sq_a", "dot", "bar")
+        return dots.select(F.col("id_a").alias("head"), F.col("id_b").alias("head_b"), "sq_a", "dot", "length", "bar")
 
 
 def with_depth(vectors: DataFrame, setbacks: DataFrame, top_k: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kinrec.operators.pairing import PRECEDENCE, side
 from kinrec.operators.ranking import top_k_per_group
-from kinrec.operators.skew import lookup, tiled_join, with_totals
+from kinrec.operators.skew import lookup, task_count, tiled_join, with_totals
 from kinrec.sources.scratch import materialize
 
 # The side of a box at each level of the tree. A box with more members than a leaf is divided further.
@@ -28,14 +28,19 @@ POINT = [*PRECEDENCE, "sq", "reach", "low", "high"]
 GROUP = ["feature", "passive_b"]
 
 
-def meet_leaders(cells: DataFrame, count: int) -> DataFrame:
-    """Pair each cell, as side a, with the ``count`` of greatest reach in its own direction. These set a first bar."""
-    cuts = F.array_distinct(F.array(*(F.ceil(F.pow(F.col("n") / count / 4, power)) for power in SECTOR_POWERS)))
-    sized = with_totals(cells.select("feature", *POINT), "feature", "n").withColumn("sectors", F.explode(cuts))
-    sector = F.xxhash64("feature", "sectors", F.floor(F.col("low") / math.pi * F.col("sectors")))
-    placed = materialize(sized.select(sector.alias("sector"), *POINT))
-    leaders = top_k_per_group(placed, ["sector", "passive"], [F.desc("reach"), "id"], count).drop("rank")
-    return lookup(side(placed, "a", ["sector"]), side(leaders, "b", ["sector"]), "sector")
+def meet_leaders(cells: DataFrame, usual: int, longest: int) -> DataFrame:
+    """Pair each cell, as side a, with the ``length`` of greatest reach in its own direction. These set a first bar.
+
+    The column ``length`` is mostly ``usual`` and at most ``longest``.
+    """
+    cuts = F.array_distinct(F.array(*(F.ceil(F.pow(F.col("n") / usual / 4, power)) for power in SECTOR_POWERS)))
+    sized = with_totals(cells.select("feature", "length", *POINT), "feature", "n")
+    sector = F.xxhash64("feature", "sectors", F.floor(F.col("low") / math.pi * F.col("sectors"))).alias("sector")
+    placed = materialize(sized.withColumn("sectors", F.explode(cuts)).select(sector, "length", *POINT))
+    leaders = top_k_per_group(placed, ["sector", "passive"], [F.desc("reach"), "id"], longest)
+    places = placed.repartition(task_count(placed), "id").withColumn("rank", F.explode(F.sequence(F.lit(1), "length")))
+    key = ["sector", "rank"]
+    return lookup(side(places, "a", key), side(leaders, "b", key), key)
 
 
 def meet_contenders(cells: DataFrame, bars: DataFrame) -> DataFrame:
