@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from kinrec.llm.arrays import among, bounds_of
-from kinrec.llm.corpus import settle, texts_of
+from kinrec.llm.corpus import attach, settle, texts_of
 from kinrec.llm.partenum import CELLS, FIRST_BAND, JaccardParams, shingle_sets, signatures
 from kinrec.llm.shared_keys import shared_keys
 from kinrec.llm.tasks import Batches, list_column, map_batches, map_groups, text_slices
@@ -80,7 +80,7 @@ def _candidates(texts: DataFrame, params: JaccardParams) -> tuple[DataFrame, Dat
 
     members = _equal_sets(texts, params)
     postings = _postings(texts, members.where("doc_id = set_id AND n_shingles > 0"), params)
-    suspects = texts.join(settle(postings.select("doc_id").distinct()), "doc_id", "left_semi")
+    suspects = attach(texts, postings.select("doc_id").distinct(), how="left_semi")
     return members, postings, settle(map_batches(suspects, shingle, "doc_id long, size long, shingles array<long>"))
 
 
@@ -113,7 +113,7 @@ def _postings(texts: DataFrame, distinct: DataFrame, params: JaccardParams) -> D
     n_sets, n_shingles = distinct.agg(F.count("*"), F.sum("n_shingles")).first()
     expected = n_sets * CELLS * FIRST_BAND + int((n_shingles or 0) * params.signatures_per_shingle())
     types = {"key": "long", "doc_id": "long", "band": "int", "needed": "int"}
-    shared = settle(shared_keys(texts.join(distinct, "doc_id", "left_semi"), sign, types, expected))
+    shared = settle(shared_keys(attach(texts, distinct, how="left_semi"), sign, types, expected))
 
     totals = shared.groupBy("doc_id", "band", "needed").agg(F.count("*").alias("shared")).where("shared >= needed")
     enough = settle(shared.join(totals, ["doc_id", "band", "needed"]), shared)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from kinrec.llm.arrays import among, expand, mix, run_bounds
 from kinrec.llm.tasks import Batches, list_column, map_batches
 
-KEYS_PER_SHARD = 2**20
+KEYS_PER_SHARD = 2**19
 SHARDS_PER_TASK = 4
 
 Columns = dict[str, np.ndarray]

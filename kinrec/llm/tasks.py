@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kinrec.llm.arrays import run_bounds
 from kinrec.session import prepare_workers
 
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 
 Batches = Iterable[pa.RecordBatch]
 
