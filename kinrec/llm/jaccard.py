@@ -44,6 +44,7 @@ def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams
     others = postings.where("doc_id != pivot").join(components, "doc_id", "left")
     apart = _still_apart(others.select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")))
     if not apart.isEmpty():
+        sets = settle(attach(sets, apart.select("doc_id").distinct(), how="left_semi"), sets)
         apart = _still_apart(_able_to_link(apart, sets, params))
     if not apart.isEmpty():
         tiles = _tiles(_mark_outsiders(apart), sets)
@@ -127,8 +128,8 @@ def _postings(texts: DataFrame, distinct: DataFrame, params: JaccardParams) -> D
 def _pivot_links(postings: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFrame:
     """The links between sets and the pivots of their signatures."""
     pairs = settle(postings.where("doc_id != pivot").select("doc_id", "pivot").distinct())
-    pivots = sets.toDF("pivot", "pivot_size", "pivot_shingles").join(pairs.groupBy("pivot").count(), "pivot")
-    both = salted_join(pairs.join(sets, "doc_id"), pivots, "pivot", "count")
+    pivots = settle(attach(sets.toDF("pivot", "pivot_size", "pivot_shingles"), pairs.groupBy("pivot").count(), "pivot"))
+    both = salted_join(pairs.hint("merge").join(sets, "doc_id"), pivots, "pivot", "count")
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     return both.where(params.links(overlap, F.col("size") + F.col("pivot_size"))).select("doc_id", "pivot")
 
@@ -155,7 +156,6 @@ def _able_to_link(postings: DataFrame, sets: DataFrame, params: JaccardParams) -
                 doc_ids = np.repeat(part["doc_id"].to_numpy(), part["size"].to_numpy())
                 yield {"key": part["shingles"].flatten().to_numpy(), "doc_id": doc_ids}
 
-    sets = sets.join(postings, "doc_id", "left_semi")
     shared = shared_keys(sets, elements, {"key": "long", "doc_id": "long"}, sets.agg(F.sum("size")).first()[0])
     bounds = shared.groupBy("doc_id").agg(F.count("*").alias("common")).join(sets.drop("shingles"), "doc_id")
     hopeful = settle(postings.join(bounds.where(100 * F.col("common") >= params.percent * F.col("size")), "doc_id"))
