@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from kinrec.llm.arrays import among, bounds_of
 from kinrec.llm.corpus import attach, settle, texts_of
-from kinrec.llm.partenum import CELLS, FIRST_BAND, JaccardParams, shingle_sets, signatures
+from kinrec.llm.partenum import BAND_MASK, CELLS, FIRST_BAND, JaccardParams, quotas, shingle_sets, signatures
 from kinrec.llm.shared_keys import shared_keys
 from kinrec.llm.tasks import Batches, list_column, map_batches, map_groups, text_slices
 from kinrec.operators.graph import connected_components
@@ -111,14 +111,20 @@ def _postings(texts: DataFrame, distinct: DataFrame, params: JaccardParams) -> D
         for doc_ids, part in text_slices(batches):
             yield signatures(doc_ids, list(shingle_sets(part, params.shingle_words)), params)
 
+    def quota(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch(quotas(batch["doc_id"].to_numpy(), batch["n_shingles"].to_pylist(), params))
+
     n_sets, n_shingles = distinct.agg(F.count("*"), F.sum("n_shingles")).first()
     expected = n_sets * CELLS * FIRST_BAND + int((n_shingles or 0) * params.signatures_per_shingle())
-    types = {"key": "long", "doc_id": "long", "band": "int", "needed": "int"}
+    types = {"key": "long", "doc_id": "long"}
     shared = settle(shared_keys(attach(texts, distinct, how="left_semi"), sign, types, expected))
 
-    totals = shared.groupBy("doc_id", "band", "needed").agg(F.count("*").alias("shared")).where("shared >= needed")
-    enough = settle(shared.join(totals, ["doc_id", "band", "needed"]), shared)
-    commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "key")
+    banded, place = shared.withColumn("band", F.col("key").bitwiseAND(BAND_MASK)), ["doc_id", "band"]
+    needs = map_batches(distinct, quota, "doc_id long, band long, needed long")
+    totals = attach(banded.groupBy(place).agg(F.count("*").alias("shared")), needs, place).where("shared >= needed")
+    enough = settle(attach(banded, totals, place), shared)
+    commonest_first = Window.partitionBy(place).orderBy(F.desc("holders"), "key")
     ranked = with_totals(enough, "key", "holders").withColumn("rank", F.row_number().over(commonest_first))
     rare = settle(ranked.where("rank >= needed AND holders > 1").select("key", "doc_id", "shared"), enough)
     groups = with_totals(rare, "key", "members", pivot=F.min(F.struct(-F.col("shared"), "doc_id"))["doc_id"])

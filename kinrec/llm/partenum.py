@@ -10,7 +10,7 @@ A band has so many partitions that similar sets cannot differ twice in all of th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,6 +25,8 @@ from kinrec.params import require_count
 CELLS = 3
 # Sets of the lowest band differ in fewer elements than this, and the limit doubles from band to band.
 FIRST_BAND = 8
+# These bits of a signature hold the number of its band, which thus needs no column of its own in the shuffle.
+BAND_MASK = 2**6 - 1
 # Half a partition per difference would guarantee one common signature. The surplus guarantees several.
 PARTITIONS_PER_DIFFERENCE, SPARE_PARTITIONS = 0.55, 3
 
@@ -71,8 +73,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
 
 
-def bands(size: int, params: JaccardParams) -> Iterator[tuple[int, int]]:
-    """For each band in which a set may meet a linked one: its partitions, and how many signatures they must share.
+def bands(size: int, params: JaccardParams) -> Iterator[tuple[int, int, int]]:
+    """Each band in which a set may meet a linked one, with its partitions and how many signatures the two must share.
 
     A pair meets in the band of its smaller set.
     """
@@ -83,13 +85,18 @@ def bands(size: int, params: JaccardParams) -> Iterator[tuple[int, int]]:
         differences = min(params.max_difference(size), (FIRST_BAND << band) - 1)
         # A partition's first difference spoils all of its signatures but one, and the second that one.
         firsts = min(differences, partitions)
-        yield partitions, CELLS * partitions - (CELLS - 1) * firsts - (differences - firsts)
+        yield band, partitions, CELLS * partitions - (CELLS - 1) * firsts - (differences - firsts)
+
+
+def quotas(doc_ids: np.ndarray, sizes: Iterable[int], params: JaccardParams) -> dict[str, np.ndarray]:
+    """The columns ``doc_id``, ``band`` and ``needed``: how many signatures of a band a set shares with a linked one."""
+    owners, numbers, _, needed = _bands_of_all(sizes, params)
+    return {"doc_id": doc_ids[owners], "band": numbers, "needed": needed}
 
 
 def signatures(doc_ids: np.ndarray, sets: list[np.ndarray], params: JaccardParams) -> dict[str, np.ndarray]:
-    """The columns ``key``, ``doc_id``, ``band`` and ``needed`` for the signatures of all the given sets."""
-    plans = [(n, *band) for n, shingles in enumerate(sets) for band in bands(len(shingles), params)]
-    owners, partitions, needed = np.array(plans).T
+    """The columns ``key`` and ``doc_id`` for the signatures of all the given sets."""
+    owners, numbers, partitions, _ = _bands_of_all(map(len, sets), params)
     sizes = np.array([len(sets[owner]) for owner in owners])
     shingles, n_cells = np.concatenate([sets[owner] for owner in owners]), CELLS * partitions
 
@@ -100,10 +107,11 @@ def signatures(doc_ids: np.ndarray, sets: list[np.ndarray], params: JaccardParam
     subsets = np.repeat(sum(sums[cell::CELLS] for cell in range(CELLS)), CELLS) - sums
 
     plan, place = expand(n_cells)
-    labels = mix((partitions[plan] << 32 | place).view(np.uint64))
-    return {
-        "key": (subsets + labels).view(np.int64),
-        "doc_id": doc_ids[owners][plan],
-        "band": partitions.astype(np.int32)[plan],
-        "needed": needed.astype(np.int32)[plan],
-    }
+    hashes = (subsets + mix((partitions[plan] << 32 | place).view(np.uint64))).view(np.int64)
+    return {"key": hashes & ~BAND_MASK | numbers[plan], "doc_id": doc_ids[owners][plan]}
+
+
+def _bands_of_all(sizes: Iterable[int], params: JaccardParams) -> np.ndarray:
+    """Four columns: the position of a set, and the three values of each of its ``bands``."""
+    plans = [(n, *band) for n, size in enumerate(sizes) for band in bands(size, params)]
+    return np.array(plans, np.int64).reshape(-1, 4).T

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kinrec.llm import jaccard
 from kinrec.llm.jaccard import near_duplicate_groups, similar_pairs
-from kinrec.llm.partenum import JaccardParams, signatures
+from kinrec.llm.partenum import BAND_MASK, JaccardParams, quotas, signatures
 from kinrec.llm.shared_keys import _sift, shared_keys
 from kinrec.operators import skew
 from tests.llm.brute_force import components, jaccard_links, shingles
@@ -44,10 +44,11 @@ def test_sets_at_the_threshold_share_as_many_signatures_as_promised(overlap, til
     params, spare = JaccardParams(percent=percent), overlap * 100 // percent - overlap
     elements = np.random.default_rng(seed).integers(0, 2**64, overlap + spare, np.uint64)
     own = int(spare * tilt)
-    found = signatures(np.array([0, 1]), [elements[: own + overlap], elements[own:]], params)
-    first, second = found["doc_id"] == 0, found["doc_id"] == 1
-    shared = Counter(found["band"][first][np.isin(found["key"][first], found["key"][second])])
-    assert any(count >= found["needed"][found["band"] == band].max() > 0 for band, count in shared.items())
+    doc_ids, sets = np.array([0, 1]), [elements[: own + overlap], elements[own:]]
+    found, promised = signatures(doc_ids, sets, params), quotas(doc_ids, map(len, sets), params)
+    first, second = (found["key"][found["doc_id"] == doc_id] for doc_id in doc_ids)
+    shared = Counter(first[np.isin(first, second)] & BAND_MASK)
+    assert any(count >= promised["needed"][promised["band"] == band].max() > 0 for band, count in shared.items())
 
 
 def test_groups_equal_brute_force(spark):
