@@ -13,7 +13,7 @@ from kinrec.operators import cosine, crowds, pairing
 from kinrec.operators.cosine import similar_pairs
 from kinrec.operators.neighbors import build_model, refresh_lists
 from kinrec.operators.overlap import overlap_sums
-from kinrec.operators.predictions import predict_slope_one
+from kinrec.operators.predictions import _voting_scores, predict_slope_one
 from kinrec.operators.vectors import vector_cells
 from tests import brute_force
 from tests.support import SCORES, assert_rows, messy_ratings, ratings_frame, rows_of
@@ -145,3 +145,12 @@ def test_slope_one_with_a_user_who_has_seen_everything(spark, everything_is_hot)
         expected.append((user, item, sum(votes) / len(votes) if votes else None, len(votes)))
     wanted = ratings_frame(spark, [(*row[:2], 0) for row in expected]).drop("score")
     assert_rows(predict_slope_one(wanted, ratings_frame(spark, [(*cell, s) for cell, s in known.items()])), expected)
+
+
+def test_slope_one_pairs_only_the_scores_that_can_vote(spark):
+    voting = [(1, 10, 2.0), (2, 10, 1.0), (2, 11, 4.0)]
+    known = ratings_frame(spark, voting + [(2, 12, 5.0), (3, 10, 5.0), (3, 12, 1.0)])
+    wanted = ratings_frame(spark, [(1, 11, 0)]).drop("score")
+    assert_rows(_voting_scores(wanted, known), voting)
+    assert_rows(predict_slope_one(wanted, known), [(1, 11, 5.0, 1)])
+    assert predict_slope_one(wanted.limit(0), known).isEmpty()
