@@ -7,11 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from kinrec.llm.alignment import align_tokens, link_counts
 from kinrec.llm.chat import ChatParams, format_chats
+from kinrec.llm.collocations import PhraseParams, collocations
 from kinrec.llm.decontamination import LeakParams, find_leaks
 from kinrec.llm.exact_dedup import exact_duplicates
 from kinrec.llm.jaccard import near_duplicate_groups
 from kinrec.llm.language import LanguageModel
+from kinrec.llm.line_dedup import LineParams, remove_common_lines
 from kinrec.llm.packing import PackingParams, pack_sequences
 from kinrec.llm.partenum import JaccardParams
 from kinrec.llm.substring_dedup import remove_repeated_passages
@@ -48,6 +51,15 @@ def build_parser() -> argparse.ArgumentParser:
         params = PackingParams(given.capacity, given.end_id, given.pad_id, given.classes, given.max_waste)
         return pack_sequences(docs, params, given.tokenizer)
 
+    def cut_lines(docs: DataFrame, given: argparse.Namespace) -> DataFrame:
+        return remove_common_lines(docs, LineParams(given.min_chars, given.min_documents, given.keep, not given.once))
+
+    def align(docs: DataFrame, given: argparse.Namespace) -> DataFrame:
+        return align_tokens(docs, given.tokenizer_a, given.tokenizer_b)
+
+    def phrases(docs: DataFrame, given: argparse.Namespace) -> DataFrame:
+        return collocations(docs, PhraseParams(given.max_words, given.min_count, given.absorb_percent, given.top_k))
+
     add("languages", "Name the language of each document.", identify, labelled=None, sample_per_language=1_000)
     add(
         "exact-copies",
@@ -74,6 +86,12 @@ def build_parser() -> argparse.ArgumentParser:
         min_bytes=50,
         batches=4,
     )
+    add(
+        "cut-lines", "Remove the lines that many texts have.", cut_lines, min_chars=40, min_documents=5, keep="smallest"
+    ).add_argument("--once", action="store_true", help="keep such a line only once, even within its document")
+    add("phrases", "List each language's strongest collocations.", phrases, **vars(PhraseParams()))
+    add("align-tokens", "Align two tokenizers on each document.", align, tokenizer_a=None, tokenizer_b=None)
+    add("count-links", "Count the linked id pairs in the output of align-tokens.", lambda rows, _: link_counts(rows))
     add("leaks", "Find benchmark items in documents.", leaks, **vars(LeakParams())).add_argument(
         "--benchmark", required=True, help="Parquet files of item_id and text"
     )

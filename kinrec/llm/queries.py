@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrec.llm.corpus import read_table
+from kinrec.llm.alignment import align_tokens, with_groups, with_link_support
+from kinrec.llm.collocations import PhraseParams, collocations
+from kinrec.llm.corpus import read_table, settle
 from kinrec.llm.decontamination import find_leaks
 from kinrec.llm.exact_dedup import exact_duplicates
 from kinrec.llm.jaccard import near_duplicate_groups
 from kinrec.llm.language import LanguageModel
+from kinrec.llm.line_dedup import LineParams, remove_common_lines
 from kinrec.llm.packing import PackingParams, pack_sequences, unpack_pieces
 from kinrec.llm.substring_dedup import remove_repeated_passages
 from kinrec.llm.suffix_dedup import remove_repeated_bytes
@@ -151,3 +154,68 @@ reached(doc_id, other) AS (
 )
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document when a long line that five documents hold stays only in the last of them."""
+    kept = remove_common_lines(documents(spark, data_dir), LineParams(min_chars=40, min_documents=5, keep="largest"))
+    return settle(kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
+
+
+COMMON_LINES_SQL = rf"""
+WITH texts AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+lines AS (SELECT doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS text FROM texts),
+keyed AS (SELECT *, regexp_replace({LOWERED_SQL}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key FROM lines),
+judged AS (
+    SELECT *, length(key) >= 40 AND count(DISTINCT doc_id) OVER equal >= 5 AND doc_id < max(doc_id) OVER equal AS goes
+    FROM keyed WINDOW equal AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(text, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document line up, and how usual its links are."""
+    alignments = align_tokens(documents(spark, data_dir))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest, "n_overlaps"]
+    return settle(with_groups(with_link_support(alignments)).select(*columns), alignments)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best phrases, with ``a`` occurrences among ``n`` words, ``l`` and ``r`` of the parts."""
+    params = PhraseParams(max_words=5, min_count=100, absorb_percent=100, top_k=2000)
+    best = collocations(documents(spark, data_dir), params).withColumn("rank", F.col("rank").cast("long"))
+    return best.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "total": "n"})
+
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex({LOWERED_SQL}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+suffixes AS (SELECT lang, unnest([words[place:place + 4] FOR place IN range(1, len(words) + 1)]) AS words FROM split),
+totals AS (SELECT lang, count(*) AS n FROM suffixes GROUP BY lang),
+prefixes AS (SELECT lang, unnest([words[:size] FOR size IN range(1, len(words) + 1)]) AS words FROM suffixes),
+frequent AS (SELECT lang, words, count(*) AS f FROM prefixes GROUP BY ALL HAVING f >= 100),
+cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM frequent),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r, n,
+           (1000::HUGEINT * c.f * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN frequent head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN frequent rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored s
+WHERE NOT EXISTS (
+    FROM scored longer WHERE longer.lang = s.lang AND longer.a = s.a AND longer.phrase != s.phrase
+    AND contains(' ' || longer.phrase || ' ', ' ' || s.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -21,9 +22,11 @@ MEMO_BYTES = 2**26
 WORDS_PER_CALL = 128
 
 
-def default_tokenizer() -> str:
-    """The path of the byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+def default_tokenizer(name: str = DEFAULT_FILE) -> str:
+    """The path of a vocabulary, by default the byte-level BPE, in the folder that ``TOKENIZER_DIR`` names."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 class SharedTokenizer:
@@ -42,12 +45,46 @@ def _encoder(definition: bytes) -> Encoder:
     return Encoder(Tokenizer.from_buffer(definition))
 
 
+class WordMemo:
+    """Up to ``MEMO_BYTES`` of words with their ids. ``encode_new`` gives the lists of ids for unknown words."""
+
+    def __init__(self, encode_new: Callable[[pa.Array], pa.Array], dtype: np.dtype) -> None:
+        self._encode_new = encode_new
+        self._words = pa.array([], pa.binary())
+        self._word_ids = pa.array([], pa.list_(pa.from_numpy_dtype(dtype)))
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts between ``bounds`` and their new bounds. ``cuts`` marks the gaps between words."""
+        cuts[bounds] = True
+        edges = np.flatnonzero(cuts)
+        words = pc.dictionary_encode(binary_column(data, edges))
+        places = self._remember(words.dictionary)
+        lists = self._word_ids.take(places).take(words.indices)
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[np.searchsorted(edges, bounds)].astype(np.int64)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words in the memo, to which the unknown ones are added."""
+        while self._words.nbytes + self._word_ids.nbytes > MEMO_BYTES:
+            half = len(self._words) // 2
+            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
+        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            new_words = words.take(unknown)
+            new_ids = self._encode_new(new_words)
+            places[unknown] = len(self._words) + np.arange(len(unknown))
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        return places
+
+
 class Encoder:
     """Encodes without added special tokens, truncation or padding.
 
     A byte-level BPE never joins a visible character to a space or line break after it, so a text's ids are those of
-    its words in a row. Words repeat, and up to ``MEMO_BYTES`` of them are remembered with their ids. Any other kind
-    of tokenizer gets whole texts.
+    its words in a row. Words repeat, so they go through a ``WordMemo``. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -60,8 +97,7 @@ class Encoder:
         self._by_word = _keeps_words_apart(tokenizer)
         self._token_bytes = np.zeros(self.size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.dtype)))
+        self._memo = WordMemo(self._encode_new, self.dtype)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each followed by ``end_id`` if given, and the bounds of each text."""
@@ -82,30 +118,7 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = utf8(texts)
-        cuts = _safe_cuts(data)
-        cuts[bounds] = True
-        edges = np.flatnonzero(cuts)
-        words = pc.dictionary_encode(binary_column(data, edges))
-        places = self._remember(words.dictionary)
-        lists = self._word_ids.take(places).take(words.indices)
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[np.searchsorted(edges, bounds)].astype(np.int64)
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words in the memo, to which the unknown ones are added."""
-        while self._words.nbytes + self._word_ids.nbytes > MEMO_BYTES:
-            half = len(self._words) // 2
-            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unknown = np.flatnonzero(places < 0)
-        if len(unknown):
-            new_words = words.take(unknown)
-            new_ids = self._encode_new(new_words)
-            places[unknown] = len(self._words) + np.arange(len(unknown))
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        return places
+        return self._memo.encode(data, bounds, _safe_cuts(data))
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words share a call wherever the tokenizer will part them again."""

@@ -1,11 +1,14 @@
 """The definitions of the corpus operators, written out in plain Python. Texts are given as ``{doc_id: text}``."""
 
 import re
+from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
 
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from kinrec.llm.alignment import PIECE_FILE
 from kinrec.llm.tokenizer import default_tokenizer
 
 
@@ -67,3 +70,93 @@ def components(ids, links) -> dict[int, int]:
         for a, b in links:
             labels[a] = labels[b] = min(labels[a], labels[b])
     return labels
+
+
+def kept_lines(texts: dict, params) -> dict[int, list[bool]]:
+    """Whether each line of each text stays."""
+    keys = {n: [line.strip(" \t\v\f\r") for line in lower_ascii(text).split("\n")] for n, text in texts.items()}
+    holders = defaultdict(dict)
+    for doc_id, own in keys.items():
+        for place, key in enumerate(own):
+            holders[key].setdefault(doc_id, place)
+    keepers = {key: (min if params.keep == "smallest" else max)(held) for key, held in holders.items()}
+
+    def stays(doc_id, place, key):
+        is_first = doc_id == keepers[key] and (params.keep_repeats or place == holders[key][doc_id])
+        return is_first or len(key) < params.min_chars or len(holders[key]) < params.min_documents
+
+    return {doc_id: [stays(doc_id, place, key) for place, key in enumerate(own)] for doc_id, own in keys.items()}
+
+
+@cache
+def plain_tokenizers() -> tuple[Tokenizer, SentencePieceProcessor]:
+    byte_level = Tokenizer.from_file(default_tokenizer())
+    byte_level.encode_special_tokens = True
+    return byte_level, SentencePieceProcessor(model_file=default_tokenizer(PIECE_FILE))
+
+
+def token_ranges(text) -> tuple[list, list]:
+    """``(id, start, end)`` of the tokens of both libraries, or none if a side does not spell the text."""
+    byte_level, model = plain_tokenizers()
+    encoding, ids = byte_level.encode(f" {text}", add_special_tokens=False), model.encode(text or "")
+    pieces = [model.id_to_piece(n).replace("▁", " ") for n in ids]
+    spelt = [bytes([int(piece[1:-1], 16)]) if model.is_byte(n) else piece.encode() for n, piece in zip(ids, pieces)]
+    if not text or b"".join(spelt) != f" {text}".encode():
+        return [], []
+    sides = (encoding.ids, encoding.tokens), (ids, spelt)
+    return tuple(
+        [(n, end - len(token), end) for n, token, end in zip(own, tokens, accumulate(map(len, tokens)))]
+        for own, tokens in sides
+    )
+
+
+def alignments(texts: dict) -> dict[int, dict]:
+    """The counts and the written groups of each text."""
+    result, links = {}, {}
+    for doc_id, text in texts.items():
+        side_a, side_b = ({end: n for n, _, end in tokens} for tokens in token_ranges(text))
+        cuts = sorted(side_a.keys() & side_b.keys())
+        groups = (
+            "|".join(",".join(str(ids[n]) for n in range(start + 1, end + 1) if n in ids) for ids in (side_a, side_b))
+            for start, end in zip([0, *cuts], cuts)
+        )
+        links[doc_id] = [(side_a[end], side_b[end]) for end in cuts]
+        result[doc_id] = {"n_a": len(side_a), "n_b": len(side_b), "n_groups": len(cuts), "groups": ";".join(groups)}
+    counts = Counter(link for own in links.values() for link in own)
+    highest = {id_b: count for (_, id_b), count in reversed(counts.most_common())}
+    for doc_id, own in links.items():
+        n_best = sum(counts[link] == highest[link[1]] for link in own)
+        result[doc_id] |= {"n_links": len(own), "n_best": n_best, "count_sum": sum(map(counts.get, own))}
+    return result
+
+
+def phrase_counts(rows, max_words: int) -> Counter:
+    """How often each ``(lang, words)`` occurs in rows of ``(lang, text)``. No words at all occur once per word."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower_ascii(text)):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for start in range(len(words)):
+                ends = range(start, min(start + max_words, len(words)) + 1)
+                counts.update(("und" if lang is None else lang, words[start:end]) for end in ends)
+    return counts
+
+
+def collocations(rows, params) -> list[tuple]:
+    """``(lang, rank, phrase, count, left count, right count, total, score)``."""
+    counts = phrase_counts(rows, params.max_words)
+    candidates = {key: count for key, count in counts.items() if len(key[1]) > 1 and count >= params.min_count}
+    absorbed = {
+        (lang, words[start:end])
+        for (lang, words), count in candidates.items()
+        for start, end in combinations(range(len(words) + 1), 2)
+        if end - start < len(words) and 100 * count >= params.absorb_percent * counts[lang, words[start:end]]
+    }
+    lists = defaultdict(list)
+    for lang, words in candidates.keys() - absorbed:
+        count, total = counts[lang, words], counts[lang, ()]
+        parts = [(counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
+        score, cut = min((1000 * count * total // (left * right), cut) for cut, (left, right) in enumerate(parts))
+        lists[lang].append((" ".join(words), count, *parts[cut], total, score))
+    ranked = {lang: sorted(own, key=lambda row: (-row[5], -row[1], row[0].encode())) for lang, own in lists.items()}
+    return [(lang, rank, *row) for lang, own in ranked.items() for rank, row in enumerate(own[: params.top_k], 1)]

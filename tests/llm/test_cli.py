@@ -12,6 +12,10 @@ OPERATORS = {
     "near-duplicates": "near_duplicate_groups",
     "cut-passages": "remove_repeated_passages",
     "cut-bytes": "remove_repeated_bytes",
+    "cut-lines": "remove_common_lines",
+    "phrases": "collocations",
+    "align-tokens": "align_tokens",
+    "count-links": "link_counts",
     "leaks": "find_leaks",
     "count-tokens": "count_tokens",
     "pack": "pack_sequences",

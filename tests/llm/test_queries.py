@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 import zlib
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pytest
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kinrec.llm import queries
+from kinrec.llm.collocations import PhraseParams
 from kinrec.llm.corpus import read_table
+from kinrec.llm.line_dedup import LineParams
 from tests.llm import brute_force
 from tests.llm.support import by_id, edited, frame, messy_frame, prose
 from tests.support import assert_matches_sql, assert_rows
@@ -38,11 +40,17 @@ def leaking(spark, small_shop, documents) -> set[int]:
     return {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
 
 
+def digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def crc(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4"))
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "repeated_passages", "near_duplicates"])
+@pytest.mark.parametrize(
+    "name", ["exact_copies", "repeated_passages", "near_duplicates", "common_lines", "top_collocations"]
+)
 def test_query_equals_its_sql(spark, small_shop, name):
     assert_matches_sql(getattr(queries, name)(spark, small_shop), getattr(queries, f"{name.upper()}_SQL"), small_shop)
 
@@ -86,6 +94,30 @@ def test_languages_of_held_out_documents(spark, small_shop, documents):
     assert np.mean([found[doc_id]["lang_pred"] == documents[doc_id]["lang"] for doc_id in held_out]) >= 0.97
 
 
+def test_common_lines(spark, medium_shop):
+    texts, expected = {n: row["text"] for n, row in by_id(read_table(spark, medium_shop, "documents")).items()}, []
+    for doc_id, stays in brute_force.kept_lines(texts, LineParams(keep="largest")).items():
+        kept = "\n".join(compress(texts[doc_id].split("\n"), stays))
+        expected.append((doc_id, len(stays), stays.count(False), digest(kept)))
+    assert any(row[2] for row in expected)
+    assert_rows(queries.common_lines(spark, medium_shop), expected)
+
+
+def test_aligned_tokens(spark, small_shop, documents):
+    expected = brute_force.alignments({doc_id: row["text"] for doc_id, row in documents.items()})
+    for row in expected.values():
+        groups = row.pop("groups")
+        row["groups_sha256"] = groups and digest(groups)
+    assert by_id(queries.aligned_tokens(spark, small_shop).drop("n_overlaps")) == expected
+
+
+def test_top_collocations(spark, medium_shop):
+    rows = read_table(spark, medium_shop, "documents").select("lang", "text").collect()
+    expected = brute_force.collocations(rows, PhraseParams())
+    assert expected
+    assert_rows(queries.top_collocations(spark, medium_shop), expected)
+
+
 def test_the_pipeline_packs_exactly_the_clean_documents(spark, small_shop, documents, ids, leaking):
     sets = {doc_id: brute_force.shingles(row["text"]) for doc_id, row in documents.items()}
     clean = set(brute_force.components(sets, brute_force.jaccard_links(sets)).values()) - leaking
