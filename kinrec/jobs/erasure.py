@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kinrec.jobs.intake import settings_note
 from kinrec.jobs.models import load_model, load_params, model_table
+from kinrec.operators.cosine import normed_groups
 from kinrec.operators.neighbors import build_model, neighbor_lists, refresh_lists
 from kinrec.operators.ratings import CELL, COLUMNS, eligible_items, filter_ratings, valid_ratings
 from kinrec.operators.skew import lookup, spread
@@ -61,6 +63,6 @@ def _erase(requests: DataFrame, output: Store) -> None:
             raters = lookup(remaining, turned_cold, "item_id", "left_semi").select("user_id")
             changed = materialize(changed.union(raters).distinct())
         cells = materialize(vector_cells(filter_ratings(remaining, params), USERS))
-        outdated, lists = refresh_lists(model, cells, changed.select(F.col("user_id").alias("id")), USERS, params)
+        outdated, lists = refresh_lists(model, partial(normed_groups, cells), changed.toDF("id"), USERS, params)
         unchanged = draft.read(model_table(USERS)).join(outdated, "id", "left_anti")
         draft.replace(model_table(USERS), unchanged.unionByName(neighbor_lists(lists)))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinrec.operators.cone_search import Search
 from kinrec.operators.cosine import normed_groups, pairs_in_groups
-from kinrec.operators.crowds import BestCandidates
 from kinrec.operators.neighbors import best_edges, symmetrize
 from kinrec.operators.pairing import side, with_both
 from kinrec.operators.ratings import eligible_items, likes
@@ -44,13 +44,10 @@ def cross_category_neighbors(
     """``(id, neighbor_id, neighbor_category, rank, similarity)``: each item's best partners from other categories."""
     require_positive("min_similarity", min_similarity)
     labels = categories(catalog).withColumnRenamed("item_id", "id")
-
-    def across(pairs: DataFrame) -> DataFrame:
-        return with_both(pairs, labels).where(F.col("category_a") != F.col("category_b"))
-
     groups = normed_groups(lookup(vector_cells(eligible, ITEMS), labels, "id"))
-    pairs = pairs_in_groups(groups, min_similarity, search=BestCandidates(top_k, across, ["category"]))
-    ranked = best_edges(symmetrize(across(pairs), "similarity"), top_k)
+    pairs = pairs_in_groups(groups, min_similarity, search=Search(top_k, apart="category"))
+    across = with_both(pairs, labels).where(F.col("category_a") != F.col("category_b"))
+    ranked = best_edges(symmetrize(across, "similarity"), top_k)
     named = lookup(ranked, labels.toDF("neighbor_id", "neighbor_category"), "neighbor_id")
     return named.select("id", "neighbor_id", "neighbor_category", "rank", "similarity")
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import reaches
 from kinrec.operators import crowds, pairing
+from kinrec.operators.cone_search import Search, bars_of
 from kinrec.operators.pairing import PAIR, Groups
 from kinrec.operators.skew import lookup
 from kinrec.operators.vectors import cell_product, cosine_of, dot_products, pair_products
@@ -14,6 +17,7 @@ from kinrec.sources.scratch import materialize
 
 # Bounds are tested this far below the threshold, which covers rounding.
 MARGIN = 1e-8
+KEYS, SUMS = [*PAIR, "sq_a", "sq_b"], ["n_shared", "dot"]
 
 
 def similar_pairs(
@@ -29,12 +33,7 @@ def similar_pairs(
         top_k: a promise that only each vector's best so many partners will be used. Pairs that provably are
             among the best of neither side may then be left out.
     """
-    return pairs_in_groups(normed_groups(cells, focus), threshold, strict, search_for(threshold, top_k))
-
-
-def search_for(threshold: float, top_k: int | None) -> crowds.Search:
-    """The cheapest exact search of crowded groups for these settings."""
-    return crowds.BestCandidates(top_k) if top_k and threshold > MARGIN else crowds.all_candidates
+    return pairs_in_groups(normed_groups(cells, focus), threshold, strict, Search(top_k))
 
 
 def normed_groups(cells: DataFrame, focus: DataFrame | None = None) -> Groups:
@@ -42,33 +41,55 @@ def normed_groups(cells: DataFrame, focus: DataFrame | None = None) -> Groups:
     return pairing.split_groups(cells, focus, sq=F.sum("cell_sq"))
 
 
-def pairs_in_groups(
-    groups: Groups, threshold: float, strict: bool = False, search: crowds.Search = crowds.all_candidates
-) -> DataFrame:
-    """``similar_pairs`` for ``normed_groups``.
+def pairs_in_groups(groups: Groups, threshold: float, strict: bool = False, search: Search = Search()) -> DataFrame:
+    """``similar_pairs`` for ``normed_groups``, of which those that the ``search`` does not want may be left out."""
+
+    def smaller_id_first(pairs: DataFrame) -> DataFrame:
+        return pairing.turn(pairs, F.col("id_a") < F.col("id_b"), ["id", "sq"], [*SUMS, "similarity"])
+
+    pairs, listed = pairs_and_lists(groups, threshold, strict, search)
+    if listed is None:
+        return smaller_id_first(pairs)
+    listed = smaller_id_first(listed)
+    return smaller_id_first(pairs).union(listed.dropDuplicates(PAIR) if search.top_k else listed)
+
 
-    A dot product has a part from small groups and a part from crowded ones. The second is computed for the pairs
-    that the first leaves in the running, and for those that ``search`` proposes from the crowded groups alone.
+def pairs_and_lists(
+    groups: Groups, threshold: float, strict: bool, search: Search
+) -> tuple[DataFrame, DataFrame | None]:
+    """``pairs_in_groups`` in two parts, with either id first: the pairs that share a small group, and the others.
+
+    The crowded groups are searched on their own, and the second part is None without any. With ``top_k`` it has a pair
+    once for each ``id_a`` that wants it. That search also gives each vector a bar, and a pair from the small groups
+    gets its crowded part only if it could reach the bar of either side.
     """
-    floor, keys = threshold - MARGIN, [*PAIR, "sq_a", "sq_b"]
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in SUMS))
+
+    def similar(sums: DataFrame) -> DataFrame:
+        pairs = sums.select(*KEYS, *SUMS, cosine_of("dot").alias("similarity"))
+        return pairs.where(reaches("similarity", threshold, strict))
+
+    floor = threshold - MARGIN
     if groups.crowded is None:
-        parts = _small_group_dots(groups, floor)
-    else:
-        crowded = materialize(crowds.with_reach(groups.crowded))
-        small = materialize(_small_group_dots(groups, floor, crowded.groupBy("id").agg(F.max("reach").alias("slack"))))
-        open_pairs = small.select(*keys).unionByName(search(crowded, small, floor)).distinct()
-        parts = small.unionByName(dot_products(pair_products(open_pairs, crowded)))
-    pairs = (
-        parts.groupBy(*keys)
-        .agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
-        .withColumn("similarity", cosine_of("dot"))
-        .where(reaches("similarity", threshold, strict))
-    )
-    return pairing.turn(pairs, F.col("id_a") < F.col("id_b"), ["id", "sq"], ["n_shared", "dot", "similarity"])
+        return similar(add_up(_small_group_dots(groups, floor))), None
+
+    crowded = materialize(groups.crowded.where("sq > 0"))
+    small = materialize(_small_group_dots(groups, floor, crowds.crowded_shares(crowded)))
+    found = crowds.crowd_pairs(crowded, small.where("dot < 0"), floor, search)
+    if search.top_k:
+        bars = bars_of(found)
+        for suffix in "ab":
+            small = lookup(small, pairing.side(bars, suffix), f"id_{suffix}", "left").fillna(floor, [f"bar_{suffix}"])
+        small = materialize(small.where(F.col("best_case") >= F.least("bar_a", "bar_b") - MARGIN))
+    rest = dot_products(pair_products(small.select(*KEYS).distinct(), crowded))
+    both_ways = small.select(*PAIR).union(small.select(*PAIR[::-1]))
+    return similar(add_up(small.select(*KEYS, *SUMS).union(rest))), similar(found.join(both_ways, PAIR, "left_anti"))
 
 
 def _small_group_dots(groups: Groups, floor: float, slack: DataFrame | None = None) -> DataFrame:
-    """The dot products over small groups, for all pairs that may still reach ``floor``.
+    """The dot products over small groups, with their ``best_case``, for all pairs that may still reach ``floor``.
 
     ``slack`` gives the share of each vector's norm that lies in crowded groups. By Cauchy-Schwarz those groups add
     at most the product of the two shares to a cosine.
@@ -94,4 +115,5 @@ def _small_group_dots(groups: Groups, floor: float, slack: DataFrame | None = No
         for suffix in "ab" if slack is not None else "":
             known = lookup(known, pairing.side(slack, suffix), f"id_{suffix}", "left").fillna(0.0, [f"slack_{suffix}"])
         sums = sums.unionByName(known, allowMissingColumns=True)
-    return sums.where(F.col("shard").isNotNull() | (best_case >= floor)).select(*PAIR, "sq_a", "sq_b", *terms)
+    sums = sums.withColumn("best_case", F.when(F.col("shard").isNull(), best_case).otherwise(math.inf))
+    return sums.where(F.col("best_case") >= floor).select(*KEYS, *SUMS, "best_case")

@@ -1,186 +1,104 @@
-"""Which members of crowded groups, such as the raters of a bestseller, need to be compared at all.
+"""The pairs that crowded groups alone make similar, such as those among the raters of a few bestsellers.
 
-A search takes the crowded cells ``with_reach``, the partial dot products from the small groups, and the lowest cosine
-of interest. It returns candidate pairs ``(id_a, id_b, sq_a, sq_b)``, owner first. Both searches here are exact: they
-leave out only pairs that a bound rules out.
+Features are ordered from the most crowded down. The first ``AXES`` of them share one group, in which a vector is simply
+its values there, over its norm. Every further feature has a group of its own, for the pairs whose last shared feature
+it is (as in Bayardo, Ma and Srikant, "Scaling up all pairs similarity search"). There a vector's point also has its
+value of that feature, and the norms of its features in between, hashed to ``BUCKETS`` coordinates.
+``kinrec.operators.cone_search`` finds the pairs within these groups exactly.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrec.functions.numeric import array_sum, fingerprint
+from kinrec.functions.numeric import array_sum
 from kinrec.operators import pairing
-from kinrec.operators.pairing import PAIR, PRECEDENCE, side
-from kinrec.operators.ranking import top_k_per_group
-from kinrec.operators.reach_search import meet_contenders, meet_leaders
-from kinrec.operators.skew import lookup, task_count, tiled_join, with_totals
-from kinrec.operators.vectors import cosine_of, dot_products, pair_products
-from kinrec.sources.scratch import materialize
-
-REACH_BANDS = 32
-# Finer than the rounding that orders a list, and coarser than floating-point noise.
-ORDER_STEP = 1e-13
-# Two cosines that are further apart than this cannot be rounded to the same value.
-TIE_WIDTH = 2e-9
+from kinrec.operators.cone_search import Search, search_members
+from kinrec.operators.pairing import PAIR
+from kinrec.operators.skew import lookup
+from kinrec.operators.vectors import balanced_products, cosine_of, dot_products
 
-Search = Callable[[DataFrame, DataFrame, float], DataFrame]
+AXES = 16
+BUCKETS = 16
+# A vector takes its cells along to each of its groups. One with more than this is scored by joins instead.
+MAX_CARRIED_CELLS = 1_000
 
 
-def with_reach(crowded: DataFrame) -> DataFrame:
-    """Add ``reach``: the norm of a unit vector over this feature and all its more crowded ones.
+def crowd_pairs(crowded: DataFrame, setbacks: DataFrame, floor: float, search: Search) -> DataFrame:
+    """``search_members`` for the crowded cells of vectors with a norm: sums over those cells only.
 
-    If two vectors share only crowded features, their cosine is at most the product of their reaches at the least
-    crowded of these (the prefix bound of Bayardo, Ma and Srikant, "Scaling up all pairs similarity search"). The
-    angle between that part of the vector and the feature's own axis lies from ``low`` to ``high``. It is known
-    unless the cell has several scores and a negative one among them.
+    ``setbacks`` are the pairs that other groups may pull down. Each makes both its vectors look one place further.
     """
-    magnitude = F.coalesce(array_sum(F.transform("scores", lambda score: F.abs(score))), F.abs("value"))
-    earlier = pairing.most_crowded_first().rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(magnitude * magnitude).over(earlier), F.lit(0.0))
-    angle, unknown = F.atan2(F.sqrt("before"), "value"), F.array_min("scores") < 0
-    return (
-        crowded.where(F.col("sq") > 0)
-        .withColumn("before", before)
-        .withColumn("reach", F.sqrt((F.col("before") + magnitude * magnitude) / F.col("sq")))
-        .withColumns({"low": F.when(unknown, 0.0).otherwise(angle), "high": F.when(unknown, math.pi).otherwise(angle)})
-        .drop("before")
-    )
 
+    def complete(pairs: DataFrame) -> DataFrame:
+        ends = {"least": F.least(*PAIR), "greatest": F.greatest(*PAIR)}
+        dots = dot_products(balanced_products(pairs.select(*ends.values()).toDF(*PAIR).distinct(), crowded))
+        scored = pairs.withColumns(ends).join(dots.toDF(*ends, "n_shared", "dot"), list(ends)).drop(*ends)
+        return scored.where(cosine_of("dot") >= floor)
 
-def all_candidates(crowded: DataFrame, _small: DataFrame, floor: float) -> DataFrame:
-    """The pairs that could reach ``floor`` through crowded features alone.
+    members = crowd_members(crowded, search)
+    members = with_depth(members, setbacks, search.top_k) if search.top_k else members.withColumn("depth", F.lit(1))
+    return search_members(members, floor, search, complete)
 
-    A group is cut into bands of similar reach. In a pair whose reaches multiply to ``floor``, the larger one is at
-    least its root. Only such members look for partners, and only in the bands that can make up the difference.
-    A floor of zero or less rules out nothing: then every pair is part of the answer.
-    """
-    members = crowded.select("feature", *PRECEDENCE, "sq", "reach")
-    level = F.lit(0.0)
-    if floor > 0:
-        members = members.where(F.col("reach") > 0)
-        level = F.log(F.col("reach") / math.sqrt(floor)) * REACH_BANDS / max(-math.log(floor), 0.5)
-    seekers = members.where(level >= 0).withColumn("band", F.explode(F.sequence(F.floor(-level), F.floor(level))))
-    targets = members.withColumn("band", F.floor(level))
-    key = ["feature", "band"]
-    met = tiled_join(side(seekers, "a", key), side(targets, "b", key), key)
-    reach_a, reach_b = F.col("reach_a"), F.col("reach_b")
-    seeker_leads = (reach_a > reach_b) | (reach_a == reach_b) & (F.col("id_a") < F.col("id_b"))
-    return pairing.owner_first(met.where(seeker_leads & (reach_a * reach_b >= floor)), ["sq"])
-
-
-@dataclass(frozen=True)
-class BestCandidates:
-    """The search for those of ``all_candidates`` that could be among the ``top_k`` partners of either side.
-
-    When a bestseller dominates many profiles, nearly all their pairs reach the threshold. But vectors whose crowded
-    cells are in proportion, which form a *pattern*, all rank other vectors alike, and are ranked by the share of
-    their norm that is crowded. So only the *head* of a pattern, with the largest share, is compared. A few likely
-    partners give each head a bar, and it then meets only those that could beat the bar. Each pattern ranks the first
-    members of the others once, and each vector takes the top of its pattern's ranking.
-
-    How deep must it go? ``top_k``, plus one for the vector itself, plus one for each partner that a negative part
-    from the small groups may pull down. The floor must be above zero.
-
-    Attributes:
-        top_k: the length of the lists that will be made.
-        rescore: for a measure derived from the cosine, lowers the ``dot`` of pairs or drops them. It may look at
-            ``n_shared`` and at the ``traits`` of the two ids.
-        traits: further columns of the cells, constant per vector, that set patterns apart.
-    """
 
-    top_k: int
-    rescore: Callable[[DataFrame], DataFrame] | None = None
-    traits: Sequence[str] = ()
-
-    def __call__(self, crowded: DataFrame, small: DataFrame, floor: float) -> DataFrame:
-        scaled = _in_proportion(crowded)
-        pattern = fingerprint("feature", "value", "scores", "passive", *self.traits).alias("pattern")
-        vectors = scaled.groupBy(*PRECEDENCE, "sq", "true_sq").agg(pattern, F.max("reach").alias("slack"))
-        vectors = materialize(with_depth(vectors, small.where(F.col("dot") < 0), self.top_k))
-        vectors = vectors.where(F.col("slack") * vectors.agg(F.max("slack")).first()[0] >= floor)
-        shared = {"head": F.min(F.struct("sq", "id")).id, "length": F.max("depth")}
-        vectors = materialize(with_totals(vectors, "pattern", "n_members", **shared))
-        longest, most_slack = (value or 1 for value in vectors.agg(F.max("length"), F.max("slack")).first())
-        # A member's cosines are those of its head, shrunk at most so far that they still reach the floor.
-        tie_width = TIE_WIDTH * max(most_slack, 1) ** 2 / floor
-
-        heads = vectors.where(F.col("id") == F.col("head"))
-        cells = materialize(lookup(scaled, heads.select("id", "length"), "id"))
-        dots = self._dots_between(heads, cells, floor, longest, tie_width)
-        members = _contenders(vectors, ["head"], F.col("slack"), "id", longest, tie_width)
-        members = side(members.select(*PRECEDENCE, "sq", "true_sq", "head", "rank"), "b")
-        offers = lookup(dots.repartition(task_count(dots), "head", "head_b"), members, "head_b")
-        offers = materialize(offers.where((F.col("rank_b") <= F.col("length")) & (cosine_of("dot") >= F.col("bar"))))
-        rankings = _contenders(offers, ["head", "passive_b"], cosine_of("dot"), "id_b", longest, tie_width)
-
-        met = take_places(vectors.select(*PRECEDENCE, "sq", "true_sq", "head", "depth"), rankings.drop("sq_a"))
-        met = met.where(cosine_of("dot") >= floor).withColumns({f"sq_{s}": F.col(f"true_sq_{s}") for s in "ab"})
-        return pairing.owner_first(met, ["sq"])
-
-    def _dots_between(
-        self, heads: DataFrame, cells: DataFrame, floor: float, longest: int, tie_width: float
-    ) -> DataFrame:
-        """``(head, head_b, sq_a, dot, length, bar)`` for all heads that can be among the ``length`` best of another.
-
-        Passive and other heads have separate bars, since a passive one must not displace a pair that is asked for.
-        """
-        sided = ["sq", "passive"]
-
-        def dots_of(met: DataFrame) -> DataFrame:
-            dots = dot_products(pair_products(pairing.owner_first(met, sided).distinct(), cells))
-            dots = self.rescore(dots) if self.rescore else dots
-            dots = materialize(dots.where(cosine_of("dot") >= floor).select(*pairing.both_sides(["id", *sided]), "dot"))
-            return dots.unionByName(pairing.turn(dots.where("id_a != id_b"), F.lit(False), ["id", *sided], ["dot"]))
-
-        owner = ["id_a", "passive_b"]
-        wanted = heads.select(F.col("id").alias("id_a"), "passive", "length")
-        wanted = wanted.withColumn("passive_b", F.explode(F.lit([False, True]))).where("NOT (passive AND passive_b)")
-        likely = dots_of(meet_leaders(cells, self.top_k + 1, longest)).withColumn("bar", cosine_of("dot") - tie_width)
-        places = top_k_per_group(likely, owner, [F.desc("bar")], longest).withColumnRenamed("rank", "length")
-        bars = wanted.join(places, [*owner, "length"], "left")
-        bars = materialize(bars.select(*owner, "length", F.greatest("bar", F.lit(floor)).alias("bar")))
-        dots = lookup(dots_of(meet_contenders(cells, bars)), bars, owner).where(cosine_of("dot") >= F.col("bar"))
-        return dots.select(F.col("id_a").alias("head"), F.col("id_b").alias("head_b"), "sq_a", "dot", "length", "bar")
-
-
-def with_depth(vectors: DataFrame, setbacks: DataFrame, top_k: int) -> DataFrame:
-    """Add ``depth``: how many places of a ranking a vector needs if each of its pairs in ``setbacks`` may fall out."""
+def crowded_shares(crowded: DataFrame) -> DataFrame:
+    """``(id, slack)``: the crowded share of each norm. Crowded groups add at most the product of two to a cosine."""
+    return crowded.where("sq > 0").groupBy("id").agg(F.sqrt(F.sum(_magnitude() ** 2 / F.col("sq"))).alias("slack"))
+
+
+def with_depth(vectors: DataFrame, setbacks: DataFrame, places: int) -> DataFrame:
+    """Add ``depth``: how far a vector must look for so many ``places`` if each of its ``setbacks`` may fall out."""
     counts = setbacks.select(F.explode(F.array(*PAIR)).alias("id")).groupBy("id").count()
-    depth = (top_k + 1 + F.coalesce("count", F.lit(0))).cast("int")
-    return vectors.join(counts, "id", "left").withColumn("depth", depth).drop("count")
+    depth = (places + F.coalesce("count", F.lit(0))).cast("int")
+    return lookup(vectors, counts, "id", "left").withColumn("depth", depth).drop("count")
+
+
+def crowd_members(crowded: DataFrame, search: Search) -> DataFrame:
+    """The members of all groups, as ``cone_search`` describes them, but for their depth."""
+    largest = crowded.select("feature", "crowd").distinct().orderBy(F.desc("crowd"), "feature").take(AXES + 1)
+    axes = [row.feature for row in largest[:AXES]]
+    feature, value, so_far = F.col("feature"), F.col("value"), pairing.most_crowded_first()
+    on_axis = feature.isin(axes)
+
+    point = [F.sum(F.when(feature == axis, value)).over(so_far) for axis in axes]
+    if len(largest) > AXES:
+        bucket = F.when(~on_axis, F.pmod(F.xxhash64(feature), F.lit(BUCKETS)))
+        earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+        point.append(F.when(~on_axis, value))
+        point += [F.sqrt(F.sum(F.when(bucket == n, _magnitude() ** 2)).over(earlier)) for n in range(BUCKETS)]
+    point += [F.sqrt(F.sum(square).over(so_far)) for square in _conflict_squares()]
+
+    n_bounded = F.count("*").over(so_far)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Two vectors share no more cells than either has, so their points can be damped as their cosine will be.
+    scale = F.sqrt(n_bounded / (n_bounded + search.damping) / F.col("sq"))
+    cell = F.when(F.col("n_cells") <= MAX_CARRIED_CELLS, F.struct(feature, value, "scores"))
+    members = crowded.withColumn("n_cells", F.count("*").over(whole)).select(
+        F.when(on_axis, axes[0] if axes else None).otherwise(feature).alias("group"),
+        "id",
+        "sq",
+        (F.xxhash64(search.apart) if search.apart else F.col("passive").cast("long")).alias("clan"),
+        F.array(*(F.coalesce(coordinate, F.lit(0.0)) * scale for coordinate in point)).alias("point"),
+        F.nullif(F.collect_list(cell).over(whole), F.array()).alias("cells"),
+        n_bounded.alias("n_bounded"),
+        (n_bounded >= F.count_if(on_axis).over(whole)).alias("closes"),
+    )
+    query = F.concat(F.slice("point", 1, len(point) - 2), F.reverse(F.slice("point", -2, 2)))
+    return members.where("closes").drop("closes").withColumn("query", query)
 
 
-def take_places(vectors: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Pair each vector, as side a, with the others in the first ``depth`` places of the ranking of its ``head``."""
-    places = vectors.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
-    return lookup(side(places, "a", ["head", "rank"]), rankings, ["head", "rank"]).where("id_a != id_b")
+def _magnitude() -> Column:
+    return F.coalesce(array_sum(F.transform("scores", lambda score: F.abs(score))), F.abs("value"))
 
 
-def _in_proportion(crowded: DataFrame) -> DataFrame:
-    """Scale each vector so that its largest crowded value is 1 or -1. Cosines stay, and ``true_sq`` is the old norm.
+def _conflict_squares() -> list[Column]:
+    """The squares of three coordinates for cells with several scores. A query has the last two the other way round.
 
-    A vector with several scores in a cell is left alone, as scaling could change which of its products are equal.
+    Equal products of two such cells count once, which raises their sum if they are negative. That gain is at most the
+    negative products that are left after those of each cell's lowest score, plus the smaller of those two families.
     """
-    own = Window.partitionBy("id")
-    largest, is_plain = F.max(F.abs("value")).over(own), F.count("scores").over(own) == 0
-    sized = crowded.withColumn("scale", F.when(is_plain & (largest > 0), largest).otherwise(1.0))
-    scaled = {"true_sq": F.col("sq"), "sq": F.col("sq") / F.col("scale") ** 2, "value": F.col("value") / F.col("scale")}
-    return sized.withColumns(scaled)
-
-
-def _contenders(rows: DataFrame, keys: list[str], value: Column, id_col: str, k: int, tie_width: float) -> DataFrame:
-    """The rows that can be among the first ``k`` by rounded value and then id, with the best ``rank`` each can get."""
-    width = math.ceil(tie_width / ORDER_STEP)
-    levelled = rows.withColumn("level", F.rint(value / ORDER_STEP).cast("long"))
-    last = top_k_per_group(levelled.select(*keys, "level"), keys, [F.desc("level")], k).where(F.col("rank") == k)
-    near = lookup(levelled, last.select(*keys, (F.col("level") - width).alias("lowest")), keys, "left")
-    near = top_k_per_group(near.where("lowest IS NULL OR level >= lowest"), [*keys, "level"], [id_col], k)
-    surely_before = Window.partitionBy(*keys).orderBy(F.desc("level")).rangeBetween(Window.unboundedPreceding, -width)
-    placed = near.withColumn("rank", (F.count("*").over(surely_before) + F.col("rank")).cast("int"))
-    return placed.where(F.col("rank") <= k).drop("level", "lowest")
+    positive = array_sum(F.filter("scores", lambda score: score > 0))
+    lowest = F.when(F.col("scores").isNotNull(), F.greatest(-F.array_min("scores"), F.lit(0.0)))
+    other_negative = array_sum(F.filter("scores", lambda score: (score < 0) & (score > -lowest)))
+    return [positive * lowest, positive**2, other_negative**2]

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import DECIMALS, reaches
+from kinrec.operators.cone_search import Search
 from kinrec.operators.cosine import MARGIN, normed_groups, pairs_in_groups
-from kinrec.operators.crowds import BestCandidates, with_reach
+from kinrec.operators.crowds import crowded_shares
 from kinrec.operators.neighbors import rank_neighbors, symmetrize
 from kinrec.operators.pairing import PAIR, side, turn, with_both
 from kinrec.operators.ratings import of_eligible_items
@@ -28,7 +29,7 @@ def varied_recommendations(ratings: DataFrame, params: ModelParams = ModelParams
     eligible = store_eligible(ratings, params)
     cells = vector_cells(of_eligible_items(eligible, ratings, params), ITEMS)
     groups = normed_groups(cells)
-    pairs = materialize(pairs_in_groups(groups, params.min_similarity, search=BestCandidates(params.top_k)))
+    pairs = materialize(pairs_in_groups(groups, params.min_similarity, search=Search(params.top_k)))
     lists = ItemRecommender(eligible, rank_neighbors(symmetrize(pairs, "similarity"), params.top_k)).recommendations()
     if groups.crowded is not None:
         lists = materialize(lists.where(F.col("score") > 0))
@@ -64,8 +65,7 @@ def diversify(
 
 def _crowded_pairs_within(lists: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
     """The pairs in one user's list that crowded groups alone could make similar. A model may have left those out."""
-    slack = with_reach(crowded).groupBy("id").agg(F.max("reach").alias("slack"))
-    entries = lookup(lists.select("user_id", F.col("item_id").alias("id")), slack, "id")
+    entries = lookup(lists.select("user_id", F.col("item_id").alias("id")), crowded_shares(crowded), "id")
     entries = entries.repartition(task_count(lists), "user_id")
     together = side(entries, "a", ["user_id"]).join(side(entries, "b", ["user_id"]), "user_id").where("id_a < id_b")
     return together.where(F.col("slack_a") * F.col("slack_b") >= threshold - MARGIN).select(*PAIR).distinct()

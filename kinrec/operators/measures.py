@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import reaches, rounded
-from kinrec.operators.cosine import normed_groups, pairs_in_groups
-from kinrec.operators.crowds import BestCandidates
+from kinrec.operators.cone_search import Search
+from kinrec.operators.correlation import MIN_RELATIVE_VARIANCE
+from kinrec.operators.cosine import MARGIN, normed_groups, pairs_in_groups
 from kinrec.operators.neighbors import best_edges, nearest_neighbors, symmetrize
-from kinrec.operators.overlap import OnlyBest, overlap_sums
-from kinrec.operators.pairing import most_crowded_first
+from kinrec.operators.overlap import BestCorrelated, overlap_sums
 from kinrec.operators.ratings import highest_scores, likes
 from kinrec.operators.skew import with_totals
 from kinrec.operators.vectors import vector_cells, vector_keys
@@ -19,9 +21,8 @@ from kinrec.sources.scratch import materialize
 
 # The 95th percentile of chi-squared with one degree of freedom.
 SIGNIFICANT_LLR = 3.84
-# Below these, a centred vector or a relative variance is rounding noise.
+# Below this, a centred vector is rounding noise.
 MIN_CENTRED_SQ = 1e-9
-MIN_RELATIVE_VARIANCE = 1e-12
 
 
 def jaccard_neighbors(eligible: DataFrame, top_k: int = 30, min_shared: int = 2) -> DataFrame:
@@ -60,25 +61,14 @@ def adjusted_cosine_neighbors(
     require_positive("min_similarity", min_similarity)
     values = with_totals(materialize(highest_scores(eligible)), "user_id", "n_items", mean=F.avg("score"))
     centred = vector_cells(values.withColumn("score", F.col("score") - F.col("mean")), ITEMS, assume_unique=True)
-
-    def shrunk(count: Column) -> Column:
-        return count / (count + damping)
-
-    def shrink_dots(pairs: DataFrame) -> DataFrame:
-        return pairs.withColumn("dot", F.col("dot") * shrunk(F.col("n_shared")))
-
-    def search(crowded: DataFrame, small: DataFrame, floor: float) -> DataFrame:
-        # Two items share no more crowded users than either has, so their reaches shrink along with the cosine.
-        depth = F.count("*").over(most_crowded_first())
-        crowded = crowded.where(F.col("sq") >= MIN_CENTRED_SQ)
-        crowded = crowded.withColumn("reach", F.col("reach") * F.sqrt(shrunk(depth)))
-        return BestCandidates(top_k, shrink_dots)(crowded, small, floor)
-
+    groups = normed_groups(centred)
+    if groups.crowded is not None:
+        groups = replace(groups, crowded=groups.crowded.where(F.col("sq") >= MIN_CENTRED_SQ))
     # Shrinking only lowers a positive cosine, so the threshold can prune before it.
     pairs = (
-        pairs_in_groups(normed_groups(centred), min_similarity, search=search)
+        pairs_in_groups(groups, min_similarity, search=Search(top_k, damping))
         .where(F.least("sq_a", "sq_b") >= MIN_CENTRED_SQ)
-        .withColumn("similarity", F.col("similarity") * shrunk(F.col("n_shared")))
+        .withColumn("similarity", F.col("similarity") * (F.col("n_shared") / (F.col("n_shared") + damping)))
         .where(reaches("similarity", min_similarity))
     )
     return _lists(pairs, "similarity", rounded("similarity"), top_k)
@@ -98,7 +88,8 @@ def pearson_neighbors(
 
     correlation = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a") * scatter("b", "b")))
     counts = varies("a") & varies("b") & reaches(correlation, min_similarity, USERS.strict)
-    a, b, only = F.col("score_a"), F.col("score_b"), OnlyBest(top_k, F.when(counts, rounded(correlation)))
+    a, b = F.col("score_a"), F.col("score_b")
+    only = BestCorrelated(top_k, F.when(counts, rounded(correlation)), "score", min_similarity - MARGIN)
     sums = overlap_sums(cells, min_shared, only, a=a, b=b, aa=a * a, bb=b * b, ab=a * b)
     return _lists(sums.where(counts).withColumn("similarity", correlation), "similarity", rounded("similarity"), top_k)
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import rounded
-from kinrec.operators.cosine import normed_groups, pairs_in_groups, search_for, similar_pairs
+from kinrec.operators.cone_search import Search
+from kinrec.operators.cosine import normed_groups, pairs_and_lists
 from kinrec.operators.pairing import Groups
 from kinrec.operators.ranking import normalize_by_max, top_k_per_group
 from kinrec.operators.ratings import filter_ratings
@@ -50,8 +51,14 @@ def rank_neighbors(edges: DataFrame, k: int) -> DataFrame:
 
 def nearest_neighbors(cells: DataFrame, axis: Axis, params: ModelParams = ModelParams()) -> DataFrame:
     """The cosine model of any vectors in the form of ``vector_cells``."""
-    pairs = similar_pairs(cells, params.min_similarity, axis.strict, top_k=params.top_k)
-    return rank_neighbors(symmetrize(pairs, "similarity"), params.top_k)
+    return rank_neighbors(_contending_edges(normed_groups(cells), axis, params), params.top_k)
+
+
+def _contending_edges(groups: Groups, axis: Axis, params: ModelParams) -> DataFrame:
+    """Edges that reach the threshold, among them the best ``top_k`` of each id."""
+    pairs, listed = pairs_and_lists(groups, params.min_similarity, axis.strict, Search(params.top_k))
+    edges = symmetrize(pairs, "similarity")
+    return edges if listed is None else edges.union(listed.select("id_a", "id_b", "similarity"))
 
 
 def build_model(
@@ -117,19 +124,14 @@ def hubness(model: DataFrame) -> DataFrame:
 
 
 def refresh_lists(
-    model: DataFrame,
-    cells: DataFrame,
-    changed: DataFrame,
-    axis: Axis,
-    params: ModelParams,
-    groups_of: Callable[[DataFrame, DataFrame], Groups] = normed_groups,
+    model: DataFrame, groups_of: Callable[[DataFrame], Groups], changed: DataFrame, axis: Axis, params: ModelParams
 ) -> tuple[DataFrame, DataFrame]:
-    """Bring a model in line with ``cells`` after the vectors in ``changed``, a table of ``id``, changed or vanished.
+    """Bring a model up to date after the vectors in ``changed``, a table of ``id``, changed or vanished.
 
     Similarities are computed anew only for the changed ids and for the owners of full lists that held one of them,
     since such a list may have to refill from beyond its end. Every other list already knows all its unchanged
     partners that can matter. Returns the ids whose lists are out of date, and the lists that replace them.
-    ``groups_of`` gives the groups of the cells for a focus, and may draw on sums that are on record.
+    ``groups_of`` gives the ``normed_groups`` of the present cells for a focus, perhaps from sums on record.
     """
     holders = (
         lookup(model, _as_neighbors(changed).withColumn("changed", F.lit(True)), "neighbor_id", "left")
@@ -140,9 +142,7 @@ def refresh_lists(
     touched = materialize(_any_anew(changed.select("id", F.lit(True).alias("anew")), holders))
     focus = touched.where("anew").select("id")
 
-    search = search_for(params.min_similarity, params.top_k)
-    pairs = pairs_in_groups(groups_of(cells, focus), params.min_similarity, axis.strict, search)
-    fresh = materialize(symmetrize(pairs, "similarity"))
+    fresh = materialize(_contending_edges(groups_of(focus), axis, params))
     outdated = _any_anew(touched, fresh.withColumn("anew", F.lit(False)))
     others = model.join(outdated.where(~F.col("anew")), "id", "left_semi")
     standing = lookup(others, _as_neighbors(focus), "neighbor_id", "left_anti")

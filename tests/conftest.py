@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from kinrec.operators import pairing, reach_search, running, skew
+from kinrec.operators import cone_search, correlation, crowds, pairing, running, skew
 from kinrec.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
@@ -70,4 +70,14 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 6)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
     monkeypatch.setattr(skew, "TILE_SIDE", 4)
-    monkeypatch.setattr(reach_search, "LEAF_SIZE", 3)
+    monkeypatch.setattr(crowds, "AXES", 2)
+    monkeypatch.setattr(crowds, "BUCKETS", 2)
+    monkeypatch.setattr(correlation, "COMMON_SUPPORT", 6)
+
+
+@pytest.fixture
+def crowds_are_huge(everything_is_hot, monkeypatch):
+    """Also cut crowds into many tiles and rounds, and score all but the shortest vectors by joins."""
+    monkeypatch.setattr(cone_search, "NUMBERS_PER_TILE", 60)
+    monkeypatch.setattr(cone_search, "ROUND_GROWTH", 4)
+    monkeypatch.setattr(crowds, "MAX_CARRIED_CELLS", 2)

@@ -84,6 +84,9 @@ def test_pearson_with_many_users_who_agree_on_the_bestsellers(request, spark, cr
     tastes = [(1, 2, 3, 5), (2, 3, 4, 6), (5, 4, 1, 1), (3, 3, 3, 3), (1, 3, 2, 5)]
     rows = [(user, item, score) for user in range(50) for item, score in enumerate(rng.choice(tastes))]
     rows += [(user, 10 + user // 3, rng.choice((-1, 1, 5))) for user in range(36)]
+    # Two more common supports, and some rare ones.
+    rows += [(user, item, rng.randint(1, 5)) for user in range(50, 70) for item in (user % 2, 2, 3, 4)]
+    rows += [(user, item, rng.randint(1, 5)) for user in range(70, 80) for item in rng.sample(range(5), 3 + user % 3)]
 
     def pearson(a, b, shared):
         x, y = [a[item] for item in shared], [b[item] for item in shared]

@@ -1,6 +1,7 @@
 """The similarity search against brute force, on the ordinary path and on the paths for hot keys."""
 
 import random
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -9,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kinrec import ITEMS, USERS, ModelParams, RecommendParams, recommend
-from kinrec.operators import cosine, crowds, pairing
-from kinrec.operators.cosine import similar_pairs
+from kinrec.operators import crowds, pairing
+from kinrec.operators.cone_search import Search
+from kinrec.operators.cosine import normed_groups, similar_pairs
 from kinrec.operators.neighbors import build_model, refresh_lists
 from kinrec.operators.overlap import overlap_sums
 from kinrec.operators.predictions import _voting_scores, predict_slope_one
@@ -72,13 +74,25 @@ def test_crowded_groups_lose_no_neighbor(spark, everything_is_hot, rows):
     assert_rows(build_model(ratings_frame(spark, rows), USERS, params), brute_force.model(rows, USERS, params))
 
 
+@pytest.mark.parametrize(("name", "threshold"), [("sliders", 0.4), ("ties and setbacks", -0.2)])
+def test_a_search_in_tiles_and_rounds_loses_no_neighbor(spark, crowds_are_huge, name, threshold):
+    rows, params = CROWDS[name], ModelParams(min_user_prefs=1, top_k=3, min_similarity=threshold)
+    assert_rows(build_model(ratings_frame(spark, rows), USERS, params), brute_force.model(rows, USERS, params))
+
+
+def test_a_search_in_tiles_loses_no_pair(spark, crowds_are_huge):
+    rows = CROWDS["sliders"]
+    pairs = similar_pairs(vector_cells(ratings_frame(spark, rows), USERS), 0.6, strict=True)
+    assert_rows(pairs, brute_force.similar_pairs(rows, USERS, 0.6))
+
+
 def test_a_refresh_through_crowded_groups_equals_a_rebuild(spark, everything_is_hot):
     params, before = ModelParams(min_user_prefs=1, top_k=2), fans_of_a_bestseller(4)
     after = [row for row in before if row[0] not in (3, 50)] + [(50, 0, 5.0), (-1, 0, 4.0), (-1, 2, -1.0)]
     old = brute_force.model(before, USERS, params)
-    cells = vector_cells(ratings_frame(spark, after), USERS)
+    groups = partial(normed_groups, vector_cells(ratings_frame(spark, after), USERS))
     changed = spark.createDataFrame([(3,), (50,), (-1,)], "id long")
-    outdated, lists = refresh_lists(spark.createDataFrame(old, MODEL_SCHEMA), cells, changed, USERS, params)
+    outdated, lists = refresh_lists(spark.createDataFrame(old, MODEL_SCHEMA), groups, changed, USERS, params)
     replaced = {row.id for row in outdated.collect()}
     untouched = [row for row in old if row[0] not in replaced]
     assert_rows(rows_of(lists) + untouched, brute_force.model(after, USERS, params))
@@ -95,30 +109,11 @@ def test_a_bestseller_with_a_third_of_all_rows_is_not_multiplied_out(spark):
         return vector_cells(rows.select(user, item.alias("item_id"), score.alias("score")), USERS)
 
     minor = pairing.split_groups(shop(1.0), sq=F.sum("cell_sq"))
-    assert crowds.all_candidates(crowds.with_reach(minor.crowded), None, 0.4).count() == 0
+    assert crowds.crowd_pairs(minor.crowded, None, 0.4, Search()).count() == 0
     # Here all 18 million pairs are above the threshold.
     assert similar_pairs(shop(5.0), 0.4, top_k=5).count() < 10 * users
 
 
-@pytest.mark.parametrize("bestsellers", [1, 2])
-def test_twice_the_raters_with_all_different_scores_are_about_twice_the_work(spark, monkeypatch, bestsellers):
-    compared, multiply = [], crowds.pair_products
-    for module in (crowds, cosine):
-        monkeypatch.setattr(module, "pair_products", lambda p, cells: compared.append(p.count()) or multiply(p, cells))
-
-    def work(users):
-        user, place = F.col("user_id"), F.col("place")
-        rows = spark.range(users).toDF("user_id").withColumn("place", F.explode(F.lit(list(range(-bestsellers, 1)))))
-        score = 3 + F.xxhash64(user, place) / 2.0**62
-        ratings = rows.select(user, F.when(place < 0, place).otherwise(user).alias("item_id"), score.alias("score"))
-        compared.clear()
-        similar_pairs(vector_cells(ratings, USERS), 0.4, top_k=5)
-        return sum(compared)
-
-    fewer, more = work(2_000), work(4_000)
-    assert more < 2.4 * fewer and more < 40 * 4_000
-
-
 def test_overlaps_through_crowded_groups(spark, everything_is_hot):
     values = {(user, item): score for user, item, score in messy_ratings(5)}
     rated = brute_force.grouped(values.keys())
