@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.jobs.intake import QUARANTINE, admit_lines, settings_note
-from kinrec.operators.neighbors import build_model
+from kinrec.operators.neighbors import build_model, neighbor_lists
 from kinrec.operators.recommend import ItemRecommender
 from kinrec.operators.skew import lookup, salted_join
 from kinrec.params import Axis, ModelParams, RecommendParams
 from kinrec.sources import text
-from kinrec.sources.export import require_exportable
+from kinrec.sources.export import export_together, require_exportable
 from kinrec.sources.files import Folder
 from kinrec.sources.scratch import materialize
 from kinrec.sources.store import Store
@@ -48,7 +48,7 @@ def publish_text_recommendations(
     model_path: str | None = None,
     lists_path: str | None = None,
 ) -> None:
-    """From rating lines to the item model and each user's recommendations, all as text. A rerun replaces both.
+    """From rating lines to the item model and each user's recommendations, as text. A rerun replaces both or neither.
 
     The paths default to ``model`` and ``recommendations`` in the output, which also gets the quarantine.
     """
@@ -58,15 +58,16 @@ def publish_text_recommendations(
         raise ValueError("the model and the recommendations need different folders")
     with output.update() as draft:
         fitted = ItemRecommender.fit(admit_lines(draft, lines, strict), model_params, params)
-        text.write_recommendations(fitted.recommendations(), lists_path)
-        text.write_neighbors(fitted.model, model_path)
+        model_lines = text.neighbor_lines(neighbor_lists(fitted.model))
+        list_lines = text.recommendation_lines(fitted.recommendations())
+        export_together({model_path: model_lines, lists_path: list_lines}, "text")
         draft.notes.update(settings=settings_note(model_params, params), model_path=model_path, lists_path=lists_path)
 
 
 def _export_path(output: Store, path: str | None, default: str) -> str:
     """The folder to export to, checked before any work is done."""
     path = str(path or f"{output.path}/{default}")
-    require_exportable(Folder(output.spark, path))
+    require_exportable(output.spark, path)
     return path
 
 

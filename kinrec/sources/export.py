@@ -1,43 +1,108 @@
-"""Plain folders of files at a path that the caller names, for readers that know nothing of stores."""
+"""Plain folders of files at a path that the caller names, for readers that know nothing of stores.
+
+An export is written beside its path, as ``_<name>.exports/<time>/next``, by tasks that each put their own files in
+place. A seal with its size comes last. The commit is two renames of whole folders, however many files there are: the
+path becomes ``previous``, and ``next`` becomes the path. So the path never shows a mixture, and nothing is deleted.
+
+A commit that fails is undone. If the process dies between the renames, or in the middle of one on a store that copies
+folders file by file, ``locate`` finds a folder that is whole, and the next export to the path mends it.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from kinrec.sources.files import Folder, TemporaryFolder
+from kinrec.sources.files import Folder
 
-MARKER, SUCCESS = "_EXPORT", "_SUCCESS"
-PREVIOUS = "_previous"
+SEAL, SEAL_BYTES = "_EXPORT", 20
+NEXT, PREVIOUS = "next", "previous"
+# Nobody reads a folder before it is sealed, so tasks need not leave the moving of their files to the driver.
+TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
-def require_exportable(folder: Folder) -> None:
-    """Refuse a folder that holds anything but an earlier export."""
-    if folder.names() and MARKER not in folder:
-        raise FileExistsError(f"{folder.location} holds files that are not an export")
+def export(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Make ``path`` a folder of part files with these rows. It must be new, empty or an earlier export."""
+    export_together({path: rows}, file_format)
 
 
-def export(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write rows as part files directly in ``path``, which must be new, empty or an earlier export.
-
-    The files of an earlier export are kept, under ``_previous/<time>``, which readers of the folder skip. They make
-    way only once all new files are written, and ``_SUCCESS`` is absent while that happens.
-    """
-    target = Folder(rows.sparkSession, path)
-    require_exportable(target)
-    if MARKER not in target:
-        target.create_text(MARKER, "")
-    staging = TemporaryFolder(rows.sparkSession, str(path), hidden=True)
+def export_together(tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
+    """``export`` several tables by path. None is committed before all are written, and a failure undoes them all."""
+    targets = [_Target(rows.sparkSession, path) for path, rows in tables.items()]
+    for target in targets:
+        target.require_exportable()
+    runs = [target.stage(rows, file_format) for target, rows in zip(targets, tables.values())]
+    renamed = []
     try:
-        rows.write.format(file_format).mode("append").save(staging.path)
-        archive = Folder(rows.sparkSession, f"{path}/{PREVIOUS}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
-        target.move(_output_files(target), archive)
-        staging.move(_output_files(staging)[::-1], target)
-    finally:
-        staging.remove()
+        for target, run in zip(targets, runs):
+            for source, destination in ((target.folder, run / PREVIOUS), (run / NEXT, target.folder)):
+                if source.exists():
+                    source.rename(destination)
+                    renamed.append((source, destination))
+    except BaseException:
+        for source, destination in reversed(renamed):
+            destination.rename(source)
+        raise
+
+
+def require_exportable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` for a folder that holds anything but an earlier export."""
+    _Target(spark, path).require_exportable()
+
+
+def locate(spark: SparkSession, path: str) -> str:
+    """Where to read the export at ``path``: there, unless a commit was cut short. Raises if files have gone missing."""
+    target = _Target(spark, path)
+    for folder in (target.folder, *target.unfinished()):
+        if _is_whole(folder):
+            return folder.location
+    if SEAL in target.folder:
+        raise OSError(f"{target.folder.location} has lost some of the files that were exported to it")
+    return target.folder.location
+
+
+def earlier_exports(spark: SparkSession, path: str) -> list[str]:
+    """The folders that exports to ``path`` have replaced or left unfinished, oldest first, for a retention policy."""
+    target, current = _Target(spark, path), locate(spark, path)
+    folders = (run / name for run in target.runs() for name in run.names())
+    return [folder.location for folder in folders if folder.location != current]
+
+
+class _Target:
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.folder = Folder(spark, path)
+        parent, _, name = self.folder.location.rpartition("/")
+        self._history = Folder(spark, f"{parent}/_{name}.exports")
+
+    def runs(self) -> list[Folder]:
+        return [self._history / name for name in self._history.names()]
+
+    def unfinished(self) -> list[Folder]:
+        """The two folders of each run that began its commit after the last one that ended it, newest first."""
+        folders = []
+        for run in reversed(self.runs()):
+            if NEXT not in run:
+                break
+            if PREVIOUS in run or SEAL in run / NEXT:
+                folders += [run / PREVIOUS, run / NEXT]
+        return folders
+
+    def require_exportable(self) -> None:
+        names = self.folder.names()
+        is_torn = all(name.startswith(("part-", "_")) for name in names) and self.unfinished()
+        if names and SEAL not in names and not is_torn:
+            raise FileExistsError(f"{self.folder.location} holds files that are not an export")
+
+    def stage(self, rows: DataFrame, file_format: str) -> Folder:
+        run = self._history / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        staged = run / NEXT
+        rows.write.format(file_format).options(**TASKS_COMMIT).save(staged.location)
+        staged.create_text(SEAL, str(staged.size()).zfill(SEAL_BYTES))
+        return run
 
 
-def _output_files(folder: Folder) -> list[str]:
-    """What Spark has written to a folder, the mark of success first."""
-    return [name for name in folder.names() if name == SUCCESS or name.startswith("part-")]
+def _is_whole(folder: Folder) -> bool:
+    return SEAL in folder and folder.size() >= int(folder.read_text(SEAL)) + SEAL_BYTES

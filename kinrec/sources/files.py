@@ -19,7 +19,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        context = spark.sparkContext
+        self._spark, context = spark, spark.sparkContext
         self._to_path = context._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(str(path))
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
@@ -37,9 +37,16 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self._path, name))
 
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self.location}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._fs.exists(self._path)
+
     def names(self) -> list[str]:
         """The names of the entries directly in the folder, sorted; none if it does not exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
@@ -68,12 +75,10 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(target.toString())
 
-    def move(self, names: list[str], destination: Folder) -> None:
-        """Move entries, in the given order, to another folder of the same file system."""
-        for name in names:
-            self._fs.mkdirs(destination._path)
-            if not self._fs.rename(self._to_path(self._path, name), self._to_path(destination._path, name)):
-                raise OSError(f"cannot move {name} from {self.location} to {destination.location}")
+    def rename(self, destination: Folder) -> None:
+        """Give the folder another, unused path on the same file system."""
+        if destination.exists() or not self._fs.rename(self._path, destination._path):
+            raise OSError(f"cannot rename {self.location} to {destination.location}")
 
 
 class TemporaryFolder(Folder):

@@ -1,36 +1,38 @@
 """Published tables: plain Parquet or text folders that change together and are never seen half written.
 
 Every write goes to a new folder. A numbered JSON manifest, created last, names the folders that make up each table,
-so a job that stops early leaves the previous version in force. A merge writes only the changed keys as one more
-layer, and a read takes each key from the newest layer that has it. There must be one writer per store at a time.
-Nothing is deleted: ``Store.superseded`` lists what a retention policy may remove.
+so a job that stops early leaves the previous version in force. A table is just the rows in its folders, for any reader.
+One that is updated by key has a folder per hash bucket, and an update writes the buckets that it touches anew. A
+store has one writer at a time. Nothing is deleted: ``Store.superseded`` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
 
 import copy
 import json
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import datetime, timezone
-from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinrec.operators.skew import clustered, lookup
+from kinrec.operators.skew import lookup, restrict, task_count
+from kinrec.sources import buckets
+from kinrec.sources.buckets import Buckets
 from kinrec.sources.files import Folder
-from kinrec.sources.scratch import scratch_path, scratch_scope
+from kinrec.sources.scratch import materialize, scratch_path, scratch_scope
 
 MANIFESTS = "_versions"
 STAGING = "_staging"
-LAYER_NAME = re.compile(r".+-(?P<written>\d{8}T\d{12})-[0-9a-f]{8}")
-MAX_LAYERS = 8
-REMOVED = "_removed"
+WRITE_NAME = re.compile(r".+-(?P<written>\d{8}T\d{12})-[0-9a-f]{8}")
+PART = "kinrec_part"
 
 
 class Snapshot:
@@ -47,93 +49,131 @@ class Snapshot:
         return name in self.tables
 
     def folders(self, name: str) -> list[str]:
-        """The folders of a table, oldest first. A table that was last replaced has exactly one."""
+        """The folders that hold the rows of a table. One that was last replaced without keys has exactly one."""
+        return [f"{self._path}/{folder}" for folder in self._table(name)["folders"] if folder]
+
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The rows of a table. With ``near``, rows with all its keys or its first, only the buckets of those."""
+        table = self._table(name)
+        if near is None or not table["buckets"]:
+            return self._scan(name, table["folders"])
+        return self._scan(name, [table["folders"][n] for n in Buckets(**table["buckets"]).touched_by(near)])
+
+    def read_by(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a table with keys whose first key, an id, occurs in the column of that name in ``wanted``."""
+        id_col = self._table(name)["buckets"]["keys"][0]
+        return restrict(self.read(name, wanted.select(id_col)), wanted, id_col)
+
+    def _table(self, name: str) -> dict:
         if name not in self.tables:
             raise LookupError(f"{self._path} has no published table {name!r}")
-        return [f"{self._path}/{layer}" for layer in self.tables[name]["layers"]]
+        return self.tables[name]
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
-        rows = self._combine(name, self.folders(name))
-        return rows.where(F.col(REMOVED).isNull()).drop(REMOVED) if self.tables[name]["keys"] else rows
-
-    def _combine(self, name: str, folders: list[str]) -> DataFrame:
+    def _scan(self, name: str, folders: list[str | None]) -> DataFrame:
         table = self.tables[name]
-        keys, schema = table["keys"], StructType.fromJson(table["schema"])
-        if keys:
-            schema.add(REMOVED, "boolean")
-        reader = self.spark.read.format(table["format"]).schema(schema)
-        if not keys or len(folders) == 1:
-            return reader.load(folders)
-        layers = [reader.load(folder).withColumn("_layer", F.lit(n)) for n, folder in enumerate(folders)]
-        newest = reduce(DataFrame.union, layers[1:]).groupBy(*keys).agg(F.max("_layer").alias("_newest"))
-        rows = lookup(reduce(DataFrame.union, layers), newest, keys, "left")
-        return rows.where(F.col("_layer") == F.coalesce("_newest", F.lit(0))).select(*schema.names)
+        reader = self.spark.read.format(table["format"]).schema(StructType.fromJson(table["schema"]))
+        return reader.load([f"{self._path}/{folder}" for folder in folders if folder])
 
 
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; nobody else does until it is published."""
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make ``rows`` the whole table, and return a scan of them."""
-        layer = self._write(name, rows, file_format)
-        self.tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "keys": [], "layers": [layer]}
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet", keys: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, in buckets if it has ``keys``, and return a scan of them."""
+        self._define(name, rows, [self._write(name, rows, file_format)], file_format)
+        if keys:
+            self._divide(name, list(keys))
         return self.read(name)
 
+    def replace_each(self, names: Sequence[str], rows: DataFrame, position: Column) -> None:
+        """Replace several tables in one job. ``position`` says, from 0, to which of the ``names`` a row belongs."""
+        written = self._write_parts("tables", rows.withColumn(PART, position))
+        for number, name in enumerate(names):
+            self._define(name, rows, [written.get(number)])
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return a scan of just those."""
+        """Add ``rows`` to a table without keys, and return a scan of just those. They top up a small last folder."""
         if name not in self:
             return self.replace(name, rows)
-        self._prepare_layer(name, rows, [])
-        return self._add_layer(name, rows)
+        table = self._fitting(name, rows, None)
+        added, count = _counted(rows)
+        if count:
+            last = table["folders"][-1:] if self._size(table["folders"][-1:]) < buckets.BUCKET_BYTES else []
+            together = self._scan(name, last).unionByName(added).coalesce(task_count(added))
+            table["folders"][len(table["folders"]) - len(last) :] = [self._write(name, together, table["format"])]
+        return added
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], clear: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of all stored rows with the same keys, and return a scan of just those.
 
         Keys listed in ``clear`` lose their stored rows even if ``rows`` has none for them. Keys are never null, and
-        a table is always merged on the same columns.
+        a table is always merged on the same columns. Only the buckets of these keys are read and written.
         """
+        keys = list(keys)
         if name not in self:
-            return self.replace(name, rows)
-        self._prepare_layer(name, rows, list(keys))
-        layer = rows.withColumn(REMOVED, F.lit(None).cast("boolean"))
+            return self.replace(name, rows, keys=keys)
+        if not self.tables[name]["buckets"]:
+            self._divide(name, keys)
+        table, changes = self._fitting(name, rows, keys), rows.withColumn("_given", F.lit(True))
         if clear is not None:
-            layer = layer.unionByName(clear.select(*keys, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
-        return self._add_layer(name, layer).where(F.col(REMOVED).isNull()).drop(REMOVED)
-
-    def _write(self, name: str, rows: DataFrame, file_format: str) -> str:
-        layer = f"{name}-{_now()}-{uuid.uuid4().hex[:8]}"
-        rows.write.format(file_format).save(f"{self._path}/{layer}")
-        return layer
-
-    def _prepare_layer(self, name: str, rows: DataFrame, keys: list[str]) -> None:
-        """Check that rows fit the table. Its second layer settles whether, and on which keys, it is merged."""
+            changes = changes.unionByName(clear.select(*keys), allowMissingColumns=True)
+        changes, count = _counted(changes)
+        given = changes.where("_given").drop("_given")
+        if count:
+            layout = Buckets(**table["buckets"])
+            touched = layout.touched_by(changes)
+            stored = self._scan(name, [table["folders"][n] for n in touched])
+            self._rewrite(name, lookup(stored, changes.select(*keys), keys, "left_anti").unionByName(given), touched)
+            # The touched buckets stand in for all, so that a small update need not measure the whole table.
+            if layout.outgrown_by(self._size([table["folders"][n] for n in touched]) * layout.count / len(touched)):
+                self._divide(name, keys)
+        return given
+
+    def _define(self, name: str, rows: DataFrame, folders: list[str | None], file_format: str = "parquet") -> None:
+        self.tables[name] = dict(format=file_format, schema=rows.schema.jsonValue(), folders=folders, buckets={})
+
+    def _fitting(self, name: str, rows: DataFrame, keys: list[str] | None) -> dict:
         table = self.tables[name]
         stored = StructType.fromJson(table["schema"])
         if {field.simpleString() for field in stored} != {field.simpleString() for field in rows.schema}:
             raise ValueError(f"{name} has the columns {stored.simpleString()}, not {rows.schema.simpleString()}")
-        if len(table["layers"]) > 1 and table["keys"] != keys:
-            raise ValueError(f"{name} is merged on {table['keys']}, not on {keys}")
-        table["keys"] = keys
-
-    def _add_layer(self, name: str, rows: DataFrame) -> DataFrame:
-        table = self.tables[name]
-        if len(table["layers"]) >= MAX_LAYERS:
-            self._compact(name)
-        layer = self._write(name, rows, table["format"])
-        written = self._combine(name, [f"{self._path}/{layer}"])
-        if not written.isEmpty():
-            table["layers"].append(layer)
-        return written
-
-    def _compact(self, name: str) -> None:
-        """Fold the newest layers into one. An older layer is rewritten only once the newer ones outweigh it."""
-        table, folders = self.tables[name], self.folders(name)
-        sizes = [Folder(self.spark, folder).size() for folder in folders]
-        start = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
-        rows = self._combine(name, folders[start:]) if start else self.read(name)
-        rows = clustered(rows, table["keys"]) if table["keys"] else rows
-        table["layers"][start:] = [self._write(name, rows, table["format"])]
+        if table["buckets"].get("keys") != keys:
+            raise ValueError(f"{name} is merged on {table['buckets']['keys']}, not on {keys}")
+        return table
+
+    def _divide(self, name: str, keys: list[str]) -> None:
+        """Give a table buckets, or more of them if it has outgrown those that it has."""
+        table, rows = self.tables[name], self.read(name)
+        table["buckets"] = table["buckets"] or asdict(Buckets(keys))
+        layout, size = Buckets(**table["buckets"]), self._size(table["folders"])
+        if layout.outgrown_by(size) or layout.count != len(table["folders"]):
+            layout = Buckets.fit(rows, keys, size)
+            table.update(buckets=asdict(layout), folders=[None] * layout.count)
+            self._rewrite(name, rows, range(layout.count))
+
+    def _rewrite(self, name: str, rows: DataFrame, numbers: Sequence[int]) -> None:
+        """Make ``rows`` the content of the given buckets, sorted by key. A bucket may be shared by several tasks."""
+        table, tasks = self.tables[name], task_count(rows)
+        layout = Buckets(**table["buckets"])
+        share = F.pmod(F.xxhash64(F.lit(1), *layout.keys), F.lit(math.ceil(tasks / len(numbers))))
+        task = F.pmod(F.hash(PART) + share, F.lit(tasks)).cast("int")
+        placed = rows.withColumn(PART, layout.of_row()).repartitionById(tasks, task)
+        written = self._write_parts(name, placed.sortWithinPartitions(PART, *layout.keys))
+        for number in numbers:
+            table["folders"][number] = written.get(number)
+
+    def _write(self, name: str, rows: DataFrame, file_format: str, *parts: str) -> str:
+        folder = f"{name}-{_now()}-{uuid.uuid4().hex[:8]}"
+        rows.write.save(f"{self._path}/{folder}", file_format, partitionBy=list(parts) or None)
+        return folder
+
+    def _write_parts(self, name: str, rows: DataFrame) -> dict[int, str]:
+        """Write a subfolder for each number that occurs in the column ``PART``."""
+        folder = self._write(name, rows, "parquet", PART)
+        return {int(part.rpartition("=")[2]): part for part in _parts(self.spark, self._path, folder)}
+
+    def _size(self, folders: list[str | None]) -> int:
+        return sum(Folder(self.spark, f"{self._path}/{folder}").size() for folder in folders if folder)
 
 
 class Store:
@@ -176,9 +216,12 @@ class Store:
     def superseded(self) -> list[str]:
         """The table folders that were written before the latest version and that it does not use."""
         latest = self._latest()
-        used = {layer for table in latest["tables"].values() for layer in table["layers"]}
-        layers = (LAYER_NAME.fullmatch(name) for name in Folder(self.spark, self.path).names() if name not in used)
-        return [f"{self.path}/{layer[0]}" for layer in layers if layer and layer["written"] < latest["published"]]
+        used = {folder for table in latest["tables"].values() for folder in table["folders"] if folder}
+        in_use, unused = {folder.partition("/")[0] for folder in used}, []
+        for name in Folder(self.spark, self.path).names():
+            if (match := WRITE_NAME.fullmatch(name)) and match["written"] < latest["published"]:
+                unused += _parts(self.spark, self.path, name) if name in in_use else [name]
+        return [f"{self.path}/{folder}" for folder in unused if folder not in used]
 
     def _latest(self) -> dict:
         """The newest manifest. The folder is listed only once, as a stream adds a manifest with every batch."""
@@ -194,6 +237,15 @@ class Store:
         return json.loads(self._manifests.read_text(_manifest_name(version)))
 
 
+def _parts(spark: SparkSession, path: str, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in Folder(spark, f"{path}/{folder}").names() if name.startswith(f"{PART}=")]
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    observation = Observation()
+    return materialize(rows.observe(observation, F.count("*").alias("rows"))), observation.get.get("rows", 0)
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinrec.functions import text
 from kinrec.operators.neighbors import neighbor_lists
 from kinrec.operators.skew import with_totals
-from kinrec.sources.export import export
+from kinrec.sources.export import export, locate
 from kinrec.sources.files import Folder
 from kinrec.sources.scratch import materialize
 
@@ -93,15 +93,20 @@ def write_neighbors(model: DataFrame, path: str, file_format: str = "text") -> N
 
 
 def read_neighbors(spark: SparkSession, path: str) -> DataFrame:
-    """``(id, neighbor_id, rank, weight)`` from the text files of ``write_neighbors``."""
-    return parse_neighbor_lines(spark.read.text(str(path)))
+    """``(id, neighbor_id, rank, weight)`` from the text files of ``write_neighbors``: always one whole model."""
+    return parse_neighbor_lines(spark.read.text(locate(spark, path)))
 
 
 def write_recommendations(recommendations: DataFrame, path: str) -> None:
-    """``export`` one line ``user<TAB>[(item,score), ...]`` per user, best first."""
+    """``export`` the ``recommendation_lines``."""
+    export(recommendation_lines(recommendations), path, "text")
+
+
+def recommendation_lines(recommendations: DataFrame) -> DataFrame:
+    """One line ``user<TAB>[(item,score), ...]`` per user, best first."""
     entry = F.struct("rank", F.col("item_id").alias("neighbor_id"), F.col("score").alias("weight"))
     lists = recommendations.groupBy("user_id").agg(F.sort_array(F.collect_list(entry))).toDF("id", "neighbors")
-    export(neighbor_lines(lists), path, "text")
+    return neighbor_lines(lists)
 
 
 def read_recommendations(spark: SparkSession, path: str) -> DataFrame:

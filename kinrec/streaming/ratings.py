@@ -18,7 +18,7 @@ from kinrec.jobs.updates import (
 )
 from kinrec.operators.changes import deciding_events, newer_than, rejected_events
 from kinrec.operators.ratings import CELL, user_activity, user_status
-from kinrec.operators.skew import lookup, restrict
+from kinrec.operators.skew import lookup
 from kinrec.params import ModelParams
 from kinrec.sources import text
 from kinrec.sources.scratch import materialize
@@ -69,12 +69,13 @@ def track_user_eligibility(
         return counts.withColumns({f"{age}_status": user_status(f"{age}_prefs", params) for age in ("old", "new")})
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        decided = materialize(newer_than(draft.read(LEDGER), deciding_events(batch)))
+        ledger = draft.read(LEDGER, near=batch)
+        decided = materialize(newer_than(ledger, deciding_events(batch)))
         positive = F.when(F.col("score") > 0, 1).otherwise(0)
-        replaced = lookup(restrict(draft.read(LEDGER), decided, "user_id"), decided.select(*CELL), CELL, "left_semi")
+        replaced = lookup(ledger, decided.select(*CELL), CELL, "left_semi")
         steps = decided.select("user_id", positive.alias("step")).union(replaced.select("user_id", -positive))
         moved = steps.groupBy("user_id").agg(F.sum("step").alias("step"))
-        known = restrict(draft.read(USER_STATUS), decided, "user_id")
+        known = draft.read_by(USER_STATUS, decided)
         users = moved.join(known, "user_id", "left").fillna(0)
         counts = users.select("user_id", "old_prefs", (F.col("new_prefs") + F.col("step")).alias("new_prefs"))
         draft.merge(USER_STATUS, with_status(counts), ["user_id"])
@@ -85,7 +86,7 @@ def track_user_eligibility(
     with output.update() as start:
         if USER_STATUS not in start:
             counts = user_activity(stored_ratings(start)).select("user_id", "n_prefs", "n_prefs")
-            start.replace(USER_STATUS, with_status(counts.toDF("user_id", "old_prefs", "new_prefs")))
+            start.replace(USER_STATUS, with_status(counts.toDF("user_id", "old_prefs", "new_prefs")), keys=["user_id"])
             start.notes["settings"] = settings_note(params)
     return [
         start_updates(events, output, apply, interval),

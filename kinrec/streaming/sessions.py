@@ -2,7 +2,7 @@
 
 A visit may extend a session or join two however late it comes, so no watermark can close a session. Instead each
 batch is chained to the stored sessions that it comes near, and only those are rewritten. A session's items are
-stored under a key that it keeps as it grows, so a batch writes only items that the session has not seen. When
+stored under a key that it keeps as it grows, so a batch merges only items that the session has not seen. When
 sessions join, the one with the most items keeps its key.
 """
 
@@ -47,9 +47,10 @@ def _extend_sessions(draft: Draft, batch: DataFrame, gap: timedelta) -> None:
 
     items = lookup(visits, keyed, ["user_id", "slot"]).select(*SESSION_ITEM)
     if SESSION_ITEMS in draft:
-        stored = draft.read(SESSION_ITEMS)
+        stored = draft.read(SESSION_ITEMS, near=_under_old_key(absorbed))
         moved = materialize(lookup(stored.withColumnRenamed(SESSION_KEY, "old_key"), absorbed, "old_key"))
         items = materialize(items.union(moved.select(*SESSION_ITEM)).distinct())
+        stored = draft.read(SESSION_ITEMS, near=items)
         unseen = items.join(stored.join(items, SESSION_ITEM, "left_semi"), SESSION_ITEM, "left_anti")
         added = draft.merge(SESSION_ITEMS, unseen, SESSION_ITEM, clear=_under_old_key(moved))
     else:

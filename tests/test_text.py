@@ -5,6 +5,7 @@ from kinrec import ITEMS, USERS, ModelParams, RecommendParams, read_neighbors, r
 from kinrec.jobs import text as jobs
 from kinrec.jobs.intake import QUARANTINE, InvalidInputError
 from kinrec.sources import text
+from kinrec.sources.export import earlier_exports
 from tests import brute_force
 from tests.support import assert_rows, messy_ratings, rows_of
 
@@ -113,7 +114,7 @@ def test_a_rerun_shows_only_new_files_keeps_the_old_and_spares_foreign_folders(s
 
     assert_rows(text.read_recommendations(spark, paths["lists_path"]), brute_force.recommendations(rows, second, lists))
     assert_rows(read_neighbors(spark, paths["model_path"]), model_of(second))
-    (earlier,) = (paths["model_path"] / "_previous").iterdir()
+    (earlier,) = earlier_exports(spark, paths["model_path"])
     assert_rows(read_neighbors(spark, earlier), model_of(first))
     with pytest.raises(FileExistsError, match="not an export"):
         jobs.publish_text_recommendations(lines, store, lists_path=inbox)
