@@ -118,18 +118,19 @@ def restrict(rows: DataFrame, wanted: DataFrame, id_col: str) -> DataFrame:
     return rows.where(is_among(id_col, few)) if len(few) <= MAX_FILTER_IDS else lookup(rows, ids, id_col, "left_semi")
 
 
-def tiles(left: DataFrame, right: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame]:
+def tiles(left: DataFrame, right: DataFrame, on: Keys, sides: Sequence[int] = ()) -> tuple[DataFrame, DataFrame]:
     """Prepare two tables that have many rows per key for being matched on a new column ``TILE`` instead.
 
-    The matches of a key form a rectangle. It is cut into tiles of about ``TILE_SIDE`` rows a side, each row is
+    The matches of a key form a rectangle. It is cut into tiles with these ``sides``, or ``TILE_SIDE``, each row is
     copied to the tiles of its strip, and the tiles are spread over the cluster. Both tables are read more than once.
     """
     keys = key_list(on)
 
-    def strips(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_SIDE).alias(name))
+    def strips(side: DataFrame, name: str, rows: int) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count("*") / rows).alias(name))
 
-    grid = strips(left, "_down").join(strips(right, "_across"), keys)
+    height, width = sides or (TILE_SIDE, TILE_SIDE)
+    grid = strips(left, "_down", height).join(strips(right, "_across", width), keys)
     # One plain column: the optimiser rewrites constant or nested join keys, and would then shuffle the tiles again.
     tile = F.struct(*keys, "_down", "_across").cast("string").alias(TILE)
 

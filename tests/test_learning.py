@@ -1,6 +1,7 @@
 """Fitted models against closed forms, and their accuracy on held-out data."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kinrec import ITEMS, ModelParams
@@ -8,6 +9,7 @@ from kinrec.jobs import training
 from kinrec.jobs.models import RECOMMENDATIONS
 from kinrec.learning import alternating, reranker, vector_search
 from kinrec.learning.factors import FactorParams, factorize
+from kinrec.learning.vector_index import nearest_others
 from kinrec.learning.vector_search import top_inner_products
 from kinrec.plans.ratings import user_category_affinity
 from kinrec.sources.tables import read_table
@@ -31,6 +33,7 @@ def test_item_weights_solve_the_ridge_regression(spark, store):
 
 def test_vector_search_is_exact(spark, everything_is_hot, monkeypatch):
     monkeypatch.setattr(vector_search, "TARGETS_PER_CELL", 6)
+    monkeypatch.setattr(vector_search, "TARGETS_PER_SHARD", 18)
     rng = np.random.default_rng(1)
     targets, queries = rng.integers(-4, 5, (120, 5)).astype(float), rng.integers(-4, 5, (12, 5)).astype(float)
     targets[0], targets[1], queries[0] = 0, targets[2], 0
@@ -44,9 +47,40 @@ def test_vector_search_is_exact(spark, everything_is_hot, monkeypatch):
         spark.createDataFrame(enumerate(targets.tolist()), "id long, vector array<double>"),
         spark.createDataFrame([(q, t) for q, barred in enumerate(excluded) for t in barred], "query_id long, id long"),
         k=4,
-        first_cells=1,
     )
-    assert_rows(found, expected)
+    assert_rows(found.rows, expected)
+
+
+def vectors_frame(spark, matrix: np.ndarray, id_col: str = "id"):
+    return spark.createDataFrame(pa.table({id_col: np.arange(len(matrix)), "vector": list(matrix)}))
+
+
+def test_the_exact_search_skips_the_short_vectors_of_a_long_tail(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TARGETS_PER_SHARD", 512)
+    rng = np.random.default_rng(3)
+    queries, targets = rng.normal(size=(200, 16)), rng.normal(size=(20_000, 16)) * rng.pareto(2, (20_000, 1))
+    nothing = spark.createDataFrame([], "query_id long, id long")
+    found = top_inner_products(vectors_frame(spark, queries, "query_id"), vectors_frame(spark, targets), nothing, 10)
+    best = np.argsort(-queries @ targets.T)[:, :10].tolist()
+    expected = [(query, target, rank) for query, own in enumerate(best) for rank, target in enumerate(own, 1)]
+    assert_rows(found.rows.drop("score"), expected)
+    assert found.metrics["scored_share"] < 0.1
+
+
+def test_the_index_reaches_its_recall_and_scores_a_smaller_share_of_a_larger_catalogue(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TARGETS_PER_SHARD", 1_000)
+
+    def share(size: int) -> float:
+        vectors = np.random.default_rng(size).normal(size=(size, 10))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        found = nearest_others(vectors_frame(spark, vectors), 10)
+        lists = found.rows.toArrow().sort_by("query_id")["id"].to_numpy().reshape(size, 10)
+        nearest = np.argpartition(9 * np.eye(size) - vectors @ vectors.T, 10)[:, :10]
+        recall = (lists[:, :, None] == nearest[:, None, :]).sum() / lists.size
+        assert recall >= 0.93 and found.metrics["recall"] == pytest.approx(recall, abs=0.02)
+        return found.metrics["scored_share"]
+
+    assert share(4_000) < 0.6 * share(1_000) < 0.15
 
 
 @pytest.mark.parametrize("confidence", [None, 10.0])
@@ -89,10 +123,11 @@ def test_learned_lists_have_twice_the_hits_of_popular_ones(spark, medium_shop, s
     assert store.read(RECOMMENDATIONS).count() == 10 * store.read(training.USER_VECTORS).count()
 
 
-def test_embedding_lists_are_exact_and_their_items_share_sessions(spark, small_shop, store, monkeypatch):
+@pytest.mark.parametrize("recall", [1, 0.95])
+def test_embedding_lists_are_near_and_their_items_share_sessions(spark, small_shop, store, monkeypatch, recall):
     monkeypatch.setattr(vector_search, "TARGETS_PER_CELL", 5)
     visits = read_table(spark, small_shop, "item_visits")
-    training.train_item_embeddings(visits, store)
+    training.train_item_embeddings(visits, store, recall=recall)
     sessions = enumerate(brute_force.sessions(map(Visit._make, rows_of(visits))))
     seen_in = brute_force.grouped((visit.item_id, number) for number, session in sessions for visit in session)
     lists = rows_of(store.read(training.VECTOR_NEIGHBORS))
@@ -104,7 +139,8 @@ def test_embedding_lists_are_exact_and_their_items_share_sessions(spark, small_s
 
     ids, vectors = map(np.array, zip(*sorted(rows_of(store.read(training.ITEM_VECTORS)))))
     closest = np.sort(vectors @ vectors.T - 9 * np.eye(len(ids)))[:, :-11:-1]
-    assert [row[3] for row in sorted(lists, key=lambda row: (row[0], row[2]))] == pytest.approx(closest.ravel())
+    found = np.reshape([row[3] for row in sorted(lists, key=lambda row: (row[0], row[2]))], closest.shape)
+    assert found == pytest.approx(closest) if recall == 1 else np.mean(found >= closest[:, -1:] - 1e-12) >= 0.9
 
 
 def test_segments_are_tight_and_settled(spark, small_shop, store):
