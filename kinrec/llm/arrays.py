@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
+from kinrec.functions.arrays import bounds_of, expand, run_bounds
+
+__all__ = ["GOLDEN", "among", "bounds_of", "doubling_steps", "expand", "mix", "run_bounds", "sliding_min"]
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -19,26 +23,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def run_bounds(*columns: np.ndarray) -> np.ndarray:
-    """Where each run of equal rows begins, followed by the number of rows."""
-    edges = np.zeros(len(columns[0]) + 1, bool)
-    edges[[0, -1]] = True
-    for column in columns:
-        edges[1:-1] |= column[1:] != column[:-1]
-    return np.flatnonzero(edges)
-
-
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """The bounds of consecutive runs with the given lengths."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every element of consecutive runs with the given lengths: its run, and its place in that run."""
-    owners = np.repeat(np.arange(len(lengths)), lengths)
-    return owners, np.arange(len(owners)) - bounds_of(lengths)[owners]
-
-
 def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """Which ``values`` occur in the sorted array. If they are sorted too, this walks along both like a merge."""
     if not len(ordered):

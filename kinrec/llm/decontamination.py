@@ -1,13 +1,14 @@
 """Finding benchmark items inside documents by the SimHash of item-sized windows.
 
-Items are grouped in size classes. For each class, windows of about that size slide over every document and get a
+Items are grouped in size classes. For each class, windows in proportion to its size slide over every document and get a
 64-bit SimHash of their words, weighted by length (Charikar, 2002). The items are indexed at every offset, so a copy
 lines up with a window wherever it begins. Multi-index hashing (Norouzi, Punjani and Fleet, 2012) finds every indexed
-fingerprint within the Hamming radius: of four 16-bit blocks, one differs in at most a quarter of that many bits. The
-stretch of the document that a hit aligns with the whole item is then compared with it on weighted shingles.
+fingerprint within the Hamming radius: of four 16-bit blocks, one differs in at most a quarter of that many bits. All
+stretches of the document around a hit are then compared with the whole item on weighted shingles.
 
-A verbatim copy is always found, whatever its case, punctuation and spacing. An edited one is found if one of its
-windows stays within the radius, which is likely but not certain. Documents are scanned in place, without a shuffle.
+Windows and strides are such that any unbroken half of an item holds a window. So a verbatim copy is always found,
+whatever its case, punctuation and spacing, and so is one that is cut off or edited in one place. One with more edits is
+found if a window stays within the radius, which is likely but not certain. Documents are scanned without a shuffle.
 """
 
 from __future__ import annotations
@@ -35,7 +36,9 @@ from kinrec.params import require_count
 
 BLOCKS, BLOCK_VALUES = 4, 2**16
 CLASS_RATIO = 1.5
-STRIDES_PER_ITEM = 5
+STRIDES_PER_HALF = 4
+# One changed word moves the fingerprint of a narrower window beyond any useful radius, so those get a small one.
+LEAST_FUZZY_WIDTH = 10
 # Short words are common and say little. A window's weights must add up to less than 2**16.
 MAX_WORD_WEIGHT, MAX_WINDOW_WORDS = 7, 2**13
 WORDS_PER_SLAB = 2**13
@@ -46,6 +49,11 @@ MATCHES = pa.list_(MATCH)
 
 _ASCII_MARKS = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256))
 _OTHER_MARKS = re.compile(r"[^\x00-\x7f\w]")
+# The blocks of the scripts that are written without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    "\U00020000-\U0003ffff]"
+)
 
 
 @dataclass(frozen=True)
@@ -71,9 +79,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, params: LeakParams = LeakP
     """``(doc_id, contaminated, matches)`` for every document, given a benchmark of ``(item_id, text)``.
 
     ``matches`` has the best stretch for each item found, best first, as ``(similarity, item_id, start, end)`` in
-    words, which are runs of letters and digits. An item shorter than a shingle is one shingle. Items and documents
-    without words, or null, match nothing. Repeated items count once and an item's id may be null; other odd rows
-    follow the rules of ``kinrec.llm``.
+    words. Those are runs of letters and digits, or single characters of a script without spaces. Of equally similar
+    items the larger id comes first, and of equal copies of one item the first is given. An item shorter than a shingle
+    is one shingle. Items and documents without words, or null, match nothing. Repeated items count once and an item's
+    id may be null; other odd rows follow the rules of ``kinrec.llm``.
     """
     texts = texts_of(docs)
     scans = [settle(texts.select("doc_id", search.alias("matches"))) for search in _searches(benchmark, params)]
@@ -149,27 +158,36 @@ class BenchmarkIndex:
         lengths = np.diff(words.bounds)
         self._words = [words.values[a:b].to_pylist() for a, b in zip(words.bounds, words.bounds[1:])]
 
-        members = defaultdict(list)
+        members, strides = defaultdict(list), {}
         for item in np.flatnonzero(lengths):
-            members[window_shape(int(lengths[item]))].append(item)
+            width, stride = window_shape(int(lengths[item]), params.shingle_words)
+            members[width].append(item)
+            strides[width] = min(stride, strides.get(width, stride))
         self._windows, starts = {}, {}
-        for (width, stride), of_class in members.items():
+        for width, of_class in members.items():
             owners, offsets = expand(lengths[of_class] - width + 1)
             owners = np.array(of_class)[owners]
-            self._windows[width], starts[width] = (stride, owners, offsets), words.bounds[owners] + offsets
-        self._indexes = {width: HammingIndex(found, params.radius) for width, found in simhashes(words, starts).items()}
+            self._windows[width], starts[width] = (strides[width], owners, offsets), words.bounds[owners] + offsets
+        self._indexes = {
+            width: HammingIndex(found, params.radius if width >= LEAST_FUZZY_WIDTH else min(params.radius, BLOCKS - 1))
+            for width, found in simhashes(words, starts).items()
+        }
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, its best ``(similarity, item_id, start, end)`` for each item that it holds."""
         words = plain_words(texts.to_numpy(zero_copy_only=False))
         best = [{} for _ in range(len(texts))]
-        for text, item, start in sorted(self._candidates(words)):
-            first, last = words.bounds[text : text + 2].tolist()
-            start, end = max(start, first), min(start + len(self._words[item]), last)
-            stretch = words.values[start:end].to_pylist()
-            similarity = shingle_cosine(self._words[item], stretch, self._params.shingle_words)
-            if similarity >= self._params.min_similarity and similarity > best[text].get(item, (0,))[0]:
-                best[text][item] = similarity, self._item_ids[item], start - first, end - first
+        # Hits that begin within one item's length of each other are verified together.
+        regions = {(text, item, start // len(self._words[item])) for text, item, start in self._candidates(words)}
+        for text, item, region in sorted(regions):
+            so_far, size = best[text].get(item, (0,))[0], len(self._words[item])
+            if so_far < 1:
+                first, last = words.bounds[text : text + 2].tolist()
+                offset = max((region - 1) * size, 0)
+                nearby = words.values[first + offset : min(first + (region + 3) * size, last)].to_pylist()
+                similarity, start, end = best_stretch(self._words[item], nearby, self._params.shingle_words)
+                if similarity >= self._params.min_similarity and similarity > so_far:
+                    best[text][item] = similarity, self._item_ids[item], offset + start, offset + end
         return [list(matches.values()) for matches in best]
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
@@ -184,23 +202,29 @@ class BenchmarkIndex:
         for width, fingerprints in simhashes(words, starts).items():
             _, items, offsets = self._windows[width]
             for window, hit in self._indexes[width].search(fingerprints):
-                candidates.add((int(texts[width][window]), int(items[hit]), int(starts[width][window] - offsets[hit])))
+                text = int(texts[width][window])
+                candidates.add((text, int(items[hit]), int(starts[width][window] - offsets[hit] - words.bounds[text])))
         return candidates
 
 
 def plain_words(texts) -> Words:
-    """The case-folded runs of letters and digits of each text."""
-    folded = (text.lower() if text.isascii() else _OTHER_MARKS.sub(" ", text.casefold()) for text in texts)
+    """The case-folded runs of letters and digits of each text. A character of a script without spaces is a word."""
+
+    def fold(text: str) -> str:
+        return text.lower() if text.isascii() else _UNSPACED.sub(r" \g<0> ", _OTHER_MARKS.sub(" ", text.casefold()))
+
+    folded = map(fold, texts)
     return Words(pa.array([text.encode().translate(_ASCII_MARKS) for text in folded], pa.binary()).view(pa.string()))
 
 
-def window_shape(n_words: int) -> tuple[int, int]:
-    """The width and stride of the windows for an item, such that any copy of it holds a whole window."""
+def window_shape(n_words: int, shingle_words: int) -> tuple[int, int]:
+    """The width and stride of the windows for an item, such that any half of it, if a shingle, holds a whole window."""
     size = 1
     while math.ceil(size * CLASS_RATIO) <= min(n_words, MAX_WINDOW_WORDS):
         size = math.ceil(size * CLASS_RATIO)
-    stride = math.ceil(size / STRIDES_PER_ITEM)
-    return size - stride + 1, stride
+    half = max(size // 2, min(size, shingle_words))
+    width = max(half - half // STRIDES_PER_HALF, min(size, shingle_words))
+    return width, half - width + 1
 
 
 def simhashes(words: Words, starts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
@@ -226,14 +250,40 @@ def simhashes(words: Words, starts: dict[int, np.ndarray]) -> dict[int, np.ndarr
     return found
 
 
-def shingle_cosine(item: list[bytes], stretch: list[bytes], width: int) -> float:
-    """The cosine of two bags of shingles, each weighted by its number of bytes."""
-    width = min(width, len(item))
-
-    def weighted(words: list[bytes]) -> dict[tuple, int]:
-        counts = Counter(zip(*(words[skip:] for skip in range(width))))
-        return {shingle: count * sum(map(len, shingle)) for shingle, count in counts.items()}
+def best_stretch(item: list[bytes], words: list[bytes], width: int) -> tuple[float, int, int]:
+    """``(similarity, start, end)`` of the stretch of ``words`` that is most like the item.
 
-    ours, theirs = weighted(item), weighted(stretch)
-    dot = sum(weight * theirs.get(shingle, 0) for shingle, weight in ours.items())
-    return dot and dot / math.sqrt(sum(w * w for w in ours.values()) * sum(w * w for w in theirs.values()))
+    Similarity is the cosine of the bags of shingles, each weighted by its number of bytes. The best stretch begins
+    with a shingle of the item, and unless shingles repeat, with the first of a run of them.
+    """
+    width = min(width, len(item))
+    wanted, shingles = Counter(_shingles(item, width)), _shingles(words, width)
+    shared = [place for place, shingle in enumerate(shingles) if shingle in wanted]
+    if not shared:
+        return 0.0, 0, 0
+    starts = [place for before, place in zip([-2, *shared], shared) if place > before + 1]
+    if sum(wanted[shingles[place]] for place in shared) > len({shingles[place] for place in shared}):
+        starts += sorted(set(shared) - set(starts))
+
+    squares = np.array([sum(map(len, shingle)) ** 2 for shingle in shingles], float)
+    own_norm = sum((count * sum(map(len, shingle))) ** 2 for shingle, count in wanted.items())
+    names, seen, codes, earlier = {}, Counter(), [], []
+    for shingle in shingles:
+        codes.append(names.setdefault(shingle, len(names)))
+        earlier.append(seen[shingle])
+        seen[shingle] += 1
+    codes, earlier, gains = np.array(codes), np.array(earlier), squares * [wanted[shingle] for shingle in shingles]
+
+    best = 0.0, 0, 0
+    for start in starts:
+        repeats = earlier[start:] - np.bincount(codes[:start], minlength=len(names))[codes[start:]]
+        cosines = np.cumsum(gains[start:]) / np.sqrt(own_norm * np.cumsum(squares[start:] * (2 * repeats + 1)))
+        if cosines.max() > best[0]:
+            best = float(cosines.max()), start, start + int(cosines.argmax()) + width
+        if best[0] >= 1:
+            break
+    return best
+
+
+def _shingles(words: list[bytes], width: int) -> list[tuple[bytes, ...]]:
+    return list(zip(*(words[skip:] for skip in range(width))))

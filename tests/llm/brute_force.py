@@ -1,5 +1,6 @@
 """The definitions of the corpus operators, written out in plain Python. Texts are given as ``{doc_id: text}``."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from functools import cache
@@ -72,6 +73,27 @@ def components(ids, links) -> dict[int, int]:
     return labels
 
 
+def shingle_cosine(item: list[bytes], stretch: list[bytes], width: int) -> float:
+    """The cosine of two bags of shingles, each weighted by its number of bytes."""
+    return [0, *_growing_cosines(item, stretch, width)][-1]
+
+
+def best_cosine(item: list[bytes], words: list[bytes], width: int) -> float:
+    """The greatest ``shingle_cosine`` of any stretch of the words."""
+    return max((value for n in range(len(words)) for value in _growing_cosines(item, words[n:], width)), default=0)
+
+
+def _growing_cosines(item: list[bytes], words: list[bytes], width: int):
+    ours, theirs = (zip(*(own[skip:] for skip in range(min(width, len(item))))) for own in (item, words))
+    ours, held, dot, norm = Counter(ours), Counter(), 0, 0
+    own_norm = sum((count * len(b"".join(shingle))) ** 2 for shingle, count in ours.items())
+    for shingle in theirs:
+        square = len(b"".join(shingle)) ** 2
+        held[shingle] += 1
+        dot, norm = dot + square * ours[shingle], norm + square * (held[shingle] ** 2 - (held[shingle] - 1) ** 2)
+        yield dot / math.sqrt(own_norm * norm)
+
+
 def kept_lines(texts: dict, params) -> dict[int, list[bool]]:
     """Whether each line of each text stays."""
     keys = {n: [line.strip(" \t\v\f\r") for line in lower_ascii(text).split("\n")] for n, text in texts.items()}

@@ -1,11 +1,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kinrec.llm import decontamination
-from kinrec.llm.decontamination import HammingIndex, LeakParams, find_leaks, plain_words, shingle_cosine, simhashes
-from tests.llm.support import ODD_TEXTS, by_id, edited, frame, messy_frame, prose
+from kinrec.llm.decontamination import HammingIndex, LeakParams, best_stretch, find_leaks, plain_words, simhashes
+from tests.llm.brute_force import best_cosine, shingle_cosine
+from tests.llm.support import ODD_TEXTS, by_id, edited, frame, messy_frame, prose, words
+
+FEW_WORDS = st.lists(st.sampled_from([b"a", b"bb", b"c", b"dddd"]), min_size=1, max_size=16)
 
 
 def benchmark(spark, items):
@@ -40,7 +46,50 @@ def test_running_totals_give_the_simhash_of_each_window():
 def test_shingles_weigh_as_much_as_their_bytes():
     # The shared shingle has 3 bytes, and the other two have 4 each.
     assert shingle_cosine([b"a", b"bb", b"cc"], [b"a", b"bb", b"dd"], 2) == pytest.approx(9 / 25)
-    assert shingle_cosine([b"a", b"b"], [b"a"], 5) == 0
+    assert best_stretch([b"a", b"bb", b"cc"], [b"a", b"bb", b"dd"], 2) == (3 / 5, 0, 2)
+    assert best_stretch([b"a", b"b"], [b"a"], 5)[0] == 0
+
+
+@settings(max_examples=400, deadline=None, derandomize=True, database=None)
+@given(FEW_WORDS, FEW_WORDS, st.integers(1, 3))
+def test_the_best_stretch_is_the_best_of_all_even_if_shingles_repeat(item, text, width):
+    similarity, start, end = best_stretch(item, text, width)
+    assert similarity == pytest.approx(best_cosine(item, text, width)) == shingle_cosine(item, text[start:end], width)
+
+
+def altered(rng: random.Random, item: list[str], kind: str) -> list[str]:
+    """An item cut off at one end, or with as many edits of one kind as a similarity of 0.8 may leave room for."""
+    if kind == "cut off":
+        size = round(len(item) * rng.uniform(0.7, 0.95))
+        return rng.choice((item[:size], item[-size:]))
+    copy = list(item)
+    for _ in range(rng.randint(1, 1 + len(item) // 25)):
+        place = rng.randrange(len(copy))
+        copy[place : place + (kind != "inserted")] = words(rng, kind != "deleted")
+    return copy
+
+
+@pytest.mark.parametrize("kind", ["changed", "inserted", "deleted", "cut off"])
+@pytest.mark.parametrize("sizes", [(8, 11), (12, 17), (18, 26), (27, 40), (41, 61), (62, 139)])
+def test_recall_in_every_size_class_against_all_stretches(sizes, kind):
+    rng = random.Random(sizes[0])
+    items = [words(rng, rng.randint(*sizes)) for _ in range(6_000 // sizes[1])]
+    texts = [" ".join([*words(rng, rng.randrange(9)), *altered(rng, item, kind), *words(rng, 3)]) for item in items]
+    items = list(map(" ".join, items))
+    found = decontamination.BenchmarkIndex(list(enumerate(items)), LeakParams()).search(pa.array(texts))
+    truth = [best_cosine(*(plain_words([text]).values.to_pylist() for text in pair), 5) for pair in zip(items, texts)]
+    for number, (matches, similarity) in enumerate(zip(found, truth)):
+        assert [match[:2] for match in matches] in ([], [(pytest.approx(similarity), number)])
+    leaks = sum(similarity >= 0.8 for similarity in truth)
+    assert leaks >= 20 and sum(map(len, found)) >= 0.9 * leaks
+
+
+def test_verbatim_copies_in_scripts_without_spaces_and_tied_items(spark):
+    items = {1: "地球绕太阳公转一周需要多少天", 2: "日本で一番高い山はどこにありますか", 3: "เมืองหลวงของประเทศไทยคืออะไร"}
+    texts = {1: f"老师问我们{items[1]}我不知道", 2: f"先生が{items[2]}と聞いた", 3: f"ครูถามว่า{items[3]}นักเรียนตอบ"}
+    texts[4] = "太阳和地球之间的距离是多少"
+    found = items_found(find_leaks(frame(spark, texts), benchmark(spark, items | {9: items[1]})))
+    assert found == {1: [9, 1], 2: [2], 3: [3], 4: []}
 
 
 @pytest.mark.parametrize("bytes_per_scan", [2**22, 6_000])
@@ -72,7 +121,8 @@ def test_most_lightly_edited_copies_are_found_and_located(spark):
     assert len(found) >= 95
     for n, (match,) in found:
         item, text = (plain_words([source[n]]).values.to_pylist() for source in (items, texts))
-        assert match["item_id"] == n and match["end"] - match["start"] == 60
+        assert match["item_id"] == n and 20 <= match["start"] < match["end"] <= 80
+        assert match["similarity"] == pytest.approx(best_cosine(item, text, 5))
         assert match["similarity"] == shingle_cosine(item, text[match["start"] : match["end"]], 5) >= 0.8
 
 
