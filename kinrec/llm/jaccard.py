@@ -4,7 +4,8 @@ Documents with the same set take part once. The others meet through their PartEn
 checked on the sets themselves, whose elements are 64-bit hashes of shingles.
 
 A group of near copies has quadratically many links, few of which are needed to connect it. So everyone with a
-signature is first compared with one *pivot*, and only those whom that leaves apart are compared with the rest.
+signature is first compared with one *pivot*, and only those whom that leaves apart are compared with the rest. Where
+those are many, as among pages made from one template, the signature is divided further (``kinrec.llm.templates``).
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from kinrec.llm.corpus import attach, settle, texts_of
 from kinrec.llm.partenum import BAND_MASK, CELLS, FIRST_BAND, JaccardParams, quotas, shingle_sets, signatures
 from kinrec.llm.shared_keys import shared_keys
 from kinrec.llm.tasks import Batches, list_column, map_batches, map_groups, text_slices
+from kinrec.llm.templates import divide_crowds
 from kinrec.operators.graph import connected_components
 from kinrec.operators.skew import salted_join, tiled_join, with_totals
 from kinrec.sources.scratch import release
@@ -30,6 +32,8 @@ from kinrec.sources.scratch import release
 # Blocks of sets are compared as matrices. A small set weighs as much as the least weight, which bounds the rows.
 BLOCK_WEIGHT, LEAST_WEIGHT = 2**15, 2**7
 SETS_AT_ONCE = 1_000
+# A signature with more sets than this outside its largest component is divided before they are compared.
+MAX_OUTSIDERS = 64
 
 
 def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
@@ -47,9 +51,7 @@ def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams
         sets = settle(attach(sets, apart.select("doc_id").distinct(), how="left_semi"), sets)
         apart = _still_apart(_able_to_link(apart, sets, params))
     if not apart.isEmpty():
-        tiles = _tiles(_mark_outsiders(apart), sets)
-        links = map_groups(tiles, ["left", "right"], partial(_spanning_links, params), "id long, neighbor_id long")
-        components = _components(links.union(components.where("doc_id != component_id")))
+        components = _components(_missing_links(apart, sets, params).union(components.where("doc_id != component_id")))
     release(postings, sets, apart)
 
     copies = members.groupBy("set_id").count().join(components.withColumnRenamed("doc_id", "set_id"), "set_id", "left")
@@ -169,13 +171,33 @@ def _able_to_link(postings: DataFrame, sets: DataFrame, params: JaccardParams) -
     return groups.where(params.links(F.col("common"), F.col("size") + F.col("smallest")))
 
 
+def _missing_links(apart: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFrame:
+    """Links that connect all components that can be connected through the given postings."""
+
+    def by_blocks(postings: DataFrame) -> DataFrame:
+        schema = "id long, neighbor_id long"
+        if postings.isEmpty():
+            return postings.sparkSession.createDataFrame([], schema)
+        return map_groups(_tiles(postings, sets), ["left", "right"], partial(_spanning_links, params), schema)
+
+    marked = _mark_outsiders(apart)
+    crowd = marked.where(F.col("outsiders") > MAX_OUTSIDERS).select("doc_id", F.lit(True).alias("in_crowd")).distinct()
+    if crowd.isEmpty():
+        return by_blocks(marked)
+    # The small signatures of a crowd's sets go along, as they would bring all its blocks together again.
+    marked = settle(with_totals(marked.join(crowd, "doc_id", "left"), "key", "n", touched=F.count("in_crowd") > 0))
+    links, undivided = divide_crowds(marked.where("touched"), sets, params)
+    undivided = _mark_outsiders(undivided)
+    return links.union(by_blocks(marked.where("NOT touched").select(*undivided.columns).union(undivided)))
+
+
 def _mark_outsiders(postings: DataFrame) -> DataFrame:
-    """Mark the sets outside each signature's largest component. Every missing link has one of them at an end."""
-    sizes = postings.groupBy("key", "component_id").count()
-    largest = F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
-    marked = salted_join(postings, sizes.groupBy("key").agg(F.sum("count").alias("count"), largest), "key", "count")
-    outsider = (F.col("component_id") != F.col("largest")).alias("outsider")
-    return settle(marked.select("key", "doc_id", "members", outsider))
+    """Mark and count the sets outside each signature's largest component. Every missing link has one at an end."""
+    sizes, largest = postings.groupBy("key", "component_id").count(), F.max(F.struct("count", "component_id"))
+    totals = sizes.groupBy("key").agg(F.sum("count").alias("members"), largest.alias("largest"))
+    marked = salted_join(postings.select("key", "doc_id", "component_id"), totals, "key", "members")
+    outsider, outsiders = F.col("component_id") != F.col("largest.component_id"), F.expr("members - largest.count")
+    return settle(marked.withColumns({"outsider": outsider, "outsiders": outsiders}).drop("largest"))
 
 
 def _tiles(postings: DataFrame, sets: DataFrame) -> DataFrame:

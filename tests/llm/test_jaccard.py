@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kinrec.llm import jaccard
+from kinrec.llm import jaccard, templates
 from kinrec.llm.jaccard import near_duplicate_groups, similar_pairs
 from kinrec.llm.partenum import BAND_MASK, JaccardParams, quotas, signatures
 from kinrec.llm.shared_keys import _sift, shared_keys
@@ -68,6 +68,47 @@ def test_the_blocks_alone_find_every_group_when_all_is_hot(spark, monkeypatch):
     assert by_id(near_duplicate_groups(frame(spark, texts))) == expected_groups(texts)
 
 
+def test_dividing_every_signature_loses_no_link(spark, monkeypatch):
+    postings = jaccard._postings
+    monkeypatch.setattr(jaccard, "_postings", lambda *given: postings(*given).withColumn("pivot", F.lit(ABSENT_ID)))
+    monkeypatch.setattr(jaccard, "MAX_OUTSIDERS", 0)
+    monkeypatch.setattr(templates, "SMALL_GROUP", 2)
+    texts = near_copies(4) | {20_000 + n: page for n, page in enumerate(product_pages(150, values=5)[0])}
+    assert by_id(near_duplicate_groups(frame(spark, texts))) == expected_groups(texts)
+
+
+def product_pages(count: int, values: int = 20) -> tuple[list[str], np.ndarray]:
+    """One template of 200 words with ten slots, and what fills them. Two pages are linked if six slots agree."""
+    fillings = np.random.default_rng(count).integers(values, size=(count, 10))
+    slot_of = {10 + 20 * slot: slot for slot in range(10)}
+    pages = [[f"v{n}x{own[slot_of[n]]}" if n in slot_of else f"w{n}" for n in range(200)] for own in fillings]
+    return list(map(" ".join, pages)), fillings
+
+
+def test_twice_the_pages_of_a_template_are_not_four_times_the_comparisons(spark, monkeypatch):
+    compared, pairs, tiles = [], templates._pairs, jaccard._tiles
+
+    def counted_tiles(*given):
+        sides = tiles(*given).groupBy("left", "right").agg(F.count_if(F.col("side") == 0) * F.sum("side"))
+        compared.extend(row[2] for row in sides.collect())
+        return tiles(*given)
+
+    monkeypatch.setattr(templates, "_pairs", lambda small: compared.append(pairs(small).count()) or pairs(small))
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+
+    def comparisons(count: int) -> int:
+        compared.clear()
+        pages, fillings = product_pages(count)
+        links = np.argwhere(np.triu(sum(np.equal.outer(slot, slot).astype(np.int8) for slot in fillings.T) >= 6, 1))
+        found = by_id(near_duplicate_groups(frame(spark, enumerate(pages))))
+        assert len(links) and {n: row["component_id"] for n, row in found.items()} == components(found, links.tolist())
+        return sum(compared)
+
+    fewer, more = comparisons(2_000), comparisons(4_000)
+    print("comparisons", fewer, more)
+    assert more < 2.5 * fewer and more < 40 * 4_000
+
+
 def test_pairs_equal_brute_force_at_other_settings(spark):
     texts = near_copies(3)
     pairs, members = similar_pairs(frame(spark, texts), JaccardParams(shingle_words=3, percent=70))
