@@ -4,5 +4,6 @@ The operators take a DataFrame of documents with the columns ``doc_id`` and ``te
 
 - A document is an id. Rows without one are ignored, and of several rows with one id the greatest text counts.
 - A null text is an empty text, and an empty table gives an empty result.
+- A text of any length is taken whole. It is read by one task, so it must fit in that task's memory many times over.
 - Other columns are never looked at, so their names cannot clash with those of a result.
 """

@@ -53,8 +53,6 @@ EXCERPT_WORDS = (2, 4, 8, 16)
 EPOCHS, PENALTY = 8, 2.0
 # How fast a machine's confidence grows with its margin: 0.5 on the boundary and 0.98 at a margin of one.
 STEEPNESS = 4.0
-# With the table of families this bounds the model, which is broadcast, to about 70 MB.
-MAX_LANGUAGES = 256
 PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
@@ -68,18 +66,25 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, sample_per_language: int = 1_000, families: Mapping[str, str] = FAMILIES
+        cls,
+        docs: DataFrame,
+        sample_per_language: int = 1_000,
+        families: Mapping[str, str] = FAMILIES,
+        max_languages: int = 256,
     ) -> LanguageModel:
         """Learn from ``text`` and ``lang`` of at most ``sample_per_language`` documents of each language.
 
         The sample is chosen by a hash of the id. Rows whose label is null or ``und`` teach nothing, and a model that
         was taught nothing answers ``und`` to everything. Each machine is fitted in a task of its own.
+
+        More labels than ``max_languages`` raise ``ValueError``. The default keeps the model, which is broadcast, within
+        about 70 MB.
         """
         require_count("sample_per_language", sample_per_language, 1)
         labelled = one_row_per_id(docs.select("doc_id", "text", "lang")).where(F.col("lang") != UNDETERMINED)
-        languages = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        languages = dict(labelled.groupBy("lang").count().take(max_languages + 1))
+        if len(languages) > max_languages:
+            raise ValueError(f"lang has more than {max_languages} values")
 
         groups = _group_languages(languages, families)
         rivals = [(group, [other for other in languages if other not in group]) for group in groups]
@@ -90,7 +95,10 @@ class LanguageModel:
         return cls(groups, family_weights, pair_weights)
 
     def identify(self, text: str | None) -> tuple[str, float]:
-        """A text's language and a score from 0 to 1: the confidence in the family times that in the closest duel."""
+        """A text's language and a score from 0 to 1: the confidence in the family times that in the closest duel.
+
+        The language that wins the most duels is chosen, then that with the greatest sum of margins, then the first.
+        """
         if not (self.families and has_letters(text)):
             return UNDETERMINED, 0.0
         indices, values = features(text)

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinrec.functions.numeric import fingerprint
 from kinrec.llm.corpus import SPANS, attach, frugal, merge_spans, settle, texts_of
 from kinrec.llm.suffix_arrays import SPAN, SuffixFormat, in_suffix_order, merge
 from kinrec.llm.suffix_runs import deal_suffixes, find_hot_seeds, packer, unpack
@@ -68,6 +69,7 @@ class SuffixIndex:
             "shards": shards,
             "buckets": min(shards // SHARDS_PER_BUCKET, MAX_BUCKETS),
             "levels": [],
+            "batches": {},
             "hot_seeds": find_hot_seeds(texts, suffixes),
         }
         Folder(like.sparkSession, path).create_text(_version_name(state), json.dumps(state))
@@ -79,7 +81,7 @@ class SuffixIndex:
         return [size for _, size in self._state["levels"]]
 
     def superseded(self) -> list[str]:
-        """The subfolders that are no longer levels, for a retention policy to remove."""
+        """The subfolders that are no longer levels, for a retention policy to remove once their spans are saved."""
         current = {f"level={name}" for name, _ in self._state["levels"]}
         return [name for name in self._folder.names() if name.startswith("level=") and name not in current]
 
@@ -92,8 +94,15 @@ class SuffixIndex:
         with self._levels() as table:
             return _spans_by_document(self._scan(docs, table, absorbed=None))
 
-    def add(self, docs: DataFrame) -> DataFrame:
-        """``search`` a batch and add it in the same pass, merged with the levels that it makes equal in size."""
+    def add(self, docs: DataFrame, batch_id: str | None = None) -> DataFrame:
+        """``search`` a batch and add it in the same pass, merged with the levels that it makes equal in size.
+
+        A call can be repeated, say after a crash: a batch that is in the index changes nothing and gets the spans that
+        it got then. It is known by ``batch_id``, or else by a hash of its ids and texts, which costs one more scan.
+        """
+        batch_id = batch_id or "-".join(map(str, texts_of(docs).agg(fingerprint("doc_id", "text")).first()[0]))
+        if batch_id in self._state["batches"]:
+            return self._stored_spans(batch_id)
         levels, absorbed, size, name = list(self._state["levels"]), [], 1, uuid.uuid4().hex
         while levels and levels[-1][1] == size:
             absorbed.append(levels.pop()[0])
@@ -101,11 +110,17 @@ class SuffixIndex:
         with self._levels() as table, frugal(self._spark):
             self._scan(docs, table, absorbed).withColumn("level", F.lit(name)).write.insertInto(table)
             spans = _spans_by_document(self._spark.table(table).where(F.col("level") == name))
-        state = self._state | {"levels": [*levels, [name, size]]}
+        state = self._state | {"levels": [*levels, [name, size]], "batches": self._state["batches"] | {batch_id: name}}
         self._folder.create_text(_version_name(state), json.dumps(state))
         self._state = state
         return spans
 
+    def _stored_spans(self, batch_id: str) -> DataFrame:
+        level = f"level={self._state['batches'][batch_id]}"
+        if level not in self._folder:
+            raise LookupError(f"batch {batch_id} is in the index, and its spans were removed with {level}")
+        return _spans_by_document(self._spark.read.schema(SCANNED).parquet(f"{self._folder.location}/{level}"))
+
     @contextmanager
     def _levels(self) -> Iterator[str]:
         """The name of an external table over the levels, from which Spark learns that they need no shuffle."""
@@ -160,8 +175,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, batches: int = 4
     folder = TemporaryFolder(spark, shared_folder(spark))
     try:
         index, found = SuffixIndex.create(texts, folder.path, min_bytes), []
-        for batch in earlier:
-            found.append(index.add(batch))
+        for number, batch in enumerate(earlier):
+            found.append(index.add(batch, str(number)))
             for name in index.superseded():
                 folder.remove_entry(name)
         found.append(index.search(last))

@@ -75,10 +75,15 @@ def test_features_do_not_depend_on_how_a_long_text_is_sliced(monkeypatch):
     assert all(map(np.array_equal, features(text), whole))
 
 
-def test_one_language_none_or_too_many(spark, training, monkeypatch):
+def test_one_language_none_or_too_many(spark, training):
     assert LanguageModel.fit(labelled(spark, [(1, "la ra", "es")])).identify("co") == ("es", 1.0)
     untaught = LanguageModel.fit(labelled(spark, []))
     assert untaught.identify("la ra") == ("und", 0.0) and untaught.predict(frame(spark, {})).isEmpty()
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 3)
     with pytest.raises(ValueError, match="more than 3"):
-        LanguageModel.fit(training)
+        LanguageModel.fit(training, max_languages=3)
+
+
+def test_a_tie_goes_to_the_first_family_and_its_first_language():
+    undecided = np.zeros((1, language.BIAS + 1))
+    model = LanguageModel([["de", "en"], ["es", "fr"]], undecided.repeat(2, axis=0), [undecided, undecided])
+    assert model.identify("anything") == ("de", 0.25)

@@ -82,6 +82,16 @@ def test_levels_merge_like_a_binary_counter_and_outlive_the_object(spark, tmp_pa
     assert match["spans"][0]["start"] == 0 and SuffixIndex(spark, path).level_sizes == [4]
 
 
+def test_adding_a_batch_again_gives_its_spans_again_and_changes_nothing(spark, tmp_path):
+    rng, path = random.Random(6), str(tmp_path / "index")
+    texts = {n: prose(rng, 40) for n in range(20)}
+    texts[20] = f"{prose(rng, 5)} {texts[3]}"
+    first = by_id(SuffixIndex.create(frame(spark, texts), path).add(frame(spark, texts)))
+    after_a_crash = SuffixIndex(spark, path)
+    assert first.keys() == {20} and by_id(after_a_crash.add(messy_frame(spark, texts))) == first
+    assert after_a_crash.level_sizes == SuffixIndex(spark, path).level_sizes == [1]
+
+
 def test_an_empty_table_and_bad_arguments(spark, tmp_path):
     assert remove_repeated_bytes(frame(spark, {})).isEmpty()
     with pytest.raises(ValueError, match="match length"):
