@@ -7,6 +7,8 @@ with one id only that with the greatest text stays. An empty table stays empty.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,20 @@ from kinrec.llm.packing import pack_sequences
 MIN_LANGUAGE_SCORE = 0.5
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages in ``lang`` and drop the texts that are not clearly in one, null and empty ones included.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the texts that are not clearly in a known language, null and empty ones included.
 
-    A document needs no label of its own to stay, but nothing stays if no document has one.
+    Without a fitted ``model`` the languages are learned from ``lang``. A document needs no label of its own to stay.
+    If none has one, nothing speaks against any text: all that have a letter stay, with a warning.
     """
-    language = LanguageModel.fit(docs).language_of(spark, "text")
-    return one_row_per_id(docs).where(language["score"] >= MIN_LANGUAGE_SCORE)
+    model, rows = model or LanguageModel.fit(docs), one_row_per_id(docs)
+    if not model.families:
+        if not rows.isEmpty():
+            warnings.warn("no document has a language and no model was given, so every text with a letter stays")
+        return rows.where(F.col("text").rlike(r"\p{L}"))
+    return rows.where(model.language_of(spark, "text")["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
