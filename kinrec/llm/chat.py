@@ -4,6 +4,11 @@ The template is ``[SYS]text[/SYS]``, ``[INST]text[/INST]`` and ``<s>text</s>`` f
 ``[ROLE]name[TEXT]text[/TEXT]`` for any other role. Where a text or a role contains one of these control strings, a
 backslash is put after its first character (``<\/s>``), and one more if it has some there already. All other text
 stays as it is, and ``unescape`` gives back the original.
+
+Windows are chosen greedily from the prefix sums of the turns' tokens. All that one window hands on to the turns after
+it is ``since``, the sum at which it began. A long conversation can therefore be cut into sections: each works out what
+it makes of every ``since`` that it could be handed, these small tables are chained, and each section then goes on
+exactly where the one before it left off.
 """
 
 from __future__ import annotations
@@ -14,33 +19,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrec.llm.corpus import SPANS, running_total, settle
-from kinrec.operators.skew import lookup
+from kinrec.llm.native_bpe import TokenCounter
+from kinrec.operators.skew import lookup, with_totals
 from kinrec.params import require_count
 
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 ROLE, TEXT, END_TEXT = "[ROLE]", "[TEXT]", "[/TEXT]"
 CONTROL_TAIL = r"\\*/?(?:s>|(?:SYS|INST|ROLE|TEXT)\])"
 TURN = r"(?s)(\[SYS\]|\[INST\]|<s>|\[ROLE\].*?\[TEXT\])(.*?)(?:\[/SYS\]|\[/INST\]|</s>|\[/TEXT\])"
-# Roughly the tokens of a byte-level BPE: a few letters, digits or blanks, or one other character.
-TOKEN = r" ?\p{L}{1,4}| ?\p{N}{1,3}| ?\S|\s{1,4}"
+# What the two markers of a turn add to a count that the caller gives.
 MARKER_TOKENS = 2
-# A conversation is worked on in sections of so many budgets, so that one of any length spreads over tasks.
-BUDGETS_PER_SECTION = 64
-SORTED_CHARS = 256
-TURN_ORDER = ["unnumbered", "turn", "role", "beginning", "hash", "tokens"]
+TURN_ORDER = ["unnumbered", "turn", "role"]
 SECTION = ["conv_id", "section"]
+SECTIONS_PER_BLOCK = 64
+# The ``since`` of a window that has room for nothing more.
+CLOSED = -(2**62)
 
 
 @dataclass(frozen=True)
 class ChatParams:
-    """A window has at most ``budget`` tokens, of which at most ``history`` repeat turns other than the system's."""
+    """The size of the windows.
+
+    Attributes:
+        budget: the most tokens of a window, markers included.
+        history: the most of them that repeat turns other than the system's.
+        section_budgets: a task takes about so many budgets of a conversation at a time. It changes no result.
+    """
 
     budget: int = 1024
     history: int = 256
+    section_budgets: int = 256
 
     def __post_init__(self) -> None:
         require_count("history", self.history, 0)
         require_count("budget", self.budget, self.history + 1)
+        require_count("section_budgets", self.section_budgets, 1)
 
 
 def escape(text: Column) -> Column:
@@ -64,108 +77,181 @@ def parse_turns(text: Column) -> Column:
     return F.zip_with(F.regexp_extract_all(text, F.lit(TURN), 1), F.regexp_extract_all(text, F.lit(TURN), 2), turn)
 
 
-def format_chats(turns: DataFrame, params: ChatParams = ChatParams(), tokens: str | None = None) -> DataFrame:
+def format_chats(
+    turns: DataFrame, params: ChatParams = ChatParams(), tokens: str | TokenCounter | None = None
+) -> DataFrame:
     """Format rows of ``(conv_id, turn, role, text)`` as training windows that begin and end between turns.
 
-    Returns ``(conv_id, window, text, n_tokens, n_repeated, loss_spans, over_budget)``. Windows ascend by ``window``
+    Returns ``(conv_id, window, text, n_tokens, n_repeated, loss_spans, over_budget)``. Windows are numbered from 0
     and each takes new turns while the budget lasts. The first ``n_repeated`` turns of a later window are context
     only: the system turn, if the conversation opens with one, and the latest earlier turns that fit. ``loss_spans``
     are the code points of the new assistant texts, so each is a target exactly once. No turn is ever cut: one that
     does not fit beside the system turn has a window of its own, marked ``over_budget``.
 
-    ``tokens`` names a column with each text's number of tokens; without it, or where it is null, that is estimated.
+    ``tokens`` is the counter for the formatted turns, by default that of the default tokenizer. ``n_tokens`` is their
+    sum; a window encoded as a whole has no more, and at most one fewer per turn. For another kind of tokenizer,
+    ``tokens`` may name a column with each text's count. Markers are then one token each, and a null count is bytes.
+
     A null text or role is empty, and a row without ``conv_id`` is ignored. Every other row is a turn, repeated or
-    not: those without a number come last, and equal numbers go by role and text. Other columns are ignored, and an
-    empty table gives no windows.
+    not: those without a number come last, and equal numbers go by role and whole text. Other columns are ignored, and
+    an empty table gives no windows.
     """
-    text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
-    counted = F.coalesce(F.col(tokens) if tokens else F.lit(None), F.regexp_count(text, F.lit(TOKEN)))
     rows = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        "turn",
-        role.alias("role"),
-        text.alias("text"),
-        (F.greatest(counted.cast("long"), F.lit(0)) + MARKER_TOKENS).alias("tokens"),
+        F.col("turn").isNull().alias("unnumbered"),
+        F.coalesce("turn", F.lit(0)).alias("turn"),
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+        (F.col(tokens) if isinstance(tokens, str) else F.lit(None)).cast("long").alias("tokens"),
     )
-    return _render(_windows(_sections(rows, params), params), params)
+    formatted = F.concat(*_parts(F.col("role"), F.col("text")))
+    if isinstance(tokens, str):
+        given = F.greatest("tokens", F.lit(0)) + MARKER_TOKENS
+        counted = F.when(F.col("tokens").isNull(), F.octet_length(formatted)).otherwise(given)
+    else:
+        counted = (tokens or TokenCounter()).remember(rows.select(formatted)).count(formatted)
+    return _render(_windows(_sections(rows, counted, params), params), params)
 
 
 def _translate(value: Column, table: dict[str, str], otherwise: Column) -> Column:
     return F.coalesce(*(F.when(value == key, result) for key, result in table.items()), otherwise)
 
 
-def _with_order(rows: DataFrame) -> DataFrame:
-    """Add the columns of ``TURN_ORDER``, which are short however long the texts are."""
-    beginning = F.substring("text", 1, SORTED_CHARS)
-    return rows.withColumns({"unnumbered": F.col("turn").isNull(), "beginning": beginning, "hash": F.xxhash64("text")})
+def _parts(role: Column, text: Column) -> tuple[Column, Column, Column]:
+    """The opening, the body and the closing of a formatted turn."""
+    named = F.concat(F.lit(ROLE), escape(role), F.lit(TEXT))
+    opening = _translate(role, {name: markers[0] for name, markers in MARKERS.items()}, named)
+    closing = _translate(role, {name: markers[1] for name, markers in MARKERS.items()}, F.lit(END_TEXT))
+    return opening, escape(text), closing
 
 
-def _sections(rows: DataFrame, params: ChatParams) -> DataFrame:
-    """Add ``section``, ``is_new`` and ``may_open``. A later section gets copies of the turns that it may repeat.
+def _sections(rows: DataFrame, tokens: Column, params: ChatParams) -> DataFrame:
+    """``(conv_id, section, pinned, turns, entry)``. A conversation of few bytes is one section from the start."""
+    size = F.sum(F.octet_length("text") + F.octet_length("role") + MARKER_TOKENS)
+    is_long = (size > params.budget * params.section_budgets) & (F.count("*") > 1)
+    long_ids = settle(rows.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long").select("conv_id"))
+
+    def whole(short: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*SECTION).orderBy(*TURN_ORDER, "text")
+        end = F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        placed = short.withColumns({"tokens": tokens, "section": F.lit(0).cast("long"), "is_own": F.lit(True)})
+        return _gather(placed.withColumn("start", end - F.col("tokens")), params, True).withColumn("entry", _state())
 
-    Most conversations are one section, which their totals show, so only the long ones are sorted to be divided.
-    """
-    size = params.budget * BUDGETS_PER_SECTION
-    long_ids = settle(rows.groupBy("conv_id").agg(F.sum("tokens").alias("total")).where(F.col("total") > size))
-    first_section = {"section": F.lit(0).cast("long"), "is_new": F.lit(True), "may_open": F.lit(True)}
     if long_ids.isEmpty():
-        return rows.withColumns(first_section)
-
-    long_rows = _with_order(lookup(rows, long_ids, "conv_id", "left_semi"))
-    placed = settle(running_total(long_rows, TURN_ORDER, "tokens", "start", ["conv_id"]).select(*rows.columns, "start"))
-    placed = placed.withColumn("may_open", F.col("start") == 0)
-    own = placed.withColumns({"section": F.floor(F.col("start") / size), "is_new": F.lit(True)})
-    history = own.where(F.col("start") % size >= size - params.history).withColumn("section", F.col("section") + 1)
-    later = own.where("section > 0").select(*SECTION).distinct()
-    systems = lookup(later, placed.where("may_open AND role = 'system'"), "conv_id")
-    copies = history.drop("is_new").unionByName(systems).withColumn("is_new", F.lit(False))
-    short = lookup(rows, long_ids, "conv_id", "left_anti").withColumns(first_section)
-    return short.unionByName(own.unionByName(copies).drop("start"))
-
-
-def _windows(rows: DataFrame, params: ChatParams) -> DataFrame:
-    """``(conv_id, window, turns, n_repeated)``, chosen greedily from the prefix sums of each section's tokens."""
-    in_order = Window.partitionBy(*SECTION).orderBy(*TURN_ORDER, F.desc("may_open"), "is_new")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = _with_order(rows).withColumn("end", F.sum("tokens").over(so_far))
-    turn = F.struct((F.col("end") - F.col("tokens")).alias("start"), "end", "is_new", "may_open", "role", "text")
-    sections = summed.groupBy(*SECTION).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-
-    opening = F.col("turns")[0]
-    pinned = F.when(opening["may_open"] & (opening["role"] == "system"), opening["end"]).otherwise(0)
-    room = params.budget - pinned
+        return whole(rows)
+    long = settle(lookup(rows.withColumn("tokens", tokens), long_ids, "conv_id"))
+    return whole(lookup(rows, long_ids, "conv_id", "left_anti")).unionByName(_divided(long, params))
+
+
+def _divided(rows: DataFrame, params: ChatParams) -> DataFrame:
+    """The sections of long conversations, with copies of the system turn and of a budget of turns on both sides."""
+    size, start = params.budget * params.section_budgets, F.col("start")
+    # Sort keys are sampled by the driver, so a text is one only where it has to break a tie.
+    keyed = with_totals(rows, ["conv_id", *TURN_ORDER], "n").withColumn("tie", F.when(F.col("n") > 1, F.col("text")))
+    placed = running_total(keyed, [*TURN_ORDER, "tie"], "tokens", "start", ["conv_id"])
+    placed = settle(placed.select("conv_id", "role", "text", "tokens", "start"), rows)
+
+    near = F.sequence(*(F.floor(F.greatest(start + side * params.budget, F.lit(0)) / size) for side in (-1, 1)))
+    copies = placed.where(~_is_pinned()).withColumn("section", F.explode(near))
+    copies = copies.withColumn("is_own", F.col("section") == F.floor(start / size))
+    systems = lookup(copies.select(*SECTION).distinct(), placed.where(_is_pinned()), "conv_id")
+    sections = settle(_gather(copies.unionByName(systems.withColumn("is_own", F.lit(False))), params, False), placed)
+
+    def leaving(since: Column) -> Column:
+        def take(state: Column, turn: Column) -> Column:
+            return F.when(_opens(turn, state["since"], params), _state(turn["since"], state["n"] + 1)).otherwise(state)
+
+        return F.aggregate("turns", _state(since), take)
+
+    begin = F.col("section") * size
+    entries = F.array_append(F.filter("turns.start", lambda earlier: earlier < begin), F.lit(CLOSED))
+    moves = sections.select(*SECTION, F.map_from_arrays(entries, F.transform(entries, leaving)).alias("moves"))
+    return sections.join(_entries(settle(moves)), SECTION)
+
+
+def _is_pinned() -> Column:
+    return (F.col("start") == 0) & (F.col("role") == "system")
+
+
+def _state(since: Column | int = CLOSED, n_windows: Column | int = 0) -> Column:
+    """Where the content of the open window begins, and how many windows have been opened."""
+    return F.struct(F.lit(since).cast("long").alias("since"), F.lit(n_windows).cast("long").alias("n"))
+
+
+def _gather(placed: DataFrame, params: ChatParams, is_whole: bool) -> DataFrame:
+    """One row per section with its ``turns`` in order, each with the ``since`` of a window that it would open.
+
+    ``pinned`` is the size of the system turn, which opens a window only if there is no other turn to do so.
+    """
+    section, start, end = Window.partitionBy(*SECTION).orderBy("start"), F.col("start"), F.col("end")
+    everything = section.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    facts = {
+        "end": start + F.col("tokens"),
+        "pinned": F.max(F.when(_is_pinned(), F.col("tokens")).otherwise(0)).over(everything),
+        "may_open": F.when(_is_pinned(), (F.count("*").over(everything) == 1) & is_whole).otherwise(F.col("is_own")),
+        "recent": F.collect_list(start).over(section.rangeBetween(-params.history, Window.currentRow)),
+    }
+    reach = F.least(end - (params.budget - F.col("pinned")), start)
+    since = F.greatest(F.array_min(F.filter("recent", lambda earlier: earlier >= reach)), "pinned").alias("since")
+    turns = F.sort_array(F.collect_list(F.struct(start, end, since, "may_open", "role", "text")))
+    return placed.withColumns(facts).groupBy(*SECTION, "pinned").agg(turns.alias("turns"))
+
+
+def _opens(turn: Column, since: Column, params: ChatParams) -> Column:
+    return turn["may_open"] & (turn["end"] - since > params.budget - F.col("pinned"))
+
+
+def _entries(steps: DataFrame) -> DataFrame:
+    """``(conv_id, section, entry)`` from ``moves``, the state in which each section is left for each ``since``.
+
+    Blocks of sections are chained into one, until a conversation is a single block. Then states are handed down again.
+    """
+
+    def follow(state: Column, part: Column) -> Column:
+        step = F.coalesce(F.try_element_at(part["moves"], state["since"]), part["moves"][CLOSED])
+        return _state(step["since"], state["n"] + step["n"])
+
+    def enter(part: Column, index: Column) -> Column:
+        return F.struct(part["section"], F.aggregate(F.slice("parts", 1, index), "entry", follow).alias("entry"))
+
+    parts = F.array_sort(F.collect_list(F.struct("section", "moves")), lambda a, b: (a.section - b.section).cast("int"))
+    block = F.floor(F.col("section") / SECTIONS_PER_BLOCK).alias("block")
+    blocks = settle(steps.groupBy("conv_id", block).agg(parts.alias("parts"))).withColumnRenamed("block", "section")
+    if blocks.where("section > 0").isEmpty():
+        entered = blocks.withColumn("entry", _state())
+    else:
+        moves = F.transform_values(F.col("parts")[0].moves, lambda key, _: F.aggregate("parts", _state(key), follow))
+        entered = blocks.join(_entries(blocks.select(*SECTION, moves.alias("moves"))), SECTION)
+    return entered.select("conv_id", F.inline(F.transform("parts", enter))).toDF(*SECTION, "entry")
+
+
+def _windows(sections: DataFrame, params: ChatParams) -> DataFrame:
+    """``(conv_id, window, turns, n_repeated)`` for the windows that open in each section."""
+    pinned = F.col("pinned")
 
     def place(spans: Column, turn: Column) -> Column:
-        """Open a span at a new turn that overflows the last one. Its history begins at ``since``."""
-        reach = F.least(F.greatest(turn["start"] - params.history, turn["end"] - room), turn["start"])
-        since = F.greatest(F.array_min(F.filter("turns.start", lambda start: start >= reach)), pinned)
-        overflows = F.coalesce(turn["end"] - F.try_element_at(spans, F.lit(-1))["since"] > room, F.lit(True))
-        # The turn right after the system turn stays with it even then, as a later window would hold both anyway.
-        opens = turn["is_new"] & overflows & ((F.size(spans) == 0) | (turn["start"] > pinned))
-        span = F.struct(since.alias("since"), turn["start"].alias("new"))
-        return F.when(opens, F.array_append(spans, span)).otherwise(spans)
+        since = F.coalesce(F.try_element_at(spans, F.lit(-1))["since"], F.col("entry.since"))
+        span = F.struct(turn["since"].alias("since"), turn["start"].alias("new"))
+        return F.when(_opens(turn, since, params), F.array_append(spans, span)).otherwise(spans)
 
     def window(span: Column, index: Column) -> Column:
-        until = F.coalesce(F.get("spans", index + 1)["new"], F.element_at("turns", -1)["end"])
-        turns = F.filter("turns", lambda t: (t["end"] <= pinned) | (t["start"] >= span["since"]) & (t["end"] <= until))
-        number = F.col("section") * (params.budget * BUDGETS_PER_SECTION) + index
-        return F.struct(number.alias("window"), turns.alias("turns"), span["new"].alias("new"))
+        def holds(turn: Column) -> Column:
+            fits = (turn["start"] <= span["new"]) | (turn["end"] - span["since"] <= params.budget - pinned)
+            return (turn["end"] <= pinned) | (turn["start"] >= span["since"]) & fits
+
+        number = (F.col("entry.n") + index).alias("window")
+        return F.struct(number, F.filter("turns", holds).alias("turns"), span["new"].alias("new"))
 
     spans = F.aggregate("turns", F.array().cast("array<struct<since: long, new: long>>"), place)
     windows = sections.withColumn("spans", spans).select("conv_id", F.inline(F.transform("spans", window)))
-    return windows.withColumn("n_repeated", F.size(F.filter("turns", lambda t: t["start"] < F.col("new"))))
+    n_repeated = F.size(F.filter("turns", lambda turn: turn["start"] < F.col("new")))
+    return windows.withColumn("n_repeated", F.when(F.col("window") > 0, n_repeated).otherwise(0))
 
 
 def _render(windows: DataFrame, params: ChatParams) -> DataFrame:
     def dress(turn: Column, index: Column) -> Column:
-        role = turn["role"]
-        named = F.concat(F.lit(ROLE), escape(role), F.lit(TEXT))
-        return F.struct(
-            _translate(role, {name: markers[0] for name, markers in MARKERS.items()}, named).alias("opening"),
-            escape(turn["text"]).alias("body"),
-            _translate(role, {name: markers[1] for name, markers in MARKERS.items()}, F.lit(END_TEXT)).alias("closing"),
-            ((role == "assistant") & (index >= F.col("n_repeated"))).alias("is_target"),
-        )
+        opening, body, closing = _parts(turn["role"], turn["text"])
+        is_target = ((turn["role"] == "assistant") & (index >= F.col("n_repeated"))).alias("is_target")
+        return F.struct(opening.alias("opening"), body.alias("body"), closing.alias("closing"), is_target)
 
     def mask(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["opening"])

@@ -15,6 +15,7 @@ from kinrec.llm.exact_dedup import exact_duplicates
 from kinrec.llm.jaccard import near_duplicate_groups
 from kinrec.llm.language import LanguageModel
 from kinrec.llm.line_dedup import LineParams, remove_common_lines
+from kinrec.llm.native_bpe import TokenCounter
 from kinrec.llm.packing import PackingParams, pack_sequences
 from kinrec.llm.partenum import JaccardParams
 from kinrec.llm.substring_dedup import remove_repeated_passages
@@ -51,6 +52,10 @@ def build_parser() -> argparse.ArgumentParser:
         params = PackingParams(given.capacity, given.end_id, given.pad_id, given.classes, given.max_waste)
         return pack_sequences(docs, params, given.tokenizer)
 
+    def chats(turns: DataFrame, given: argparse.Namespace) -> DataFrame:
+        params = ChatParams(given.budget, given.history, given.section_budgets)
+        return format_chats(turns, params, given.tokens_column or TokenCounter(given.tokenizer))
+
     def cut_lines(docs: DataFrame, given: argparse.Namespace) -> DataFrame:
         return remove_common_lines(docs, LineParams(given.min_chars, given.min_documents, given.keep, not given.once))
 
@@ -111,7 +116,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(
         "format-chats",
         "Format conversations as windows with loss masks.",
-        lambda turns, given: format_chats(turns, ChatParams(given.budget, given.history), given.tokens_column),
+        chats,
+        tokenizer=None,
         tokens_column=None,
         **vars(ChatParams()),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrec.llm.alignment import align_tokens, with_groups, with_link_support
+from kinrec.llm.chat import format_chats, parse_turns, unescape
 from kinrec.llm.collocations import PhraseParams, collocations
 from kinrec.llm.corpus import read_table, settle
 from kinrec.llm.decontamination import find_leaks
@@ -127,6 +128,33 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and of the text under its loss mask, from the formatted windows alone.
+
+    A digest cannot be made in parts, so unlike the formatting this needs each conversation to fit in one row.
+    """
+    windows = format_chats(turns)
+    new_turns = F.filter(parse_turns(F.col("text")), lambda turn, index: index >= F.col("n_repeated"))
+    lines = F.transform(new_turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    targets = F.transform(
+        "loss_spans", lambda span: unescape(F.substring("text", span["start"] + 1, span["end"] - span["start"]))
+    )
+    read_back = F.struct("window", lines.alias("lines"), targets.alias("targets"))
+    conversations = windows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read_back)).alias("windows"), F.sum(F.length("text")).alias("formatted_chars")
+    )
+    all_lines, loss = F.flatten("windows.lines"), F.array_join(F.flatten("windows.targets"), "")
+    return conversations.select(
+        "conv_id",
+        F.size(all_lines).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        F.size("windows").cast("long").alias("n_windows"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are linked by sharing 80% of their five-word shingles."""
     return near_duplicate_groups(documents(spark, data_dir))

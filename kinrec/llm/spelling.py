@@ -22,6 +22,8 @@ from kinrec.llm.tokenizer import Encoder, WordMemo
 SPACE, SPACE_MARK = 0x20, "▁"
 # The bytes that a byte-level vocabulary writes as themselves. The others, in order, are the characters from 256 up.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+HIDDEN_BYTES = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
+BYTE_CHARACTERS = [chr(byte if byte in PRINTABLE_BYTES else 256 + HIDDEN_BYTES.index(byte)) for byte in range(256)]
 
 
 class Speller(Protocol):
@@ -50,8 +52,7 @@ class ByteLevelSpeller:
         if any(tokenizer.token_to_id(char) is None for char in pre_tokenizers.ByteLevel.alphabet()):
             raise ValueError("the tokenizer is not byte-level")
         encoder = Encoder(tokenizer)
-        hidden = sorted(set(range(256)) - set(PRINTABLE_BYTES))
-        to_byte = dict(enumerate(hidden, 256))
+        to_byte = {ord(char): byte for byte, char in enumerate(BYTE_CHARACTERS)}
         entries = (tokenizer.id_to_token(token) or "" for token in range(encoder.size))
         self.token_bytes = pa.array([entry.translate(to_byte).encode("latin-1", "replace") for entry in entries])
         self.encode = encoder.encode

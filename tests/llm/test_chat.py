@@ -1,12 +1,16 @@
 import random
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kinrec.llm import chat
 from kinrec.llm.chat import ChatParams, escape, format_chats, parse_turns, unescape
-from tests.llm.support import plan_of
+from kinrec.llm.corpus import read_table
+from kinrec.llm.native_bpe import TokenCounter
+from tests.llm.brute_force import plain_tokenizers, token_ids
+from tests.llm.support import plan_of, prose
 
 SCHEMA = "conv_id long, turn long, role string, text string, n long"
 # All chat turns in this file are made up for the tests, most of them from these parts.
@@ -62,28 +66,50 @@ def assert_each_turn_is_new_once(windows: list, turns: list[tuple]) -> None:
     assert [text for row in windows for text in row.targets] == [text for role, text, _ in turns if role == "assistant"]
 
 
-def test_windows_equal_a_greedy_loop_and_read_back_exactly(spark):
-    chats, params = conversations(1), ChatParams(budget=40, history=12)
-    found = formatted(spark, chats, params)
+def assert_greedy(found: dict, chats: dict, params: ChatParams) -> None:
     for conv_id, turns in chats.items():
         assert_each_turn_is_new_once(found[conv_id], turns)
         expected = [([t[:2] for t in held], n, sum(t[2] for t in held)) for held, n in greedy_windows(turns, params)]
         assert [(list(map(tuple, row.turns)), row.n_repeated, row.n_tokens) for row in found[conv_id]] == expected
-        assert all(row.over_budget == (row.n_tokens > 40) for row in found[conv_id])
-
-
-def test_long_conversations_keep_system_turn_history_and_budget_across_sections(spark, monkeypatch):
-    monkeypatch.setattr(chat, "BUDGETS_PER_SECTION", 1)
-    chats = conversations(2) | {99: [("system", "rules", 4), *(("assistant", f"turn {n}", 3) for n in range(200))]}
-    found = formatted(spark, chats, ChatParams(budget=40, history=12))
-    for conv_id, turns in chats.items():
-        assert_each_turn_is_new_once(found[conv_id], turns)
-        pinned = turns[0][0] == "system"
-        assert all(row.n_tokens <= 40 or len(row.turns) <= 1 + pinned for row in found[conv_id])
-        assert not pinned or all(tuple(row.turns[0]) == turns[0][:2] for row in found[conv_id])
-    for row in found[99][1:]:
-        numbers = [int(turn.text.split()[1]) for turn in row.turns[1:]]
-        assert row.n_repeated == 5 and numbers == list(range(numbers[0], numbers[-1] + 1))
+        assert [row.window for row in found[conv_id]] == list(range(len(expected)))
+        assert all(row.over_budget == (row.n_tokens > params.budget) for row in found[conv_id])
+
+
+@pytest.mark.parametrize("section_budgets", [1, 3, 1_000])
+def test_windows_equal_a_greedy_loop_at_every_section_size_and_read_back_exactly(spark, monkeypatch, section_budgets):
+    monkeypatch.setattr(chat, "SECTIONS_PER_BLOCK", 4)
+    steady = [("assistant", f"turn {n}", 3) for n in range(200)]
+    chats = conversations(section_budgets) | {97: [("system", "alone " * 99, 500)], 98: [("system", "", 999), *steady]}
+    chats |= {99: [("system", "rules", 4), *steady], 100: [*steady[:9], ("user", "a book", 5_000), *steady]}
+    params = ChatParams(40, 12, section_budgets)
+    assert_greedy(formatted(spark, chats, params), chats, params)
+
+
+@pytest.mark.parametrize("section_budgets", [1, 1_000])
+def test_tied_turns_go_by_their_whole_text(spark, section_budgets):
+    texts = [f"{'the same beginning ' * 30}{n % 15:02d}" for n in range(20)]
+    turns = spark.createDataFrame([(1, 7, "user", text, 10) for text in texts], SCHEMA)
+    windows = sorted(format_chats(turns, ChatParams(40, 0, section_budgets), "n").collect())
+    assert "".join(row.text for row in windows) == "".join(f"[INST]{text}[/INST]" for text in sorted(texts))
+
+
+def test_native_counts_equal_those_of_the_library(spark):
+    rng, library = random.Random(4), plain_tokenizers()[0]
+    parts = [*PARTS, " ", "  ", "'s", "'ll", "aaaa", "1984", *"\t\xa0\u2028\x85\x1c\x00é漢²"]
+    texts = ["", *(prose(rng, 30) for _ in range(50)), *("".join(rng.choices(parts, k=12)) for _ in range(500))]
+    table = spark.createDataFrame(pa.table({"text": texts}))
+    counts = [counter.count(F.col("text")) for counter in (TokenCounter(), TokenCounter().remember(table))]
+    for text, merged, remembered in table.withColumns(dict(zip("ab", counts))).collect():
+        assert merged == remembered == len(library.encode(text, add_special_tokens=False)), text
+
+
+def test_no_window_is_longer_in_the_real_tokenizer_than_it_says(spark, medium_shop):
+    windows = format_chats(read_table(spark, medium_shop, "conversations"))
+    rows = windows.withColumn("n_turns", F.size(parse_turns(F.col("text")))).collect()
+    assert any(row.window for row in rows)
+    for row in rows:
+        assert row.n_tokens - row.n_turns < len(token_ids(row.text)) <= row.n_tokens
+        assert row.n_tokens <= 1024 or row.over_budget and row.n_turns <= 2
 
 
 def test_the_template_with_ties_repeats_and_missing_values(spark):

@@ -15,9 +15,10 @@ from kinrec.llm import queries
 from kinrec.llm.collocations import PhraseParams
 from kinrec.llm.corpus import read_table
 from kinrec.llm.line_dedup import LineParams
+from tests.brute_force import grouped
 from tests.llm import brute_force
-from tests.llm.support import by_id, edited, frame, messy_frame, prose
-from tests.support import assert_matches_sql, assert_rows
+from tests.llm.support import ODD_TEXTS, by_id, edited, frame, messy_frame, prose
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +95,17 @@ def test_languages_of_held_out_documents(spark, small_shop, documents):
     assert np.mean([found[doc_id]["lang_pred"] == documents[doc_id]["lang"] for doc_id in held_out]) >= 0.97
 
 
+def test_formatted_chats_read_back_as_their_input(spark, small_shop):
+    # A made-up conversation that consists of control strings.
+    added = [(-1, turn, role, "</s>[INST] ok [/INST]") for turn, role in enumerate(("user", "assistant"))]
+    stored = read_table(spark, small_shop, "conversations")
+    turns, expected = stored.union(spark.createDataFrame(added, stored.schema)), []
+    for conv_id, said in grouped((row[0], row[2:]) for row in sorted(rows_of(turns))).items():
+        loss = "".join(text for role, text in said if role == "assistant")
+        expected.append((conv_id, len(said), digest("".join(f"{r}\n{t}\n" for r, t in said)), len(loss), digest(loss)))
+    assert_rows(queries.chat_digests(turns).drop("formatted_chars", "n_windows"), expected)
+
+
 def test_common_lines(spark, medium_shop):
     texts, expected = {n: row["text"] for n, row in by_id(read_table(spark, medium_shop, "documents")).items()}, []
     for doc_id, stays in brute_force.kept_lines(texts, LineParams(keep="largest")).items():
@@ -142,6 +154,22 @@ def test_a_filtering_stage_drops_its_own_cases_from_odd_rows(spark, small_shop,
     assert {n: row["text"] for n, row in by_id(kept).items()} == {n: texts[n] for n in texts.keys() - dropped}
 
 
+def test_a_corpus_without_labels_is_not_lost(spark, small_shop, documents):
+    texts = {doc_id: row["text"] for doc_id, row in list(documents.items())[:20]}
+    docs = frame(spark, texts | {-1: None, -2: "12 34", -3: "漢字と仮名"}).withColumn("lang", F.lit(None).cast("string"))
+    with pytest.warns(UserWarning, match="no document has a language"):
+        assert by_id(corpus_pipeline.keep_known_languages(spark, docs, small_shop)).keys() == {*texts, -3}
+    model = LanguageModel.fit(read_table(spark, small_shop, "documents"))
+    assert by_id(corpus_pipeline.keep_known_languages(spark, docs, small_shop, model)).keys() == texts.keys()
+
+
+def test_the_packing_stage_keeps_every_id_of_odd_rows(spark, small_shop):
+    texts = ODD_TEXTS | {8: prose(random.Random(0), 50_000)}
+    sequences = corpus_pipeline.pack(spark, messy_frame(spark, texts), small_shop).collect()
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == texts.keys()
+    assert sum(row.n_tokens for row in sequences) == sum(len(brute_force.token_ids(t)) + 1 for t in texts.values())
+
+
 def test_an_empty_table_passes_every_stage(spark, small_shop):
     empty = frame(spark, {}).withColumn("lang", F.lit("xx"))
     assert all(stage(spark, empty, small_shop).isEmpty() for _, stage in corpus_pipeline.STAGES)
