@@ -12,7 +12,7 @@ A *member* is a vector's place in one group:
 ==================  ===================================================================================================
 
 Every member is both a seeker and a target. A small group is one *tile* of targets. A large one is cut into tiles of
-similar direction, and a seeker is sent only to those whose cone reaches its bar. Within a task the same cones prune
+similar length and direction, and a seeker is sent only to those whose cone reaches its bar. Within a task cones prune
 again (``kinrec.operators.tile_search``), and only pairs that reach the bar in truth leave it.
 
 For top lists a large group is searched in rounds: a random sample of one tile, then ``ROUND_GROWTH`` times as many, and
@@ -35,17 +35,17 @@ from pyspark.sql.types import StructType
 
 from kinrec.functions.numeric import dot, rounded
 from kinrec.operators.pairing import PAIR
-from kinrec.operators.skew import lookup, ranges, salted_join, task_count
+from kinrec.operators.skew import lookup, ranges, salted_join, task_count, with_totals
 from kinrec.operators.tile_search import FOUND, LEVELS, choose_tiles, search_tile
 from kinrec.operators.vectors import cosine_of
 from kinrec.session import prepare_workers
-from kinrec.sources.scratch import materialize, release
+from kinrec.sources.scratch import materialize, release, supersede
 
 # The coordinates and cells of the targets in one task, and at most those of its seekers.
 NUMBERS_PER_TILE = 2**21
 MIN_NUMBERS_PER_STRIP = 2**14
 ROUND_GROWTH = 16
-CURVE_BITS = 12
+LENGTH_BANDS, CURVE_BITS = 7, 12
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def search_members(
         if number == 0:
             met, spent = _meet(seekers, targets, "group", in_tile, schema, loads), []
         else:
-            tiles, addressed = materialize(_in_tiles(targets)), seekers.withColumn("tile", F.col("group")).schema
+            tiles, addressed = _in_tiles(targets), seekers.withColumn("tile", F.col("group")).schema
             visits = _meet(seekers, _tile_cones(tiles, dimensions), "group", choose_tiles, addressed, loads)
             visits = materialize(visits)
             met, spent = _meet(visits, tiles, "tile", in_tile, schema, _loads(visits, "tile")), [tiles, visits, found]
@@ -156,19 +156,26 @@ def _with_bars(seekers: DataFrame, found: DataFrame | None, floor: float) -> Dat
 
 
 def _in_tiles(targets: DataFrame) -> DataFrame:
-    """Add ``tile``. A group is ordered along a Z curve of directions, then by length and id, and cut by weight."""
+    """Add ``tile``. A group is ordered by band, along a Z curve of directions, by length and id, and cut by weight.
+
+    The bands are the longest quarter of the points, the longest quarter of those, and so on. They keep the few points
+    that win most often in few tiles.
+    """
+    cuts = F.percentile_approx("length", [1 - 0.25**power for power in range(1, LENGTH_BANDS)])
+    band = F.size(F.filter("cuts", lambda cut: cut > F.col("length")))
     steps = F.transform("direction", lambda value: F.floor((value + 1) * (2 ** (CURVE_BITS - 1) - 0.5)))
 
     def plane(bit: Column) -> Column:
         return F.aggregate("curve", F.lit(0).cast("long"), lambda bits, step: bits * 2 + F.bit_get(step, bit))
 
     curve = F.transform(F.sequence(F.lit(CURVE_BITS - 1), F.lit(0)), plane)
-    order = ["group", "curve", "shortness", "id"]
-    keyed = targets.withColumn("curve", steps).withColumns({"curve": curve, "shortness": -F.col("length")})
+    order = ["group", "band", "curve", "shortness", "id"]
+    keyed = with_totals(targets, "group", "n", cuts=cuts).withColumn("curve", steps)
+    keyed = materialize(keyed.withColumns({"band": band, "curve": curve, "shortness": -F.col("length")}).drop("cuts"))
     placed = ranges(keyed, order).withColumn("range", F.spark_partition_id())
     so_far = F.sum("weight").over(Window.partitionBy("range", "group").orderBy(*order)) - 1
     tile = F.xxhash64("group", "range", F.floor(so_far / NUMBERS_PER_TILE))
-    return placed.select(*targets.columns, tile.alias("tile"))
+    return supersede(keyed, placed.select(*targets.columns, tile.alias("tile")))
 
 
 def _tile_cones(tiles: DataFrame, dimensions: int) -> DataFrame:

@@ -31,9 +31,9 @@ def as_ratings(spark, scores: np.ndarray):
     return spark.createDataFrame(pa.table([users.ravel(), items.ravel(), scores.ravel()], COLUMNS))
 
 
-def cosines_of(scores: np.ndarray) -> np.ndarray:
+def cosines_of(scores: np.ndarray, first: int | None = None) -> np.ndarray:
     shared = (scores / np.linalg.norm(scores, axis=1, keepdims=True))[:, :-1]
-    return shared @ shared.T - 9 * np.eye(len(scores))
+    return shared[:first] @ shared.T - 9 * np.eye(first or len(scores), len(scores))
 
 
 def top_lists(values: np.ndarray, k: int) -> list[tuple]:
@@ -93,14 +93,12 @@ def test_a_threshold_search_of_mixed_signs_scores_only_the_pairs_that_it_returns
     assert done["bounds"] < share * 1_500**2
 
 
-def test_a_seeker_visits_few_of_the_tiles_of_a_large_crowd(spark, work, monkeypatch):
-    monkeypatch.setattr(cone_search, "NUMBERS_PER_TILE", 900)
-    scores = slider_scores(4_000, 3)
+def test_a_seeker_visits_few_of_the_sixteen_tiles_of_a_large_crowd(spark, work, monkeypatch):
+    monkeypatch.setattr(cone_search, "NUMBERS_PER_TILE", 14_000)
+    scores = slider_scores(32_000, 2)
     model = nearest_neighbors(vector_cells(as_ratings(spark, scores), USERS, True), USERS, ModelParams(top_k=5))
-    assert_rows(model.select("id", "neighbor_id", "rank"), top_lists(cosines_of(scores), 5))
-    done = work()
-    print(done)
-    assert done["visits"] < 4_000 * 40 / 3
+    assert_rows(model.where("id < 300").select("id", "neighbor_id", "rank"), top_lists(cosines_of(scores, 300), 5))
+    assert work()["visits"] < 3 * 32_000
 
 
 def test_a_mass_of_equal_profiles_is_ruled_out_by_id(spark, work):
@@ -114,9 +112,7 @@ def test_correlations_over_five_bestsellers_are_searched_too(spark, work):
     scores = slider_scores(3_000, 5)
     found = measures.pearson_neighbors(as_ratings(spark, scores), top_k=5).select("id", "neighbor_id", "rank")
     assert_rows(found, top_lists(np.corrcoef(scores[:, :-1]) - 9 * np.eye(3_000), 5))
-    done = work()
-    print(done)
-    assert 0 < done["scored"] < 80 * 3_000
+    assert 0 < work()["scored"] < 80 * 3_000
 
 
 def test_points_bound_the_cosines_of_cells_with_several_scores_of_both_signs(spark, everything_is_hot):
