@@ -138,7 +138,7 @@ def _sections(rows: DataFrame, tokens: Column, params: ChatParams) -> DataFrame:
 
     if long_ids.isEmpty():
         return whole(rows)
-    long = settle(lookup(rows.withColumn("tokens", tokens), long_ids, "conv_id"))
+    long = settle(lookup(rows, long_ids, "conv_id").withColumn("tokens", tokens))
     return whole(lookup(rows, long_ids, "conv_id", "left_anti")).unionByName(_divided(long, params))
 
 

@@ -42,7 +42,7 @@ class TokenCounter:
 
     def __init__(self, tokenizer: str | None = None, max_word_bytes: int = 1024) -> None:
         require_count("max_word_bytes", max_word_bytes, 1)
-        self._max_word_bytes, self._memo = max_word_bytes, [0]
+        self._max_word_bytes, self._memo, self._n_slots = max_word_bytes, _constant([0]), 1
         self._offsets, self._slots = map(_constant, _merge_table(tokenizer or default_tokenizer()))
 
     def remember(self, texts: DataFrame) -> TokenCounter:
@@ -54,14 +54,14 @@ class TokenCounter:
         commonest = seen.groupBy(_slot(word, n_slots).alias("slot")).agg(F.max_by(word, "count").alias("word"))
         counted = commonest.where(F.octet_length(word) < 2**COUNT_BITS).select("slot", _mark(word) + self._merged(word))
         entries = dict(zip(*counted.toArrow().to_pydict().values()))
-        self._memo = [entries.get(slot, 0) for slot in range(n_slots)]
+        self._memo, self._n_slots = _constant([entries.get(slot, 0) for slot in range(n_slots)]), n_slots
         return self
 
     def count(self, text: Column) -> Column:
         """The number of tokens of a text, or null for null."""
 
         def add(total: Column, word: Column) -> Column:
-            rest = F.get(_constant(self._memo), _slot(word, len(self._memo))).bitwiseXOR(_mark(word))
+            rest = F.get(self._memo, _slot(word, self._n_slots)).bitwiseXOR(_mark(word))
             unknown = F.lit(2**COUNT_BITS)
             known = F.nullif(F.least(rest.bitwiseAND(2**63 - 1), unknown), unknown)
             return total + F.coalesce(known, self._merged(word))
@@ -103,11 +103,13 @@ def _mark(word: Column) -> Column:
 
 
 def _constant(values: Sequence[int]) -> Column:
-    """A literal array that crosses to the JVM in one piece, where ``F.lit`` of a list makes a call per value."""
+    """A literal array that is one block of bytes. ``F.lit`` would spell out every value in each plan and task."""
     gateway = SparkSession.active().sparkContext._gateway
-    array = gateway.new_array(gateway.jvm.long, len(values))
+    array, sql = gateway.new_array(gateway.jvm.long, len(values)), gateway.jvm.org.apache.spark.sql
     gateway.jvm.java.nio.ByteBuffer.wrap(np.array(values, ">i8").tobytes()).asLongBuffer().get(array)
-    return F.lit(array)
+    block = sql.catalyst.expressions.UnsafeArrayData.fromPrimitiveArray(array)
+    literal = sql.catalyst.expressions.Literal(block, sql.types.DataType.fromDDL("array<long>"))
+    return Column(sql.classic.ExpressionUtils.column(literal))
 
 
 @lru_cache(maxsize=1)
