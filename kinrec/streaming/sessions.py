@@ -54,7 +54,7 @@ def _extend_sessions(draft: Draft, batch: DataFrame, gap: timedelta) -> None:
         unseen = items.join(stored.join(items, SESSION_ITEM, "left_semi"), SESSION_ITEM, "left_anti")
         added = draft.merge(SESSION_ITEMS, unseen, SESSION_ITEM, clear=_under_old_key(moved))
     else:
-        added = draft.replace(SESSION_ITEMS, items.distinct())
+        added = draft.replace(SESSION_ITEMS, items.distinct(), keys=SESSION_ITEM)
 
     grown = sessions.join(added.groupBy(SESSION_KEY).count(), SESSION_KEY, "left").fillna(0, ["n_items", "count"])
     grown = grown.withColumn("n_items", F.col("n_items") + F.col("count")).select(*sessions.columns)
