@@ -31,10 +31,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from kinrec.functions.numeric import dot, rounded
-from kinrec.operators.pairing import PAIR
+from kinrec.operators.pairing import PAIR, with_both
+from kinrec.operators.ranking import number_rows
 from kinrec.operators.skew import lookup, ranges, salted_join, task_count, with_totals
 from kinrec.operators.tile_search import FOUND, LEVELS, choose_tiles, search_tile
 from kinrec.operators.vectors import cosine_of
@@ -71,6 +72,8 @@ def search_members(
     Without ``top_k`` each pair comes once. With it, each ``id_a`` has its best ``depth`` partners and their ``rank``.
     ``complete`` adds ``n_shared`` and ``dot`` to distinct pairs, and is needed only if some members have no cells.
     """
+    if members.schema["id"].dataType != LongType():
+        return _search_by_number(members, floor, search, complete)
     members, dimensions, all_listed = _prepared(members, floor)
     loads = _loads(members, "group")
     n_groups, heaviest = loads.agg(F.count("*"), F.max("load")).first()
@@ -90,7 +93,7 @@ def search_members(
         if number == 0:
             met, spent = _meet(seekers, targets, "group", in_tile, schema, loads), []
         else:
-            tiles, addressed = _in_tiles(targets), seekers.withColumn("tile", F.col("group")).schema
+            tiles, addressed = _in_tiles(targets), seekers.withColumn("tile", F.col("id")).schema
             visits = _meet(seekers, _tile_cones(tiles, dimensions), "group", choose_tiles, addressed, loads)
             visits = materialize(visits)
             met, spent = _meet(visits, tiles, "tile", in_tile, schema, _loads(visits, "tile")), [tiles, visits, found]
@@ -109,6 +112,22 @@ def bars_of(found: DataFrame) -> DataFrame:
     return found.where("rank = depth").select(F.col("id_a").alias("id"), (F.col("level") / LEVELS).alias("bar"))
 
 
+def _search_by_number(
+    members: DataFrame, floor: float, search: Search, complete: Callable[[DataFrame], DataFrame] | None
+) -> DataFrame:
+    """``search_members`` for ids of any other ordered type, which tasks know only by their place in that order."""
+    members, numbers = materialize(members.withColumnRenamed("id", "name")), ["number_a", "number_b"]
+    names = number_rows(members.select("name").distinct(), ["name"], "id")
+
+    def named(pairs: DataFrame) -> DataFrame:
+        return with_both(pairs, names).withColumnsRenamed(dict(zip([*PAIR, "name_a", "name_b"], [*numbers, *PAIR])))
+
+    def completed(pairs: DataFrame) -> DataFrame:
+        return complete(named(pairs)).drop(*PAIR).withColumnsRenamed(dict(zip(numbers, PAIR)))
+
+    return named(search_members(lookup(members, names, "name").drop("name"), floor, search, completed)).drop(*numbers)
+
+
 def _prepared(members: DataFrame, floor: float) -> tuple[DataFrame, int, bool]:
     """The members that could reach the floor, with unit arrays, their dimensions, and whether all have their cells."""
 

@@ -80,10 +80,10 @@ def test_a_search_in_tiles_and_rounds_loses_no_neighbor(spark, crowds_are_huge,
     assert_rows(build_model(ratings_frame(spark, rows), USERS, params), brute_force.model(rows, USERS, params))
 
 
-def test_a_search_in_tiles_loses_no_pair(spark, crowds_are_huge):
-    rows = CROWDS["sliders"]
-    pairs = similar_pairs(vector_cells(ratings_frame(spark, rows), USERS), 0.6, strict=True)
-    assert_rows(pairs, brute_force.similar_pairs(rows, USERS, 0.6))
+def test_a_search_in_tiles_loses_no_pair_whatever_the_type_of_the_ids(spark, crowds_are_huge):
+    rows = [(f"user {user}", f"item {item}", score) for user, item, score in CROWDS["sliders"]]
+    ratings = spark.createDataFrame(rows, "user_id string, item_id string, score double")
+    assert_rows(similar_pairs(vector_cells(ratings, USERS), 0.6, True), brute_force.similar_pairs(rows, USERS, 0.6))
 
 
 def test_a_refresh_through_crowded_groups_equals_a_rebuild(spark, everything_is_hot):
