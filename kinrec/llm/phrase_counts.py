@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -64,7 +65,7 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100)
 
     def scatter(batches: Batches) -> Batches:
         for text in _by_language(batches, max_words):
-            yield text.blocks(hot.value, n_shards)
+            yield text.blocks(hot.value, n_shards, TaskContext.get().partitionId())
 
     schema = "shard int, lang string, words binary, " + ", ".join(f"{name} binary" for name in BLOCK_TYPES)
     blocks = map_batches(texts, scatter, schema).repartitionById(tasks, "shard")
@@ -79,8 +80,8 @@ def _survey(texts: DataFrame, max_words: int) -> tuple[np.ndarray, int]:
     rate = min(SAMPLES_PER_SHARD / SUFFIXES_PER_SHARD, 1.0)
 
     def draw(batches: Batches) -> Batches:
+        rng = np.random.default_rng(TaskContext.get().partitionId())
         for text in _by_language(batches, max_words):
-            rng = np.random.default_rng(text.salt)
             starts = rng.integers(len(text.lengths), size=rng.binomial(len(text.lengths), rate))
             hashes = np.repeat(text.root, len(starts))
             for depth in range(max_words):
@@ -103,8 +104,8 @@ def _by_language(batches: Batches, max_words: int) -> Iterator[_Text]:
         ordered = batch.sort_by("lang")
         bounds = run_bounds(pc.dictionary_encode(ordered["lang"]).indices.to_numpy())
         for first, last in zip(bounds, bounds[1:]):
-            for doc_ids, texts in text_slices([ordered[first:last]]):
-                text = _Text(texts, ordered["lang"][first].as_py(), doc_ids[:1].view(np.uint64), max_words)
+            for _, texts in text_slices([ordered[first:last]]):
+                text = _Text(texts, ordered["lang"][first].as_py(), max_words)
                 if len(text.words):
                     yield text
 
@@ -112,8 +113,8 @@ def _by_language(batches: Batches, max_words: int) -> Iterator[_Text]:
 class _Text:
     """The ``words`` of texts of one language, each with a space after it, and the ``lengths`` of their suffixes."""
 
-    def __init__(self, texts: pa.Array, lang: str, salt: np.ndarray, max_words: int) -> None:
-        self.lang, self.salt, self.root = lang, salt, np.uint64(xxh3_64_intdigest(lang.encode()))
+    def __init__(self, texts: pa.Array, lang: str, max_words: int) -> None:
+        self.lang, self.root = lang, np.uint64(xxh3_64_intdigest(lang.encode()))
         data, _ = utf8(pc.binary_join_element_wise(pc.ascii_lower(texts), "", "\n"))
         in_word = IN_WORD[data]
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
@@ -125,9 +126,12 @@ class _Text:
         remaining = np.repeat(piece_ends, np.diff(piece_ends, prepend=0)) - np.arange(len(starts))
         self.lengths = np.minimum(remaining, max_words)
 
-    def blocks(self, hot: np.ndarray, n_shards: int) -> pa.RecordBatch:
-        """One row per shard with its distinct suffixes: their words in a row, and the arrays of ``BLOCK_TYPES``."""
-        routes, divided = self._routes(hot)
+    def blocks(self, hot: np.ndarray, n_shards: int, salt: int) -> pa.RecordBatch:
+        """One row per shard with its distinct suffixes: their words in a row, and the arrays of ``BLOCK_TYPES``.
+
+        The ``salt`` must not depend on the order of a task's rows, or a task that is redone would route differently.
+        """
+        routes, divided = self._routes(hot, salt)
         starts = np.arange(len(self.lengths))
         distinct = pc.dictionary_encode(_phrases(self.words, starts, self.lengths))
         codes, examples = distinct.indices.to_numpy(), np.empty(len(distinct.dictionary), np.int64)
@@ -142,7 +146,7 @@ class _Text:
         packed = {name: binary_column(arrays[name].astype(kind), bounds) for name, kind in BLOCK_TYPES.items()}
         return pa.record_batch(keys | {"words": binary_column(data, offsets[bounds])} | packed)
 
-    def _routes(self, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _routes(self, hot: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray]:
         """For each suffix, the hash of its shortest prefix that is not hot, and how many hot prefixes it has."""
         hashes = _hash_words(self.words)
         routes, divided = mix(self.root + hashes), np.zeros(len(hashes), np.int64)
@@ -150,7 +154,7 @@ class _Text:
         while len(starts):
             divided[starts] += 1
             goes_on = self.lengths[starts] > divided[starts]
-            following = np.where(goes_on, hashes.take(starts + divided[starts], mode="clip"), self.salt)
+            following = np.where(goes_on, hashes.take(starts + divided[starts], mode="clip"), np.uint64(salt))
             routes[starts] = mix(routes[starts] + following)
             starts = starts[goes_on & among(routes[starts], hot)]
         return routes, divided

@@ -105,7 +105,6 @@ def test_twice_the_pages_of_a_template_are_not_four_times_the_comparisons(spark,
         return sum(compared)
 
     fewer, more = comparisons(2_000), comparisons(4_000)
-    print("comparisons", fewer, more)
     assert more < 2.5 * fewer and more < 40 * 4_000
 
 
