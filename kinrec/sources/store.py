@@ -57,7 +57,9 @@ class Snapshot:
         table = self._table(name)
         if near is None or not table["buckets"]:
             return self._scan(name, table["folders"])
-        return self._scan(name, [table["folders"][n] for n in Buckets(**table["buckets"]).touched_by(near)])
+        layout, stored = Buckets(**table["buckets"]), StructType.fromJson(table["schema"])
+        keys = near.select(*(near[key].cast(stored[key].dataType) for key in layout.keys if key in near.columns))
+        return self._scan(name, [table["folders"][n] for n in layout.touched_by(keys)])
 
     def read_by(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table with keys whose first key, an id, occurs in the column of that name in ``wanted``."""
