@@ -28,7 +28,10 @@ def vector_blocks(ratings: DataFrame, axis: Axis, block_size: int = 10_000) -> D
 
 
 def whole_vectors(blocks: DataFrame, axis: Axis) -> DataFrame:
-    """Join the sorted ``vector_blocks`` into one row per vector. A Spark row holds some 60 million entries at most."""
+    """Join the sorted ``vector_blocks`` into one row per vector.
+
+    A task with 1.8 GB of heap manages 8 million entries but not 16, and no Spark row holds more than some 60 million.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("block", "entries")))
     return blocks.groupBy(axis.id_col).agg(
         F.flatten(in_order.entries).alias("entries"),
