@@ -1,4 +1,5 @@
 import random
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -25,6 +26,17 @@ def test_every_id_is_placed_once_and_no_sequence_overflows(lengths, capacity, cl
     assert placed == [(doc_id, n) for doc_id, length in enumerate(lengths) for n in range(length)]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 60), max_size=200))
+def test_without_cuts_the_sequences_are_those_of_textbook_harmonic_packing(lengths):
+    bins, expected = HarmonicBins(PackingParams(60, classes=60, max_waste=60)), []
+    for count in range(1, 61):
+        members = [n for n, length in enumerate(lengths) if 60 / (count + 1) < length <= 60 / count]
+        expected += [list(group) for group in batched(members, count) if len(group) == count]
+    closed = [[piece.doc_id for piece in full] for document in documents(lengths) for full in bins.add(document)]
+    assert sorted(closed) == sorted(expected)
+
+
 def test_a_class_closes_at_its_count_and_only_wasteful_pieces_are_cut():
     bins = HarmonicBins(PackingParams())
     closed = [full for document in documents([500, 340, 335, 700, 341, 2_040]) for full in bins.add(document)]

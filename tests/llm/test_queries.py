@@ -76,6 +76,26 @@ def test_token_counts(spark, small_shop, documents, ids):
     assert_rows(queries.token_counts(spark, small_shop).drop("n_chunks"), expected)
 
 
+def test_exact_copies(spark, small_shop, documents):
+    groups = grouped((brute_force.lower_ascii(row["text"]), doc_id) for doc_id, row in documents.items())
+    expected = [(n, max(own), len(own), n == max(own), digest(text)) for text, own in groups.items() for n in own]
+    assert_rows(queries.exact_copies(spark, small_shop), expected)
+
+
+def test_repeated_passages(spark, small_shop, documents):
+    texts, expected = {doc_id: brute_force.words_of(row["text"]) for doc_id, row in documents.items()}, []
+    for doc_id, spans in brute_force.repeated_spans(texts, 50).items():
+        size, kept = len(texts[doc_id]), brute_force.outside(texts[doc_id], spans)
+        expected.append((doc_id, size, size - len(kept), digest(" ".join(kept))))
+    assert_rows(queries.repeated_passages(spark, small_shop), expected)
+
+
+def test_near_duplicates(spark, small_shop, documents):
+    sets = {doc_id: brute_force.shingles(row["text"]) for doc_id, row in documents.items()}
+    labels = brute_force.components(sets, brute_force.jaccard_links(sets))
+    assert_rows(queries.near_duplicates(spark, small_shop), [(n, len(sets[n]), labels[n]) for n in sets])
+
+
 def test_packed_pieces(spark, small_shop, ids):
     pieces = queries.packed_pieces(spark, small_shop).collect()
     assert all(piece.ids_crc32 == crc([*ids[piece.doc_id], 0][piece.start :][: piece.length]) for piece in pieces)

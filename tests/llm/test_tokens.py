@@ -80,7 +80,8 @@ def test_the_perfect_hash_uses_every_slot_once(n_keys):
 
 
 def test_a_store_gives_back_every_document_in_bulk_by_key_and_as_raw_files(spark, tmp_path):
-    texts, path = patchwork(7), str(tmp_path / "token store")
+    texts = dict(sorted((patchwork(7) | {2_000: prose(random.Random(7), 100_000)}).items()))
+    path = str(tmp_path / "token store")
     expected = {doc_id: [*token_ids(text), 2] for doc_id, text in texts.items()}
     TokenStore.write(messy_frame(spark, texts), path, end_id=2, ids_per_shard=900, keys_per_part=2)
     store = TokenStore.open(path)
