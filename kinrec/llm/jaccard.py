@@ -32,8 +32,9 @@ from kinrec.sources.scratch import release
 # Blocks of sets are compared as matrices. A small set weighs as much as the least weight, which bounds the rows.
 BLOCK_WEIGHT, LEAST_WEIGHT = 2**15, 2**7
 SETS_AT_ONCE = 1_000
-# A signature with more sets than this outside its largest component is divided before they are compared.
-MAX_OUTSIDERS = 64
+# A signature with more sets than the first number outside its largest component is a crowd. Dividing crowds takes some
+# twenty jobs, so up to the second number of such sets in all go straight to the blocks, at a bounded cost per member.
+MAX_OUTSIDERS, MAX_UNDIVIDED = 64, 1_000
 
 
 def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
@@ -181,8 +182,9 @@ def _missing_links(apart: DataFrame, sets: DataFrame, params: JaccardParams) ->
         return map_groups(_tiles(postings, sets), ["left", "right"], partial(_spanning_links, params), schema)
 
     marked = _mark_outsiders(apart)
-    crowd = marked.where(F.col("outsiders") > MAX_OUTSIDERS).select("doc_id", F.lit(True).alias("in_crowd")).distinct()
-    if crowd.isEmpty():
+    crowd = marked.where(F.col("outsider") & (F.col("outsiders") > MAX_OUTSIDERS))
+    crowd = crowd.select("doc_id", F.lit(True).alias("in_crowd")).distinct()
+    if crowd.count() <= MAX_UNDIVIDED:
         return by_blocks(marked)
     # The small signatures of a crowd's sets go along, as they would bring all its blocks together again.
     marked = settle(with_totals(marked.join(crowd, "doc_id", "left"), "key", "n", touched=F.count("in_crowd") > 0))

@@ -72,6 +72,7 @@ def test_dividing_every_signature_loses_no_link(spark, monkeypatch):
     postings = jaccard._postings
     monkeypatch.setattr(jaccard, "_postings", lambda *given: postings(*given).withColumn("pivot", F.lit(ABSENT_ID)))
     monkeypatch.setattr(jaccard, "MAX_OUTSIDERS", 0)
+    monkeypatch.setattr(jaccard, "MAX_UNDIVIDED", 0)
     monkeypatch.setattr(templates, "SMALL_GROUP", 2)
     texts = near_copies(4) | {20_000 + n: page for n, page in enumerate(product_pages(150, values=5)[0])}
     assert by_id(near_duplicate_groups(frame(spark, texts))) == expected_groups(texts)
