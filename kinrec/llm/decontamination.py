@@ -7,8 +7,8 @@ fingerprint within the Hamming radius: of four 16-bit blocks, one differs in at
 stretches of the document around a hit are then compared with the whole item on weighted shingles.
 
 Windows and strides are such that any unbroken half of an item holds a window. So a verbatim copy is always found,
-whatever its case, punctuation and spacing, and so is one that is cut off or edited in one place. One with more edits is
-found if a window stays within the radius, which is likely but not certain. Documents are scanned without a shuffle.
+whatever its case, punctuation and spacing, and so is a similar enough one that is cut off or edited in one place. One
+with more edits is found if a window stays within the radius, which is likely but not certain. Nothing is shuffled.
 """
 
 from __future__ import annotations
