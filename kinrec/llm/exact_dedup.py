@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.llm.corpus import attach, settle, texts_of
+from kinrec.llm.id_sets import having_ids
 from kinrec.operators.skew import with_totals
 from kinrec.params import require_choice
 
@@ -29,7 +30,7 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", ignore_case: bool
     empty texts are equal to each other, and other odd rows follow the rules of ``kinrec.llm``.
 
     Documents are grouped by the first 128 bits of their SHA-256. Those that share a hash are then compared byte by
-    byte, so that not even a collision merges different texts.
+    byte, so that not even a collision merges different texts. Their texts are picked out before any is shuffled.
     """
     require_choice("keep", keep, tuple(KEEPERS))
     texts = texts_of(docs)
@@ -40,7 +41,8 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", ignore_case: bool
     sized = settle(with_totals(hashed, "hash", "sharing"), digests)
 
     alone = sized.where("sharing = 1").withColumns({"keep_id": F.col("doc_id"), "group_size": F.col("sharing")})
-    suspects = attach(texts, sized.where("sharing > 1")).withColumn("text", content)
+    shared = sized.where("sharing > 1")
+    suspects = attach(having_ids(texts, shared), shared).withColumn("text", content)
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
     columns = ["doc_id", "keep_id", "group_size", kept, "text_sha256"]
     return alone.select(columns).union(_compare_bytes(settle(suspects), keep).select(columns))
