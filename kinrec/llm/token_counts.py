@@ -4,33 +4,40 @@ A chunk that begins in the middle of a word or of a special token is encoded wro
 end. Between them the tokenizer falls back into step, because it splits text into words from left to right and
 encodes each word alone. Two neighbouring chunks are therefore spliced at a word boundary that both report, with the
 same ids on either side, and that lies further from their cut ends than any added token is long. Left of it the first
-chunk is right and from it on the second. A document with a seam that has no such boundary is done again with wider
-overlaps, in the end as one chunk.
+chunk is right and from it on the second. A seam without such a boundary gets a wider overlap, and only its two chunks
+are encoded again. Overlaps never outgrow a chunk, which keeps the seams in order: a seam that fails at that width is
+given up, and its chunks become one.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from tokenizers import Encoding
 from xxhash import xxh3_64_intdigest
 
-from kinrec.llm.corpus import settle, texts_of
-from kinrec.llm.tasks import Batches, map_batches, text_slices
+from kinrec.llm.corpus import attach, settle, texts_of
+from kinrec.llm.id_sets import having_ids
+from kinrec.llm.tasks import Batches, map_batches, slice_bounds, text_slices
 from kinrec.llm.tokenizer import SharedTokenizer
 from kinrec.operators.skew import task_count
 from kinrec.params import require_count
+from kinrec.sources.scratch import release
 
 WIDENING = 8
 # Splitting into words looks only a few characters past the end of a word.
 LOOKAHEAD = 4
 MARKS = pa.map_(pa.int64(), pa.int32())
+# A chunk shares ``overlap`` characters from ``start`` with the one before, and ``next_overlap`` from ``stop`` with the
+# one after. The last one stops at the end of its text and shares none.
+EXTENT = ["start", "overlap", "stop", "next_overlap"]
+CHUNK = ["doc_id", "n_bytes", *EXTENT]
+CHUNK_SCHEMA = ", ".join(f"{name} long" for name in CHUNK)
 
 
 def count_tokens(
@@ -44,17 +51,22 @@ def count_tokens(
     require_count("overlap_chars", overlap_chars, 1)
     require_count("chunk_chars", chunk_chars, overlap_chars)
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
-    pending, counted = texts_of(docs), []
+    texts, fits = texts_of(docs), F.length("text") <= chunk_chars + overlap_chars
+    counted, long_texts = _count_whole(texts.where(fits), tokenizer), texts.where(~fits)
+    chunks = settle(_encode_chunks(_with_even_extents(long_texts, chunk_chars, overlap_chars), tokenizer))
     while True:
-        fits = F.length("text") <= chunk_chars + overlap_chars
-        spliced = settle(_splice(_encode_chunks(pending.where(~fits), tokenizer, chunk_chars, overlap_chars)))
-        counted += [_count_whole(pending.where(fits), tokenizer), spliced.where("aligned").drop("aligned")]
-        failed = spliced.where("NOT aligned")
+        seams = _with_shares(chunks)
+        spliced = settle(_splice(seams))
+        counted, failed = counted.unionByName(spliced.where("aligned").drop("aligned")), spliced.where("NOT aligned")
         if failed.isEmpty():
-            return reduce(DataFrame.unionByName, counted)
-        pending = settle(pending.join(failed, "doc_id", "left_semi"))
-        overlap_chars *= WIDENING
-        chunk_chars = max(chunk_chars, overlap_chars)
+            release(chunks, long_texts)
+            return counted
+        long_texts = settle(having_ids(long_texts, failed), long_texts)
+        wanted = settle(_widened(having_ids(seams, failed), chunk_chars))
+        missing = wanted.join(chunks, CHUNK, "left_anti").groupBy("doc_id")
+        missing = attach(long_texts, missing.agg(F.collect_list(F.struct(*EXTENT)).alias("extents")))
+        unchanged = chunks.join(wanted, CHUNK, "left_semi")
+        chunks = settle(unchanged.unionByName(_encode_chunks(missing, tokenizer)), chunks, wanted)
 
 
 def _count_whole(texts: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
@@ -70,9 +82,22 @@ def _count_whole(texts: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     return counts.withColumn("n_chunks", F.lit(1).cast("long"))
 
 
-def _encode_chunks(texts: DataFrame, tokenizer: SharedTokenizer, step: int, overlap: int) -> DataFrame:
-    """One row per chunk with its number of tokens and the stable boundaries in its ``head`` and ``tail`` overlap."""
-    chunks = map_batches(texts, partial(_cut, step, overlap), "doc_id long, n_bytes long, start long, text string")
+def _with_even_extents(texts: DataFrame, step: int, overlap: int) -> DataFrame:
+    """Add ``extents``: chunks that begin ``step`` apart and all have the same overlap."""
+
+    def extent(start: Column) -> Column:
+        is_last = start + step + overlap >= F.col("n_chars")
+        stop, next_overlap = F.when(is_last, F.col("n_chars")).otherwise(start + step), F.when(is_last, 0)
+        fields = start, F.lit(overlap), stop, next_overlap.otherwise(overlap)
+        return F.struct(*(field.alias(name) for field, name in zip(fields, EXTENT)))
+
+    starts = F.sequence(F.lit(0), F.col("n_chars") - overlap - 1, F.lit(step))
+    return texts.withColumn("n_chars", F.length("text")).withColumn("extents", F.transform(starts, extent))
+
+
+def _encode_chunks(texts: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
+    """A row for each of the ``extents``, with its number of tokens and the stable boundaries in both its overlaps."""
+    chunks = map_batches(texts, _cut, f"{CHUNK_SCHEMA}, text string")
 
     def encode(batches: Batches) -> Batches:
         library = tokenizer.encoder().tokenizer
@@ -80,25 +105,26 @@ def _encode_chunks(texts: DataFrame, tokenizer: SharedTokenizer, step: int, over
         guard = LOOKAHEAD + max((len(token.content) for token in added), default=0)
         for batch in batches:
             counts, heads, tails = [], [], []
-            for text in batch["text"]:
+            extents = zip(*(batch[name].to_pylist() for name in EXTENT))
+            for text, (start, overlap, stop, next_overlap) in zip(batch["text"], extents):
                 encoding = library.encode(text.as_py(), add_special_tokens=False)
                 counts.append(len(encoding))
                 heads.append(_boundaries(encoding, 0, overlap, guard))
-                tails.append(_boundaries(encoding, step, overlap, guard))
+                tails.append(_boundaries(encoding, stop - start, next_overlap, guard))
             found = {"n_tokens": counts, "head": pa.array(heads, MARKS), "tail": pa.array(tails, MARKS)}
-            yield pa.record_batch({name: batch[name] for name in ("doc_id", "n_bytes", "start")} | found)
+            yield pa.record_batch({name: batch[name] for name in CHUNK} | found)
 
-    schema = "doc_id long, n_bytes long, start long, n_tokens long, head map<long, int>, tail map<long, int>"
+    schema = f"{CHUNK_SCHEMA}, n_tokens long, head map<long, int>, tail map<long, int>"
     return map_batches(chunks.repartition(task_count(texts), "doc_id", "start"), encode, schema)
 
 
-def _cut(step: int, overlap: int, batches: Batches) -> Batches:
-    for ids, texts in text_slices(batches):
-        rows = [
-            {"doc_id": doc_id, "n_bytes": n_bytes, "start": start, "text": text[start : start + step + overlap]}
-            for doc_id, n_bytes, text in zip(ids.tolist(), pc.binary_length(texts).to_pylist(), texts.to_pylist())
-            for start in range(0, len(text) - overlap, step)
-        ]
+def _cut(batches: Batches) -> Batches:
+    for docs in (batch[first:last] for batch in batches for first, last in slice_bounds(batch["text"])):
+        rows = []
+        for doc, n_bytes in zip(docs.to_pylist(), pc.binary_length(docs["text"]).to_pylist()):
+            for extent in doc["extents"]:
+                text = doc["text"][extent["start"] : extent["stop"] + extent["next_overlap"]]
+                rows.append({"doc_id": doc["doc_id"], "n_bytes": n_bytes, **extent, "text": text})
         yield pa.RecordBatch.from_pylist(rows)
 
 
@@ -119,19 +145,40 @@ def _boundaries(encoding: Encoding, origin: int, overlap: int, guard: int) -> li
     return list(marks.items())
 
 
-def _splice(chunks: DataFrame) -> DataFrame:
-    """Add up each chunk's tokens between its two seams. ``aligned`` says whether every seam was found."""
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    paired = chunks.withColumn("next_head", F.lead("head").over(in_order))
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("doc_id").orderBy("start")
+
+
+def _with_shares(chunks: DataFrame) -> DataFrame:
+    """Add ``share``: what a chunk adds to the count of its text, or null if the seam after it was not found."""
+    paired = chunks.withColumn("next_head", F.lead("head").over(_in_order()))
     seam = F.array_min(F.array_intersect(F.map_keys("tail"), F.map_keys("next_head")))
     up_to_seam = F.try_element_at("tail", seam) - F.try_element_at("next_head", seam)
-    share = F.when(F.col("next_head").isNull(), F.col("n_tokens")).otherwise(up_to_seam)
-    return (
-        paired.withColumn("share", share)
-        .groupBy("doc_id", "n_bytes")
-        .agg(
-            F.sum("share").alias("n_tokens"),
-            F.count("*").alias("n_chunks"),
-            F.every(F.col("share").isNotNull()).alias("aligned"),
-        )
+    return paired.withColumn("share", F.when(F.col("next_head").isNull(), F.col("n_tokens")).otherwise(up_to_seam))
+
+
+def _splice(seams: DataFrame) -> DataFrame:
+    """Add up the shares of each text. ``aligned`` says whether every seam was found."""
+    return seams.groupBy("doc_id", "n_bytes").agg(
+        F.sum("share").alias("n_tokens"),
+        F.count("*").alias("n_chunks"),
+        F.every(F.col("share").isNotNull()).alias("aligned"),
+    )
+
+
+def _widened(seams: DataFrame, widest: int) -> DataFrame:
+    """The chunks to try next: each failed seam is wider, or gone if it was the ``widest`` already."""
+    failed, overlap = F.col("failed"), F.col("overlap")
+    marked = seams.withColumns(
+        {
+            "failed": F.lag(F.col("share").isNull(), default=False).over(_in_order()),
+            "n_chars": F.max("stop").over(Window.partitionBy("doc_id")),
+        }
     )
+    wider = F.when(failed, F.least(overlap * WIDENING, F.lit(widest))).otherwise(overlap)
+    cuts = marked.where(~failed | (overlap < widest)).withColumn("overlap", wider)
+    ends = {
+        "stop": F.coalesce(F.lead("start").over(_in_order()), "n_chars"),
+        "next_overlap": F.lead("overlap", default=0).over(_in_order()),
+    }
+    return cuts.withColumns(ends).select(*CHUNK)

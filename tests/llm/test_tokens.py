@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from kinrec.llm import tokenizer
+from kinrec.llm import token_counts, tokenizer
 from kinrec.llm.perfect_hash import buckets_of, find_pilots, fingerprints_of, slots_of
 from kinrec.llm.token_counts import count_tokens
 from kinrec.llm.token_store import TokenStore
@@ -63,7 +63,23 @@ def test_spliced_counts_equal_those_of_whole_texts(spark, word_level):
     found = by_id(count_tokens(messy_frame(spark, texts), path, chunk_chars=100, overlap_chars=70))
     expected = {n: (len((text or "").encode()), len(token_ids(text, path))) for n, text in texts.items()}
     assert {doc_id: (row["n_bytes"], row["n_tokens"]) for doc_id, row in found.items()} == expected
-    assert found[103]["n_chunks"] == 420 and 1 < found[100]["n_chunks"] < 20 and found[102]["n_chunks"] == 1
+    assert found[103]["n_chunks"] == 420 and found[102]["n_chunks"] == 1
+    # Only the seams at the run of 200 letters are given up.
+    assert 1 <= len(range(0, len(texts[100]) - 70, 100)) - found[100]["n_chunks"] <= 3
+
+
+def test_a_failed_seam_has_only_its_two_chunks_encoded_again(spark, monkeypatch):
+    rng, rounds, encode_chunks = random.Random(2), [], token_counts._encode_chunks
+
+    def recorded(texts, shared):
+        rounds.append(sorted(tuple(extent) for row in texts.collect() for extent in row.extents))
+        return encode_chunks(texts, shared)
+
+    monkeypatch.setattr(token_counts, "_encode_chunks", recorded)
+    text = f"{prose(rng, 2_000)[:5_900]} {'x' * 400} {prose(rng, 4_000)}"[:20_000]
+    (row,) = count_tokens(frame(spark, {1: text}), chunk_chars=2_000, overlap_chars=150).collect()
+    assert (row.n_tokens, row.n_chunks) == (len(token_ids(text)), 10)
+    assert len(rounds[0]) == 10 and rounds[1:] == [[(4_000, 150, 6_000, 1_200), (6_000, 1_200, 8_000, 150)]]
 
 
 def test_counting_an_empty_table(spark):
