@@ -21,6 +21,7 @@ from xxhash import xxh3_128_digest
 
 from kinrec.llm.arrays import among, bounds_of
 from kinrec.llm.corpus import attach, settle, texts_of
+from kinrec.llm.id_sets import having_ids
 from kinrec.llm.partenum import BAND_MASK, CELLS, FIRST_BAND, JaccardParams, quotas, shingle_sets, signatures
 from kinrec.llm.shared_keys import shared_keys
 from kinrec.llm.tasks import Batches, list_column, map_batches, map_groups, text_slices
@@ -49,7 +50,7 @@ def near_duplicate_groups(docs: DataFrame, params: JaccardParams = JaccardParams
     others = postings.where("doc_id != pivot").join(components, "doc_id", "left")
     apart = _still_apart(others.select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")))
     if not apart.isEmpty():
-        sets = settle(attach(sets, apart.select("doc_id").distinct(), how="left_semi"), sets)
+        sets = settle(having_ids(sets, apart), sets)
         apart = _still_apart(_able_to_link(apart, sets, params))
     if not apart.isEmpty():
         components = _components(_missing_links(apart, sets, params).union(components.where("doc_id != component_id")))
@@ -84,7 +85,7 @@ def _candidates(texts: DataFrame, params: JaccardParams) -> tuple[DataFrame, Dat
 
     members = _equal_sets(texts, params)
     postings = _postings(texts, members.where("doc_id = set_id AND n_shingles > 0"), params)
-    suspects = attach(texts, postings.select("doc_id").distinct(), how="left_semi")
+    suspects = having_ids(texts, postings)
     return members, postings, settle(map_batches(suspects, shingle, "doc_id long, size long, shingles array<long>"))
 
 
@@ -121,7 +122,7 @@ def _postings(texts: DataFrame, distinct: DataFrame, params: JaccardParams) -> D
     n_sets, n_shingles = distinct.agg(F.count("*"), F.sum("n_shingles")).first()
     expected = n_sets * CELLS * FIRST_BAND + int((n_shingles or 0) * params.signatures_per_shingle())
     types = {"key": "long", "doc_id": "long"}
-    shared = settle(shared_keys(attach(texts, distinct, how="left_semi"), sign, types, expected))
+    shared = settle(shared_keys(having_ids(texts, distinct), sign, types, expected))
 
     banded, place = shared.withColumn("band", F.col("key").bitwiseAND(BAND_MASK)), ["doc_id", "band"]
     needs = map_batches(distinct, quota, "doc_id long, band long, needed long")
