@@ -12,9 +12,10 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrec.llm.corpus import attach, one_row_per_id, read_table, settle
+from kinrec.llm.corpus import one_row_per_id, read_table, settle
 from kinrec.llm.decontamination import drop_leaks
 from kinrec.llm.exact_dedup import exact_duplicates
+from kinrec.llm.id_sets import without_ids
 from kinrec.llm.jaccard import near_duplicate_groups
 from kinrec.llm.language import LanguageModel
 from kinrec.llm.packing import pack_sequences
@@ -40,12 +41,12 @@ def keep_known_languages(
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of the texts that are equal but for the case of A to Z. Null equals empty."""
-    return _without(docs, exact_duplicates(docs, ignore_case=True).where("NOT kept"))
+    return without_ids(one_row_per_id(docs), exact_duplicates(docs, ignore_case=True).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of five-word shingles. Texts without words all stay."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    return without_ids(one_row_per_id(docs), near_duplicate_groups(docs).where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +74,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), docs)
     return docs
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rows, ids = one_row_per_id(docs), settle(rejected.select("doc_id"))
-    return attach(rows, ids, rows["doc_id"] == ids["doc_id"], "left_anti")
