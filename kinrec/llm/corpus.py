@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinrec.operators.ranking import POSITION_BITS
-from kinrec.operators.skew import Keys, clustered
+from kinrec.operators.skew import Keys, clustered, key_list, task_count
 from kinrec.sources.scratch import materialize, release
 
 SCHEMAS = {
@@ -49,12 +49,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
 
 
-def attach(texts: DataFrame, facts: DataFrame, on: Keys | Column = "doc_id", how: str = "inner") -> DataFrame:
+def attach(texts: DataFrame, facts: DataFrame, on: Keys = "doc_id", how: str = "inner") -> DataFrame:
     """Join texts to a narrow table with at most one row for each of them.
 
     Such a table grows with the corpus and compresses so well that its files hide its size, so it is never broadcast.
-    It is hashed one partition at a time, which spares the texts a sort.
+    It is hashed one partition at a time, which spares the texts a sort. A hash table cannot spill, so tables that are
+    too large for the session's number of shuffle partitions get more.
     """
+    tasks = max(task_count(texts), task_count(facts))
+    if tasks > int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        texts, facts = (side.repartition(tasks, *key_list(on)) for side in (texts, facts))
     return texts.join(facts.hint("shuffle_hash"), on, how)
 
 
