@@ -15,7 +15,7 @@ from kinrec.operators.cone_search import Search
 from kinrec.operators.cosine import normed_groups, similar_pairs
 from kinrec.operators.neighbors import build_model, refresh_lists
 from kinrec.operators.overlap import overlap_sums
-from kinrec.operators.predictions import _voting_scores, predict_slope_one
+from kinrec.operators.predictions import _asked_leads, _voting_scores, predict_slope_one
 from kinrec.operators.vectors import vector_cells
 from tests import brute_force
 from tests.support import SCORES, assert_rows, messy_ratings, ratings_frame, rows_of
@@ -149,3 +149,24 @@ def test_slope_one_pairs_only_the_scores_that_can_vote(spark):
     assert_rows(_voting_scores(wanted, known), voting)
     assert_rows(predict_slope_one(wanted, known), [(1, 11, 5.0, 1)])
     assert predict_slope_one(wanted.limit(0), known).isEmpty()
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_slope_one_keeps_only_the_item_pairs_that_are_asked_for(spark, request, hot):
+    if hot:
+        request.getfixturevalue("everything_is_hot")
+    cells = {(user, item): score for user, item, score in messy_ratings(6)}
+    known = {cell: score for cell, score in cells.items() if sum(cell) % 22}
+    wanted = [cell for cell in cells if sum(cell) % 11 == 0]
+    asked = {(min(a, b), max(a, b)) for user, a in wanted for rater, b in known if rater == user and a != b}
+    leads = brute_force.grouped(
+        ((a, b), known[user, a] - known[user, b])
+        for a, b in asked
+        for user, item in known
+        if item == a and (user, b) in known
+    )
+    scores = ratings_frame(spark, [(*cell, score) for cell, score in known.items()])
+    found = _asked_leads(ratings_frame(spark, [(*cell, 0) for cell in wanted]).drop("score"), scores).collect()
+    found = [(min(a, b), max(a, b), n_votes, lead if a < b else -lead) for a, b, n_votes, lead in found]
+    assert leads and known.keys() & wanted
+    assert_rows(found, [(*pair, len(votes), sum(votes)) for pair, votes in leads.items()])
