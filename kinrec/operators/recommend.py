@@ -7,11 +7,13 @@ is not overflow is a *source*, and passes its neighbours' weights on as contribu
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import rounded
+from kinrec.operators import pairing
 from kinrec.operators.neighbors import nearest_neighbors
 from kinrec.operators.ranking import top_k_per_group
 from kinrec.operators.ratings import (
@@ -58,28 +60,44 @@ def distinct_sources(sources: DataFrame, scoring: str) -> DataFrame:
     return sources.groupBy(*CELL).agg(factor.alias("factor"), F.max(F.col("score") > 0).alias("liked"))
 
 
-def expand_candidates(sources: DataFrame, model: DataFrame, *carry: str) -> DataFrame:
+def user_tasks(rated: DataFrame) -> int | None:
+    """How many tasks share the users if each is served whole in one, or None if a user has too many rows for that."""
+    crowded = rated.groupBy("user_id").count().where(F.col("count") > pairing.CROWD_SIZE)
+    return task_count(rated) if crowded.isEmpty() else None
+
+
+def expand_candidates(sources: DataFrame, model: DataFrame, *carry: str, tasks: int | None = None) -> DataFrame:
     """``(user_id, source_item_id, item_id, weight, *carry, contribution)`` per source and neighbour of its item.
 
     Lists travel packed and are opened where the user's other lists are, so that most contributions are added up
-    before they are shuffled. Only liked sources are bounded per user; the rest stay scattered.
+    before they are shuffled. Only liked sources are bounded per user; the rest stay scattered. With ``tasks`` from
+    ``user_tasks`` nothing is scattered, and sums and rankings per user need no further shuffle.
     """
     lists = model.groupBy(F.col("id").alias("source_item_id")).agg(
         F.collect_list(F.struct(F.col("neighbor_id").alias("item_id"), "weight", *carry)).alias("neighbors")
     )
-    scatter = F.when(~F.col("liked"), F.col("source_item_id"))
+    scatter = [] if tasks else [F.when(~F.col("liked"), F.col("source_item_id"))]
     return (
         lookup(sources.withColumnRenamed("item_id", "source_item_id"), lists, "source_item_id")
-        .repartition(task_count(sources), "user_id", scatter)
+        .repartition(tasks or task_count(sources), "user_id", *scatter)
         .select("user_id", "source_item_id", "factor", F.inline("neighbors"))
         .withColumn("contribution", F.col("weight") * F.col("factor"))
         .drop("factor")
     )
 
 
-def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
-    """The candidates whose user and item are not in ``seen``."""
-    return candidates.join(seen.select(*CELL).distinct(), CELL, "left_anti")
+def exclude_seen(candidates: DataFrame, seen: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The candidates whose user and item are not in ``seen``.
+
+    Candidates that were dealt to ``user_tasks`` stay there, and each user's seen items come to them as one array.
+    """
+    if not tasks:
+        return candidates.join(seen.select(*CELL).distinct(), CELL, "left_anti")
+    packs = seen.select(F.col("user_id").alias("_user"), "item_id").repartition(tasks, "_user")
+    packs = packs.groupBy("_user").agg(F.collect_set("item_id").alias("_seen"))
+    is_seen = (F.col("user_id") == F.col("_user")) & F.array_contains("_seen", F.col("item_id"))
+    unseen = candidates.join(packs.hint("shuffle_hash"), is_seen, "left_anti")
+    return unseen.select(*CELL, *(name for name in candidates.columns if name not in CELL))
 
 
 def candidate_scores(candidates: DataFrame) -> DataFrame:
@@ -115,6 +133,11 @@ class ItemRecommender:
         cells = vector_cells(of_eligible_items(eligible, ratings, model_params), ITEMS)
         return cls(eligible, materialize(nearest_neighbors(cells, ITEMS, model_params)), params)
 
+    @cached_property
+    def tasks(self) -> int | None:
+        """The ``user_tasks`` of the eligible users."""
+        return user_tasks(self.eligible)
+
     def preferences(self) -> DataFrame:
         """Seeds and overflow. They are chosen before cold items are removed, so a cold item can be a seed."""
         return split_preferences(self.eligible, self.params.max_seeds)
@@ -129,11 +152,11 @@ class ItemRecommender:
 
     def candidates(self) -> DataFrame:
         """All contributions, before anything is excluded."""
-        return expand_candidates(self.sources(), self.model)
+        return expand_candidates(self.sources(), self.model, tasks=self.tasks)
 
     def scores(self) -> DataFrame:
         """The score of every item that can be recommended to each user."""
-        return exclude_seen(candidate_scores(self.candidates()), self.excluded())
+        return exclude_seen(candidate_scores(self.candidates()), self.excluded(), self.tasks)
 
     def recommendations(self) -> DataFrame:
         """Each user's list."""
@@ -152,7 +175,7 @@ class ItemRecommender:
                 (0.0 - F.min(share).loss).alias("because_score"),
             )
         )
-        return top_n_recommendations(exclude_seen(scores, self.excluded()), self.params.top_n)
+        return top_n_recommendations(exclude_seen(scores, self.excluded(), self.tasks), self.params.top_n)
 
 
 def store_eligible(ratings: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:

@@ -70,7 +70,7 @@ def unseen_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contributions to items that are not among the user's seeds."""
     recommender = shop.recommender(spark, data_dir)
     candidates = recommender.candidates()
-    return recommend.exclude_seen(candidates, recommender.excluded()).select(*candidates.columns)
+    return recommend.exclude_seen(candidates, recommender.excluded(), recommender.tasks).select(*candidates.columns)
 
 
 UNSEEN_CONTRIBUTIONS_SQL = f"FROM {shop.unseen_sql(_CONTRIBUTIONS, ELIGIBLE)}"
