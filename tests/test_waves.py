@@ -2,7 +2,7 @@
 
 import pytest
 
-from kinrec.operators import measures, neighbors, waves
+from kinrec.operators import evaluation, measures, neighbors, predictions, ratings, waves
 from kinrec.sources.scratch import materialize
 from tests.support import assert_rows, messy_ratings, ratings_frame, rows_of
 
@@ -36,3 +36,11 @@ def test_inverse_frequency_neighbors_with_crowds(steps_in_waves, monkeypatch):
 
 def test_pearson_neighbors(steps_in_waves):
     assert steps_in_waves(lambda rows: measures.pearson_neighbors(rows, min_shared=3)) == 1
+
+
+def test_slope_one(steps_in_waves):
+    def predict(rows):
+        known, hidden = evaluation.holdout_split(ratings.mean_scores(rows))
+        return predictions.predict_slope_one(hidden.drop("score"), known)
+
+    assert steps_in_waves(predict) == 1
