@@ -44,3 +44,7 @@ def test_slope_one(steps_in_waves):
         return predictions.predict_slope_one(hidden.drop("score"), known)
 
     assert steps_in_waves(predict) == 1
+
+
+def test_parameter_sweep(steps_in_waves):
+    assert steps_in_waves(lambda rows: evaluation.parameter_sweep(*evaluation.holdout_split(rows))) == 2
