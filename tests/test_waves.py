@@ -2,7 +2,7 @@
 
 import pytest
 
-from kinrec.operators import evaluation, measures, neighbors, predictions, ratings, waves
+from kinrec.operators import evaluation, measures, neighbors, predictions, ratings, recommend, waves
 from kinrec.sources.scratch import materialize
 from tests.support import assert_rows, messy_ratings, ratings_frame, rows_of
 
@@ -48,3 +48,7 @@ def test_slope_one(steps_in_waves):
 
 def test_parameter_sweep(steps_in_waves):
     assert steps_in_waves(lambda rows: evaluation.parameter_sweep(*evaluation.holdout_split(rows))) == 2
+
+
+def test_user_based_recommendations(steps_in_waves):
+    assert steps_in_waves(lambda rows: recommend.UserRecommender.fit(rows).recommendations()) == 2
