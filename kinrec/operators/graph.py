@@ -22,6 +22,7 @@ from kinrec.operators.skew import lookup, with_totals
 from kinrec.sources.scratch import materialize, supersede
 
 PASSES_PER_WRITE = 5
+MAX_BROADCAST_NODES = 1_000_000
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], passes: int) -> DataFrame:
@@ -38,7 +39,8 @@ def k_core(cells: DataFrame, k: int = 10) -> DataFrame:
     """The largest subset of distinct ``(user_id, item_id)`` in which every user and item has ``k`` partners.
 
     The cells are written once. Each pass rewrites only the degrees: it drops the thin nodes and takes what they
-    contributed off their partners.
+    contributed off their partners. Thin nodes that are counted to be at most ``MAX_BROADCAST_NODES`` go to every
+    executor, so the long tail of small passes only scans the cells.
     """
     cells = materialize(cells.select(*CELL))
     of_users = cells.select(F.lit(True).alias("is_user"), F.col("user_id").alias("id"), F.col("item_id").alias("other"))
@@ -46,8 +48,10 @@ def k_core(cells: DataFrame, k: int = 10) -> DataFrame:
     node, is_thin = ["is_user", "id"], F.col("degree") < k
 
     degrees = materialize(links.groupBy(*node).agg(F.count("*").alias("degree")))
-    while not degrees.where(is_thin).isEmpty():
-        lost = lookup(links, degrees.where(is_thin), node, "left_semi").select(~F.col("is_user"), "other", F.lit(-1))
+    while n_thin := degrees.where(is_thin).count():
+        thin = degrees.where(is_thin).select(*node)
+        thin = F.broadcast(thin) if n_thin <= MAX_BROADCAST_NODES else thin
+        lost = lookup(links, thin, node, "left_semi").select(~F.col("is_user"), "other", F.lit(-1))
         remaining = degrees.where(~is_thin).union(lost).groupBy(*node).agg(F.sum("degree").alias("degree"))
         degrees = supersede(degrees, remaining.where(F.col("degree") > 0))
 
