@@ -25,6 +25,7 @@ from xxhash import xxh3_128_digest
 from kinrec.llm.arrays import bounds_of, expand, run_bounds
 from kinrec.llm.bitmaps import decode_bitmaps, encode_bitmaps
 from kinrec.llm.corpus import attach, settle, texts_of
+from kinrec.llm.id_sets import having_ids, without_ids
 from kinrec.llm.tasks import Batches, list_column, map_batches, slice_bounds, text_slices
 from kinrec.operators.skew import task_count
 from kinrec.params import require_choice, require_count
@@ -62,9 +63,15 @@ class LineParams:
 
 
 def remove_common_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:
-    """``(doc_id, text, n_lines, n_dropped)``: every document without the lines that ``keep_bitmaps`` rejects."""
+    """``(doc_id, text, n_lines, n_dropped)``: every document without the lines that ``keep_bitmaps`` rejects.
+
+    Only the texts that lose a line are shuffled to their bitmaps and taken apart.
+    """
     texts = texts_of(docs)
-    return _apply(texts, _bitmaps(texts, params))
+    losses = _bitmaps(texts, params).where("n_dropped > 0")
+    n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
+    counts = {"n_lines": n_lines.cast("long"), "n_dropped": F.lit(0).cast("long")}
+    return _apply(having_ids(texts, losses), losses).union(without_ids(texts, losses).withColumns(counts))
 
 
 def keep_bitmaps(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:

@@ -58,6 +58,14 @@ def test_four_documents_keep_a_line_and_five_lose_it(spark):
     assert [row["text"] for _, row in sorted(found.items())] == ["", *[f"{rare}\n{rare}"] * 4, texts[9]]
 
 
+def test_only_texts_that_lose_a_line_are_sent_to_their_bitmaps(spark, monkeypatch):
+    sent, attach = [], line_dedup.attach
+    monkeypatch.setattr(line_dedup, "attach", lambda texts, facts: sent.extend(by_id(texts)) or attach(texts, facts))
+    texts = {n: f"page {n}\n\n" + "c" * 40 * (n < 5) for n in range(50)}
+    assert by_id(remove_common_lines(frame(spark, texts))) == expected_rows(texts, LineParams())
+    assert sorted(sent) == [1, 2, 3, 4]
+
+
 def test_a_very_long_text_has_a_short_bitmap_that_can_be_applied_later(spark):
     footer = "all rights reserved by the makers of this page"
     texts = {n: footer for n in range(5)} | {7: "\n".join([*map(str, range(200_000)), *[footer] * 30_000, "end"])}
