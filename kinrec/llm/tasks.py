@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +25,15 @@ Batches = Iterable[pa.RecordBatch]
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     prepare_workers(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(partial(_tidily, function), schema)
+
+
+def _tidily(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Run a task, then hand back what it freed. A worker serves many stages, and its allocators would hoard it all."""
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def map_groups(frame: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema) -> DataFrame:
