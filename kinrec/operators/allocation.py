@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from kinrec.operators.ranking import top_k_per_group
 from kinrec.operators.ratings import CELL
 from kinrec.operators.skew import lookup
+from kinrec.operators.waves import InWave, in_waves, wave_count
 from kinrec.params import require_count
-from kinrec.sources.scratch import materialize, supersede
+from kinrec.sources.scratch import materialize, release
 
 
 def allocate_offers(candidates: DataFrame, per_user: int = 3, per_item: int = 10) -> DataFrame:
@@ -19,22 +20,33 @@ def allocate_offers(candidates: DataFrame, per_user: int = 3, per_item: int = 10
 
     ``candidates`` has one row per user and item, and ties go to the smaller user and then item. The pass is made in
     rounds. If fewer open candidates stand before one than there is room for, with its user and with its item, it is
-    granted whatever becomes of those. The candidates of users and items that are then full are closed.
+    granted whatever becomes of those. The candidates of users and items that are then full are closed, in waves
+    while many are open.
     """
     require_count("per_user", per_user, 1)
     require_count("per_item", per_item, 1)
     order, limits = [F.desc("score"), *CELL], {"user_id": per_user, "item_id": per_item}
     waiting = materialize(candidates.withColumns({f"{name}_room": F.lit(limit) for name, limit in limits.items()}))
-    rounds = []
-    while not rounds or not waiting.isEmpty():
+    rounds, n_waiting = [], waiting.count()
+    while not rounds or n_waiting:
         of_users, of_items = (
             top_k_per_group(waiting, name, order, limit).where(f"rank <= {name}_room") for name, limit in limits.items()
         )
         rounds.append(materialize(of_users.join(of_items, CELL, "left_semi").select(*candidates.columns)))
-        rest = waiting.join(rounds[-1], CELL, "left_anti")
-        for name in limits:
-            room = F.col(f"{name}_room") - F.coalesce("_taken", F.lit(0))
-            rest = lookup(rest, rounds[-1].groupBy(name).agg(F.count("*").alias("_taken")), name, "left")
-            rest = rest.where(room > 0).withColumn(f"{name}_room", room).drop("_taken")
-        waiting = supersede(waiting, rest)
+        waves = wave_count(n_waiting * len(waiting.columns))
+        rest = in_waves(partial(_still_open, waiting, rounds[-1]), waves)
+        rest = materialize(rest) if waves == 1 else rest
+        release(waiting)
+        waiting, n_waiting = rest, rest.count()
     return top_k_per_group(reduce(DataFrame.union, rounds), "user_id", order, per_user)
+
+
+def _still_open(waiting: DataFrame, granted: DataFrame, in_wave: InWave) -> DataFrame:
+    """The candidates that were not granted and still have room, with what is left of it."""
+    rest = waiting.where(in_wave("item_id"))
+    for name, other, grants in ("item_id", "user_id", granted.where(in_wave("item_id"))), (*CELL, granted):
+        rest = lookup(rest, grants.groupBy(name).agg(F.collect_list(other).alias("_served")), name, "left")
+        room = F.col(f"{name}_room") - F.coalesce(F.array_size("_served"), F.lit(0))
+        served = F.coalesce(F.array_contains("_served", F.col(other)), F.lit(False))
+        rest = rest.where((room > 0) & ~served).withColumn(f"{name}_room", room).drop("_served")
+    return rest
