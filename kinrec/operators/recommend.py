@@ -67,21 +67,26 @@ def user_tasks(rated: DataFrame) -> int | None:
     return task_count(rated) if crowded.isEmpty() else None
 
 
-def expand_candidates(sources: DataFrame, model: DataFrame, *carry: str, tasks: int | None = None) -> DataFrame:
+def expand_candidates(
+    sources: DataFrame, model: DataFrame, *carry: str, tasks: int | None = None, by_user: bool = True
+) -> DataFrame:
     """``(user_id, source_item_id, item_id, weight, *carry, contribution)`` per source and neighbour of its item.
 
     Lists travel packed and are opened where the user's other lists are, so that most contributions are added up
     before they are shuffled. Only liked sources are bounded per user; the rest stay scattered. With ``tasks`` from
     ``user_tasks`` nothing is scattered, and sums and rankings per user need no further shuffle.
+
+    Without ``by_user`` the lists do not travel. The copies of a list then lie together, and take little room in a file.
     """
     lists = model.groupBy(F.col("id").alias("source_item_id")).agg(
         F.collect_list(F.struct(F.col("neighbor_id").alias("item_id"), "weight", *carry)).alias("neighbors")
     )
-    scatter = [] if tasks else [F.when(~F.col("liked"), F.col("source_item_id"))]
+    listed = lookup(sources.withColumnRenamed("item_id", "source_item_id"), lists, "source_item_id")
+    if by_user:
+        scatter = [] if tasks else [F.when(~F.col("liked"), F.col("source_item_id"))]
+        listed = listed.repartition(tasks or task_count(sources), "user_id", *scatter)
     return (
-        lookup(sources.withColumnRenamed("item_id", "source_item_id"), lists, "source_item_id")
-        .repartition(tasks or task_count(sources), "user_id", *scatter)
-        .select("user_id", "source_item_id", "factor", F.inline("neighbors"))
+        listed.select("user_id", "source_item_id", "factor", F.inline("neighbors"))
         .withColumn("contribution", F.col("weight") * F.col("factor"))
         .drop("factor")
     )
@@ -151,9 +156,9 @@ class ItemRecommender:
         """The items that drive each user's list. A cold item has no neighbours, so it can stay among them."""
         return exclude_seen(distinct_sources(self.eligible, self.params.scoring), overflow(self.preferences()))
 
-    def candidates(self) -> DataFrame:
-        """All contributions, before anything is excluded."""
-        return expand_candidates(self.sources(), self.model, tasks=self.tasks)
+    def candidates(self, by_user: bool = True) -> DataFrame:
+        """All contributions, before anything is excluded. Gather them ``by_user`` unless they are only to be stored."""
+        return expand_candidates(self.sources(), self.model, tasks=self.tasks, by_user=by_user)
 
     def scores(self) -> DataFrame:
         """The score of every item that can be recommended to each user."""

@@ -61,7 +61,7 @@ DISTINCT_SOURCES_SQL = f"""
 
 def contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each source item of each user contributes to each of its neighbours."""
-    return shop.recommender(spark, data_dir).candidates()
+    return shop.recommender(spark, data_dir).candidates(by_user=False)
 
 
 CONTRIBUTIONS_SQL = f"FROM {_CONTRIBUTIONS}"
