@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,22 +46,19 @@ def diversify(
     """``(user_id, item_id, rank, original_rank)``: items picked one by one from each list of positive scores.
 
     Each pick weighs an item's score, relative to the user's best, against its highest similarity in ``pairs`` to an
-    earlier pick. Joins find the similar pairs within each list. The picking is sequential by nature and runs over
-    batches of whole lists, whose length bounds it. ``pairs`` should be materialised.
+    earlier pick. Each entry brings its item's partners along as an array, and those in the same list are found where
+    it is picked from. The picking is sequential by nature and runs over batches of whole lists, whose length bounds it.
+    ``pairs`` should be materialised.
     """
-    entries = materialize(
-        recommendations.where(F.col("score") > 0).select("user_id", F.col("item_id").alias("id"), "rank", "score")
-    )
-    places = entries.drop("score").repartition(task_count(entries), "user_id")
-    links = lookup(side(places, "a", ["user_id"]), _from_fewer_partners(pairs), "id_a").join(
-        side(places, "b", ["user_id"]), ["user_id", "id_b"]
-    )
-    by_item = F.sort_array(F.collect_list(F.struct("id", "rank", "score")))
-    lists = entries.groupBy("user_id").agg(by_item.alias("entries"))
-    links = links.groupBy("user_id").agg(F.collect_list(F.struct("rank_a", "rank_b", "similarity")).alias("links"))
-    return lists.join(links, "user_id", "left").mapInArrow(
-        _picker(picks, relevance_weight), "user_id long, item_id long, rank int, original_rank int"
-    )
+    entries = recommendations.where(F.col("score") > 0).select("user_id", F.col("item_id").alias("id"), "rank", "score")
+    links = F.collect_list(F.struct("id_b", "similarity"))
+    partners = _from_fewer_partners(pairs).groupBy(F.col("id_a").alias("id"))
+    partners = partners.agg(links["id_b"].alias("partners"), links["similarity"].alias("similarities"))
+    linked = lookup(materialize(entries), partners, "id", "left")
+    entry = F.struct("id", "rank", "score", "partners", "similarities")
+    by_user = linked.repartition(task_count(linked), "user_id").groupBy("user_id")
+    lists = by_user.agg(F.collect_list(entry).alias("entries"))
+    return lists.mapInArrow(_picker(picks, relevance_weight), "user_id long, item_id long, rank int, original_rank int")
 
 
 def _crowded_pairs_within(lists: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
@@ -78,13 +76,22 @@ def _from_fewer_partners(pairs: DataFrame) -> DataFrame:
 
 
 def _picker(picks: int, relevance_weight: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def unnest(lists: pa.ListArray) -> list[np.ndarray]:
-        return [column.to_numpy() for column in (lists.value_parent_indices(), *lists.flatten().flatten())]
+    def links_within(user: np.ndarray, entries: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both places and the similarity of each link within a list, for entries in order of user and id."""
+        partners, (items, codes) = entries.field("partners"), np.unique(entries.field("id"), return_inverse=True)
+        near = partners.value_parent_indices().to_numpy()
+        others = pc.index_in(partners.flatten(), pa.array(items)).fill_null(len(items)).to_numpy()
+        keys, wanted = user * (len(items) + 1) + codes, user[near] * (len(items) + 1) + others
+        far = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+        within = keys[far] == wanted
+        return near[within], far[within], entries.field("similarities").flatten().to_numpy()[within]
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # One matrix row per user, with the items in ascending order so that argmax breaks ties by id.
-            user, item, rank, score = unnest(batch["entries"])
+            user, entries = batch["entries"].value_parent_indices().to_numpy(), batch["entries"].flatten()
+            entries = entries.take(np.lexsort((entries.field("id").to_numpy(), user)))
+            item, rank, score = (entries.field(name).to_numpy() for name in ("id", "rank", "score"))
             start = np.searchsorted(user, np.arange(batch.num_rows))
             column = np.arange(len(user)) - start[user]
             relevance = np.full((batch.num_rows, column.max() + 1), -np.inf)
@@ -92,10 +99,8 @@ def _picker(picks: int, relevance_weight: float) -> Callable[[Iterator[pa.Record
             relevance /= relevance.max(axis=1, keepdims=True)
             closeness = np.zeros_like(relevance)
 
-            column_of_rank = np.zeros((batch.num_rows, rank.max() + 1), dtype=np.int32)
-            column_of_rank[user, rank] = column
-            link_user, rank_a, rank_b, similarity = unnest(batch["links"])
-            ends = column_of_rank[link_user, rank_a], column_of_rank[link_user, rank_b]
+            place_a, place_b, similarity = links_within(user, entries)
+            link_user, ends = user[place_a], (column[place_a], column[place_b])
 
             rows = np.arange(batch.num_rows)
             for place in range(1, picks + 1):
