@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrec.jobs import models
@@ -95,8 +97,12 @@ TOP_UNRATED_ITEMS_SQL = f"FROM {shop.lists_sql(_UNRATED_SCORES, 10)}"
 
 def recommend_unrated_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations that can be shown: each user's 100 best items that are in stock and that they never rated."""
-    scores = shop.recommender(spark, data_dir, ONLY_UNRATED).scores()
-    return recommend.top_n_recommendations(catalog.in_stock(scores, read_table(spark, data_dir, "item_catalog")), 100)
+    recommender = shop.recommender(spark, data_dir, ONLY_UNRATED)
+    # An item's score does not depend on other candidates, so the model can be sifted instead of all the scores.
+    offered = recommender.model.withColumnRenamed("neighbor_id", "item_id")
+    offered = catalog.in_stock(offered, read_table(spark, data_dir, "item_catalog"))
+    scores = replace(recommender, model=offered.withColumnRenamed("item_id", "neighbor_id")).scores()
+    return recommend.top_n_recommendations(scores, 100)
 
 
 RECOMMEND_UNRATED_IN_STOCK_SQL = "FROM " + shop.lists_sql(

@@ -3,6 +3,7 @@
 import pytest
 
 from kinrec import ItemRecommender
+from kinrec.plans.recommendations import recommend_unrated_in_stock
 from tests.support import assert_rows, messy_ratings, ratings_frame, rows_of
 
 
@@ -23,3 +24,8 @@ def test_contributions_that_are_only_stored_do_not_travel_to_their_users(recomme
     stored.explain()
     assert "Exchange" not in capsys.readouterr().out.partition("Join")[0]
     assert_rows(stored, rows_of(recommender.candidates()))
+
+
+def test_scores_are_not_shuffled_to_meet_the_stock(session, small_shop, capsys):
+    recommend_unrated_in_stock(session, small_shop).explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("Generate inline")[0]
