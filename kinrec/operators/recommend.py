@@ -154,7 +154,8 @@ class ItemRecommender:
 
     def sources(self) -> DataFrame:
         """The items that drive each user's list. A cold item has no neighbours, so it can stay among them."""
-        return exclude_seen(distinct_sources(self.eligible, self.params.scoring), overflow(self.preferences()))
+        rated = self.eligible.repartition(self.tasks, "user_id") if self.tasks else self.eligible
+        return exclude_seen(distinct_sources(rated, self.params.scoring), overflow(self.preferences()), self.tasks)
 
     def candidates(self, by_user: bool = True) -> DataFrame:
         """All contributions, before anything is excluded. Gather them ``by_user`` unless they are only to be stored."""

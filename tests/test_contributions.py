@@ -29,3 +29,9 @@ def test_contributions_that_are_only_stored_do_not_travel_to_their_users(recomme
 def test_scores_are_not_shuffled_to_meet_the_stock(session, small_shop, capsys):
     recommend_unrated_in_stock(session, small_shop).explain()
     assert "Exchange" not in capsys.readouterr().out.partition("Generate inline")[0]
+
+
+def test_sources_are_found_without_shuffling_by_item(recommender, capsys):
+    recommender.sources().explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffles and not any("item_id" in line for line in shuffles)
