@@ -34,6 +34,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling(spark):
+    """A session that plans small tables like large ones and keeps to its plan, so that shuffles can be counted."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 def sample_tables(size: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {size}", pytrace=False)

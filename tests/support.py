@@ -84,6 +84,16 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
 
 
+def shuffles_of(frame: DataFrame, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """Run a DataFrame of the ``shuffling`` session afresh, and give the rows, or another metric, of each shuffle."""
+    frame = frame.select("*")
+    frame.collect()
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return [node.metrics().apply(metric).value() for node in nodes if node.nodeName() == "Exchange"]
+
+
 def assert_rows(actual, expected, tolerance: float = 2e-9) -> None:
     """Compare two bags of rows, floats within a tolerance and at any depth."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
