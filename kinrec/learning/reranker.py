@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 from kinrec.operators.ranking import number_rows
 from kinrec.operators.ratings import CELL, likes, valid_ratings
-from kinrec.operators.recommend import exclude_seen
+from kinrec.operators.recommend import exclude_seen, user_tasks
 from kinrec.operators.skew import lookup
+from kinrec.sources.scratch import materialize
 
 FEATURES = ("strength", "relative", "position", "breadth", "best_source", "item_volume", "item_appeal", "user_volume")
 
 
-def build_examples(explained: DataFrame, ratings: DataFrame, events: DataFrame) -> DataFrame:
+def build_examples(
+    explained: DataFrame, ratings: DataFrame, events: DataFrame, served: DataFrame | None = None
+) -> DataFrame:
     """``(user_id, item_id, label, base_score, *FEATURES)`` for the explained recommendations of unrated items.
 
     The label says whether the user later gave the item a positive rating. Features never look at the events.
+    ``served`` is all ratings of the users who can have a list. With it, what is known of a user comes to their list.
     """
 
     def compressed(name: str) -> Column:
@@ -29,12 +33,13 @@ def build_examples(explained: DataFrame, ratings: DataFrame, events: DataFrame)
     items = ratings.groupBy("item_id").agg(
         F.log(F.count("*")).alias("item_volume"), F.avg(F.least("score", F.lit(5.0))).alias("item_appeal")
     )
-    users = ratings.groupBy("user_id").agg(F.log(F.count("*")).alias("user_volume"))
-    taken_up = likes(valid_ratings(events.where(F.col("change_type") == "rate"))).withColumn("label", F.lit(1))
+    rated, tasks = (ratings, None) if served is None else (served, user_tasks(served))
+    users = rated.groupBy("user_id").agg(F.log(F.count("*")).alias("user_volume"))
+    taken_up = likes(valid_ratings(events.where(F.col("change_type") == "rate")))
     largest = F.max(F.abs("score")).over(Window.partitionBy("user_id"))
     relative = F.coalesce(F.try_divide("score", largest), F.lit(0.0))
-    rows = exclude_seen(explained.withColumn("relative", relative), ratings)
-    rows = lookup(rows.join(taken_up, CELL, "left").join(users, "user_id"), items, "item_id").withColumns(
+    rows = exclude_seen(explained.withColumn("relative", relative), rated, tasks)
+    rows = lookup(_with_users(rows, users, taken_up, tasks), items.hint("shuffle_hash"), "item_id").withColumns(
         {
             "label": F.coalesce("label", F.lit(0)),
             "strength": compressed("score"),
@@ -46,6 +51,18 @@ def build_examples(explained: DataFrame, ratings: DataFrame, events: DataFrame)
     return rows.select(*CELL, "label", F.col("score").alias("base_score"), *FEATURES)
 
 
+def _with_users(rows: DataFrame, users: DataFrame, taken_up: DataFrame, tasks: int | None) -> DataFrame:
+    """Add the user's columns and a ``label`` that is 1 if taken up. Rows stay in their ``user_tasks`` if they can."""
+    if tasks:
+        taken_up = materialize(lookup(taken_up, users, "user_id", "left_semi"))
+    if not (tasks and user_tasks(taken_up)):
+        return rows.join(users, "user_id").join(taken_up.withColumn("label", F.lit(1)), CELL, "left")
+    taken = taken_up.repartition(tasks, "user_id").groupBy("user_id").agg(F.collect_list("item_id").alias("taken"))
+    users = users.repartition(tasks, "user_id").join(taken, "user_id", "left")
+    label = F.array_contains("taken", F.col("item_id")).cast("int")
+    return rows.join(users.hint("shuffle_hash"), "user_id").withColumn("label", label).drop("taken")
+
+
 @dataclass(frozen=True)
 class Reranker:
     """A logistic model of take-up. It is small enough to keep as JSON and is applied as a plain expression."""
