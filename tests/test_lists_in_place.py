@@ -4,7 +4,7 @@ import pytest
 
 from kinrec import ItemRecommender
 from kinrec.learning.reranker import build_examples
-from kinrec.operators import pairing
+from kinrec.operators import graph, pairing
 from tests.support import assert_rows, at, ratings_frame, rows_of, shuffles_of, table
 
 USERS, ITEMS, NEIGHBORS = 60, 40, 10
@@ -29,3 +29,10 @@ def test_examples_are_shuffled_only_to_their_items(shuffling, recommender, monke
     assert sum(rows >= len(expected) for rows in shuffles_of(examples)) == 1
     monkeypatch.setattr(pairing, "CROWD_SIZE", 5)
     assert_rows(build_examples(explained, rated, events, rated), expected)
+
+
+def test_the_arrivals_of_a_walk_are_not_shuffled(recommender):
+    rated = recommender.eligible
+    lists = graph.recommend_by_walk(rated, rated, recommender.model, steps=1)
+    assert lists.count() == 10 * USERS
+    assert max(shuffles_of(lists)) <= rated.count()
