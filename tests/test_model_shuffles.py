@@ -5,6 +5,7 @@ import pytest
 from kinrec.operators import cosine, pairing, vectors
 from kinrec.operators.ratings import filter_ratings
 from kinrec.params import ITEMS, USERS
+from kinrec.plans import shop, similarity
 from kinrec.sources.scratch import materialize
 from tests.support import messy_ratings, ratings_frame, shuffles_of
 
@@ -25,3 +26,9 @@ def test_only_crowded_cells_are_shuffled_for_the_crowds(cells, monkeypatch):
     monkeypatch.setattr(pairing, "CROWD_SIZE", 15)
     crowded = cosine.normed_groups(cells).crowded
     assert max(shuffles_of(crowded)) == crowded.count() < cells.count()
+
+
+def test_updated_ratings_become_cells_in_one_shuffle(shuffling, monkeypatch):
+    monkeypatch.setattr(shop, "updated_ratings", lambda spark, data_dir: ratings_frame(spark, ROWS))
+    monkeypatch.setattr(similarity, "materialize", shuffles_of)
+    assert similarity._updated_cells(shuffling, "", USERS) == [len(ROWS)]
