@@ -67,6 +67,16 @@ def user_tasks(rated: DataFrame) -> int | None:
     return task_count(rated) if crowded.isEmpty() else None
 
 
+def _packed(fields: list[str]) -> Column:
+    """An aggregate: the rows of a group as one array per field, which is half the size of an array of structs."""
+    rows = F.sort_array(F.collect_list(F.struct(*fields)))
+    return F.struct(*(rows[name].alias(name) for name in fields))
+
+
+def _opened(pack: str, fields: list[str]) -> Column:
+    return F.inline(F.arrays_zip(*(F.col(pack)[name] for name in fields))).alias(*fields)
+
+
 def expand_candidates(
     sources: DataFrame, model: DataFrame, *carry: str, tasks: int | None = None, by_user: bool = True
 ) -> DataFrame:
@@ -78,15 +88,15 @@ def expand_candidates(
 
     Without ``by_user`` the lists do not travel. The copies of a list then lie together, and take little room in a file.
     """
-    lists = model.groupBy(F.col("id").alias("source_item_id")).agg(
-        F.collect_list(F.struct(F.col("neighbor_id").alias("item_id"), "weight", *carry)).alias("neighbors")
-    )
+    fields = ["item_id", "weight", *carry]
+    edges = model.select(F.col("id").alias("source_item_id"), F.col("neighbor_id").alias("item_id"), *fields[1:])
+    lists = edges.groupBy("source_item_id").agg(_packed(fields).alias("neighbors"))
     listed = lookup(sources.withColumnRenamed("item_id", "source_item_id"), lists, "source_item_id")
     if by_user:
         scatter = [] if tasks else [F.when(~F.col("liked"), F.col("source_item_id"))]
         listed = listed.repartition(tasks or task_count(sources), "user_id", *scatter)
     return (
-        listed.select("user_id", "source_item_id", "factor", F.inline("neighbors"))
+        listed.select("user_id", "source_item_id", "factor", _opened("neighbors", fields))
         .withColumn("contribution", F.col("weight") * F.col("factor"))
         .drop("factor")
     )

@@ -36,3 +36,9 @@ def test_the_arrivals_of_a_walk_are_not_shuffled(recommender):
     lists = graph.recommend_by_walk(rated, rated, recommender.model, steps=1)
     assert lists.count() == 10 * USERS
     assert max(shuffles_of(lists)) <= rated.count()
+
+
+def test_a_contribution_travels_in_under_thirty_bytes(recommender):
+    contributions = recommender.candidates()
+    assert contributions.count() == 3 * USERS * NEIGHBORS
+    assert max(shuffles_of(contributions, "dataSize")) < 30 * contributions.count()
