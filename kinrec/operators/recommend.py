@@ -229,8 +229,8 @@ class UserRecommender:
         rated = self.cells.select(F.col("id").alias("user_id"), F.col("feature").alias("item_id"))
         tasks = user_tasks(rated)
         scatter = {} if tasks else {"scatter": F.when(F.col("value") <= 0, F.col("feature"))}
-        opinions = F.collect_list(F.struct(F.col("feature").alias("item_id"), "value")).alias("opinions")
-        packs = self.cells.withColumns(scatter).groupBy(F.col("id").alias("neighbor_id"), *scatter).agg(opinions)
+        fields, cells = ["item_id", "value"], self.cells.withColumns(scatter).withColumnRenamed("feature", "item_id")
+        packs = cells.groupBy(F.col("id").alias("neighbor_id"), *scatter).agg(_packed(fields).alias("opinions"))
         links = materialize(self.model.select(F.col("id").alias("user_id"), "neighbor_id", "weight"))
         n_cells, n_users = rated.agg(F.count("*"), F.approx_count_distinct("user_id")).first()
         waves = wave_count(links.count() * n_cells / max(n_users, 1))
@@ -241,7 +241,7 @@ class UserRecommender:
             candidates = (
                 lookup(links.where(in_wave("user_id")), packs, "neighbor_id")
                 .repartition(tasks or task_count(packs), "user_id", *scatter)
-                .select("user_id", "weight", F.inline("opinions"))
+                .select("user_id", "weight", _opened("opinions", fields))
                 .withColumn("contribution", F.col("weight") * F.col("value"))
             )
             unrated = exclude_seen(candidate_scores(candidates), rated.where(in_wave("user_id")), tasks)

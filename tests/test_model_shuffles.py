@@ -32,3 +32,7 @@ def test_updated_ratings_become_cells_in_one_shuffle(shuffling, monkeypatch):
     monkeypatch.setattr(shop, "updated_ratings", lambda spark, data_dir: ratings_frame(spark, ROWS))
     monkeypatch.setattr(similarity, "materialize", shuffles_of)
     assert similarity._updated_cells(shuffling, "", USERS) == [len(ROWS)]
+
+
+def test_stored_cells_are_not_stored_again(cells):
+    assert set(cells.inputFiles()) <= set(cosine.normed_groups(cells).small.inputFiles())
