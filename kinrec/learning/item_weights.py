@@ -2,38 +2,73 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import rounded
 from kinrec.learning.ridge import solve_ridge
+from kinrec.operators import vectors
 from kinrec.operators.pairing import PAIR, side, turn
 from kinrec.operators.ratings import highest_scores
 from kinrec.operators.skew import lookup
-from kinrec.operators.vectors import balanced_products, dot_products, vector_cells
+from kinrec.operators.vectors import balanced_products, dot_products, pack_vectors, vector_cells
 from kinrec.params import ITEMS
 from kinrec.sources.scratch import materialize
 
+MAX_MATRIX_SIZE = 2**20
+
 
 def learn_item_weights(kept: DataFrame, model: DataFrame, penalty: float = 10.0) -> DataFrame:
     """``(id, neighbor_id, learned_weight)``: the ridge regression of each item's scores on those of its neighbours.
 
-    A regression needs only the dot products among the item and its list, whose length is bounded. Lists overlap
-    heavily, so each distinct product is computed once; no item's ratings are gathered in one place.
+    A regression needs only the dot products among the item and its list, whose length is bounded. Short vectors
+    are sent to each list that names them and multiplied there. A list with a long one gets its products pair by pair,
+    so a bestseller's ratings are never gathered in one place.
     """
     cells = materialize(vector_cells(highest_scores(kept), ITEMS, assume_unique=True))
     targets = model.where(F.col("rank") == 1).select("id", F.lit(0), "id")
     variables = model.select("id", "rank", "neighbor_id").union(targets).toDF("owner", "rank", "id")
 
+    packs = pack_vectors(cells)
+    large = (F.max("size") > vectors.MAX_PACKED_CELLS) | (F.count("*") * F.sum("size") > MAX_MATRIX_SIZE)
+    owners = lookup(variables, packs.select("id", "size"), "id").groupBy("owner").agg(large.alias("large"))
+    paired = materialize(owners.where("large").select("owner"))
+    problems = _moments_by_list(variables.join(paired, "owner", "left_anti"), packs)
+    if not paired.isEmpty():
+        problems = problems.union(_moments_by_pair(variables.join(paired, "owner", "left_semi"), cells, packs))
+
+    solution = solve_ridge(F.col("moments"), F.lit(penalty))
+    weights = problems.select("id", F.posexplode(solution).alias("place", "fitted"))
+    fitted = model.join(weights.withColumn("rank", F.col("place") + 1), ["id", "rank"])
+    return fitted.select("id", "neighbor_id", rounded("fitted").alias("learned_weight"))
+
+
+def _moments_by_list(variables: DataFrame, packs: DataFrame) -> DataFrame:
+    def triangle(sizes: np.ndarray, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+        raters, columns = np.unique(features, return_inverse=True)
+        matrix = np.zeros((len(sizes), len(raters)))
+        matrix[np.repeat(np.arange(len(sizes)), sizes), columns] = values
+        return (matrix @ matrix.T)[np.tri(len(sizes), dtype=bool)]
+
+    @F.pandas_udf("array<double>")
+    def multiply(sizes: pd.Series, features: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series(list(map(triangle, sizes, features, values)), dtype=object)
+
+    members = lookup(variables, packs.drop("scores"), "id", "left").fillna(0, ["size"])
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "size", "features", "values")))
+    lists = members.groupBy(F.col("owner").alias("id")).agg(ranked.alias("members"))
+    cells = (F.flatten(F.array_compact(f"members.{name}")) for name in ("features", "values"))
+    return lists.select("id", multiply("members.size", *cells).alias("moments"))
+
+
+def _moments_by_pair(variables: DataFrame, cells: DataFrame, packs: DataFrame) -> DataFrame:
     square = side(variables, "a", ["owner"]).join(side(variables, "b", ["owner"]), "owner")
     triangle = square.where(F.col("rank_a") >= F.col("rank_b"))
     triangle = materialize(turn(triangle, F.col("id_a") <= F.col("id_b"), ["id"], ["owner", "rank_a", "rank_b"]))
-    dots = dot_products(balanced_products(triangle.select(*PAIR).distinct(), cells))
+    dots = dot_products(balanced_products(triangle.select(*PAIR).distinct(), cells, packs))
     entries = lookup(triangle, dots, PAIR, "left").fillna(0.0, ["dot"])
 
     packed = F.sort_array(F.collect_list(F.struct("rank_a", "rank_b", "dot")))["dot"]
-    problems = entries.groupBy(F.col("owner").alias("id")).agg(packed.alias("moments"))
-    solution = solve_ridge(F.col("moments"), F.lit(penalty))
-    weights = problems.select("id", F.posexplode(solution).alias("place", "fitted"))
-    fitted = model.join(weights.withColumn("rank", F.col("place") + 1), ["id", "rank"])
-    return fitted.select("id", "neighbor_id", rounded("fitted").alias("learned_weight"))
+    return entries.groupBy(F.col("owner").alias("id")).agg(packed.alias("moments"))
