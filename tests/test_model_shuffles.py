@@ -7,7 +7,7 @@ from kinrec.operators.ratings import filter_ratings
 from kinrec.params import ITEMS, USERS
 from kinrec.plans import shop, similarity
 from kinrec.sources.scratch import materialize
-from tests.support import messy_ratings, ratings_frame, shuffles_of
+from tests.support import assert_rows, messy_ratings, ratings_frame, rows_of, shuffles_of
 
 ROWS = messy_ratings(2)
 
@@ -36,3 +36,14 @@ def test_updated_ratings_become_cells_in_one_shuffle(shuffling, monkeypatch):
 
 def test_stored_cells_are_not_stored_again(cells):
     assert set(cells.inputFiles()) <= set(cosine.normed_groups(cells).small.inputFiles())
+
+
+def test_the_groups_of_a_focus_are_found_without_shuffling_cells(shuffling, cells, monkeypatch):
+    stored = []
+    monkeypatch.setattr(pairing, "materialize", lambda frame: stored.append(frame) or materialize(frame))
+    small = cosine.normed_groups(cells, shuffling.range(3)).small
+    entered = {item for user, item, _ in ROWS if user in range(3)}
+    keys = rows_of(cells.select("id", "feature"))
+    expected = [(user, item, user not in range(3)) for user, item in keys if item in entered]
+    assert_rows(small.select("id", "feature", "passive"), expected)
+    assert shuffles_of(stored[0]) == []
