@@ -13,22 +13,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrec.functions.numeric import rounded
-from kinrec.operators import pairing
+from kinrec.operators import pairing, skew
 from kinrec.operators.neighbors import nearest_neighbors
 from kinrec.operators.ranking import top_k_per_group
 from kinrec.operators.ratings import (
     CELL,
     COLUMNS,
     filter_ratings,
+    gather_eligible,
     of_eligible_items,
-    of_eligible_users,
     positive_ratings,
 )
 from kinrec.operators.skew import lookup, spread, task_count
 from kinrec.operators.vectors import vector_cells
 from kinrec.operators.waves import InWave, in_waves, wave_count
 from kinrec.params import ITEMS, USERS, ModelParams, RecommendParams
-from kinrec.sources.scratch import materialize
+from kinrec.sources.files import input_bytes
+from kinrec.sources.scratch import bucket_count, materialize, materialize_by
 
 
 def split_preferences(eligible: DataFrame, max_seeds: int) -> DataFrame:
@@ -64,7 +65,7 @@ def distinct_sources(sources: DataFrame, scoring: str) -> DataFrame:
 def user_tasks(rated: DataFrame) -> int | None:
     """How many tasks share the users if each is served whole in one, or None if a user has too many rows for that."""
     crowded = rated.groupBy("user_id").count().where(F.col("count") > pairing.CROWD_SIZE)
-    return task_count(rated) if crowded.isEmpty() else None
+    return (bucket_count(rated) or task_count(rated)) if crowded.isEmpty() else None
 
 
 def _packed(fields: list[str]) -> Column:
@@ -196,8 +197,14 @@ class ItemRecommender:
 
 
 def store_eligible(ratings: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:
-    """The rows of eligible users, computed once and spread evenly for the steps that share them."""
-    return materialize(spread(of_eligible_users(ratings.select(*COLUMNS), params), CELL))
+    """The rows of eligible users, computed once for the steps that share them.
+
+    Unless they are few or a user is hot, they are stored by user, so that none of those steps shuffles them again.
+    """
+    rows, tasks = gather_eligible(ratings.select(*COLUMNS), params)
+    if tasks and input_bytes(ratings) > skew.TINY_INPUT:
+        return materialize_by(rows, "user_id", tasks)
+    return materialize(spread(rows, CELL))
 
 
 def recommend(

@@ -4,7 +4,8 @@ import pytest
 
 from kinrec import ItemRecommender
 from kinrec.learning.reranker import build_examples
-from kinrec.operators import graph, pairing
+from kinrec.operators import graph, pairing, skew
+from kinrec.operators.recommend import store_eligible
 from tests.support import assert_rows, at, ratings_frame, rows_of, shuffles_of, table
 
 USERS, ITEMS, NEIGHBORS = 60, 40, 10
@@ -42,3 +43,12 @@ def test_a_contribution_travels_in_under_thirty_bytes(recommender):
     contributions = recommender.candidates()
     assert contributions.count() == 3 * USERS * NEIGHBORS
     assert max(shuffles_of(contributions, "dataSize")) < 30 * contributions.count()
+
+
+def test_stored_ratings_are_not_shuffled_to_their_users_again(shuffling, recommender, monkeypatch):
+    monkeypatch.setattr(skew, "TINY_INPUT", 0)
+    tables = shuffling.catalog.listTables()
+    stored = ItemRecommender(store_eligible(recommender.eligible), recommender.model)
+    assert shuffles_of(stored.sources()) == shuffles_of(stored.excluded()) == []
+    assert_rows(stored.explanations(), rows_of(recommender.explanations()))
+    assert shuffling.catalog.listTables() == tables
