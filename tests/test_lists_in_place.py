@@ -4,7 +4,7 @@ import pytest
 
 from kinrec import ItemRecommender
 from kinrec.learning.reranker import build_examples
-from kinrec.operators import graph, pairing, skew
+from kinrec.operators import graph, pairing, serving, skew
 from kinrec.operators.recommend import store_eligible
 from tests.support import assert_rows, at, ratings_frame, rows_of, shuffles_of, table
 
@@ -52,3 +52,12 @@ def test_stored_ratings_are_not_shuffled_to_their_users_again(shuffling, recomme
     assert shuffles_of(stored.sources()) == shuffles_of(stored.excluded()) == []
     assert_rows(stored.explanations(), rows_of(recommender.explanations()))
     assert shuffling.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize("top_n", [5, 30])
+def test_lists_are_filled_up_without_shuffling_their_entries(shuffling, recommender, top_n):
+    users, rated = shuffling.range(USERS + 2).toDF("user_id"), recommender.eligible
+    given = users, rated, list(range(ITEMS)), top_n, recommender.recommendations()
+    filled = serving.fill_with_popular(*given, served=rated)
+    assert_rows(filled, rows_of(serving.fill_with_popular(*given)))
+    assert max(shuffles_of(filled)) <= rated.count()
