@@ -47,3 +47,8 @@ def test_the_groups_of_a_focus_are_found_without_shuffling_cells(shuffling, cell
     expected = [(user, item, user not in range(3)) for user, item in keys if item in entered]
     assert_rows(small.select("id", "feature", "passive"), expected)
     assert shuffles_of(stored[0]) == []
+
+
+def test_cells_are_packed_in_one_shuffle(cells, monkeypatch):
+    monkeypatch.setattr(vectors, "supersede", lambda long, packs: shuffles_of(packs))
+    assert vectors.pack_vectors(cells) == [cells.count()]
