@@ -2,7 +2,7 @@
 
 import pytest
 
-from kinrec.operators import cosine, pairing, vectors
+from kinrec.operators import cosine, pairing, skew, vectors
 from kinrec.operators.ratings import filter_ratings
 from kinrec.params import ITEMS, USERS
 from kinrec.plans import shop, similarity
@@ -52,3 +52,13 @@ def test_the_groups_of_a_focus_are_found_without_shuffling_cells(shuffling, cell
 def test_cells_are_packed_in_one_shuffle(cells, monkeypatch):
     monkeypatch.setattr(vectors, "supersede", lambda long, packs: shuffles_of(packs))
     assert vectors.pack_vectors(cells) == [cells.count()]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_shuffles_no_more_than_a_plain_join(shuffling, how):
+    rows = shuffling.range(50).selectExpr("id AS `row.number`", "nullif(id % 7, 0) AS key")
+    facts = shuffling.range(5).selectExpr("-id AS fact", "nullif(id, 0) AS key")
+    found, joined = skew.lookup(rows, facts, "key", how), rows.join(facts, "key", how)
+    assert found.columns == joined.columns
+    assert_rows(found, rows_of(joined))
+    assert shuffles_of(found, "dataSize") == shuffles_of(joined, "dataSize")
