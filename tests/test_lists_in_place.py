@@ -4,7 +4,7 @@ import pytest
 
 from kinrec import ItemRecommender
 from kinrec.learning.reranker import build_examples
-from kinrec.operators import graph, pairing, serving, skew
+from kinrec.operators import evaluation, graph, pairing, serving, skew
 from kinrec.operators.recommend import store_eligible
 from tests.support import assert_rows, at, ratings_frame, rows_of, shuffles_of, table
 
@@ -61,3 +61,12 @@ def test_lists_are_filled_up_without_shuffling_their_entries(shuffling, recommen
     filled = serving.fill_with_popular(*given, served=rated)
     assert_rows(filled, rows_of(serving.fill_with_popular(*given)))
     assert max(shuffles_of(filled)) <= rated.count()
+
+
+def test_a_backtest_moves_only_the_lists_of_users_with_a_new_like(shuffling, recommender):
+    lists = shuffling.range(USERS).selectExpr("id AS user_id", "id + 1 AS item_id", "int(1 + 10 * id) AS rank")
+    likes = [(0, 0), (0, 1), (0, 2), (1, 2), (USERS, 3)]
+    events = table(shuffling, "rating_events", [(n, *like, "rate", 4.0, at(0), at(0)) for n, like in enumerate(likes)])
+    weeks = evaluation.weekly_backtest(lists, recommender.eligible, events)
+    assert_rows(weeks.drop("week_start"), [(4, 3, 2, 1)])
+    assert max(shuffles_of(weeks)) <= len(likes)
